@@ -43,9 +43,12 @@ def dot(left: Sequence[str], right: Sequence[str]) -> Column:
 
 
 def length(vector: Sequence[str]) -> Column:
-    """The Euclidean length of a vector, or null if it is too short to have a direction."""
-    norm = F.sqrt(dot(vector, vector))
-    return F.when(norm >= NEGLIGIBLE, norm)
+    """The Euclidean length of a vector, or null if it is too short to have a direction.
+
+    As a loop, this keeps the generated code around it small enough for the JVM to compile.
+    """
+    root = f"squares -> IF(sqrt(squares) >= {NEGLIGIBLE}, sqrt(squares), NULL)"
+    return F.expr(f"reduce(array({', '.join(vector)}), 0D, (squares, x) -> squares + x * x, {root})")
 
 
 def cosine(left: Sequence[str], right: Sequence[str], lengths: tuple[str, str]) -> Column:

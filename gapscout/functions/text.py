@@ -55,7 +55,11 @@ def normalize_header(name: Column | str) -> Column:
 
 def split_categories(text: Column | str) -> Column:
     """Split at commas and strip each item, keeping order, repeats and empty items."""
-    return F.transform(F.split(F.coalesce(text, F.lit("")), ","), strip)
+    text = F.coalesce(text, F.lit(""))
+    items = F.split(text, ",")
+    # Printable ASCII has no white space but the plain space, which is much cheaper to remove.
+    is_plain = text.rlike(r"\A[ -~]*+\z")
+    return F.when(is_plain, F.transform(items, lambda item: F.trim(item))).otherwise(F.transform(items, strip))
 
 
 def distinct_labels(categories: Column | str) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,24 +15,25 @@ from gapscout.operators.joins import summary
 def fit_ridge(frame: DataFrame, by: str, inputs: Sequence[str], target: str, penalty: float = 1.0) -> DataFrame:
     """Per group, the ``coefficients`` of an unpenalized intercept and then of each input.
 
-    Spark sums the products of all pairs of columns. Those sums are the normal equations, whose
-    size depends only on the number of inputs, and each group's are solved where they end up.
+    Spark sums the products of all pairs of columns. Those sums are the normal equations: one
+    row per group and coefficient however large the group is, which a task then solves.
     """
-    terms = ["1D", *inputs, target]
-    products = ", ".join(f"sum({a} * {b})" for a, b in itertools.combinations_with_replacement(terms, 2))
-    sums = frame.groupBy(by).agg(F.expr(f"array({products}) AS sums"))
-    size = len(terms)
-
-    @F.arrow_udf("array<double>")
-    def solve(groups: pa.Array) -> pa.Array:
-        equations = np.zeros((len(groups), size, size))
-        rows, columns = np.triu_indices(size)
-        equations[:, rows, columns] = equations[:, columns, rows] = groups.to_pylist()
-        penalties = np.diag([0.0] + [penalty] * (size - 2))
-        solutions = np.linalg.solve(equations[:, :-1, :-1] + penalties, equations[:, :-1, -1:])
-        return pa.array(solutions[:, :, 0].tolist())
-
-    return summary(sums.select(by, solve("sums").alias("coefficients")))
+    terms = ["1D", *inputs]
+    products = ", ".join(f"sum(term * {other})" for other in (*terms, target))
+    equations = (
+        frame.selectExpr(by, *inputs, target, f"posexplode(array({', '.join(terms)})) AS (place, term)")
+        .groupBy(by, "place")
+        .agg(F.expr(f"array({products}) AS sums"))
+    )
+    penalties = np.diag([0.0] + [penalty] * len(inputs))
+
+    def solve(group: pa.Table) -> pa.Table:
+        sums = np.array(group.sort_by("place")["sums"].to_pylist())
+        coefficients = np.linalg.solve(sums[:, :-1] + penalties, sums[:, -1])
+        return pa.table({by: group[by][:1], "coefficients": [coefficients]})
+
+    schema = f"{by} {frame.schema[by].dataType.simpleString()}, coefficients array<double>"
+    return summary(equations.groupBy(by).applyInArrow(solve, schema))
 
 
 def linear_prediction(inputs: Sequence[str]) -> Column:

@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.measures import NEGLIGIBLE
+from gapscout.operators.joins import summary
 
 
 def prefixed(prefix: str, features: Sequence[str]) -> list[str]:
     return [f"{prefix}_{feature}" for feature in features]
 
 
-def moments(frame: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``mean_<feature>`` and ``deviation_<feature>`` for each group, or for the whole table."""
-    return frame.groupBy(*by).agg(
-        *(F.expr(f"avg({name}) AS mean_{name}") for name in features),
-        *(F.expr(f"stddev_pop({name}) AS deviation_{name}") for name in features),
-    )
+def standardize(frame: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add each feature's ``mean_``, ``deviation_`` and ``z_``, over the whole table or per group.
+
+    ``frame`` is read twice and should be cheap to read.
+    """
+    if not by:
+        return Scaling.fit(frame, features).with_zscores(frame)
+    return _with_zscores(frame.join(summary(_moments(frame, features, by)), list(by)), features)
 
 
 @dataclass(frozen=True)
@@ -31,19 +34,30 @@ class Scaling:
 
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str]) -> Scaling:
-        row = moments(frame, features).first()
+        [row] = _moments(frame, features).collect()
         return cls({f: (row[f"mean_{f}"] or 0.0, row[f"deviation_{f}"] or 0.0) for f in features})
 
     def with_zscores(self, frame: DataFrame) -> DataFrame:
-        """Add a column ``z_<feature>`` for each feature."""
-        return frame.selectExpr("*", *(f"{self._zscore(name)} AS z_{name}" for name in self.moments))
+        """Add each feature's ``mean_``, ``deviation_`` and ``z_``."""
+        constants = (
+            f"double('{value!r}') AS {moment}_{feature}"
+            for feature, values in self.moments.items()
+            for moment, value in zip(("mean", "deviation"), values)
+        )
+        return _with_zscores(frame.selectExpr("*", *constants), list(self.moments))
 
     def with_vector(self, frame: DataFrame, column: str) -> DataFrame:
         """Add all z-scores as one array."""
-        return frame.selectExpr("*", f"array({', '.join(map(self._zscore, self.moments))}) AS {column}")
+        vector = f"array({', '.join(prefixed('z', list(self.moments)))}) AS {column}"
+        return self.with_zscores(frame).selectExpr(*frame.columns, vector)
+
 
-    def _zscore(self, feature: str) -> str:
-        mean, deviation = self.moments[feature]
-        if deviation < NEGLIGIBLE:
-            return "0D"
-        return f"({feature} - double('{mean!r}')) / double('{deviation!r}')"
+def _moments(frame: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    moments = ", ".join(f"avg({f}) AS mean_{f}, stddev_pop({f}) AS deviation_{f}" for f in features)
+    return frame.groupBy(*by).agg(F.expr(f"struct({moments}) AS moments")).select(*by, "moments.*")
+
+
+def _with_zscores(frame: DataFrame, features: Sequence[str]) -> DataFrame:
+    return frame.selectExpr(
+        "*", *(f"IF(deviation_{f} < {NEGLIGIBLE}, 0D, ({f} - mean_{f}) / deviation_{f}) AS z_{f}" for f in features)
+    )

@@ -28,7 +28,7 @@ NEEDS = {
     "listings": ("city_map",),
     "profiles": (),
     "joined": ("listings", "profiles"),
-    "clusters": ("joined",),
+    "clusters": ("joined", "profiles"),
     "marts": ("joined", "clusters"),
 }
 

@@ -13,7 +13,7 @@ from gapscout.cleaning.listings import missing_review_counts, usable_listings, w
 from gapscout.cleaning.profiles import HAS_SHARES, profile_areas, unknown_brackets, usable_rows
 from gapscout.folders import Folder
 from gapscout.runtime import concurrently, materialize
-from gapscout.schemas import FEATURES
+from gapscout.schemas import AREA, FEATURES
 from gapscout.scoring.groups import check_catalog, in_passes
 from gapscout.scoring.market import market_of_joined, market_of_raw
 from gapscout.scoring.model import OpportunityModel
@@ -84,7 +84,8 @@ class Stages:
         self.joined.replace(with_area_profile(self.listings.read(), self.profiles.read()))
 
     def build_clusters(self) -> None:
-        areas = materialize(self.joined.read().select("city", "state", "postal_code", *FEATURES).distinct())
+        places = self.joined.read().select("city", "state", "postal_code").distinct()
+        areas = materialize(places.join(self.profiles.read(), list(AREA)).select(*places.columns, *FEATURES))
         candidates = areas.where(HAS_SHARES)
 
         def build() -> None:

@@ -16,19 +16,16 @@ from gapscout.schemas import AREA
 from gapscout.settings import Groups
 
 GROUPS_PER_PASS = 256
+FEW_LABELS = 12
 
 
 def matching_groups(groups: Groups) -> Column:
     """The slugs of the groups that share a label with a clean listing's ``categories``.
 
-    Whole labels are compared exactly, so neither 'Fast Food' nor 'food' is 'Food'.
+    Whole labels are compared exactly, so neither 'Fast Food' nor 'food' is 'Food'. A few labels
+    are fastest to test one by one; more would generate too much code, and are looked up instead.
     """
-    matches = (
-        f"IF({' OR '.join(f'array_contains(categories, {_text(label)})' for label in labels)},"
-        f" array({_text(slug)}), array())"
-        for slug, labels in groups.items()
-    )
-    return F.expr(f"concat({', '.join(matches) or 'CAST(array() AS array<string>)'})")
+    return _test_labels(groups) if 0 < sum(map(len, groups.values())) <= FEW_LABELS else _look_up_labels(groups)
 
 
 def with_group(listings: DataFrame, groups: Groups) -> DataFrame:
@@ -97,6 +94,24 @@ def in_passes(groups: DataFrame, per_pass: int = GROUPS_PER_PASS) -> Iterator[Gr
         yield batch
 
 
+def _test_labels(groups: Groups) -> Column:
+    matches = []
+    for slug, labels in groups.items():
+        holds_one = " OR ".join(f"array_contains(categories, {_text(label)})" for label in labels)
+        matches.append(f"IF({holds_one}, array({_text(slug)}), array())")
+    return F.expr(f"concat({', '.join(matches)})")
+
+
+def _look_up_labels(groups: Groups) -> Column:
+    slugs_by_label: dict[str, list[str]] = {}
+    for slug, labels in groups.items():
+        for label in labels:
+            slugs_by_label.setdefault(label, []).append(_text(slug))
+    entries = ", ".join(f"{_text(label)}, array({', '.join(slugs)})" for label, slugs in slugs_by_label.items())
+    slugs = f"coalesce(CAST(map({entries}) AS map<string, array<string>>)[label], array())"
+    return F.expr(f"array_distinct(flatten(transform(categories, label -> {slugs})))")
+
+
 def _text(value: str) -> str:
     """A SQL string literal that is safe whatever characters ``value`` holds."""
     return f"string(X'{value.encode().hex()}')"

@@ -18,12 +18,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapscout.functions.measures import NEGLIGIBLE, cosine, falling, length, rescale
+from gapscout.functions.measures import cosine, falling, length, rescale
 from gapscout.operators.joins import summary
 from gapscout.operators.quantiles import exact_quantiles
 from gapscout.operators.ranking import rank_within, top_within
-from gapscout.operators.scaling import moments, prefixed
-from gapscout.schemas import AREA, FEATURES
+from gapscout.operators.scaling import Scaling, prefixed, standardize
+from gapscout.runtime import concurrently
+from gapscout.schemas import AREA, FEATURES, RATIOS
 from gapscout.scoring.market import Market
 from gapscout.settings import ANCHOR_QUANTILE, Settings, Weights
 
@@ -78,80 +79,70 @@ class OpportunityModel:
         cuts = exact_quantiles(self.market.supplied(), self._scope, "avg_success", self.quantiles)
         return summary(cuts.withColumnRenamed("avg_success", "success_threshold"))
 
+    @cached_property
+    def standardized(self) -> Market:
+        """The market with each area's z-scores and their length."""
+        areas = standardize(self.market.areas, FEATURES, self.within)
+        return Market(areas.withColumn("z_length", length(ZSCORES)), self.market.groups)
+
     def anchors(self) -> DataFrame:
-        """The supplied areas that reach their group's threshold."""
-        return self.market.supplied().join(self.thresholds, self._scope).where(IS_ANCHOR)
+        """The supplied areas that reach their group's threshold, with their z-scores."""
+        spark = self.market.areas.sparkSession
+        thresholds, supplied = concurrently(spark, lambda: self.thresholds, lambda: self.standardized.supplied())
+        return supplied.join(thresholds, self._scope).where(IS_ANCHOR)
 
     @cached_property
     def ideals(self) -> DataFrame:
-        """Per group and feature: ``anchor_`` mean, overall ``mean_`` and ``deviation_``, ``ideal_``."""
-        anchors = self.anchors().groupBy(*self._scope, "quantile", "success_threshold").agg(
-            F.expr("count(*) AS anchor_count"),
-            *(F.expr(f"avg({f}) AS anchor_{f}") for f in FEATURES),
-        )
-        overall = moments(self.market.areas, FEATURES, self.within).withColumn(
-            "category_group", F.explode(F.lit(list(self.market.groups)).cast("array<string>"))
-        )
-        scales = (f"IF(deviation_{f} < {NEGLIGIBLE}, 0D, 1 / deviation_{f}) AS scale_{f}" for f in FEATURES)
-        return summary(
-            anchors.join(overall, self._scope)
-            .selectExpr("*", *scales)
-            .selectExpr("*", *(f"(anchor_{f} - mean_{f}) * scale_{f} AS ideal_{f}" for f in FEATURES))
-            .withColumn("ideal_length", length(IDEAL))
-        )
+        """Each group's threshold, ``anchor_count`` and ``ideal_<feature>``."""
+        means = (F.expr(f"avg({z}) AS {ideal}") for z, ideal in zip(ZSCORES, IDEAL))
+        groups = self.anchors().groupBy(*self._scope, "quantile", "success_threshold")
+        return summary(groups.agg(F.expr("count(*) AS anchor_count"), *means).withColumn("ideal_length", length(IDEAL)))
 
-    def similarities(self, other: Market | None = None) -> DataFrame:
-        """The supply rows of the fitted groups with their z-scores and ``similarity_score``."""
-        rows = (other or self.market).supply()
-        return (
-            rows.join(self.ideals, self._scope)
-            .selectExpr(
-                *rows.columns,
-                "quantile",
-                f"{IS_ANCHOR} AS is_anchor",
-                *(f"({f} - mean_{f}) * scale_{f} AS z_{f}" for f in FEATURES),
-                *IDEAL,
-                "ideal_length",
-            )
-            .withColumn("z_length", length(ZSCORES))
-            .withColumn("similarity_score", cosine(ZSCORES, IDEAL, ("z_length", "ideal_length")))
-        )
+    @cached_property
+    def similarities(self) -> DataFrame:
+        """The supply rows of the groups with anchors, with ``is_anchor`` and ``similarity_score``."""
+        return self._compare(self.standardized)
 
-    def scores(self, other: Market | None = None) -> DataFrame:
-        """``similarities`` with the three ``<component>_norm`` and the ``opportunity_score``.
+    @cached_property
+    def scores(self) -> DataFrame:
+        """``similarities`` with the three ``<component>_norm`` and the ``opportunity_score``."""
+        return self._weigh(self.similarities)
 
-        The areas of an ``other`` market are put on the fitted scale without changing it.
-        """
-        rows = self.similarities(other) if other else self._own_similarities
-        norms = {
-            f"{name}_norm": rescale(measure, f"min_{name}", f"max_{name}")
-            for name, measure in COMPONENTS.items()
-        }
-        rescaled = rows.join(self._ranges, [*self._scope, "quantile"]).withColumns(norms)
-        return rescaled.withColumn("opportunity_score", weighted_score(self.weights))
+    def score_others(self, others: Market) -> DataFrame:
+        """Put further areas on the scale that was fitted to the whole market, without changing it."""
+        if self.within:
+            raise ValueError("only a model of the whole market can score further areas")
+        areas = Scaling.fit(self.market.areas, FEATURES).with_zscores(others.areas)
+        return self._weigh(self._compare(Market(areas.withColumn("z_length", length(ZSCORES)), others.groups)))
 
     def mart(self) -> DataFrame:
         """The scores in the columns that are published."""
-        scores = self.scores()
-        present = set(scores.columns)
-        return scores.select(*(name for name in MART_COLUMNS if name in present))
+        present = set(self.scores.columns)
+        return self.scores.select(*(name for name in MART_COLUMNS if name in present))
 
     def ranked(self, *columns: str) -> DataFrame:
         """Each group's areas with their score, ``score_rank``, ``area_total`` and ``columns``."""
-        scores = self.scores().select("category_group", *AREA, *columns, "opportunity_score")
+        scores = self.scores.select("category_group", *AREA, *columns, "opportunity_score")
         return rank_within(scores, self._scope, best_first(), "score_rank", "area_total")
 
     def best(self, count: int) -> DataFrame:
         """The ``count`` best areas of each group with their ``score_rank``, without a full sort."""
-        return top_within(self.scores(), [*self._scope, "quantile"], best_first(), count, "score_rank")
+        return top_within(self.scores, [*self._scope, "quantile"], best_first(), count, "score_rank")
 
     @property
     def _scope(self) -> list[str]:
         return ["category_group", *self.within]
 
-    @cached_property
-    def _own_similarities(self) -> DataFrame:
-        return self.similarities()
+    def _compare(self, standardized: Market) -> DataFrame:
+        areas = standardized.areas.drop(*RATIOS, *prefixed("mean", FEATURES), *prefixed("deviation", FEATURES))
+        rows = Market(areas, standardized.groups).supply().join(self.ideals, self._scope)
+        similarity = cosine(ZSCORES, IDEAL, ("z_length", "ideal_length"))
+        return rows.withColumns({"is_anchor": F.expr(IS_ANCHOR), "similarity_score": similarity})
+
+    def _weigh(self, similarities: DataFrame) -> DataFrame:
+        norms = {f"{name}_norm": rescale(value, f"min_{name}", f"max_{name}") for name, value in COMPONENTS.items()}
+        rescaled = similarities.join(self._ranges, [*self._scope, "quantile"]).withColumns(norms)
+        return rescaled.withColumn("opportunity_score", weighted_score(self.weights))
 
     @cached_property
     def _ranges(self) -> DataFrame:
@@ -160,7 +151,7 @@ class OpportunityModel:
             for name, measure in COMPONENTS.items()
             for extreme in ("min", "max")
         )
-        return summary(self._own_similarities.groupBy(*self._scope, "quantile").agg(*extremes))
+        return summary(self.similarities.groupBy(*self._scope, "quantile").agg(*extremes))
 
 
 def weighted_score(weights: Weights) -> Column:

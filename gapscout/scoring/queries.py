@@ -71,21 +71,21 @@ def similarity_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_level_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score areas against their own state's anchors, for a business that stays in one state."""
     model = OpportunityModel(load_market(Inputs(spark, data_dir)), within=["state"])
-    return model.scores().select(*GROUP_AREA, "current_supply", "is_anchor", *SCORES)
+    return model.scores.select(*GROUP_AREA, "current_supply", "is_anchor", *SCORES)
 
 
 def city_level_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score whole cities instead of postal areas, pooling areas by their consensus city."""
     cities = load_market(Inputs(spark, data_dir), with_cities=True).by_city()
     figures = ("area_count", "total_individuals", "current_supply", "current_density")
-    return OpportunityModel(cities).scores().select("category_group", "state", "city", *figures, *SCORES)
+    return OpportunityModel(cities).scores.select("category_group", "state", "city", *figures, *SCORES)
 
 
 def unlisted_area_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the areas without any listing, which the marts never see, on the marts' own scale."""
     model = _model(spark, data_dir)
     unlisted = model.market.unlisted(profile_areas(Inputs(spark, data_dir).income_brackets()))
-    return model.scores(unlisted).select(*GROUP_AREA, "total_individuals", *SCORES)
+    return model.score_others(unlisted).select(*GROUP_AREA, "total_individuals", *SCORES)
 
 
 def weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def rank_under_weights(model: OpportunityModel, weightings: Sequence[Weights]) -
     All rankings are made by one distributed sort.
     """
     scores = F.array(*(weighted_score(weights) for weights in weightings))
-    trials = model.scores().select("category_group", *AREA, F.posexplode(scores).alias("weighting", "score"))
+    trials = model.scores.select("category_group", *AREA, F.posexplode(scores).alias("weighting", "score"))
     keyed = trials.withColumn("score", falling("score"))
     ranked = rank_within(keyed, ["weighting", "category_group"], ["score", *AREA], "place")
     return ranked.groupBy("category_group", *AREA).agg(
@@ -51,7 +51,7 @@ def sweep_quantiles(market: Market, quantiles: Sequence[float], usual: float = A
     """
     model = OpportunityModel(market, quantiles)
     trial = ["category_group", "quantile"]
-    means = model.scores().groupBy(*trial).agg(F.avg("opportunity_score").alias("mean_score"))
+    means = model.scores.groupBy(*trial).agg(F.avg("opportunity_score").alias("mean_score"))
     overlaps = (
         model.best(SHORTLIST)
         .selectExpr(*trial, f"any(quantile = {usual}D) OVER (PARTITION BY category_group, postal_code, state) AS kept")

@@ -16,7 +16,7 @@ from gapscout.scoring.model import ZSCORES, OpportunityModel
 
 def rank_by_similarity(model: OpportunityModel) -> DataFrame:
     """Rank each group's areas without weights: most like its anchors, then least supplied."""
-    rows = model.similarities().select("category_group", *AREA, "city", "similarity_score", "current_supply")
+    rows = model.similarities.select("category_group", *AREA, "city", "similarity_score", "current_supply")
     return rank_within(rows, ["category_group"], [falling("similarity_score"), "current_supply", *AREA], "gap_rank")
 
 
@@ -30,7 +30,7 @@ def best_in_each_state(model: OpportunityModel, count: int = 10) -> DataFrame:
 def best_groups(model: OpportunityModel) -> DataFrame:
     """Per area, the two groups for which it scores highest. An area has one row per group."""
     choice = F.struct(falling("opportunity_score"), "category_group", "opportunity_score", "current_supply")
-    choices = model.scores().groupBy(*AREA, "city").agg(F.sort_array(F.collect_list(choice)).alias("choices"))
+    choices = model.scores.groupBy(*AREA, "city").agg(F.sort_array(F.collect_list(choice)).alias("choices"))
     return choices.selectExpr(
         *AREA,
         "city",
@@ -49,7 +49,7 @@ def closest_anchors(model: OpportunityModel, prospects: int = 100, matches: int
     """
     keys = ["category_group", *AREA]
     vector = [*ZSCORES, "z_length"]
-    areas = model.similarities()
+    areas = model.similarities
     others = model.ranked("is_anchor").where("NOT is_anchor").select(*keys, "score_rank")
     best = summary(top_within(others, ["category_group"], ["score_rank"], prospects, "place"))
     chosen = summary(areas.select(*keys, *vector).join(best, keys))

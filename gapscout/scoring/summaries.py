@@ -61,9 +61,20 @@ def compare_pooled_supply(market: Market) -> DataFrame:
 
 def describe_ideals(model: OpportunityModel) -> DataFrame:
     """Each group's ideal area with one row per feature, raw and as a z-score."""
-    values = ", ".join(f"'{f}', anchor_count, anchor_{f}, mean_{f}, deviation_{f}, ideal_{f}" for f in FEATURES)
-    columns = "feature, anchor_count, anchor_mean, overall_mean, overall_deviation, anchor_z"
-    return model.ideals.selectExpr("category_group", f"stack({len(FEATURES)}, {values}) AS ({columns})")
+    values = ", ".join(f"'{f}', {f}, mean_{f}, deviation_{f}, z_{f}" for f in FEATURES)
+    features = f"stack({len(FEATURES)}, {values}) AS (feature, value, mean, deviation, z)"
+    return (
+        model.anchors()
+        .selectExpr("category_group", features)
+        .groupBy("category_group", "feature")
+        .agg(
+            F.expr("count(*) AS anchor_count"),
+            F.expr("avg(value) AS anchor_mean"),
+            F.expr("any_value(mean) AS overall_mean"),
+            F.expr("any_value(deviation) AS overall_deviation"),
+            F.expr("avg(z) AS anchor_z"),
+        )
+    )
 
 
 def estimate_thresholds(market: Market, quantile: float = ANCHOR_QUANTILE) -> DataFrame:

@@ -7,25 +7,20 @@ from pyspark.sql import functions as F
 
 from gapscout.operators.neighbours import REACH, most_similar
 from gapscout.operators.regression import fit_ridge, linear_prediction
-from gapscout.operators.scaling import Scaling
+from gapscout.operators.scaling import standardize
 from gapscout.schemas import AREA, FEATURES
 from gapscout.scoring.market import Market
 from gapscout.scoring.model import ZSCORES
 
 
-def standardize(areas: DataFrame) -> DataFrame:
-    """Add the z-score of each profile feature to a materialized table of areas."""
-    return Scaling.fit(areas, FEATURES).with_zscores(areas)
-
-
 def find_lookalikes(areas: DataFrame, count: int = 10, reach: float = REACH) -> DataFrame:
     """Each area's ``count`` most similar other areas. A ``reach`` of 1 makes the search exact."""
-    return most_similar(standardize(areas), AREA, ZSCORES, count, reach)
+    return most_similar(standardize(areas, FEATURES), AREA, ZSCORES, count, reach)
 
 
 def predict_success(market: Market, penalty: float = 1.0) -> DataFrame:
     """Regress each group's mean success on the profiles of its supplied areas, and apply it to all."""
-    market = Market(standardize(market.areas), market.groups)
+    market = Market(standardize(market.areas, FEATURES), market.groups)
     models = fit_ridge(market.supplied(), "category_group", ZSCORES, "avg_success", penalty)
     modelled = market.supply().join(models, "category_group")
     return modelled.select(

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapscout.cleaning.cities import city_map
 from gapscout.cleaning.profiles import HAS_SHARES, profile_areas
+from gapscout.operators.scaling import standardize
 from gapscout.runtime import concurrently, materialize, scratch_folder
-from gapscout.schemas import AREA
+from gapscout.schemas import AREA, FEATURES
 from gapscout.scoring.market import candidate_areas, load_market, with_city
 from gapscout.scoring.model import ZSCORES
 from gapscout.segments import clustering, likeness
@@ -22,7 +23,7 @@ def area_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     areas = candidate_areas(inputs.listings(), profile_areas(inputs.income_brackets()))
     named = materialize(with_city(areas, city_map(inputs.listings())))
-    return likeness.standardize(named).select(*AREA, "city", *ZSCORES)
+    return standardize(named, FEATURES).select(*AREA, "city", *ZSCORES)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

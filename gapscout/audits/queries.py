@@ -9,14 +9,14 @@ from gapscout.cleaning.cities import city_map
 from gapscout.cleaning.listings import usable_listings
 from gapscout.cleaning.profiles import profile_areas
 from gapscout.runtime import materialize
-from gapscout.settings import DEFAULT_GROUPS
+from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources.inputs import Inputs
 
 
-def listing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every raw listing: where it is lost on the way to the marts, or that it counts."""
     inputs = Inputs(spark, data_dir)
-    return listings.count_fates(inputs.listings(), profile_areas(inputs.income_brackets()), DEFAULT_GROUPS)
+    return listings.count_fates(inputs.listings(), profile_areas(inputs.income_brackets()), settings.groups)
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from gapscout.plans.stages import Stages
 from gapscout.runtime import concurrently, scratch_folder
 from gapscout.scoring.market import Market, load_market
 from gapscout.scoring.model import OpportunityModel
-from gapscout.settings import Settings
+from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources.inputs import Inputs
 
 
@@ -23,33 +23,33 @@ def city_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.city_map.read()
 
 
-def clean_listings(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def clean_listings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage the listings with valid postal codes, consensus cities, tidy states and label lists."""
     stages = _new_stages(spark, settings)
     _stage_listings(stages, Inputs(spark, data_dir).listings())
     return stages.listings.read()
 
 
-def area_profiles(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def area_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage one profile per area: income bracket shares, marriage rates and population."""
     stages = _new_stages(spark, settings)
     stages.build_profiles(Inputs(spark, data_dir).income_brackets())
     return stages.profiles.read()
 
 
-def join_listings_to_areas(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def join_listings_to_areas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage each clean listing with the profile of its postal code and state."""
     return _joined_stages(spark, data_dir, settings).joined.read()
 
 
-def cluster_areas(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def cluster_areas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Segment the areas that have businesses by income distribution and marriage rates."""
     stages = _joined_stages(spark, data_dir, settings)
     stages.build_clusters()
     return stages.clusters.read()
 
 
-def opportunity_marts(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def opportunity_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every area for each category group and publish one ranked mart per group."""
     stages = _joined_stages(spark, data_dir, settings)
     stages.build_clusters()
@@ -57,21 +57,21 @@ def opportunity_marts(spark: SparkSession, data_dir: str, settings: Settings = S
     return stages.marts.read()
 
 
-def ingest_listing_files(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def ingest_listing_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the listing branch from raw JSON Lines files to the staged city map and listings."""
     stages = _new_stages(spark, settings)
     _stage_listings(stages, stages.decode_listing_files(Inputs(spark, data_dir).listing_files()))
     return stages.listings.read()
 
 
-def ingest_income_files(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def ingest_income_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the income branch from raw CSV files to the staged area profiles."""
     stages = _new_stages(spark, settings)
     stages.build_profiles(stages.decode_income_files(Inputs(spark, data_dir).income_files()))
     return stages.profiles.read()
 
 
-def files_to_marts(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def files_to_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the whole flow from raw listing and income files to clustered, ranked marts."""
     inputs = Inputs(spark, data_dir)
     stages = _new_stages(spark, settings)
@@ -79,7 +79,7 @@ def files_to_marts(spark: SparkSession, data_dir: str, settings: Settings = Sett
     return stages.marts.read()
 
 
-def configured_group_marts(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def configured_group_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish marts for all of an analyst's own usable category groups in one run."""
     inputs = Inputs(spark, data_dir)
     stages = _new_stages(spark, settings)
@@ -93,21 +93,21 @@ def configured_group_marts(spark: SparkSession, data_dir: str, settings: Setting
 
 
 def republish_group_mart(
-    spark: SparkSession, data_dir: str, group: str = "shopping", quantile: float = 0.90
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, group: str = "shopping", quantile: float = 0.90
 ) -> DataFrame:
-    """Publish the default marts, then rerun one group with another quantile and replace only it."""
+    """Publish all marts, then rerun one group with another quantile and replace only it."""
     marts = _new_stages(spark).marts
-    market = load_market(Inputs(spark, data_dir), with_cities=True)
+    market = load_market(Inputs(spark, data_dir), settings.groups, with_cities=True)
     _, rerun = concurrently(
         spark,
-        lambda: marts.publish(OpportunityModel(market).mart(), market.groups),
-        OpportunityModel(Market(market.areas, [group]), [quantile]).mart,
+        lambda: marts.publish(OpportunityModel.of(market, settings).mart(), market.groups),
+        OpportunityModel(Market(market.areas, [group]), [quantile], settings.weights).mart,
     )
     marts.republish(rerun, [group])
     return marts.read()
 
 
-def _new_stages(spark: SparkSession, settings: Settings = Settings()) -> Stages:
+def _new_stages(spark: SparkSession, settings: Settings = DEFAULTS) -> Stages:
     folder = scratch_folder(spark, "flow")
     return Stages(folder / "staging", folder / "marts", settings)
 

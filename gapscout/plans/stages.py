@@ -18,7 +18,7 @@ from gapscout.scoring.groups import check_catalog, in_passes
 from gapscout.scoring.market import market_of_joined, market_of_raw
 from gapscout.scoring.model import OpportunityModel
 from gapscout.segments.clustering import SegmentModel
-from gapscout.settings import Settings
+from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources.income_files import decode_income_lines, unreadable_input
 from gapscout.sources.listing_files import decode_listing_lines
 from gapscout.sources.marts import MartStore
@@ -34,7 +34,7 @@ FILE_ORDER = ("file_name", "position")
 class Stages:
     """The tables of one flow, and the steps that build them."""
 
-    def __init__(self, staging: Folder, marts: Folder, settings: Settings = Settings()) -> None:
+    def __init__(self, staging: Folder, marts: Folder, settings: Settings = DEFAULTS) -> None:
         self.staging = staging
         self.settings = settings
         self.quarantine = Quarantine(staging / "rejected", settings.strict)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import json
+import operator
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,23 +98,19 @@ def in_passes(groups: DataFrame, per_pass: int = GROUPS_PER_PASS) -> Iterator[Gr
 
 
 def _test_labels(groups: Groups) -> Column:
+    categories, none = F.col("categories"), F.array()
     matches = []
     for slug, labels in groups.items():
-        holds_one = " OR ".join(f"array_contains(categories, {_text(label)})" for label in labels)
-        matches.append(f"IF({holds_one}, array({_text(slug)}), array())")
-    return F.expr(f"concat({', '.join(matches)})")
+        holds_one = reduce(operator.or_, (F.array_contains(categories, label) for label in labels))
+        matches.append(F.when(holds_one, F.lit([slug])).otherwise(none))
+    return F.concat(*matches)
 
 
 def _look_up_labels(groups: Groups) -> Column:
     slugs_by_label: dict[str, list[str]] = {}
     for slug, labels in groups.items():
         for label in labels:
-            slugs_by_label.setdefault(label, []).append(_text(slug))
-    entries = ", ".join(f"{_text(label)}, array({', '.join(slugs)})" for label, slugs in slugs_by_label.items())
-    slugs = f"coalesce(CAST(map({entries}) AS map<string, array<string>>)[label], array())"
-    return F.expr(f"array_distinct(flatten(transform(categories, label -> {slugs})))")
-
-
-def _text(value: str) -> str:
-    """A SQL string literal that is safe whatever characters ``value`` holds."""
-    return f"string(X'{value.encode().hex()}')"
+            slugs_by_label.setdefault(label, []).append(slug)
+    lookup = F.from_json(F.lit(json.dumps(slugs_by_label)), "map<string, array<string>>")
+    slugs = F.transform("categories", lambda label: F.coalesce(lookup[label], F.array()))
+    return F.array_distinct(F.flatten(slugs))

@@ -19,7 +19,7 @@ from gapscout.functions.measures import business_success, per_person
 from gapscout.runtime import materialize
 from gapscout.schemas import AREA, RATIOS
 from gapscout.scoring.groups import matching_groups
-from gapscout.settings import DEFAULT_GROUPS, Groups
+from gapscout.settings import Groups
 from gapscout.sources.inputs import Inputs
 
 TALLY = ("businesses", "rated", "success_sum")
@@ -105,7 +105,7 @@ def build_market(
     """
     listed = _supply_maps(tallies, AREA).join(profiles, list(AREA))
     areas = _pool_by_postal_code(listed).where(HAS_SHARES)
-    return Market(materialize(with_city(areas, cities) if cities else areas), groups)
+    return Market(materialize(areas if cities is None else with_city(areas, cities)), groups)
 
 
 def market_of_joined(joined: DataFrame, areas: DataFrame, groups: Groups) -> Market:
@@ -115,21 +115,18 @@ def market_of_joined(joined: DataFrame, areas: DataFrame, groups: Groups) -> Mar
 
 
 def market_of_raw(
-    raw_listings: DataFrame,
-    profiles: DataFrame,
-    groups: Groups = DEFAULT_GROUPS,
-    cities: DataFrame | None = None,
+    raw_listings: DataFrame, profiles: DataFrame, groups: Groups, cities: DataFrame | None = None
 ) -> Market:
     """The market straight from raw listings, without storing any table of listings."""
     tallies = tally_supply(usable_listings(raw_listings), matching_groups(groups))
     return build_market(tallies, profiles, groups, cities)
 
 
-def load_market(inputs: Inputs, with_cities: bool = False) -> Market:
-    """The market of the default groups in a data folder. The city vote is held only on request."""
+def load_market(inputs: Inputs, groups: Groups, with_cities: bool = False) -> Market:
+    """The market of a data folder. The city vote is held only on request."""
     listings = inputs.listings()
     cities = city_map(listings) if with_cities else None
-    return market_of_raw(listings, profile_areas(inputs.income_brackets()), cities=cities)
+    return market_of_raw(listings, profile_areas(inputs.income_brackets()), groups, cities)
 
 
 def candidate_areas(raw_listings: DataFrame, profiles: DataFrame) -> DataFrame:

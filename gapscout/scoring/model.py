@@ -70,8 +70,8 @@ class OpportunityModel:
     within: Sequence[str] = ()
 
     @classmethod
-    def of(cls, market: Market, settings: Settings) -> OpportunityModel:
-        return cls(market, [settings.anchor_quantile], settings.weights)
+    def of(cls, market: Market, settings: Settings, within: Sequence[str] = ()) -> OpportunityModel:
+        return cls(market, [settings.anchor_quantile], settings.weights, within)
 
     @cached_property
     def thresholds(self) -> DataFrame:

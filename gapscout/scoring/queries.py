@@ -1,4 +1,4 @@
-"""Scoring jobs over a data folder. They use the default groups, weights and anchor quantile."""
+"""Scoring jobs over a data folder."""
 
 from __future__ import annotations
 
@@ -9,18 +9,18 @@ from gapscout.cleaning.profiles import profile_areas
 from gapscout.schemas import AREA
 from gapscout.scoring import labels, sensitivity, shortlists, summaries
 from gapscout.scoring.groups import check_catalog, group_members_of
-from gapscout.scoring.market import load_market
+from gapscout.scoring.market import Market, load_market
 from gapscout.scoring.model import OpportunityModel
-from gapscout.settings import DEFAULT_GROUPS
+from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources.inputs import Inputs
 
 GROUP_AREA = ("category_group", *AREA)
 SCORES = ("similarity_score", "opportunity_score")
 
 
-def group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assign the listings of profiled areas to the category groups, each with its success."""
-    members = _members(spark, data_dir)
+    members = _members(spark, data_dir, settings)
     return members.select("category_group", "src_order", "business_id", *AREA, "business_success")
 
 
@@ -30,93 +30,93 @@ def group_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_catalog(inputs.category_groups(), usable_listings(inputs.listings())).drop("labels")
 
 
-def area_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Supply, mean success and supply per person for every group in every candidate area."""
-    supply = load_market(Inputs(spark, data_dir), with_cities=True).supply()
+    supply = _market(spark, data_dir, settings, with_cities=True).supply()
     return supply.select(*GROUP_AREA, "city", "total_individuals", "current_supply", "avg_success", "current_density")
 
 
-def supply_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def supply_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total supply, population and density per group by city, by state and overall."""
-    return summaries.roll_up_supply(load_market(Inputs(spark, data_dir), with_cities=True))
+    return summaries.roll_up_supply(_market(spark, data_dir, settings, with_cities=True))
 
 
-def cross_state_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_state_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how much the marts overstate supply where a postal code spans several states."""
-    return summaries.compare_pooled_supply(load_market(Inputs(spark, data_dir)))
+    return summaries.compare_pooled_supply(_market(spark, data_dir, settings))
 
 
-def anchor_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def anchor_areas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each group's anchors: the supplied areas where its businesses do best."""
-    anchors = _model(spark, data_dir).anchors()
+    anchors = _model(spark, data_dir, settings).anchors()
     return anchors.select(*GROUP_AREA, "current_supply", "avg_success", "success_threshold")
 
 
-def anchor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def anchor_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ideal area for each group: the mean profile of its anchors, raw and standardized."""
-    return summaries.describe_ideals(_model(spark, data_dir))
+    return summaries.describe_ideals(_model(spark, data_dir, settings))
 
 
-def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_breakdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain each score by its three rescaled components, and rank the area in its group."""
-    ranked = _model(spark, data_dir).ranked("similarity_norm", "density_norm", "population_norm")
+    ranked = _model(spark, data_dir, settings).ranked("similarity_norm", "density_norm", "population_norm")
     return ranked.drop("area_total")
 
 
-def similarity_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def similarity_gap_ranking(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank areas without weights: most like the group's anchors first, then least supplied."""
-    return shortlists.rank_by_similarity(_model(spark, data_dir, with_cities=True))
+    return shortlists.rank_by_similarity(_model(spark, data_dir, settings, with_cities=True))
 
 
-def state_level_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_level_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score areas against their own state's anchors, for a business that stays in one state."""
-    model = OpportunityModel(load_market(Inputs(spark, data_dir)), within=["state"])
+    model = OpportunityModel.of(_market(spark, data_dir, settings), settings, within=["state"])
     return model.scores.select(*GROUP_AREA, "current_supply", "is_anchor", *SCORES)
 
 
-def city_level_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_level_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score whole cities instead of postal areas, pooling areas by their consensus city."""
-    cities = load_market(Inputs(spark, data_dir), with_cities=True).by_city()
+    cities = _market(spark, data_dir, settings, with_cities=True).by_city()
     figures = ("area_count", "total_individuals", "current_supply", "current_density")
-    return OpportunityModel(cities).scores.select("category_group", "state", "city", *figures, *SCORES)
+    return OpportunityModel.of(cities, settings).scores.select("category_group", "state", "city", *figures, *SCORES)
 
 
-def unlisted_area_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlisted_area_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the areas without any listing, which the marts never see, on the marts' own scale."""
-    model = _model(spark, data_dir)
+    model = _model(spark, data_dir, settings)
     unlisted = model.market.unlisted(profile_areas(Inputs(spark, data_dir).income_brackets()))
     return model.score_others(unlisted).select(*GROUP_AREA, "total_individuals", *SCORES)
 
 
-def weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def weight_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how far each area's rank moves when each weight is varied by up to 0.10."""
-    model = _model(spark, data_dir)
+    model = _model(spark, data_dir, settings)
     return sensitivity.rank_under_weights(model, sensitivity.nearby_weights(model.weights))
 
 
-def anchor_quantile_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def anchor_quantile_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how anchors and the best areas change with the anchor quantile, to help choose it."""
-    return sensitivity.sweep_quantiles(load_market(Inputs(spark, data_dir)), (0.80, 0.90, 0.95, 0.99))
+    return sensitivity.sweep_quantiles(_model(spark, data_dir, settings), (0.80, 0.90, 0.95, 0.99))
 
 
-def top_opportunities_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_opportunities_by_state(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Shortlist the ten best areas in each state for each group."""
-    return shortlists.best_in_each_state(_model(spark, data_dir, with_cities=True))
+    return shortlists.best_in_each_state(_model(spark, data_dir, settings, with_cities=True))
 
 
-def best_group_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_group_per_area(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell someone with premises in an area which kind of business has the best opening there."""
-    return shortlists.best_groups(_model(spark, data_dir, with_cities=True))
+    return shortlists.best_groups(_model(spark, data_dir, settings, with_cities=True))
 
 
-def comparable_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparable_anchors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Back each of a group's hundred best prospects with the three anchors it most resembles."""
-    return shortlists.closest_anchors(_model(spark, data_dir))
+    return shortlists.closest_anchors(_model(spark, data_dir, settings))
 
 
-def leading_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def leading_competitors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The three most successful businesses that a newcomer would face, per group and postal code."""
-    return shortlists.strongest_competitors(_members(spark, data_dir))
+    return shortlists.strongest_competitors(_members(spark, data_dir, settings))
 
 
 def top_areas_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,21 +135,25 @@ def approx_label_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.estimate_label_reach(usable_listings(Inputs(spark, data_dir).listings()))
 
 
-def approx_anchor_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_anchor_thresholds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate each group's anchor threshold within a known rank error."""
-    return summaries.estimate_thresholds(load_market(Inputs(spark, data_dir)))
+    return summaries.estimate_thresholds(_market(spark, data_dir, settings), settings.anchor_quantile)
 
 
-def approx_success_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_success_percentiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate what ordinary and outstanding business success is per group and state."""
-    return summaries.estimate_success_percentiles(_members(spark, data_dir))
+    return summaries.estimate_success_percentiles(_members(spark, data_dir, settings))
 
 
-def _model(spark: SparkSession, data_dir: str, with_cities: bool = False) -> OpportunityModel:
-    return OpportunityModel(load_market(Inputs(spark, data_dir), with_cities))
+def _market(spark: SparkSession, data_dir: str, settings: Settings, with_cities: bool = False) -> Market:
+    return load_market(Inputs(spark, data_dir), settings.groups, with_cities)
 
 
-def _members(spark: SparkSession, data_dir: str) -> DataFrame:
+def _model(spark: SparkSession, data_dir: str, settings: Settings, with_cities: bool = False) -> OpportunityModel:
+    return OpportunityModel.of(_market(spark, data_dir, settings, with_cities), settings)
+
+
+def _members(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     profiles = profile_areas(inputs.income_brackets())
-    return group_members_of(usable_listings(inputs.listings()), profiles, DEFAULT_GROUPS)
+    return group_members_of(usable_listings(inputs.listings()), profiles, settings.groups)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,8 @@ from pyspark.sql import functions as F
 from gapscout.functions.measures import falling
 from gapscout.operators.ranking import rank_within
 from gapscout.schemas import AREA
-from gapscout.scoring.market import Market
 from gapscout.scoring.model import OpportunityModel, weighted_score
-from gapscout.settings import ANCHOR_QUANTILE, Weights
+from gapscout.settings import Weights
 
 SHORTLIST = 10
 
@@ -44,12 +44,13 @@ def rank_under_weights(model: OpportunityModel, weightings: Sequence[Weights]) -
     )
 
 
-def sweep_quantiles(market: Market, quantiles: Sequence[float], usual: float = ANCHOR_QUANTILE) -> DataFrame:
-    """Per group and quantile: its anchors, mean score and overlap with the ``usual`` top ten.
+def sweep_quantiles(model: OpportunityModel, quantiles: Sequence[float]) -> DataFrame:
+    """Per group and quantile: its anchors, mean score and overlap with the model's own top ten.
 
-    All quantiles, among which must be the usual one, are fitted in the same passes.
+    The model's own quantile is always among them, and all are fitted in the same passes.
     """
-    model = OpportunityModel(market, quantiles)
+    [usual] = model.quantiles
+    model = replace(model, quantiles=sorted({usual, *quantiles}))
     trial = ["category_group", "quantile"]
     means = model.scores.groupBy(*trial).agg(F.avg("opportunity_score").alias("mean_score"))
     overlaps = (

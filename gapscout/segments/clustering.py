@@ -18,7 +18,7 @@ from gapscout.operators.scaling import Scaling
 from gapscout.runtime import materialize
 from gapscout.schemas import AREA, RATIOS, SHARES
 from gapscout.scoring.market import Market
-from gapscout.settings import Settings
+from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources.tables import Table
 
 
@@ -30,7 +30,7 @@ class SegmentModel:
     runs: Sequence[Clustering]
 
     @classmethod
-    def fit(cls, areas: DataFrame, settings: Settings = Settings()) -> SegmentModel:
+    def fit(cls, areas: DataFrame, settings: Settings = DEFAULTS) -> SegmentModel:
         """Cluster a materialized table of areas, which weigh equally.
 
         Areas with fewer different profiles than there should be clusters give fewer clusters.
@@ -112,7 +112,7 @@ def segment_stability(areas: DataFrame, model: SegmentModel) -> DataFrame:
     return joined.select(*AREA, "cluster_id", "start_labels", "stability")
 
 
-def sweep_segment_counts(areas: DataFrame, counts: Sequence[int], settings: Settings = Settings()) -> DataFrame:
+def sweep_segment_counts(areas: DataFrame, counts: Sequence[int], settings: Settings = DEFAULTS) -> DataFrame:
     """Label every area for each cluster count ``k``. All counts and starts share their passes."""
     points = Scaling.fit(areas, settings.cluster_features).with_vector(areas, "point").select(*AREA, "point")
     starts = random_starts(points, counts, settings.cluster_starts, settings.seed)
@@ -137,9 +137,10 @@ def sweep_segment_counts(areas: DataFrame, counts: Sequence[int], settings: Sett
     )
 
 
-def segment_from_fixed_start(areas: DataFrame, count: int = 5) -> DataFrame:
+def segment_from_fixed_start(areas: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Cluster until no label changes, starting from areas spread evenly from poor to rich."""
-    scaling = Scaling.fit(areas, RATIOS)
+    count = settings.cluster_count
+    scaling = Scaling.fit(areas, settings.cluster_features)
     richest = SHARES[-1]
     points = scaling.with_vector(areas, "point").select(*AREA, richest, "point")
     chosen = (

@@ -13,6 +13,7 @@ from gapscout.scoring.market import candidate_areas, load_market, with_city
 from gapscout.scoring.model import ZSCORES
 from gapscout.segments import clustering, likeness
 from gapscout.segments.clustering import SegmentModel
+from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources.income_files import read_income_records
 from gapscout.sources.inputs import Inputs
 from gapscout.sources.tables import Table
@@ -26,42 +27,42 @@ def area_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(named, FEATURES).select(*AREA, "city", *ZSCORES)
 
 
-def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the five segments by size, typical income distribution and marriage rates."""
+def cluster_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Describe the segments by size, typical income distribution and marriage rates."""
     areas = _candidates(Inputs(spark, data_dir))
-    return clustering.describe_segments(areas, SegmentModel.fit(areas))
+    return clustering.describe_segments(areas, SegmentModel.fit(areas, settings))
 
 
-def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_count_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cluster the areas for every count from 2 to 8, to help choose the count."""
-    return clustering.sweep_segment_counts(_candidates(Inputs(spark, data_dir)), range(2, 9))
+    return clustering.sweep_segment_counts(_candidates(Inputs(spark, data_dir)), range(2, 9), settings)
 
 
-def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how firmly each area belongs to its segment across the ten clustering starts."""
+def cluster_stability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how firmly each area belongs to its segment across the clustering starts."""
     areas = _candidates(Inputs(spark, data_dir))
-    return clustering.segment_stability(areas, SegmentModel.fit(areas))
+    return clustering.segment_stability(areas, SegmentModel.fit(areas, settings))
 
 
-def reproducible_area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def reproducible_area_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Segment the areas without any randomness, so that every rerun gives the same labels."""
-    return clustering.segment_from_fixed_start(_candidates(Inputs(spark, data_dir)))
+    return clustering.segment_from_fixed_start(_candidates(Inputs(spark, data_dir)), settings)
 
 
-def cluster_supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_supply_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate how many businesses each area lacks compared with the others of its segment."""
-    market = load_market(Inputs(spark, data_dir))
-    return clustering.segment_supply_gaps(market, SegmentModel.fit(market.areas))
+    market = load_market(Inputs(spark, data_dir), settings.groups)
+    return clustering.segment_supply_gaps(market, SegmentModel.fit(market.areas, settings))
 
 
-def assign_release_to_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_release_to_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save the fitted segments and label the newer income release with them, without refitting."""
     inputs = Inputs(spark, data_dir)
     saved = Table(scratch_folder(spark, "segments") / "model")
 
     def fit_and_save() -> DataFrame:
         areas = _candidates(inputs)
-        model = SegmentModel.fit(areas)
+        model = SegmentModel.fit(areas, settings)
         model.save(saved)
         return model.label(areas).selectExpr(*AREA, "cluster_id AS old_cluster_id")
 
@@ -85,9 +86,9 @@ def lookalike_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return likeness.find_lookalikes(_candidates(Inputs(spark, data_dir)))
 
 
-def area_success_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_success_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict each group's business success from an area's profile, also where it has no supply."""
-    return likeness.predict_success(load_market(Inputs(spark, data_dir)))
+    return likeness.predict_success(load_market(Inputs(spark, data_dir), settings.groups))
 
 
 def _candidates(inputs: Inputs) -> DataFrame:

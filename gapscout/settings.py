@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from typing import Any, NamedTuple
 
 from gapscout.schemas import FEATURES, RATIOS
@@ -11,6 +11,9 @@ from gapscout.schemas import FEATURES, RATIOS
 Groups = Mapping[str, Sequence[str]]
 """The labels of each category group, by the group's slug."""
 
+# Text between the words of a label that a slug spells as an underscore, in order of replacement.
+SLUG_SEPARATORS = (" & ", " ")
+
 
 def name_groups(label_lists: Iterable[Sequence[str]]) -> dict[str, tuple[str, ...]]:
     """Key lists of labels by their slug, refusing lists that could not have a mart of their own."""
@@ -27,9 +30,6 @@ def name_groups(label_lists: Iterable[Sequence[str]]) -> dict[str, tuple[str, ..
     return groups
 
 
-# Text between the words of a label that a slug spells as an underscore, in order of replacement.
-SLUG_SEPARATORS = (" & ", " ")
-
 # The kinds of business that get a mart unless the settings name others.
 DEFAULT_GROUPS = name_groups(
     [
@@ -78,8 +78,13 @@ class Settings:
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
         """Settings from parsed configuration, in which ``groups`` is a list of label lists."""
         values = dict(values)
+        if unknown := values.keys() - {setting.name for setting in fields(cls)}:
+            raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
         if "groups" in values:
             values["groups"] = name_groups(values["groups"])
         if "weights" in values:
             values["weights"] = Weights(**values["weights"])
         return cls(**values)
+
+
+DEFAULTS = Settings()

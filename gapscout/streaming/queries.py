@@ -14,6 +14,7 @@ from gapscout.cleaning.profiles import profile_areas
 from gapscout.runtime import concurrently, scratch_folder
 from gapscout.scoring.market import load_market
 from gapscout.scoring.model import OpportunityModel
+from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources import archive
 from gapscout.sources.inputs import Inputs
 from gapscout.sources.raw_files import stream_lines
@@ -42,36 +43,36 @@ def stream_city_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def stream_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count listing activity per week, group and state, by the time each change happened."""
-    job = WeeklyActivity(scratch_folder(spark, "weekly-activity"))
+    job = WeeklyActivity(scratch_folder(spark, "weekly-activity"), settings.groups)
     job.replay(archive.deliveries_by_arrival(Inputs(spark, data_dir).listing_updates()))
     return job.read()
 
 
-def stream_competitor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_competitor_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raise an alert when the feed reports a competitor in the best tenth of a group's areas."""
     inputs = Inputs(spark, data_dir)
-    job = CompetitorAlerts(scratch_folder(spark, "competitor-alerts"))
-    job.watch(OpportunityModel(load_market(inputs)).ranked())
+    job = CompetitorAlerts(scratch_folder(spark, "competitor-alerts"), settings.groups)
+    job.watch(OpportunityModel.of(load_market(inputs, settings.groups), settings).ranked())
     job.replay(archive.deliveries_by_arrival(inputs.listing_updates()))
     return job.read()
 
 
-def stream_current_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep supply and mean success per group and postal code current while updates stream in."""
     inputs = Inputs(spark, data_dir)
-    job = LiveSupply(scratch_folder(spark, "live-supply"))
+    job = LiveSupply(scratch_folder(spark, "live-supply"), settings)
     job.start_from(inputs.listings())
     job.replay(archive.deliveries_by_arrival(inputs.listing_updates()))
     return job.read()
 
 
-def stream_live_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_shortlist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each group's twenty best areas current while listing updates stream in."""
     inputs = Inputs(spark, data_dir)
     folder = scratch_folder(spark, "live-shortlist")
-    job = LiveShortlist(folder, Table(folder / "profiles"))
+    job = LiveShortlist(folder, Table(folder / "profiles"), settings)
     concurrently(
         spark,
         lambda: job.profiles.replace(profile_areas(inputs.income_brackets())),

@@ -14,7 +14,7 @@ from gapscout.schemas import AREA
 from gapscout.scoring.groups import matching_groups
 from gapscout.scoring.market import MEAN_SUCCESS, TALLY, add_tallies, build_market, tally_supply
 from gapscout.scoring.model import OpportunityModel
-from gapscout.settings import Settings
+from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources.tables import SnapshotTable, Table
 from gapscout.streaming.job import StreamJob
 from gapscout.updates.records import ListingStore, present
@@ -31,7 +31,7 @@ class LiveSupply(StreamJob):
     of batches in them, which keeps a repeated batch from counting twice.
     """
 
-    def __init__(self, folder: Folder, settings: Settings = Settings()) -> None:
+    def __init__(self, folder: Folder, settings: Settings = DEFAULTS) -> None:
         super().__init__(folder)
         self.settings = settings
         self.store = ListingStore(folder / "records")
@@ -73,7 +73,7 @@ class LiveSupply(StreamJob):
 class LiveShortlist(StreamJob):
     """Publish each group's best areas after every batch, scored from the live supply tallies."""
 
-    def __init__(self, folder: Folder, profiles: Table, settings: Settings = Settings(), length: int = 20) -> None:
+    def __init__(self, folder: Folder, profiles: Table, settings: Settings = DEFAULTS, length: int = 20) -> None:
         super().__init__(folder)
         self.profiles = profiles
         self.length = length

@@ -11,7 +11,7 @@ from gapscout.runtime import concurrently, materialize, scratch_folder
 from gapscout.scoring.groups import matching_groups
 from gapscout.scoring.market import build_market, load_market, market_of_raw, tally_supply
 from gapscout.scoring.model import OpportunityModel
-from gapscout.settings import DEFAULT_GROUPS
+from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources.archive import deliveries_by_arrival
 from gapscout.sources.income_files import read_income_records
 from gapscout.sources.inputs import Inputs
@@ -40,37 +40,39 @@ def refresh_city_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.replace_city_map(stored, refresh.current_city_map(records))
 
 
-def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish marts, then refresh them from the feed, keeping previous scores beside the new."""
     inputs = Inputs(spark, data_dir)
     marts = MartStore(scratch_folder(spark, "marts"))
 
     def publish_delivery() -> None:
-        marts.publish(OpportunityModel(load_market(inputs, with_cities=True)).mart(), DEFAULT_GROUPS)
+        market = load_market(inputs, settings.groups, with_cities=True)
+        marts.publish(OpportunityModel.of(market, settings).mart(), settings.groups)
 
     def score_current() -> DataFrame:
         records = materialize(current_records(inputs.listings(), inputs.listing_updates()).drop("name"))
         profiles = profile_areas(inputs.income_brackets())
-        return OpportunityModel(market_of_raw(records, profiles, cities=refresh.current_city_map(records))).mart()
+        market = market_of_raw(records, profiles, settings.groups, refresh.current_city_map(records))
+        return OpportunityModel.of(market, settings).mart()
 
     _, fresh = concurrently(spark, publish_delivery, score_current)
-    refresh.replace_marts(marts, fresh, DEFAULT_GROUPS)
+    refresh.replace_marts(marts, fresh, settings.groups)
     return marts.read()
 
 
-def monthly_supply_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_supply_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trace each group's supply per state month by month, as businesses open, change and close."""
     inputs = Inputs(spark, data_dir)
-    return history.supply_by_month(inputs.listings(), inputs.listing_updates(), DEFAULT_GROUPS)
+    return history.supply_by_month(inputs.listings(), inputs.listing_updates(), settings.groups)
 
 
-def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test the score against what happened next, by counting new businesses per score decile."""
     inputs = Inputs(spark, data_dir)
     ranked, openings = concurrently(
         spark,
-        lambda: OpportunityModel(load_market(inputs)).ranked("total_individuals"),
-        lambda: materialize(history.count_openings(inputs.listings(), inputs.listing_updates(), DEFAULT_GROUPS)),
+        lambda: OpportunityModel.of(load_market(inputs, settings.groups), settings).ranked("total_individuals"),
+        lambda: materialize(history.count_openings(inputs.listings(), inputs.listing_updates(), settings.groups)),
     )
     return history.openings_by_decile(ranked, openings)
 
@@ -87,17 +89,17 @@ def merge_income_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.merge_profiles(stored, profile_areas(newer))
 
 
-def release_rank_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_rank_shifts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which areas rise or fall in each mart when the newer income release replaces the older."""
     inputs = Inputs(spark, data_dir)
     tallies, newer = concurrently(
         spark,
-        lambda: materialize(tally_supply(usable_listings(inputs.listings()), matching_groups(DEFAULT_GROUPS))),
+        lambda: materialize(tally_supply(usable_listings(inputs.listings()), matching_groups(settings.groups))),
         lambda: read_income_records(inputs.income_files()),
     )
 
     def rank(income: DataFrame) -> DataFrame:
-        return OpportunityModel(build_market(tallies, profile_areas(income), DEFAULT_GROUPS)).ranked()
+        return OpportunityModel.of(build_market(tallies, profile_areas(income), settings.groups), settings).ranked()
 
     old, new = concurrently(spark, lambda: rank(inputs.income_brackets()), lambda: rank(newer))
     return releases.compare_rankings(old, new)

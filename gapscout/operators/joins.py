@@ -81,8 +81,11 @@ def salted_join(
         )
     )
 
+    # Equal keys only hash alike if they have the same type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+
     def with_parts(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left").drop("_key")
+        return frame.withColumn("_key", key_hash).join(hot, "_key", "left").drop("_key")
 
     parts = F.coalesce("_parts", F.lit(1))
     spread = with_parts(facts).withColumn("_parts", F.pmod(F.xxhash64(*facts.columns), parts))

@@ -48,17 +48,20 @@ def closest_anchors(model: OpportunityModel, prospects: int = 100, matches: int
     The fixed number of prospects travels to the anchors, so the work is linear in the anchors.
     """
     keys = ["category_group", *AREA]
-    vector = [*ZSCORES, "z_length"]
+    anchor = prefixed("anchor", AREA)
+    # One struct, because the optimizer's work doubles with each z-score column that is renamed.
+    profile = F.struct(*ZSCORES, "z_length")
     areas = model.similarities
     others = model.ranked("is_anchor").where("NOT is_anchor").select(*keys, "score_rank")
     best = summary(top_within(others, ["category_group"], ["score_rank"], prospects, "place"))
-    chosen = summary(areas.select(*keys, *vector).join(best, keys))
-    anchors = areas.where("is_anchor").selectExpr(
-        "category_group", "avg_success AS anchor_success", *(f"{name} AS anchor_{name}" for name in (*AREA, *vector))
+    chosen = summary(areas.select(*keys, profile.alias("prospect")).join(best, keys))
+    anchors = areas.where("is_anchor").select(*keys, "avg_success", profile)
+    sides = ([f"{side}.{z}" for z in ZSCORES] for side in ("prospect", "anchor"))
+    pairs = (
+        anchors.toDF("category_group", *anchor, "anchor_success", "anchor")
+        .join(chosen, "category_group")
+        .withColumn("similarity", cosine(*sides, ("prospect.z_length", "anchor.z_length")))
     )
-    similarity = cosine(ZSCORES, prefixed("anchor", ZSCORES), ("z_length", "anchor_z_length"))
-    pairs = anchors.join(chosen, "category_group").withColumn("similarity", similarity)
-    anchor = prefixed("anchor", AREA)
     closest = top_within(pairs, [*AREA, "category_group"], [falling("similarity"), *anchor], matches, "match_rank")
     return closest.select(*keys, "match_rank", "score_rank", *anchor, "similarity", "anchor_success")
 

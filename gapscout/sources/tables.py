@@ -60,6 +60,9 @@ class SnapshotTable:
         spare = self.folder / ("green" if side == "blue" else "blue")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(spare.path, partitionBy=partition_by)
+        if partition_by and not spare.find(f"{partition_by}=*"):
+            # Without rows a partitioned write leaves no file that could tell readers the schema.
+            Table(spare).replace(rows.limit(0))
         spare.mark(f"_VERSION_{version}")
         self._written_schema = rows.schema
 

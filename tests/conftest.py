@@ -14,10 +14,13 @@ from tests.awkward_data import write_awkward_tables
 def spark():
     # A time zone far from UTC shows up any job that leans on the session's.
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
+        # The jobs are too short for the JVM's optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = session_builder("gapscout-tests").master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

@@ -1,14 +1,18 @@
 """Building small inputs, running the SQL statements and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from gapscout import schemas, statements
+from gapscout.jobs import all_jobs
 
 TABLES = {
     "listings": schemas.RAW_LISTINGS,
@@ -26,6 +30,7 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
+    "array<double>": pa.list_(pa.float64()),
 }
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -89,6 +94,7 @@ def files_in(folder):
     return {file: file.stat().st_mtime_ns for file in Path(folder.path).rglob("*") if file.is_file()}
 
 
+@cache
 def expected(statement, data_dir):
     """What a SQL statement gives for a data folder, as an Arrow table."""
     with duckdb.connect() as database:
@@ -97,6 +103,34 @@ def expected(statement, data_dir):
         return pa.table(database.sql(statements.compose(statement)))
 
 
+def run_jobs(spark, data_dir, names):
+    """Futures of the jobs' results as Arrow tables. Small jobs mostly plan, so they run side by side."""
+    jobs = all_jobs()
+    with ThreadPoolExecutor(8) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), jobs[name]) for name in names}
+
+
+def by_area(table):
+    """An Arrow table as a pandas frame with the sorted areas as its index."""
+    return table.to_pandas().set_index(list(schemas.AREA)).sort_index()
+
+
+def squared_distances(points, centres):
+    return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
+
+
+def lloyd(points, centres):
+    """Textbook k-means from given centres: the final labels and centres."""
+    labels = None
+    while not np.array_equal(labels, labels := squared_distances(points, centres).argmin(axis=1)):
+        centres = np.array([points[labels == j].mean(axis=0) if j in labels else c for j, c in enumerate(centres)])
+    return labels, centres
+
+
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result, *columns):
     """The rows of a DataFrame as sorted tuples."""
     return sorted(map(tuple, (result.select(*columns) if columns else result).collect()), key=repr)

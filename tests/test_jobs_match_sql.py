@@ -4,21 +4,27 @@ import pytest
 
 from gapscout import statements
 from gapscout.jobs import all_jobs
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, run_jobs
 
-JOBS = all_jobs()
+STATED = [name for name in all_jobs() if name in statements.available()]
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in statements.available()])
-def test_job_returns_what_its_statement_says(spark, data_dir, name):
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The results of the jobs whose tests were selected."""
+    tests = [test for test in request.session.items if test.function is test_job_returns_what_its_statement_says]
+    return run_jobs(spark, data_dir, dict.fromkeys(test.callspec.params["name"] for test in reversed(tests)))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_returns_what_its_statement_says(results, data_dir, name):
     wanted = expected(name, data_dir)
     assert wanted.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), wanted)
+    assert_same_rows(results[name].result(), wanted)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
+def test_results_do_not_depend_on_partitioning(spark, awkward_dir, many_partitions):
+    order_sensitive = [
         "ingest_listing_files",
         "ingest_income_files",
         "strict_listing_load",
@@ -27,7 +33,6 @@ def test_job_returns_what_its_statement_says(spark, data_dir, name):
         "state_level_marts",
         "leading_competitors",
         "upsert_listings",
-    ],
-)
-def test_result_does_not_depend_on_partitioning(spark, awkward_dir, many_partitions, name):
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected(name, awkward_dir))
+    ]
+    for name, result in run_jobs(spark, awkward_dir, order_sensitive).items():
+        assert_same_rows(result.result(), expected(name, awkward_dir))

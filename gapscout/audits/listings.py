@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.cleaning.listings import tidy_fields
-from gapscout.functions.text import is_numeric, is_sentinel, normalize_city
+from gapscout.functions.text import is_numeric, is_sentinel, normalize_city, split_categories
 from gapscout.operators.joins import lookup_join
 from gapscout.runtime import materialize
 from gapscout.schemas import AREA
@@ -88,6 +88,7 @@ def find_repeated_businesses(listings: DataFrame) -> DataFrame:
     repeated = materialize(identified.groupBy("business_id").count().where("count > 1").select("business_id"))
     versions = (
         lookup_join(identified, repeated, ["business_id"], "left_semi")
+        .withColumn("categories", split_categories("categories"))
         .groupBy("business_id", "name", "state", "stars", "review_count", "categories", "postal_code")
         .agg(F.expr("count(*) AS copies"), F.expr("min(src_order) AS earliest"), F.expr("max(src_order) AS latest"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapscout.audits import income, listings
+from gapscout.audits import income, listings, near_misses
 from gapscout.cleaning.cities import city_map
 from gapscout.cleaning.listings import usable_listings
 from gapscout.cleaning.profiles import profile_areas
@@ -36,6 +36,17 @@ def city_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.find_city_corrections(usable_listings(raw), materialize(city_map(raw)))
 
 
+def recoverable_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the competitors that each area's mart row misses over a mistyped postal code or state."""
+    inputs = Inputs(spark, data_dir)
+    return near_misses.count_recoverable(inputs.listings(), profile_areas(inputs.income_brackets()), settings.groups)
+
+
+def near_miss_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the category spellings that keep listings out of a group they evidently belong to."""
+    return near_misses.find_near_miss_labels(usable_listings(Inputs(spark, data_dir).listings()), settings.groups)
+
+
 def income_area_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find areas whose income rows are incomplete, repeated or implausible."""
     return income.find_flawed_areas(Inputs(spark, data_dir).income_brackets())

@@ -19,7 +19,7 @@ def ballots(raw_listings: DataFrame, order: Column | str = "src_order") -> DataF
 
     Every listing votes, whatever its state, unless it has no usable city or no real postal code.
     """
-    votes = raw_listings.select(pad_postal_code(strip("postal_code")), once(normalize_city("city")), order)
+    votes = raw_listings.select(once(pad_postal_code(strip("postal_code"))), once(normalize_city("city")), order)
     return votes.toDF("postal_code", "city", "cast_at").where("city != ''").where(~is_sentinel(F.col("postal_code")))
 
 

@@ -24,12 +24,11 @@ def has_valid_code() -> Column:
 
 
 def tidy_fields(raw_listings: DataFrame) -> DataFrame:
-    """Normalize the fields of every listing in place. The city stays as it was entered."""
+    """Normalize every listing's state, stars and postal code. City and categories stay as entered."""
     return raw_listings.withColumns(
         {
             "state": normalize_state("state"),
             "stars": F.expr("nanvl(stars, NULL)"),
-            "categories": split_categories("categories"),
             "postal_code": pad_postal_code("postal_code"),
         }
     )
@@ -48,11 +47,12 @@ def missing_review_counts(raw_listings: DataFrame) -> DataFrame:
     return raw_listings.where("review_count IS NULL").where(has_valid_code())
 
 
-def with_consensus_city(listings: DataFrame, stored_city_map: DataFrame) -> DataFrame:
-    """Replace each city by its postal code's consensus, or by null if the code has none."""
+def clean(raw_listings: DataFrame, stored_city_map: DataFrame) -> DataFrame:
+    """The usable listings with a list of categories and their code's consensus city, if it has one."""
+    listings = usable_listings(raw_listings)
     cities = stored_city_map.selectExpr("postal_code", "city_consensus AS city")
     mapped = lookup_join(listings.drop("city"), cities, ["postal_code"], "left")
-    return mapped.select(*listings.columns)
+    return mapped.withColumn("categories", split_categories("categories")).select(*listings.columns)
 
 
 def with_area_profile(listings: DataFrame, stored_profiles: DataFrame) -> DataFrame:

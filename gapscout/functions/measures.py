@@ -56,7 +56,12 @@ def cosine(left: Sequence[str], right: Sequence[str], lengths: tuple[str, str])
     return F.coalesce(dot(left, right) / F.expr(" * ".join(lengths)), F.lit(0.0))
 
 
-def falling(value: Column | str) -> Column:
-    """Sort order: largest first, to nine decimals, so that summation noise cannot split a tie."""
+def rising(value: Column | str) -> Column:
+    """Sort order: smallest first, to nine decimals, so that summation noise cannot split a tie."""
     value = F.col(value) if isinstance(value, str) else value
-    return -F.rint(value * 1e9)
+    return F.rint(value * 1e9)
+
+
+def falling(value: Column | str) -> Column:
+    """Sort order: the reverse of ``rising``."""
+    return -rising(value)

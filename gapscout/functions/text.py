@@ -1,7 +1,13 @@
-"""Normalization of postal codes, place names and category labels."""
+"""Normalization of postal codes, place names and category labels.
+
+These run on every listing. The costly ones first try a cheap test that settles tidy text.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,11 +20,12 @@ SENTINEL_CODES = ("00000", "99999")
 
 # Unicode white space. Python also counts four separator control characters, which Unicode does not.
 WHITE_SPACE = "".join(chr(point) for point in range(0x3001) if chr(point).isspace() and not 0x1C <= point <= 0x1F)
+SPACE = r"\p{IsWhite_Space}"
 
 
 def strip(text: Column | str) -> Column:
     """Remove leading and trailing white space of any kind; ``trim`` only knows plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(_consists_of(text, "[ -~]"), F.trim(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: Column | str) -> Column:
@@ -40,12 +47,13 @@ def is_numeric(code: Column) -> Column:
 
 
 def normalize_state(state: Column | str) -> Column:
-    return strip(F.upper(state))
+    return F.upper(strip(state))
 
 
 def normalize_city(city: Column | str) -> Column:
     """Upper-case and strip a city name, then drop all but letters, numbers and white space."""
-    return F.regexp_replace(strip(F.upper(city)), r"[^\p{L}\p{N}\p{IsWhite_Space}]", "")
+    cleaned = F.regexp_replace(F.upper(strip(city)), rf"[^\p{{L}}\p{{N}}{SPACE}]", "")
+    return F.when(_consists_of(city, "[A-Za-z ]"), F.upper(F.trim(city))).otherwise(cleaned)
 
 
 def normalize_header(name: Column | str) -> Column:
@@ -53,18 +61,26 @@ def normalize_header(name: Column | str) -> Column:
     return F.translate(F.lower(strip(name)), " ", "_")
 
 
-def split_categories(text: Column | str) -> Column:
+def split_categories(categories: Column | str) -> Column:
     """Split at commas and strip each item, keeping order, repeats and empty items."""
-    text = F.coalesce(text, F.lit(""))
-    items = F.split(text, ",")
-    # Printable ASCII has no white space but the plain space, which is much cheaper to remove.
-    is_plain = text.rlike(r"\A[ -~]*+\z")
-    return F.when(is_plain, F.transform(items, lambda item: F.trim(item))).otherwise(F.transform(items, strip))
+    return F.transform(F.split(F.coalesce(categories, F.lit("")), ","), strip)
 
 
 def distinct_labels(categories: Column | str) -> Column:
-    """The different non-empty items of a split category list."""
-    return F.array_distinct(F.array_remove(categories, ""))
+    """The different non-empty items of ``split_categories``."""
+    return F.array_distinct(F.array_remove(split_categories(categories), ""))
+
+
+def has_label(categories: Column | str, labels: Iterable[str]) -> Column:
+    """Whether ``split_categories`` would give one of the labels, found without splitting."""
+    text = F.coalesce(categories, F.lit(""))
+    delimited = F.concat(F.lit(", "), text, F.lit(","))
+    found = F.lit(False)
+    for label in labels:
+        if "," not in label and label == label.strip(WHITE_SPACE):
+            item = rf"(?:\A|,){SPACE}*+{re.escape(label)}{SPACE}*+(?:,|\z)"
+            found |= text.contains(label) & (delimited.contains(f", {label},") | text.rlike(item))
+    return found
 
 
 def group_slug(labels: Column | str) -> Column:
@@ -73,3 +89,7 @@ def group_slug(labels: Column | str) -> Column:
     for separator in SLUG_SEPARATORS:
         slug = F.replace(slug, F.lit(separator), F.lit("_"))
     return slug
+
+
+def _consists_of(text: Column | str, characters: str) -> Column:
+    return F.rlike(text, F.lit(rf"\A{characters}*+\z"))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from gapscout.runtime import materialize
 
@@ -66,7 +67,9 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join in which each hot key is split into parts of about ``rows_per_salt`` facts.
 
-    The estimate of which keys are hot only steers where rows go, never which rows match.
+    The estimate of which keys are hot only steers where rows go, never which rows match. A
+    fact's part follows from its input partition, which separates exact copies, and its numbers.
+    It does not depend on the order of rows, so a task that is run again deals them out alike.
     """
     keys = list(keys)
     hot = F.broadcast(
@@ -88,6 +91,7 @@ def salted_join(
         return frame.withColumn("_key", key_hash).join(hot, "_key", "left").drop("_key")
 
     parts = F.coalesce("_parts", F.lit(1))
-    spread = with_parts(facts).withColumn("_parts", F.pmod(F.xxhash64(*facts.columns), parts))
+    numbers = (field.name for field in facts.schema if isinstance(field.dataType, NumericType))
+    spread = with_parts(facts).withColumn("_parts", F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), parts))
     copies = with_parts(lookup).withColumn("_parts", F.explode(F.sequence(F.lit(0), parts - 1)))
     return spread.join(copies, [*keys, "_parts"], how).drop("_parts")

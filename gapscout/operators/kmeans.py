@@ -124,7 +124,10 @@ def with_labels(points: DataFrame, clusterings: Sequence[Clustering]) -> DataFra
 
 
 def _pass(points: DataFrame, runs: list[tuple[np.ndarray, np.ndarray | None]]) -> list[np.ndarray]:
-    """The ``_cluster_totals`` of all points for each run's current and earlier centres."""
+    """The ``_cluster_totals`` of all points for each run's current and earlier centres.
+
+    Each task returns one row, whose size depends only on the number of centres.
+    """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = None

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from gapscout.operators.joins import summary
 
 
-def fit_ridge(frame: DataFrame, by: str, inputs: Sequence[str], target: str, penalty: float = 1.0) -> DataFrame:
-    """Per group, the ``coefficients`` of an unpenalized intercept and then of each input.
+def fit_ridge(
+    frame: DataFrame, by: Sequence[str], inputs: Sequence[str], target: str, penalty: float = 1.0
+) -> DataFrame:
+    """Per group: its ``target_mean``, and the ``coefficients`` of a free intercept and of each input.
 
     Spark sums the products of all pairs of columns. Those sums are the normal equations: one
     row per group and coefficient however large the group is, which a task then solves.
@@ -21,8 +23,8 @@ def fit_ridge(frame: DataFrame, by: str, inputs: Sequence[str], target: str, pen
     terms = ["1D", *inputs]
     products = ", ".join(f"sum(term * {other})" for other in (*terms, target))
     equations = (
-        frame.selectExpr(by, *inputs, target, f"posexplode(array({', '.join(terms)})) AS (place, term)")
-        .groupBy(by, "place")
+        frame.selectExpr(*by, *inputs, target, f"posexplode(array({', '.join(terms)})) AS (place, term)")
+        .groupBy(*by, "place")
         .agg(F.expr(f"array({products}) AS sums"))
     )
     penalties = np.diag([0.0] + [penalty] * len(inputs))
@@ -30,10 +32,11 @@ def fit_ridge(frame: DataFrame, by: str, inputs: Sequence[str], target: str, pen
     def solve(group: pa.Table) -> pa.Table:
         sums = np.array(group.sort_by("place")["sums"].to_pylist())
         coefficients = np.linalg.solve(sums[:, :-1] + penalties, sums[:, -1])
-        return pa.table({by: group[by][:1], "coefficients": [coefficients]})
+        keys = {key: group[key][:1] for key in by}
+        return pa.table(keys | {"target_mean": [sums[0, -1] / sums[0, 0]], "coefficients": [coefficients]})
 
-    schema = f"{by} {frame.schema[by].dataType.simpleString()}, coefficients array<double>"
-    return summary(equations.groupBy(by).applyInArrow(solve, schema))
+    schema = f"{frame.select(*by).schema.toNullable().toDDL()}, target_mean double, coefficients array<double>"
+    return summary(equations.groupBy(*by).applyInArrow(solve, schema))
 
 
 def linear_prediction(inputs: Sequence[str]) -> Column:

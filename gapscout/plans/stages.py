@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.cleaning.cities import city_map
-from gapscout.cleaning.listings import missing_review_counts, usable_listings, with_area_profile, with_consensus_city
+from gapscout.cleaning.listings import clean, missing_review_counts, usable_listings, with_area_profile
 from gapscout.cleaning.profiles import HAS_SHARES, profile_areas, unknown_brackets, usable_rows
 from gapscout.folders import Folder
 from gapscout.runtime import concurrently, materialize
@@ -64,8 +64,7 @@ class Stages:
 
     def build_listings(self, raw_listings: DataFrame) -> None:
         def build() -> None:
-            clean = with_consensus_city(usable_listings(raw_listings), self.city_map.read())
-            self.listings.replace(clean.drop(*FILE_ORDER))
+            self.listings.replace(clean(raw_listings, self.city_map.read()).drop(*FILE_ORDER))
 
         self.quarantine.set_aside(build, null_review_counts=missing_review_counts(raw_listings))
 

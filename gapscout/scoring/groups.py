@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import itertools
 import json
-import operator
 from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.measures import business_success
-from gapscout.functions.text import group_slug
+from gapscout.functions.text import group_slug, has_label, split_categories
 from gapscout.operators.joins import lookup_join
 from gapscout.runtime import materialize
 from gapscout.schemas import AREA
@@ -22,13 +20,14 @@ GROUPS_PER_PASS = 256
 FEW_LABELS = 12
 
 
-def matching_groups(groups: Groups) -> Column:
-    """The slugs of the groups that share a label with a clean listing's ``categories``.
+def matching_groups(groups: Groups, categories: Column | str = "categories") -> Column:
+    """The slugs of the groups that share a label with a listing's ``categories`` text.
 
     Whole labels are compared exactly, so neither 'Fast Food' nor 'food' is 'Food'. A few labels
     are fastest to test one by one; more would generate too much code, and are looked up instead.
     """
-    return _test_labels(groups) if 0 < sum(map(len, groups.values())) <= FEW_LABELS else _look_up_labels(groups)
+    match = _test_labels if 0 < sum(map(len, groups.values())) <= FEW_LABELS else _look_up_labels
+    return match(groups, categories)
 
 
 def with_group(listings: DataFrame, groups: Groups) -> DataFrame:
@@ -53,7 +52,8 @@ def check_catalog(catalog: DataFrame, listings: DataFrame) -> DataFrame:
         F.expr("array_distinct(array_compact(coalesce(labels, array()))) AS labels"),
     )
     wanted = named.selectExpr("group_id", "explode(labels) AS label")
-    held = listings.groupBy("categories").count().selectExpr("*", "explode(array_distinct(categories)) AS label")
+    label = F.explode(F.array_distinct(split_categories("categories")))
+    held = listings.groupBy("categories").count().withColumn("label", label)
     hits = materialize(lookup_join(held, wanted, ["label"]))
     counts = (
         hits.select("group_id", "categories", "count")
@@ -97,20 +97,16 @@ def in_passes(groups: DataFrame, per_pass: int = GROUPS_PER_PASS) -> Iterator[Gr
         yield batch
 
 
-def _test_labels(groups: Groups) -> Column:
-    categories, none = F.col("categories"), F.array()
-    matches = []
-    for slug, labels in groups.items():
-        holds_one = reduce(operator.or_, (F.array_contains(categories, label) for label in labels))
-        matches.append(F.when(holds_one, F.lit([slug])).otherwise(none))
+def _test_labels(groups: Groups, categories: Column | str) -> Column:
+    matches = (F.when(has_label(categories, groups[slug]), F.lit([slug])).otherwise(F.array()) for slug in groups)
     return F.concat(*matches)
 
 
-def _look_up_labels(groups: Groups) -> Column:
+def _look_up_labels(groups: Groups, categories: Column | str) -> Column:
     slugs_by_label: dict[str, list[str]] = {}
     for slug, labels in groups.items():
         for label in labels:
             slugs_by_label.setdefault(label, []).append(slug)
     lookup = F.from_json(F.lit(json.dumps(slugs_by_label)), "map<string, array<string>>")
-    slugs = F.transform("categories", lambda label: F.coalesce(lookup[label], F.array()))
+    slugs = F.transform(split_categories(categories), lambda label: F.coalesce(lookup[label], F.array()))
     return F.array_distinct(F.flatten(slugs))

@@ -110,7 +110,8 @@ def build_market(
 
 def market_of_joined(joined: DataFrame, areas: DataFrame, groups: Groups) -> Market:
     """The market of given candidate ``areas``, supplied by listings already matched to profiles."""
-    supply = _pool_by_postal_code(_supply_maps(tally_supply(joined, matching_groups(groups)), AREA))
+    listings = joined.withColumn("categories", F.concat_ws(", ", "categories"))
+    supply = _pool_by_postal_code(_supply_maps(tally_supply(listings, matching_groups(groups)), AREA))
     return Market(materialize(areas.join(supply, list(AREA))), groups)
 
 

@@ -63,6 +63,11 @@ def score_breakdown(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return ranked.drop("area_total")
 
 
+def similarity_factors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Name the features in which each area is most and least like a group's thriving areas."""
+    return summaries.explain_similarity(_model(spark, data_dir, settings))
+
+
 def similarity_gap_ranking(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank areas without weights: most like the group's anchors first, then least supplied."""
     return shortlists.rank_by_similarity(_model(spark, data_dir, settings, with_cities=True))

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscout.functions.measures import per_person
+from gapscout.functions.measures import per_person, rising
 from gapscout.operators.joins import summary
 from gapscout.schemas import AREA, FEATURES
 from gapscout.scoring.market import Market
-from gapscout.scoring.model import IS_ANCHOR, OpportunityModel
+from gapscout.scoring.model import IDEAL, IS_ANCHOR, ZSCORES, OpportunityModel
 from gapscout.settings import ANCHOR_QUANTILE
 
 OWN_SUPPLY = "nvl(own_supply[category_group].businesses, 0)"
@@ -77,6 +77,25 @@ def describe_ideals(model: OpportunityModel) -> DataFrame:
     )
 
 
+def explain_similarity(model: OpportunityModel) -> DataFrame:
+    """The features with the largest and the smallest of the parts that add up to each similarity."""
+    parts = (f"nvl({z} * {ideal} / (z_length * ideal_length), 0D)" for z, ideal in zip(ZSCORES, IDEAL))
+    factors = F.zip_with(
+        F.expr(f"array({', '.join(parts)})"),
+        F.lit(list(FEATURES)),
+        lambda part, feature: F.struct(rising(part), feature.alias("feature"), part.alias("part")),
+    )
+    return model.similarities.withColumn("factors", factors).selectExpr(
+        "category_group",
+        *AREA,
+        "similarity_score",
+        "array_max(factors).feature AS strongest_feature",
+        "array_max(factors).part AS strongest_part",
+        "array_min(factors).feature AS weakest_feature",
+        "array_min(factors).part AS weakest_part",
+    )
+
+
 def estimate_thresholds(market: Market, quantile: float = ANCHOR_QUANTILE) -> DataFrame:
     """Each group's anchor threshold from a mergeable sketch, and how many anchors it admits."""
     supplied = market.supplied()

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscout.functions.measures import falling, per_person
+from gapscout.functions.measures import per_person, rising
 from gapscout.operators.joins import lookup_join, summary
 from gapscout.operators.kmeans import Clustering, random_starts, refine, with_labels
 from gapscout.operators.ranking import rank_within
@@ -144,7 +144,7 @@ def segment_from_fixed_start(areas: DataFrame, settings: Settings = DEFAULTS) ->
     richest = SHARES[-1]
     points = scaling.with_vector(areas, "point").select(*AREA, richest, "point")
     chosen = (
-        rank_within(points, [], [-falling(richest), *AREA], "place", "total")
+        rank_within(points, [], [rising(richest), *AREA], "place", "total")
         .selectExpr("*", f"explode(sequence(0, {count - 1})) AS centre")
         .where(f"place - 1 = (2 * centre + 1) * total DIV {2 * count}")
         .select("centre", "point")

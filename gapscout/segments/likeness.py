@@ -21,7 +21,7 @@ def find_lookalikes(areas: DataFrame, count: int = 10, reach: float = REACH) ->
 def predict_success(market: Market, penalty: float = 1.0) -> DataFrame:
     """Regress each group's mean success on the profiles of its supplied areas, and apply it to all."""
     market = Market(standardize(market.areas, FEATURES), market.groups)
-    models = fit_ridge(market.supplied(), "category_group", ZSCORES, "avg_success", penalty)
+    models = fit_ridge(market.supplied(), ["category_group"], ZSCORES, "avg_success", penalty)
     modelled = market.supply().join(models, "category_group")
     return modelled.select(
         "category_group",
@@ -29,3 +29,27 @@ def predict_success(market: Market, penalty: float = 1.0) -> DataFrame:
         F.expr("IF(current_supply > 0, avg_success, NULL) AS observed_success"),
         linear_prediction(ZSCORES).alias("predicted_success"),
     )
+
+
+def cross_validate_success(market: Market, folds: int = 5, penalty: float = 1.0) -> DataFrame:
+    """Per group, the error of ``predict_success`` on held-out areas, beside that of a plain mean.
+
+    ``skill`` is the share of the mean's squared error that the model removes. Areas are held out
+    by postal code, since those that share a code also share their success. All folds are fitted
+    in one pass.
+    """
+    areas = standardize(market.areas, FEATURES).withColumn("fold", F.expr(f"int(crc32(postal_code) % {folds})"))
+    supplied = Market(areas, market.groups).supplied()
+    trial = ["category_group", "fold"]
+    training = supplied.withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {folds - 1}), fold))"))
+    held_out = supplied.join(fit_ridge(training, trial, ZSCORES, "avg_success", penalty), trial)
+    return (
+        held_out.withColumn("predicted", linear_prediction(ZSCORES))
+        .groupBy("category_group")
+        .agg(
+            F.expr("count(*) AS area_count"),
+            F.expr("sqrt(avg(pow(predicted - avg_success, 2))) AS model_rmse"),
+            F.expr("sqrt(avg(pow(target_mean - avg_success, 2))) AS mean_rmse"),
+        )
+        .selectExpr("*", "1 - pow(try_divide(model_rmse, mean_rmse), 2) AS skill")
+    )

@@ -91,5 +91,10 @@ def area_success_model(spark: SparkSession, data_dir: str, settings: Settings =
     return likeness.predict_success(load_market(Inputs(spark, data_dir), settings.groups))
 
 
+def success_model_validation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure on held-out areas whether a profile predicts each group's success at all."""
+    return likeness.cross_validate_success(load_market(Inputs(spark, data_dir), settings.groups))
+
+
 def _candidates(inputs: Inputs) -> DataFrame:
     return materialize(candidate_areas(inputs.listings(), profile_areas(inputs.income_brackets())))

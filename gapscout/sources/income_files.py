@@ -27,9 +27,9 @@ DECIMAL_NUMBER = r"\A *([-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) *\z"
 def decode_income_lines(lines: DataFrame) -> DataFrame:
     """Give each line of ``read_lines`` the typed income fields and a ``verdict``.
 
-    The verdict is ``good``, ``header``, ``blank``, ``bad`` (broken quoting, too many fields or
-    an unreadable number) or, for all lines of a file that lacks a needed column, ``refused``.
-    The text is kept for bad lines only.
+    The verdict is ``good``, ``blank``, ``header`` (also where it is repeated), ``bad`` (broken
+    quoting, too many fields or an unreadable number) or, for all lines of a file that lacks a
+    needed column, ``refused``. The text is kept for headers and bad lines only.
     """
     given = {name: f"nullif(get(fields, at_{name} - 1), '')" for name in INCOME_FIELDS}
     typed = (
@@ -43,11 +43,11 @@ def decode_income_lines(lines: DataFrame) -> DataFrame:
         F.when(F.expr(f"({has_columns}) IS NOT TRUE"), "refused")
         .when(is_blank("line_text"), "blank")
         .when(F.expr(f"fields IS NOT NULL AND size(fields) <= width AND {fits}"), "good")
-        .when(F.expr("position.split = 0 AND position.line = header_line"), "header")
+        .when(F.expr("line_text = header"), "header")
         .otherwise("bad")
     )
     return typed.withColumn("verdict", once(verdict)).selectExpr(
-        "file_name", *INCOME_FIELDS, "verdict", "IF(verdict = 'bad', line_text, NULL) AS line_text"
+        "file_name", *INCOME_FIELDS, "verdict", "IF(verdict IN ('header', 'bad'), line_text, NULL) AS line_text"
     )
 
 
@@ -58,15 +58,17 @@ def read_income_records(source: Folder) -> DataFrame:
 
 def unreadable_input(decoded: DataFrame) -> dict[str, DataFrame]:
     """What decoding left out, by reason: single lines, and files with the lines that each loses."""
+    headers = decoded.where("verdict = 'header'").groupBy("file_name", "line_text").count()
+    repeated_headers = headers.selectExpr("file_name", "line_text", "explode(array_repeat(0, int(count) - 1))")
     refused = decoded.where("verdict = 'refused'").groupBy("file_name")
     return {
-        "bad_income_lines": bad_lines(decoded),
+        "bad_income_lines": bad_lines(decoded).union(repeated_headers.select("file_name", "line_text")),
         "refused_income_files": refused.agg(F.count("*").alias("line_count")),
     }
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file: where its header is, how wide it is, and each needed column's place (0 if none).
+    """Per file: its first line as ``header``, that line's width and each needed column's place or 0.
 
     Only lines that name the first needed column can be a usable header. Blanking all others
     lets a hash aggregate reduce each split to a handful of rows before the first is picked.
@@ -77,12 +79,12 @@ def _layouts(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", F.expr(f"IF(line_text ILIKE '%{needed}%', line_text, '') AS text"))
         .agg(F.min("position.line").alias("line"))
         .groupBy("file_name")
-        .agg(F.min_by("text", "line").alias("header"), F.min("line").alias("header_line"))
+        .agg(F.min_by("text", "line").alias("header"))
     )
     names = F.transform(_split_fields(F.col("header")), normalize_header)
     return headers.withColumn("names", names).selectExpr(
         "file_name",
-        "header_line",
+        "header",
         "size(names) AS width",
         *(f"int(array_position(names, '{name}')) AS at_{name}" for name in INCOME_FIELDS),
     )

@@ -30,11 +30,11 @@ STANDARD_JSON = {
 }
 
 # Escaped backslashes and quotes are respelled first, so that only delimiting quotes get a space.
-STRING_MARKING = ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', '" '))
+RESPELLED_ESCAPES = ((r"\\", r"\u005c"), (r"\"", r"\u0022"))
 
-# What a decoded value must look like to fit a field of each type.
-FITTING_VALUES = {
-    "string": r"\A( |-?[0-9]+\z)",
+# What a decoded number must look like to fit a field of each type.
+FITTING_NUMBERS = {
+    "string": r"\A-?[0-9]+\z",
     "bigint": r"\A ?-?[0-9]+\z",
     "double": r"\A ?-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z",
 }
@@ -125,9 +125,10 @@ def field_census(lines: DataFrame) -> DataFrame:
 
 def _json_objects(lines: DataFrame, record_type: str) -> DataFrame:
     """Add ``record``: the line's object with its strings marked, or null if it is not just that."""
-    marked = F.col("line_text")
-    for text, replacement in STRING_MARKING:
-        marked = F.replace(marked, F.lit(text), F.lit(replacement))
+    line = respelled = F.col("line_text")
+    for escape, spelling in RESPELLED_ESCAPES:
+        respelled = F.replace(respelled, F.lit(escape), F.lit(spelling))
+    marked = F.replace(F.when(line.contains("\\"), respelled).otherwise(line), F.lit('"'), F.lit('" '))
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"closing":""}]}'))
     parsed = F.from_json(wrapped, f"items array<{record_type}>, damage string", STANDARD_JSON)
     is_single_value = "parsed.damage IS NULL AND get(parsed.items, 1).closing IS NOT NULL"
@@ -138,5 +139,5 @@ def _json_objects(lines: DataFrame, record_type: str) -> DataFrame:
 
 def _typed(value: str, kind: str) -> str:
     """SQL for a marked value as ``kind``, or null if it does not fit."""
-    unmarked = f"IF(startswith({value}, ' '), substr({value}, 2), {value})"
-    return f"IF({value} RLIKE r'{FITTING_VALUES[kind]}', try_cast({unmarked} AS {kind}), NULL)"
+    number = f"IF({value} RLIKE r'{FITTING_NUMBERS[kind]}', try_cast(ltrim({value}) AS {kind}), NULL)"
+    return f"IF(startswith({value}, ' '), substr({value}, 2), {number})" if kind == "string" else number

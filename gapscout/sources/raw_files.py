@@ -31,10 +31,10 @@ def check_source(name: str, source: Folder) -> DataFrame:
 
 
 def read_lines(source: Folder) -> DataFrame:
-    """The ``file_name``, ``position`` and ``line_text`` of each line of a file or folder.
+    """The ``file_name``, ``position`` and ``line_text`` of each line of a file or flat folder.
 
     Large files are read in parallel splits. ``position`` orders the lines of a file: it is the
-    split's offset, then a number that rises within the split.
+    split's offset, then a number that rises within the split and may differ from scan to scan.
     """
     return source.spark.read.text(source.path).selectExpr(
         FILE_NAME,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gapscout.cleaning.cities import ballots
-from gapscout.cleaning.listings import usable_listings, with_consensus_city
+from gapscout.cleaning.listings import clean
 from gapscout.folders import Folder
 from gapscout.runtime import concurrently, materialize
 from gapscout.schemas import CLEAN_LISTINGS, LISTING_FIELDS
@@ -37,10 +37,10 @@ class ListingIntake(StreamJob):
 
     def _stage(self, lines: DataFrame, batch: int) -> None:
         decoded = materialize(decode_listing_lines(lines))
-        clean = with_consensus_city(usable_listings(good_records(decoded)), self.city_map.read())
+        listings = clean(good_records(decoded), self.city_map.read())
         concurrently(
             lines.sparkSession,
-            lambda: self.listings.append(clean.select(*LISTING_FIELDS), batch),
+            lambda: self.listings.append(listings.select(*LISTING_FIELDS), batch),
             lambda: self.bad_lines.append(bad_lines(decoded), batch),
         )
 

@@ -39,7 +39,8 @@ def stream_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_city_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the city map current while listings stream in."""
     job = LiveCityMap(scratch_folder(spark, "live-city-map"))
-    job.replay(archive.deliveries_in_order(Inputs(spark, data_dir).listings(), F.col("src_order")))
+    listings = Inputs(spark, data_dir).listings().select("src_order", "postal_code", "city")
+    job.replay(archive.deliveries_in_order(listings, F.col("src_order")))
     return job.read()
 
 

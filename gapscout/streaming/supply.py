@@ -31,9 +31,10 @@ class LiveSupply(StreamJob):
     of batches in them, which keeps a repeated batch from counting twice.
     """
 
-    def __init__(self, folder: Folder, settings: Settings = DEFAULTS) -> None:
+    def __init__(self, folder: Folder, settings: Settings = DEFAULTS, compact_every: int = 100) -> None:
         super().__init__(folder)
         self.settings = settings
+        self.compact_every = compact_every
         self.store = ListingStore(folder / "records")
         self.tallies = SnapshotTable(folder / "supply")
 
@@ -47,6 +48,7 @@ class LiveSupply(StreamJob):
         return stream.writeStream.foreachBatch(self.apply)
 
     def apply(self, updates: DataFrame, batch: int) -> None:
+        """Merge a batch into the records and the tallies, unless they already contain it."""
         if self.tallies.version() > batch:
             return
         self.store.merge(updates, batch)
@@ -58,6 +60,8 @@ class LiveSupply(StreamJob):
         else:
             tallies = self._tally(self.store.records())
         self.tallies.replace(tallies.where("businesses > 0"), version=batch + 1)
+        if batch + 1 - self.store.base.version() >= self.compact_every:
+            self.store.compact()
 
     def read(self) -> DataFrame:
         """Supply and mean success per group and postal code."""

@@ -21,11 +21,11 @@ def supply_by_month(raw_listings: DataFrame, updates: DataFrame, groups: Groups)
     next; versions are counted by that span, and only the counts are spread over the months.
     """
     changes = updated_versions(updates).withColumn("since", utc_month_start("changed_at"))
-    delivered = delivered_versions(raw_listings).selectExpr("*", "date(NULL) AS since")
     months = changes.agg(F.collect_set("since")).scalar()
-    spans = latest(delivered.union(changes), "since").selectExpr(
-        "*", "lead(since) OVER (PARTITION BY business_id ORDER BY since) AS until"
-    )
+    first_changes = changes.groupBy("business_id").agg(F.min("since").alias("until"))
+    delivered = latest(delivered_versions(raw_listings)).join(first_changes, "business_id", "left")
+    next_change = "lead(since) OVER (PARTITION BY business_id ORDER BY since) AS until"
+    spans = latest(changes, "since").selectExpr("*", next_change).unionByName(delivered, allowMissingColumns=True)
     members = with_group(usable_listings(spans.where("NOT removed AND state IS NOT NULL")), groups)
     return (
         members.groupBy("category_group", "state", "since", "until")

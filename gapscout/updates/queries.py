@@ -18,7 +18,7 @@ from gapscout.sources.inputs import Inputs
 from gapscout.sources.marts import MartStore
 from gapscout.sources.tables import SnapshotTable
 from gapscout.updates import history, refresh, releases
-from gapscout.updates.records import ListingStore, current_records
+from gapscout.updates.records import ListingStore, current_records, without_repeats
 
 
 def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +77,18 @@ def score_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return history.openings_by_decile(ranked, openings)
 
 
+def deduplicated_rank_shifts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which areas rise or fall in each mart when a business that is listed twice counts once."""
+    inputs = Inputs(spark, data_dir)
+    profiles = materialize(profile_areas(inputs.income_brackets()))
+
+    def rank(listings: DataFrame) -> DataFrame:
+        return OpportunityModel.of(market_of_raw(listings, profiles, settings.groups), settings).ranked()
+
+    old, new = concurrently(spark, lambda: rank(inputs.listings()), lambda: rank(without_repeats(inputs.listings())))
+    return releases.compare_rankings(old, new)
+
+
 def merge_income_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newer income release into the stored profiles and measure how far areas moved."""
     inputs = Inputs(spark, data_dir)

@@ -50,6 +50,12 @@ def current_records(raw_listings: DataFrame, updates: DataFrame) -> DataFrame:
     return present(latest(delivered_versions(raw_listings).union(updated_versions(updates))))
 
 
+def without_repeats(raw_listings: DataFrame) -> DataFrame:
+    """Each business's last delivered listing. Those without an id cannot be told apart and all stay."""
+    last = latest(delivered_versions(raw_listings)).select(*raw_listings.columns)
+    return last.union(raw_listings.where("business_id IS NULL"))
+
+
 class ListingStore:
     """Stored records into which numbered batches of updates are merged.
 

@@ -2,7 +2,7 @@
 
 from gapscout import schemas
 from gapscout.cleaning.cities import city_map
-from gapscout.cleaning.listings import missing_review_counts, usable_listings, with_area_profile, with_consensus_city
+from gapscout.cleaning.listings import clean, missing_review_counts, usable_listings, with_area_profile
 from gapscout.cleaning.profiles import profile_areas
 from gapscout.sources.inputs import Inputs
 from tests.support import frame, listings, physical_plan, rows_of
@@ -26,8 +26,8 @@ def test_a_code_may_vote_although_its_listing_is_dropped(spark):
 
 def test_the_entered_city_is_no_fallback(spark):
     cities = frame(spark, [("10001", "ORVA")], "postal_code string, city_consensus string")
-    clean = with_consensus_city(listings(spark, {}, {"postal_code": "10002"}), cities)
-    assert rows_of(clean, "src_order", "city") == [(0, "ORVA"), (1, None)]
+    cleaned = clean(listings(spark, {}, {"postal_code": "10002"}), cities)
+    assert rows_of(cleaned, "src_order", "city") == [(0, "ORVA"), (1, None)]
 
 
 def test_a_missing_review_count_is_reported_only_if_nothing_else_is_wrong(spark):

@@ -1,6 +1,7 @@
 """Column expressions on the values for which the obvious Spark function gives another answer."""
 
 import math
+import random
 from datetime import UTC, date, datetime
 
 import pytest
@@ -32,6 +33,19 @@ def test_text(spark, function, cases):
     assert evaluate(spark, function(F.col("x")), [(given,) for given in cases], "x string") == list(cases.values())
 
 
+def test_shortcuts_agree_with_plain_python_on_random_text(spark):
+    rng = random.Random(0)
+    pieces = ["Food", "a.b", "(é)", ",", ", ", ", ", " ", "\t", "\n", NO_BREAK, "\N{IDEOGRAPHIC SPACE}"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(7))) for _ in range(5000)]
+    labels = ["Food", "Food Food", "a.b", "a?b", "(é)", "", " Food", "Food, Food"]
+    held = F.array(*(text.has_label("x", [label]) for label in labels))
+    derived = F.struct(text.split_categories("x"), held, text.normalize_city("x"))
+    for given, (items, found, city) in zip(texts, evaluate(spark, derived, zip(texts), "x string")):
+        assert items == [item.strip() for item in given.split(",")]
+        assert found == [label in items for label in labels]
+        assert city == given.strip().upper().translate(str.maketrans("", "", ".,()"))
+
+
 def test_slug_skips_null_labels_and_keeps_other_punctuation(spark):
     rows = [(["Beauty & Spas", None, "Wine Bars"],), (["R&B/Soul"],), ([],), (None,)]
     slugs = evaluate(spark, text.group_slug("labels"), rows, "labels array<string>")

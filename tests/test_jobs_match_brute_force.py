@@ -1,6 +1,7 @@
 """The jobs that cluster, learn or estimate, checked against brute force on one machine."""
 
 import math
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -81,6 +82,14 @@ def assert_near_quantile(estimate, values, quantile):
     assert values[lowest - 1] - 1e-9 <= estimate <= values[highest - 1] + 1e-9
 
 
+def ridge_predictions(zscores, target):
+    """Predictions for all areas, from least squares on the areas of ``target`` with penalty rows added."""
+    inputs = zscores.loc[target.index]
+    penalized = np.vstack([inputs - inputs.mean(), np.eye(len(FEATURES))])
+    slopes = np.linalg.lstsq(penalized, np.append(target - target.mean(), np.zeros(len(FEATURES))))[0]
+    return (zscores - inputs.mean()) @ slopes + target.mean()
+
+
 def test_cluster_areas(result, points, profiles):
     areas = by_area(result("cluster_areas"))
     assert areas.index.equals(profiles.index)
@@ -172,14 +181,26 @@ def test_area_success_model(result, data_dir, zscores):
     supplied = by_area(expected("area_supply", data_dir)).query("current_supply > 0").groupby("category_group")
     assert predictions.groups.keys() == supplied.groups.keys()
     for group, training in supplied:
-        inputs, target = zscores.loc[training.index], training.avg_success
-        penalized = np.vstack([inputs - inputs.mean(), np.eye(len(FEATURES))])
-        slopes = np.linalg.lstsq(penalized, np.append(target - target.mean(), np.zeros(len(FEATURES))))[0]
+        target = training.avg_success
         rows = predictions.get_group(group)
-        assert_allclose(rows.predicted_success, (zscores - inputs.mean()) @ slopes + target.mean(), atol=1e-9)
+        assert_allclose(rows.predicted_success, ridge_predictions(zscores, target), atol=1e-9)
         assert_allclose(rows.observed_success, target.reindex(zscores.index))
 
 
+def test_success_model_validation(result, data_dir, zscores):
+    rows = result("success_model_validation").to_pandas().set_index("category_group")
+    supplied = by_area(expected("area_supply", data_dir)).query("current_supply > 0").groupby("category_group")
+    assert sorted(rows.index) == sorted(supplied.groups)
+    for group, success in supplied.avg_success:
+        model_error = mean_error = 0
+        for _, held_out in success.groupby([zlib.crc32(code.encode()) % 5 for code, _ in success.index]):
+            training = success.drop(held_out.index)
+            model_error += ((ridge_predictions(zscores, training)[held_out.index] - held_out) ** 2).sum()
+            mean_error += ((training.mean() - held_out) ** 2).sum()
+        errors = np.sqrt(np.array([model_error, mean_error]) / len(success))
+        assert_allclose(rows.loc[group], [len(success), *errors, 1 - model_error / mean_error])
+
+
 def test_lookalike_areas(result, zscores):
     units = zscores.to_numpy() / np.linalg.norm(zscores, axis=1, keepdims=True)
     cosines = units @ units.T

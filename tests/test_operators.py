@@ -56,6 +56,12 @@ def test_salted_join_spreads_the_hot_key(spark, skewed):
     assert max(task.hot for task in per_task) < 5_000
 
 
+def test_salted_join_spreads_exact_copies(spark):
+    copies = spark.range(0, 20_000, 1, 40).selectExpr("id DIV 20000 AS key")
+    joined = salted_join(copies, spark.range(50).toDF("key"), ["key"], rows_per_salt=200)
+    assert max(task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()) < 10_000
+
+
 def test_only_what_was_measured_to_be_small_is_broadcast(spark, skewed):
     lookup = spark.range(50).selectExpr("id AS key", "repeat('x', 1000) AS padding")
     assert "SortMergeJoin" not in physical_plan(lookup_join(skewed, lookup, ["key"], max_bytes=60_000))

@@ -73,12 +73,14 @@ def test_an_update_in_a_watched_area_alerts_once(spark, folder):
     assert rows_of(job.read(), "update_id", "score_rank") == [(1, 1), (4, 2)]
 
 
-def test_supply_follows_moves_and_removals(spark, folder):
-    job = LiveSupply(folder)
+@pytest.mark.parametrize("compact_every", [1, 100])
+def test_supply_follows_moves_and_removals(spark, folder, compact_every):
+    job = LiveSupply(folder, compact_every=compact_every)
     job.start_from(listings(spark, {"business_id": "moves"}, {"business_id": "closes", "categories": "Bars"}))
     job.replay([updates(spark, update(1, day=5, business_id="moves", postal_code="2"))])
     supply = ("category_group", "postal_code", "current_supply")
     assert rows_of(job.read(), *supply) == [("bars_nightlife", "10001", 1), ("shopping", "00002", 1)]
+    assert job.store.base.version() == (compact_every == 1)
     lose_commit(job, 0)
 
     feed = updates(spark, update(2, day=1, business_id="moves"), update(3, day=1, business_id="closes", removed=True))

@@ -10,50 +10,40 @@ from pyspark.sql.types import NumericType
 
 from gapscout.runtime import materialize
 
-BROADCAST_BYTES = 64 * 2**20
-SUMMARY_ROWS = 20_000
+# The session settings that bound a broadcast, with their defaults.
+LOOKUP_BYTES = ("spark.gapscout.broadcast.lookupBytes", 64 * 2**20)
+SUMMARY_ROWS = ("spark.gapscout.broadcast.summaryRows", 20_000)
+
 ROWS_PER_SALT = 200_000
 HOT_KEY_PROBE = 0.01
 MAX_HOT_KEYS = 10_000
 
 
-def summary(statistics: DataFrame, max_rows: int = SUMMARY_ROWS) -> DataFrame:
+def summary(statistics: DataFrame) -> DataFrame:
     """Compute per-group statistics now, ready to be joined back to the rows they describe.
 
     Few groups are broadcast, because a shuffle by group would put each into a single task.
-    More than ``max_rows`` stay distributed and take part in an ordinary join.
+    More than ``SUMMARY_ROWS`` stay distributed and take part in an ordinary join.
     """
+    max_rows = _setting(statistics, *SUMMARY_ROWS)
     head = statistics.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
         return materialize(statistics)
     return F.broadcast(statistics.sparkSession.createDataFrame(head, statistics.schema))
 
 
-def row_bytes(frame: DataFrame) -> int:
-    """Measure the uncompressed size of a table of numbers and strings."""
-    text = [f"nvl(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
-    width = " + ".join([f"{8 * (len(frame.columns) + 1)}L", *text])
-    return frame.selectExpr(f"nvl(sum({width}), 0)").first()[0]
-
-
-def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored or materialized table for broadcast if its measured size allows it."""
-    return F.broadcast(stored) if row_bytes(stored) <= max_bytes else stored
+    return F.broadcast(stored) if _is_small(stored) else stored
 
 
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    max_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many skewed ``facts`` to a stored or materialized ``lookup`` with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The facts are not shuffled
-    at all while the lookup fits ``max_bytes``; beyond that their hot keys are salted.
+    at all while the lookup fits ``LOOKUP_BYTES``; beyond that their hot keys are salted.
     """
-    if row_bytes(lookup) <= max_bytes:
+    if _is_small(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 
@@ -95,3 +85,15 @@ def salted_join(
     spread = with_parts(facts).withColumn("_parts", F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), parts))
     copies = with_parts(lookup).withColumn("_parts", F.explode(F.sequence(F.lit(0), parts - 1)))
     return spread.join(copies, [*keys, "_parts"], how).drop("_parts")
+
+
+def _is_small(lookup: DataFrame) -> bool:
+    """Measure a table's uncompressed size, counting nested values by the length of their text."""
+    texts = (field.name for field in lookup.schema if not isinstance(field.dataType, NumericType))
+    widths = [f"{8 * (len(lookup.columns) + 1)}L", *(f"nvl(octet_length(string(`{name}`)), 0)" for name in texts)]
+    [size] = lookup.selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").first()
+    return size <= _setting(lookup, *LOOKUP_BYTES)
+
+
+def _setting(frame: DataFrame, name: str, default: int) -> int:
+    return int(frame.sparkSession.conf.get(name, str(default)))

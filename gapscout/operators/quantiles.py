@@ -22,29 +22,25 @@ def exact_quantiles(
 ) -> DataFrame:
     """Linearly interpolated quantiles per group, as rows of ``by``, ``quantile`` and ``value``.
 
-    ``percentile`` alone keeps all of a group's values in one buffer. So a first pass sketches
-    a narrow band that is certain to hold the quantile. The second keeps the values inside the
-    band and reduces each side to a count and its innermost value, which leaves the ranks around
-    the quantile as they were. ``frame`` is read twice and should be cheap to read.
+    ``percentile`` keeps all of a group's different values in one buffer. So a first pass sketches
+    a narrow band that is certain to hold the quantile, and the second clamps the values to that
+    band, which leaves few different ones and the quantile as it was. A group of at most
+    ``accuracy`` values needs no band. ``frame`` is read twice and should be cheap to read.
     """
     values = frame.select(*by, value).where(f"{value} IS NOT NULL")
     margin = BAND_IN_SKETCH_ERRORS / accuracy
     edges = [min(max(q + side, 0.0), 1.0) for q in quantiles for side in (-margin, margin)]
+    sketch = f"percentile_approx({value}, {_array(edges)}, {accuracy})"
     bands = (
         values.groupBy(*by)
-        .agg(F.expr(f"percentile_approx({value}, {_array(edges)}, {accuracy}) AS edges"))
+        .agg(F.expr(f"IF(count(*) > {accuracy}, {sketch}, NULL) AS edges"))
         .selectExpr("*", f"posexplode({_array(quantiles)}) AS (slot, quantile)")
         .selectExpr(*by, "slot", "quantile", "edges[2 * slot] AS low", "edges[2 * slot + 1] AS high")
     )
-    weighted = (
-        values.join(summary(bands), list(by))
-        .selectExpr("*", f"{value} < low AS below", f"IF({value} BETWEEN low AND high, {value}, NULL) AS inside")
-        .groupBy(*by, "slot", "quantile", "below", "inside")
-        .agg(F.expr(f"IF(below, max({value}), min({value})) AS point"), F.expr("count(*) AS weight"))
-    )
     return (
-        weighted.groupBy(*by, "slot", "quantile")
-        .agg(F.expr(f"percentile(point, {_array(quantiles)}, weight)[slot] AS {value}"))
+        values.join(summary(bands), list(by))
+        .groupBy(*by, "slot", "quantile")
+        .agg(F.expr(f"percentile(least(greatest({value}, low), high), {_array(quantiles)})[slot] AS {value}"))
         .drop("slot")
     )
 

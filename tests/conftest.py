@@ -33,18 +33,29 @@ def folder(spark, tmp_path):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def configure(spark):
+    """Change session settings until the test ends."""
+    changed = set()
+
+    def change(settings):
+        changed.update(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(configure):
     """Make small inputs take the paths of large ones: shuffle joins over several partitions."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.files.maxPartitionBytes": "4096",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure(settings)
 
 
 @pytest.fixture(scope="session")

@@ -36,3 +36,20 @@ def test_results_do_not_depend_on_partitioning(spark, awkward_dir, many_partitio
     ]
     for name, result in run_jobs(spark, awkward_dir, order_sensitive).items():
         assert_same_rows(result.result(), expected(name, awkward_dir))
+
+
+def test_results_stay_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, configure):
+    limits = ("sql.autoBroadcastJoinThreshold", "gapscout.broadcast.lookupBytes", "gapscout.broadcast.summaryRows")
+    configure({f"spark.{limit}": 0 for limit in limits})
+    joining = [
+        "join_listings_to_areas",
+        "read_income_files",
+        "repeated_business_ids",
+        "group_catalog_check",
+        "comparable_anchors",
+        "top_areas_per_label",
+        "city_alias_groups",
+        "upsert_listings",
+    ]
+    for name, result in run_jobs(spark, awkward_dir, joining).items():
+        assert_same_rows(result.result(), expected(name, awkward_dir))

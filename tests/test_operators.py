@@ -62,14 +62,13 @@ def test_salted_join_spreads_exact_copies(spark):
     assert max(task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()) < 10_000
 
 
-def test_only_what_was_measured_to_be_small_is_broadcast(spark, skewed):
+@pytest.mark.parametrize(("max_bytes", "max_rows", "shuffles"), [(60_000, 50, False), (40_000, 10, True)])
+def test_only_what_was_measured_to_be_small_is_broadcast(spark, skewed, configure, max_bytes, max_rows, shuffles):
+    configure({"spark.gapscout.broadcast.lookupBytes": max_bytes, "spark.gapscout.broadcast.summaryRows": max_rows})
     lookup = spark.range(50).selectExpr("id AS key", "repeat('x', 1000) AS padding")
-    assert "SortMergeJoin" not in physical_plan(lookup_join(skewed, lookup, ["key"], max_bytes=60_000))
-    assert "SortMergeJoin" in physical_plan(lookup_join(skewed, lookup, ["key"], max_bytes=40_000))
-    assert "SortMergeJoin" not in physical_plan(skewed.join(summary(lookup, max_rows=50), "key"))
-    too_long = summary(lookup, max_rows=10)
-    assert too_long.count() == 50
-    assert "SortMergeJoin" in physical_plan(skewed.join(too_long, "key"))
+    assert ("SortMergeJoin" in physical_plan(lookup_join(skewed, lookup, ["key"]))) == shuffles
+    assert ("SortMergeJoin" in physical_plan(skewed.join(summary(lookup), "key"))) == shuffles
+    assert summary(lookup).count() == 50
 
 
 def test_ranks_run_on_across_partitions(skewed):
@@ -97,6 +96,14 @@ def test_quantiles_are_exact_even_from_a_coarse_sketch(skewed, value):
         assert row.value == pytest.approx(values.get_group(row.key).quantile(row.quantile))
 
 
+def test_quantiles_are_exact_for_groups_just_large_enough_to_be_sketched(spark):
+    sizes = spark.range(45, 140).selectExpr("id AS key", "explode(sequence(1, id)) AS n")
+    rows = sizes.selectExpr("key", "hash(key, n) / 1e6 AS value").repartition(4, "value")
+    values = rows.toPandas().groupby("key").value
+    for row in exact_quantiles(rows, ["key"], "value", [0.01, 0.1, 0.5, 0.9, 0.99], accuracy=50).collect():
+        assert row.value == pytest.approx(values.get_group(row.key).quantile(row.quantile))
+
+
 def test_zscores_use_the_population_deviation(spark):
     rows = frame(spark, [("a", 1.0, 0.1), ("a", 2.0, 0.1), ("b", 3.0, 0.1)], "part string, x double, constant double")
     whole = standardize(rows, ["x", "constant"]).orderBy("x").toPandas()

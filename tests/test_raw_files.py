@@ -100,14 +100,11 @@ def test_unreadable_income_input_is_reported(folder):
     assert rows_of(rejected["refused_income_files"]) == [("late.csv", 3), ("short.csv", 2)]
 
 
-def test_headers_are_recognized_when_the_cluster_changes_size_between_scans(spark, folder):
+def test_headers_are_recognized_when_the_cluster_changes_size_between_scans(folder, configure):
     files = {f"{number}.csv": [HEADER, "501,QB"] for number in range(4)}
     decoded = decode_income_lines(read_lines(write_files(folder, files)))
-    spark.conf.set("spark.sql.files.minPartitionNum", 1)
-    try:
-        assert rows_of(decoded.groupBy("verdict").count()) == [("good", 4), ("header", 4)]
-    finally:
-        spark.conf.unset("spark.sql.files.minPartitionNum")
+    configure({"spark.sql.files.minPartitionNum": 1})
+    assert rows_of(decoded.groupBy("verdict").count()) == [("good", 4), ("header", 4)]
 
 
 def test_a_compressed_spreadsheet_export_is_read(folder):

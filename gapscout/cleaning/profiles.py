@@ -38,6 +38,7 @@ def usable_rows(raw_income: DataFrame) -> DataFrame:
 
 
 def unknown_brackets(raw_income: DataFrame) -> DataFrame:
+    """The raw rows whose bracket code is none of the six, which no profile uses."""
     return raw_income.where(f"NOT {KNOWN_BRACKET}")
 
 

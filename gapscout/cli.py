@@ -18,6 +18,7 @@ from gapscout.runtime import session_builder
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, or in the arguments of the process."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gapscout").setLevel(logging.INFO)
@@ -26,20 +27,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def run(arguments: argparse.Namespace) -> None:
     """Run the flow from raw listing and income files to published marts."""
-    config, spark = Config.load(arguments.config), _session()
+    config, spark = arguments.config, _session()
     sources = config.folder(spark, "listing_files"), config.folder(spark, "income_files")
     run_flow(*sources, _stages(spark, config), resume=arguments.resume)
 
 
 def status(arguments: argparse.Namespace) -> None:
     """Show which run finished each stage of the flow, and how many rows it stored."""
-    config = Config.load(arguments.config)
-    flow_status(_stages(_session(), config)).show()
+    flow_status(_stages(_session(), arguments.config)).show()
 
 
 def republish(arguments: argparse.Namespace) -> None:
     """Score some groups again from the staged tables, and replace only their marts."""
-    config = Config.load(arguments.config)
+    config = arguments.config
     known = config.settings.groups
     if unknown := set(arguments.groups) - set(known):
         raise SystemExit(f"no such group: {', '.join(sorted(unknown))} (choose from {', '.join(known)})")
@@ -60,7 +60,7 @@ def job(arguments: argparse.Namespace) -> None:
     if arguments.config:
         if "settings" not in inspect.signature(function).parameters:
             raise SystemExit(f"{arguments.name} has no settings")
-        options["settings"] = Config.load(arguments.config).settings
+        options["settings"] = arguments.config.settings
     result = function(_session(), arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gapscout", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     configured = argparse.ArgumentParser(add_help=False)
-    configured.add_argument("config", help="a TOML file with folders and settings")
+    configured.add_argument("config", type=_config, help="a TOML file with folders and settings")
 
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         purpose = command.__doc__
@@ -87,11 +87,18 @@ def _parser() -> argparse.ArgumentParser:
     one_job = add(job)
     one_job.add_argument("name", choices=all_jobs(), metavar="name", help="as listed by 'gapscout jobs'")
     one_job.add_argument("data_dir", help="the folder with the input tables")
-    one_job.add_argument("--config", help="a TOML file with settings")
+    one_job.add_argument("--config", type=_config, help="a TOML file with settings")
     one_job.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 
 
+def _config(path: str) -> Config:
+    try:
+        return Config.load(path)
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 

@@ -22,12 +22,14 @@ class Config:
 
     @classmethod
     def load(cls, path: str) -> Config:
+        """Read a local file, refusing entries that would otherwise be silently ignored."""
         tables = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         if unknown := tables.keys() - {"folders", "settings"}:
             raise ValueError(f"{path} has unknown entries: {', '.join(sorted(unknown))}")
         return cls(tables.get("folders", {}), Settings.from_mapping(tables.get("settings", {})))
 
     def folder(self, spark: SparkSession, name: str) -> Folder:
+        """A folder that the file must name."""
         if not self.folders.get(name):
             raise ValueError(f"the configuration needs {name} under [folders]")
         return Folder(spark, self.folders[name])

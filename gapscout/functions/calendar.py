@@ -9,6 +9,7 @@ SECONDS_PER_DAY = 86_400
 
 
 def utc_date(moment: Column | str) -> Column:
+    """The day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
@@ -18,4 +19,5 @@ def utc_week_start(moment: Column | str) -> Column:
 
 
 def utc_month_start(moment: Column | str) -> Column:
+    """The first day of the month."""
     return F.trunc(utc_date(moment), "month")

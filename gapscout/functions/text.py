@@ -29,6 +29,7 @@ def strip(text: Column | str) -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
+    """Whether the text is empty or only white space."""
     return strip(text) == ""
 
 
@@ -38,6 +39,7 @@ def pad_postal_code(code: Column | str) -> Column:
 
 
 def is_sentinel(code: Column) -> Column:
+    """Whether a padded postal code is a placeholder and no real place."""
     return code.isin(*SENTINEL_CODES)
 
 
@@ -47,6 +49,7 @@ def is_numeric(code: Column) -> Column:
 
 
 def normalize_state(state: Column | str) -> Column:
+    """Strip and upper-case a state code."""
     return F.upper(strip(state))
 
 

@@ -81,22 +81,22 @@ def refine(
     than to their own; with 0 it ends when no label would change.
     """
     points = points.select("point").coalesce(points.sparkSession.sparkContext.defaultParallelism)
-    results: list[Clustering | None] = [None] * len(starts)
+    results: dict[int, Clustering] = {}
     moving = dict(enumerate(starts))
     for _ in range(max_passes):
         if not moving:
             break
-        earlier = [results[run] and results[run].centres for run in moving]
+        earlier = [results[run].centres if run in results else None for run in moving]
         totals = _pass(points, list(zip(moving.values(), earlier)))
         for (run, centres), total in zip(list(moving.items()), totals):
             sums, (sizes, costs, changed) = total[:, :-3], total[:, -3:].T
-            if results[run] and changed.sum() <= settled_share * sizes.sum():
+            if run in results and changed.sum() <= settled_share * sizes.sum():
                 del moving[run]
                 continue
             means = _means(sums, sizes, centres)
             cost = costs.sum() - sizes @ ((means - centres) ** 2).sum(axis=1)
             results[run], moving[run] = Clustering(centres, means, max(float(cost), 0.0)), means
-    return results
+    return list(results.values())
 
 
 def with_labels(points: DataFrame, clusterings: Sequence[Clustering]) -> DataFrame:

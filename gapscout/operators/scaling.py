@@ -13,6 +13,7 @@ from gapscout.operators.joins import summary
 
 
 def prefixed(prefix: str, features: Sequence[str]) -> list[str]:
+    """The names of the columns derived from ``features``, such as ``z_<feature>``."""
     return [f"{prefix}_{feature}" for feature in features]
 
 
@@ -34,6 +35,7 @@ class Scaling:
 
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str]) -> Scaling:
+        """Measure all features in one pass."""
         [row] = _moments(frame, features).collect()
         return cls({f: (row[f"mean_{f}"] or 0.0, row[f"deviation_{f}"] or 0.0) for f in features})
 

@@ -19,6 +19,7 @@ from gapscout.folders import Folder
 from gapscout.plans.journal import RunJournal
 from gapscout.plans.stages import Stages
 from gapscout.runtime import concurrently
+from gapscout.sources.raw_files import check_source
 
 log = logging.getLogger(__name__)
 
@@ -37,16 +38,23 @@ def run_flow(listing_files: Folder, income_files: Folder, stages: Stages, resume
     """Build all tables, the listing and the income branch at the same time.
 
     With ``resume``, a stage that a stopped run finished is left untouched, unless its table is
-    no longer complete or one that it reads has been rebuilt since.
+    no longer complete or one that it reads has been rebuilt since. Nothing is kept if the settings
+    differ, or the place, number or size of the raw files.
     """
+    spark = stages.staging.spark
+    manifests = concurrently(
+        spark,
+        lambda: check_source("listings", listing_files).first(),
+        lambda: check_source("income", income_files).first(),
+    )
     journal = _journal(stages)
-    setup = repr((listing_files, income_files, stages.settings))
+    setup = repr((listing_files, income_files, manifests, stages.settings))
     run = journal.start(hashlib.sha256(setup.encode()).hexdigest()[:16], resume)
 
     def stage(name: str, build: Callable[[], None]) -> None:
         finished = journal.finished_in(name)
         is_current = finished and all(journal.finished_in(need) <= finished for need in NEEDS[name])
-        if is_current and getattr(stages, name).is_complete():
+        if is_current and stages.tables()[name].is_complete():
             log.info("%s: kept from run %d", name, finished)
             return
         build()
@@ -61,7 +69,7 @@ def run_flow(listing_files: Folder, income_files: Folder, stages: Stages, resume
     def income_branch() -> None:
         stage("profiles", lambda: stages.build_profiles(stages.decode_income_files(income_files)))
 
-    concurrently(stages.staging.spark, listing_branch, income_branch)
+    concurrently(spark, listing_branch, income_branch)
     stage("joined", stages.build_joined)
     stage("clusters", stages.build_clusters)
     stage("marts", stages.build_marts)
@@ -72,8 +80,9 @@ def flow_status(stages: Stages) -> DataFrame:
     journal = _journal(stages)
 
     def status(name: str) -> DataFrame:
-        run = journal.finished_in(name) if getattr(stages, name).is_complete() else None
-        rows = getattr(stages, name).read() if run else stages.staging.spark.range(0)
+        table = stages.tables()[name]
+        run = journal.finished_in(name) if table.is_complete() else None
+        rows = table.read() if run else stages.staging.spark.range(0)
         return rows.agg(
             F.lit(name).alias("stage"),
             F.lit(run).cast("int").alias("finished_in_run"),

@@ -24,6 +24,7 @@ class RunJournal:
         return run
 
     def finish(self, run: int, stage: str) -> None:
+        """Record that a stage's table has been written in full."""
         self.folder.mark(f"{run}.finished-{stage}")
 
     def finished_in(self, stage: str) -> int | None:

@@ -14,6 +14,7 @@ from gapscout.scoring.market import Market, load_market
 from gapscout.scoring.model import OpportunityModel
 from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources.inputs import Inputs
+from gapscout.sources.raw_files import check_source
 
 
 def city_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +60,19 @@ def opportunity_marts(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def ingest_listing_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the listing branch from raw JSON Lines files to the staged city map and listings."""
+    source = Inputs(spark, data_dir).listing_files()
+    check_source("listings", source)
     stages = _new_stages(spark, settings)
-    _stage_listings(stages, stages.decode_listing_files(Inputs(spark, data_dir).listing_files()))
+    _stage_listings(stages, stages.decode_listing_files(source))
     return stages.listings.read()
 
 
 def ingest_income_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the income branch from raw CSV files to the staged area profiles."""
+    source = Inputs(spark, data_dir).income_files()
+    check_source("income", source)
     stages = _new_stages(spark, settings)
-    stages.build_profiles(stages.decode_income_files(Inputs(spark, data_dir).income_files()))
+    stages.build_profiles(stages.decode_income_files(source))
     return stages.profiles.read()
 
 

@@ -23,7 +23,7 @@ from gapscout.sources.income_files import decode_income_lines, unreadable_input
 from gapscout.sources.listing_files import decode_listing_lines
 from gapscout.sources.marts import MartStore
 from gapscout.sources.quarantine import Quarantine
-from gapscout.sources.raw_files import bad_lines, check_source, good_records, read_lines
+from gapscout.sources.raw_files import bad_lines, good_records, read_lines
 from gapscout.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -45,30 +45,44 @@ class Stages:
         self.clusters = Table(staging / "clusters")
         self.marts = MartStore(marts)
 
+    def tables(self) -> dict[str, Table | MartStore]:
+        """What each stage stores, by the stage's name."""
+        return {
+            "city_map": self.city_map,
+            "listings": self.listings,
+            "profiles": self.profiles,
+            "joined": self.joined,
+            "clusters": self.clusters,
+            "marts": self.marts,
+        }
+
     def decode_listing_files(self, source: Folder) -> DataFrame:
         """The good records of JSON Lines files with their place in them, decoded once."""
-        check_source("listings", source)
         decoded = materialize(decode_listing_lines(read_lines(source)))
         self.quarantine.set_aside(bad_listing_lines=bad_lines(decoded))
         return good_records(decoded)
 
     def decode_income_files(self, source: Folder) -> DataFrame:
         """The good records of CSV files, decoded once."""
-        check_source("income", source)
         decoded = materialize(decode_income_lines(read_lines(source)))
         self.quarantine.set_aside(**unreadable_input(decoded))
         return good_records(decoded)
 
     def build_city_map(self, raw_listings: DataFrame) -> None:
+        """Stage the city that each postal code's listings vote for."""
         self.city_map.replace(city_map(raw_listings, _delivery_order(raw_listings)))
 
     def build_listings(self, raw_listings: DataFrame) -> None:
+        """Stage the clean listings, with cities from the staged map."""
+
         def build() -> None:
             self.listings.replace(clean(raw_listings, self.city_map.read()).drop(*FILE_ORDER))
 
-        self.quarantine.set_aside(build, null_review_counts=missing_review_counts(raw_listings))
+        self.quarantine.guard(build, null_review_counts=missing_review_counts(raw_listings))
 
     def build_profiles(self, raw_income: DataFrame) -> None:
+        """Stage the area profiles, and report how many records went into them."""
+
         def build() -> None:
             _, used = concurrently(
                 self.staging.spark,
@@ -77,12 +91,15 @@ class Stages:
             )
             log.info("area profiles were made of %d income records", used)
 
-        self.quarantine.set_aside(build, unknown_brackets=unknown_brackets(raw_income))
+        self.quarantine.guard(build, unknown_brackets=unknown_brackets(raw_income))
 
     def build_joined(self) -> None:
+        """Stage each staged listing with its area's staged profile."""
         self.joined.replace(with_area_profile(self.listings.read(), self.profiles.read()))
 
     def build_clusters(self) -> None:
+        """Stage each area of the joined table once, with its segment."""
+
         places = self.joined.read().select("city", "state", "postal_code").distinct()
         areas = materialize(places.join(self.profiles.read(), list(AREA)).select(*places.columns, *FEATURES))
         candidates = areas.where(HAS_SHARES)
@@ -91,7 +108,7 @@ class Stages:
             labelled = SegmentModel.fit(candidates, self.settings).label(candidates)
             self.clusters.replace(labelled.drop("squared_distance"))
 
-        self.quarantine.set_aside(build, areas_without_returns=areas.where(f"NOT ({HAS_SHARES})"))
+        self.quarantine.guard(build, areas_without_returns=areas.where(f"NOT ({HAS_SHARES})"))
 
     def build_marts(self, keep_other_groups: bool = False) -> None:
         """Publish the marts of the groups in the settings, in place of all marts or only of theirs."""
@@ -114,7 +131,7 @@ class Stages:
             marts = (OpportunityModel.of(market, self.settings).mart() for market in markets)
             self.marts.publish(reduce(DataFrame.union, marts), [slug for market in markets for slug in market.groups])
 
-        self.quarantine.set_aside(build, unusable_groups=checked.where("status != 'ok'"))
+        self.quarantine.guard(build, unusable_groups=checked.where("status != 'ok'"))
 
 
 def _delivery_order(raw_listings: DataFrame) -> Column:

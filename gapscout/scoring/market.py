@@ -137,6 +137,7 @@ def candidate_areas(raw_listings: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def with_city(areas: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add each area's ``city`` from a city map, or null."""
     return areas.join(cities.selectExpr("postal_code", "city_consensus AS city"), "postal_code", "left")
 
 

@@ -71,6 +71,7 @@ class OpportunityModel:
 
     @classmethod
     def of(cls, market: Market, settings: Settings, within: Sequence[str] = ()) -> OpportunityModel:
+        """The model with the anchor quantile and the weights of ``settings``."""
         return cls(market, [settings.anchor_quantile], settings.weights, within)
 
     @cached_property

@@ -46,6 +46,7 @@ class MartStore:
             Table(self.mart_folder(slug)).replace(rows.limit(0))
 
     def read(self) -> DataFrame:
+        """The rows of all current marts. A filter on ``category_group`` skips the other groups' data."""
         return self._snapshots.read().drop("mart")
 
 

@@ -28,19 +28,20 @@ class Quarantine:
     strict: bool = False
 
     def read(self, reason: str) -> DataFrame:
+        """The rows that the last run rejected for a reason."""
         return Table(self.folder / reason).read()
 
-    def set_aside(self, job: Callable[[], None] = lambda: None, /, **rejected: DataFrame) -> None:
-        """Store and report the rows rejected for each reason, and run the ``job`` on the rest.
+    def set_aside(self, **rejected: DataFrame) -> None:
+        """Store and report the rows that were rejected, given by reason."""
+        concurrently(self.folder.spark, *(partial(self._report, reason, rows) for reason, rows in rejected.items()))
 
-        A strict job starts only when nothing was rejected; any other runs alongside.
-        """
-        reports = [partial(self._report, reason, rows) for reason, rows in rejected.items()]
+    def guard(self, job: Callable[[], None], **rejected: DataFrame) -> None:
+        """Run a job and set aside the rows it leaves out. A strict job starts only if there are none."""
         if self.strict:
-            concurrently(self.folder.spark, *reports)
+            self.set_aside(**rejected)
             job()
         else:
-            concurrently(self.folder.spark, job, *reports)
+            concurrently(self.folder.spark, job, partial(self.set_aside, **rejected))
 
     def _report(self, reason: str, rows: DataFrame) -> None:
         table = Table(self.folder / reason)

@@ -16,6 +16,7 @@ class Table:
         self._written_schema: StructType | None = None
 
     def is_complete(self) -> bool:
+        """Whether the last write ran to its end."""
         return (self.folder / "_SUCCESS").exists()
 
     def replace(self, rows: DataFrame) -> None:
@@ -39,6 +40,7 @@ class SnapshotTable:
         self._written_schema: StructType | None = None
 
     def is_complete(self) -> bool:
+        """Whether any version has been published."""
         return self.version() >= 0
 
     def version(self) -> int:
@@ -46,6 +48,7 @@ class SnapshotTable:
         return self._latest()[0]
 
     def current_folder(self) -> Folder:
+        """Where the current version lies, as plain Parquet."""
         version, side = self._latest()
         if version < 0:
             raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
@@ -87,6 +90,7 @@ class BatchTable:
         return sorted(int(path.split("/")[0].removeprefix("batch=")) for path in markers)
 
     def append(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch unless it is stored. A half-written one is written again."""
         part = Table(self.folder / f"batch={batch}")
         if not part.is_complete():
             part.replace(rows)

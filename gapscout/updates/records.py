@@ -101,6 +101,7 @@ class ListingStore:
             self.base.replace(self._current(), self.next_batch())
 
     def next_batch(self) -> int:
+        """The number that follows the last merged batch."""
         return max(self.changes.batches(), default=-1) + 1
 
     def _log(self, before: int) -> DataFrame:

@@ -13,6 +13,7 @@ from gapscout.plans.flow import NEEDS, flow_status, run_flow
 from gapscout.plans.journal import RunJournal
 from gapscout.plans.stages import Stages
 from gapscout.settings import Settings
+from gapscout.sources.inputs import Inputs
 from gapscout.sources.quarantine import RejectedInputError
 from tests.support import LISTING, assert_same_rows, expected, files_in, rows_of, write_files
 
@@ -24,7 +25,7 @@ def write_sources(folder, areas=8, listing_line="", income_line=""):
     rng = random.Random(0)
     codes = range(1, areas + 1)
     records = [LISTING | {"postal_code": code, "stars": code, "categories": "Shopping, Wine Bars"} for code in codes]
-    income = [f"{code},QB,{bracket},{rng.randint(1, 99)},{rng.randint(9, 99)},3" for code in codes for bracket in (1, 6)]
+    income = [f"{code},QB,{stub},{rng.randint(1, 99)},{rng.randint(9, 99)},3" for code in codes for stub in (1, 6)]
     return (
         write_files(folder / "listing_files", {"a.jsonl": [*map(json.dumps, records), listing_line]}),
         write_files(folder / "income_files", {"a.csv": ["zipcode,state,agi_stub,n1,n2,mars2", *income, income_line]}),
@@ -80,11 +81,24 @@ def test_a_resumed_run_keeps_finished_stages_and_ends_like_an_uninterrupted_one(
     assert_same_rows(stages.marts.read(), stages_in(finished).marts.read())
 
 
-def test_a_rerun_replaces_everything_and_republishing_only_one_group(folder, finished):
+def test_each_stage_stores_the_rows_that_sql_counts(spark, folder, awkward_dir):
+    inputs, stages = Inputs(spark, awkward_dir), stages_in(folder)
+    run_flow(inputs.listing_files(), inputs.income_files(), stages)
+    assert_same_rows(flow_status(stages).drop("finished_in_run"), expected("stage_row_counts", awkward_dir))
+
+
+def test_no_stage_starts_while_a_source_is_missing(folder):
+    with pytest.raises(FileNotFoundError, match="'income' is missing"):
+        run_flow(write_sources(folder)[0], folder / "nowhere", stages_in(folder))
+    assert not (folder / "staging").exists()
+
+
+@pytest.mark.parametrize("options", [[], ["--resume"]], ids=["fresh", "resumed"])
+def test_a_run_on_other_files_replaces_everything_and_republishing_only_one_group(folder, finished, options):
     marts = stages_in(folder).marts
     for areas in (11, 8):
         write_sources(folder, areas)
-        main(["run", write_config(folder)])
+        main(["run", write_config(folder), *options])
     assert_same_rows(marts.read(), stages_in(finished).marts.read())
 
     before, other_files = set(rows_of(marts.read())), files_in(marts.mart_folder("wine_bars"))
@@ -138,6 +152,12 @@ def test_a_job_takes_its_groups_from_the_configuration(spark, folder, awkward_di
     assert set(rows_of(spark.read.parquet(output), "category_group")) == {("bars",)}
 
 
+def test_a_faulty_configuration_is_explained_before_anything_runs(folder, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", write_config(folder, "clusters = 3")])
+    assert "unknown settings: clusters" in capsys.readouterr().err
+
+
 def test_the_example_configuration_shows_the_defaults():
     assert Config.load(Path(__file__).parents[1] / "flow.example.toml").settings == Settings()
 

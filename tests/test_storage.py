@@ -110,4 +110,4 @@ def test_rejected_rows_are_stored_and_reported(spark, folder, caplog):
 
 def test_a_strict_job_does_not_start_when_rows_are_rejected(spark, folder):
     with pytest.raises(RejectedInputError, match="odd_rows: 2 rows"):
-        Quarantine(folder, strict=True).set_aside(lambda: pytest.fail("the job ran"), odd_rows=spark.range(2))
+        Quarantine(folder, strict=True).guard(lambda: pytest.fail("the job ran"), odd_rows=spark.range(2))

@@ -95,4 +95,4 @@ def group_slug(labels: Column | str) -> Column:
 
 
 def _consists_of(text: Column | str, characters: str) -> Column:
-    return F.rlike(text, F.lit(rf"\A{characters}*+\z"))
+    return F.rlike(text, F.lit(rf"\A{characters}*\z"))

@@ -20,13 +20,17 @@ GROUPS_PER_PASS = 256
 FEW_LABELS = 12
 
 
+def has_few_labels(groups: Groups) -> bool:
+    """Whether each label can get a test of its own. That is fastest, but many make too much code."""
+    return 0 < sum(map(len, groups.values())) <= FEW_LABELS
+
+
 def matching_groups(groups: Groups, categories: Column | str = "categories") -> Column:
     """The slugs of the groups that share a label with a listing's ``categories`` text.
 
-    Whole labels are compared exactly, so neither 'Fast Food' nor 'food' is 'Food'. A few labels
-    are fastest to test one by one; more would generate too much code, and are looked up instead.
+    Whole labels are compared exactly, so neither 'Fast Food' nor 'food' is 'Food'.
     """
-    match = _test_labels if 0 < sum(map(len, groups.values())) <= FEW_LABELS else _look_up_labels
+    match = _test_labels if has_few_labels(groups) else _look_up_labels
     return match(groups, categories)
 
 

@@ -13,7 +13,7 @@ from gapscout.operators.joins import lookup_join
 from gapscout.runtime import materialize
 from gapscout.schemas import AREA
 from gapscout.scoring.groups import in_passes
-from gapscout.scoring.market import build_market, tally_supply
+from gapscout.scoring.market import build_market, fold_tallies, tally_supply
 from gapscout.scoring.model import OpportunityModel
 
 LONG_LIST = 200
@@ -70,7 +70,7 @@ def best_areas_per_label(listings: DataFrame, profiles: DataFrame, count: int =
     def best_areas(labels: list[str]) -> DataFrame:
         label = F.col("category_group")
         chosen = tallies.withColumn("category_group", F.when(label.isin(labels), label))
-        return OpportunityModel(build_market(chosen, profiles, labels)).best(count)
+        return OpportunityModel(build_market(fold_tallies(chosen), profiles, labels)).best(count)
 
     passes = in_passes(widespread.withColumn("labels", F.array("category_group")))
     best = reduce(DataFrame.union, (best_areas(list(groups)) for groups in passes))

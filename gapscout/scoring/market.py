@@ -16,9 +16,10 @@ from gapscout.cleaning.cities import city_map
 from gapscout.cleaning.listings import usable_listings
 from gapscout.cleaning.profiles import HAS_SHARES, profile_areas
 from gapscout.functions.measures import business_success, per_person
+from gapscout.functions.text import has_label
 from gapscout.runtime import materialize
 from gapscout.schemas import AREA, RATIOS
-from gapscout.scoring.groups import matching_groups
+from gapscout.scoring.groups import has_few_labels, matching_groups
 from gapscout.settings import Groups
 from gapscout.sources.inputs import Inputs
 
@@ -68,7 +69,7 @@ class Market:
         )
         own = areas.selectExpr(*city, "explode_outer(own_supply) AS (category_group, tally)")
         tallies = add_tallies(own.select(*city, "category_group", "tally.*"), city)
-        supply = _supply_maps(tallies, city).withColumnRenamed("own_supply", "supply")
+        supply = fold_tallies(tallies, city).withColumnRenamed("own_supply", "supply")
         return Market(materialize(profiles.join(supply, list(city))), self.groups)
 
 
@@ -83,11 +84,7 @@ def tally_supply(listings: DataFrame, memberships: Column) -> DataFrame:
         business_success().alias("success"),
         F.explode_outer(memberships).alias("category_group"),
     )
-    return members.groupBy(*AREA, "category_group").agg(
-        F.expr("count(business_id) AS businesses"),
-        F.expr("count(success) AS rated"),
-        F.expr("nvl(sum(success), 0D) AS success_sum"),
-    )
+    return members.groupBy(*AREA, "category_group").agg(*map(F.expr, _tally()))
 
 
 def add_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,22 +93,41 @@ def add_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tallies.groupBy(*keys, "category_group").agg(*sums)
 
 
+def fold_tallies(tallies: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
+    """Fold the tallies of each key, at most one per group, into the map ``own_supply``."""
+    entry = f"struct(category_group, struct({', '.join(TALLY)}))"
+    entries = f"collect_list({entry}) FILTER (WHERE category_group IS NOT NULL)"
+    return tallies.groupBy(*keys).agg(F.expr(f"map_from_entries({entries}) AS own_supply"))
+
+
+def supply_by_area(listings: DataFrame, groups: Groups) -> DataFrame:
+    """The map ``own_supply`` of each area that has a clean listing.
+
+    A few groups are tallied side by side, which takes one shuffle less than a row for each.
+    """
+    if not has_few_labels(groups):
+        return fold_tallies(tally_supply(listings, matching_groups(groups)))
+    tests = {f"in_{number}": has_label("categories", labels) for number, labels in enumerate(groups.values())}
+    tallies = F.array(*(F.expr(f"struct({', '.join(_tally(test))})") for test in tests))
+    tested = listings.withColumns(tests | {"success": business_success()})
+    return tested.groupBy(*AREA).agg(F.map_from_arrays(F.lit(list(groups)), tallies).alias("own_supply"))
+
+
 def build_market(
-    tallies: DataFrame, profiles: DataFrame, groups: Collection[str], cities: DataFrame | None = None
+    supply: DataFrame, profiles: DataFrame, groups: Collection[str], cities: DataFrame | None = None
 ) -> Market:
-    """The market of the areas that have both a listing and a profile with shares.
+    """The market of the areas that have both an ``own_supply`` and a profile with shares.
 
     With a city map as ``cities``, each area also gets its ``city``.
     """
-    listed = _supply_maps(tallies, AREA).join(profiles, list(AREA))
-    areas = _pool_by_postal_code(listed).where(HAS_SHARES)
+    areas = _pool_by_postal_code(supply.join(profiles, list(AREA))).where(HAS_SHARES)
     return Market(materialize(areas if cities is None else with_city(areas, cities)), groups)
 
 
 def market_of_joined(joined: DataFrame, areas: DataFrame, groups: Groups) -> Market:
     """The market of given candidate ``areas``, supplied by listings already matched to profiles."""
     listings = joined.withColumn("categories", F.concat_ws(", ", "categories"))
-    supply = _pool_by_postal_code(_supply_maps(tally_supply(listings, matching_groups(groups)), AREA))
+    supply = _pool_by_postal_code(supply_by_area(listings, groups))
     return Market(materialize(areas.join(supply, list(AREA))), groups)
 
 
@@ -119,8 +135,7 @@ def market_of_raw(
     raw_listings: DataFrame, profiles: DataFrame, groups: Groups, cities: DataFrame | None = None
 ) -> Market:
     """The market straight from raw listings, without storing any table of listings."""
-    tallies = tally_supply(usable_listings(raw_listings), matching_groups(groups))
-    return build_market(tallies, profiles, groups, cities)
+    return build_market(supply_by_area(usable_listings(raw_listings), groups), profiles, groups, cities)
 
 
 def load_market(inputs: Inputs, groups: Groups, with_cities: bool = False) -> Market:
@@ -141,11 +156,13 @@ def with_city(areas: DataFrame, cities: DataFrame) -> DataFrame:
     return areas.join(cities.selectExpr("postal_code", "city_consensus AS city"), "postal_code", "left")
 
 
-def _supply_maps(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fold the tallies of each key, at most one per group, into the map ``own_supply``."""
-    entry = f"struct(category_group, struct({', '.join(TALLY)}))"
-    entries = f"collect_list({entry}) FILTER (WHERE category_group IS NOT NULL)"
-    return tallies.groupBy(*keys).agg(F.expr(f"map_from_entries({entries}) AS own_supply"))
+def _tally(members: str = "true") -> list[str]:
+    """The aggregates of ``TALLY`` over the listings that meet a condition."""
+    return [
+        f"count(business_id) FILTER (WHERE {members}) AS businesses",
+        f"count(success) FILTER (WHERE {members}) AS rated",
+        f"nvl(sum(success) FILTER (WHERE {members}), 0D) AS success_sum",
+    ]
 
 
 def _pool_by_postal_code(areas: DataFrame) -> DataFrame:

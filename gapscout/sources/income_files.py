@@ -17,11 +17,11 @@ from gapscout.operators.joins import summary
 from gapscout.schemas import INCOME_FIELDS
 from gapscout.sources.raw_files import bad_lines, good_records, read_lines
 
-FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+FIELD = r'"(?:[^"]+|"")*+"|[^",]*'
 
-# Plain decimals. The first group is the part that is cast, so 501.0 fits a whole number.
-WHOLE_NUMBER = r"\A *([-+]?[0-9]+)(?:\.0*)? *\z"
-DECIMAL_NUMBER = r"\A *([-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) *\z"
+# Plain decimals. A cast alone would also take exponents and NaN, but not 501.0 as a whole number.
+WHOLE_NUMBER = r"\A *[-+]?[0-9]+(?:\.0*)? *\z"
+DECIMAL_NUMBER = r"\A *[-+.0-9]+ *\z"
 
 
 def decode_income_lines(lines: DataFrame) -> DataFrame:
@@ -31,14 +31,15 @@ def decode_income_lines(lines: DataFrame) -> DataFrame:
     quoting, too many fields or an unreadable number) or, for all lines of a file that lacks a
     needed column, ``refused``. The text is kept for headers and bad lines only.
     """
-    given = {name: f"nullif(get(fields, at_{name} - 1), '')" for name in INCOME_FIELDS}
     typed = (
         lines.join(summary(_layouts(lines)), "file_name")
         .withColumn("fields", once(_split_fields(F.col("line_text"))))
-        .selectExpr("*", *(f"{_typed(given[name], kind)} AS {name}" for name, kind in INCOME_FIELDS.items()))
+        .selectExpr("*", *(f"get(fields, at_{name} - 1) AS field_{name}" for name in INCOME_FIELDS))
+        .selectExpr("*", *(f"{_unquoted(f'field_{name}')} AS given_{name}" for name in INCOME_FIELDS))
+        .selectExpr("*", *(f"{_typed(f'given_{name}', kind)} AS {name}" for name, kind in INCOME_FIELDS.items()))
     )
     has_columns = " AND ".join(f"at_{name} > 0" for name in INCOME_FIELDS)
-    fits = " AND ".join(f"({given[name]} IS NULL OR {name} IS NOT NULL)" for name in given)
+    fits = " AND ".join(f"(given_{name} IS NULL OR {name} IS NOT NULL)" for name in INCOME_FIELDS)
     verdict = (
         F.when(F.expr(f"({has_columns}) IS NOT TRUE"), "refused")
         .when(is_blank("line_text"), "blank")
@@ -81,8 +82,8 @@ def _layouts(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.min_by("text", "line").alias("header"))
     )
-    names = F.transform(_split_fields(F.col("header")), normalize_header)
-    return headers.withColumn("names", names).selectExpr(
+    names = F.transform(F.expr(f"transform(fields, field -> {_unquoted('field')})"), normalize_header)
+    return headers.withColumn("fields", _split_fields(F.col("header"))).withColumn("names", names).selectExpr(
         "file_name",
         "header",
         "size(names) AS width",
@@ -91,21 +92,22 @@ def _layouts(lines: DataFrame) -> DataFrame:
 
 
 def _split_fields(line: Column) -> Column:
-    """A line's fields without their quoting, or null if the quoting is broken."""
+    """A line's fields with their quotes still on, or null if the quoting is broken."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z"), F.transform(fields, _unquote)
-    )
+    is_well_quoted = line.rlike(rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, fields)
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def _unquoted(field: str) -> str:
+    """SQL for the content of a field, or null if it is empty."""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%' THEN {inner} ELSE {field} END"""
 
 
 def _typed(value: str, kind: str) -> str:
     """SQL for a field as ``kind``, or null if it is unreadable or out of range."""
     if kind == "string":
         return value
-    number = DECIMAL_NUMBER if kind == "double" else WHOLE_NUMBER
-    return f"try_cast(regexp_extract({value}, r'{number}') AS {kind})"
+    if kind == "double":
+        return f"IF({value} RLIKE r'{DECIMAL_NUMBER}', try_cast({value} AS double), NULL)"
+    return f"IF({value} RLIKE r'{WHOLE_NUMBER}', try_cast(substring_index({value}, '.', 1) AS {kind}), NULL)"

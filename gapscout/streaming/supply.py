@@ -12,7 +12,7 @@ from gapscout.functions.measures import finite
 from gapscout.runtime import materialize
 from gapscout.schemas import AREA
 from gapscout.scoring.groups import matching_groups
-from gapscout.scoring.market import MEAN_SUCCESS, TALLY, add_tallies, build_market, tally_supply
+from gapscout.scoring.market import MEAN_SUCCESS, TALLY, add_tallies, build_market, fold_tallies, tally_supply
 from gapscout.scoring.model import OpportunityModel
 from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources.tables import SnapshotTable, Table
@@ -93,7 +93,7 @@ class LiveShortlist(StreamJob):
     def _rescore(self, updates: DataFrame, batch: int) -> None:
         self.supply.apply(updates, batch)
         settings = self.supply.settings
-        market = build_market(self.supply.tallies.read(), self.profiles.read(), settings.groups)
+        market = build_market(fold_tallies(self.supply.tallies.read()), self.profiles.read(), settings.groups)
         best = OpportunityModel.of(market, settings).best(self.length)
         columns = ("category_group", "score_rank", *AREA, "opportunity_score", "current_supply")
         self.shortlist.replace(best.select(*columns))

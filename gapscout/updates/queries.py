@@ -8,8 +8,7 @@ from gapscout.cleaning.cities import city_map
 from gapscout.cleaning.listings import usable_listings
 from gapscout.cleaning.profiles import profile_areas
 from gapscout.runtime import concurrently, materialize, scratch_folder
-from gapscout.scoring.groups import matching_groups
-from gapscout.scoring.market import build_market, load_market, market_of_raw, tally_supply
+from gapscout.scoring.market import build_market, load_market, market_of_raw, supply_by_area
 from gapscout.scoring.model import OpportunityModel
 from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources.archive import deliveries_by_arrival
@@ -104,14 +103,14 @@ def merge_income_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_rank_shifts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which areas rise or fall in each mart when the newer income release replaces the older."""
     inputs = Inputs(spark, data_dir)
-    tallies, newer = concurrently(
+    supply, newer = concurrently(
         spark,
-        lambda: materialize(tally_supply(usable_listings(inputs.listings()), matching_groups(settings.groups))),
+        lambda: materialize(supply_by_area(usable_listings(inputs.listings()), settings.groups)),
         lambda: read_income_records(inputs.income_files()),
     )
 
     def rank(income: DataFrame) -> DataFrame:
-        return OpportunityModel.of(build_market(tallies, profile_areas(income), settings.groups), settings).ranked()
+        return OpportunityModel.of(build_market(supply, profile_areas(income), settings.groups), settings).ranked()
 
     old, new = concurrently(spark, lambda: rank(inputs.income_brackets()), lambda: rank(newer))
     return releases.compare_rankings(old, new)

@@ -9,7 +9,7 @@ from gapscout.cleaning.listings import usable_listings
 from gapscout.cleaning.profiles import profile_areas
 from gapscout.scoring.groups import FEW_LABELS, in_passes, matching_groups, with_group
 from gapscout.scoring.labels import count_label_pairs
-from gapscout.scoring.market import market_of_raw, tally_supply
+from gapscout.scoring.market import market_of_raw, supply_by_area, tally_supply
 from gapscout.scoring.model import OpportunityModel
 from gapscout.scoring.sensitivity import nearby_weights
 from gapscout.scoring.shortlists import closest_anchors
@@ -97,9 +97,10 @@ def test_nearby_weights_keep_their_sum():
 
 def test_listings_are_tallied_before_their_only_shuffle(spark, sample_dir):
     clean = usable_listings(Inputs(spark, sample_dir).listings())
-    _, before_shuffle = physical_plan(tally_supply(clean, matching_groups(DEFAULT_GROUPS))).split("Exchange")
-    assert "partial_count" in before_shuffle
-    assert "name#" not in before_shuffle and "city#" not in before_shuffle
+    for tallies in (supply_by_area(clean, DEFAULT_GROUPS), tally_supply(clean, matching_groups(DEFAULT_GROUPS))):
+        _, before_shuffle = physical_plan(tallies).split("Exchange")
+        assert "partial_count" in before_shuffle
+        assert "name#" not in before_shuffle and "city#" not in before_shuffle
 
 
 def test_a_fitted_model_scores_without_shuffles_or_python(model):

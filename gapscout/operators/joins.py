@@ -17,23 +17,21 @@ SUMMARY_ROWS = ("spark.gapscout.broadcast.summaryRows", 20_000)
 ROWS_PER_SALT = 200_000
 HOT_KEY_PROBE = 0.01
 MAX_HOT_KEYS = 10_000
+STREAM_PARTS = 16
 
 
 def summary(statistics: DataFrame) -> DataFrame:
     """Compute per-group statistics now, ready to be joined back to the rows they describe.
 
     Few groups are broadcast, because a shuffle by group would put each into a single task.
-    More than ``SUMMARY_ROWS`` stay distributed and take part in an ordinary join.
+    Up to ``SUMMARY_ROWS`` travel with the plan and more are checkpointed. Beyond
+    ``LOOKUP_BYTES`` they take part in an ordinary join.
     """
     max_rows = _setting(statistics, *SUMMARY_ROWS)
     head = statistics.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(statistics)
-    return F.broadcast(statistics.sparkSession.createDataFrame(head, statistics.schema))
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored or materialized table for broadcast if its measured size allows it."""
+    if head.num_rows <= max_rows and head.nbytes <= _setting(statistics, *LOOKUP_BYTES):
+        return F.broadcast(statistics.sparkSession.createDataFrame(head, statistics.schema))
+    stored = materialize(statistics)
     return F.broadcast(stored) if _is_small(stored) else stored
 
 
@@ -48,6 +46,18 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return salted_join(facts, lookup, keys, how)
 
 
+def stream_lookup_join(stream: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """The inner ``lookup_join`` for a stream, whose hot keys cannot be known in advance.
+
+    Beyond ``LOOKUP_BYTES`` every key is split into ``STREAM_PARTS`` by the column ``spread_by``.
+    """
+    if _is_small(lookup):
+        return stream.join(F.broadcast(lookup), list(keys))
+    spread = stream.withColumn("_part", F.pmod(F.hash(spread_by), F.lit(STREAM_PARTS)))
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {STREAM_PARTS - 1})) AS _part")
+    return spread.join(copies, [*keys, "_part"]).drop("_part")
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

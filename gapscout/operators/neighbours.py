@@ -31,6 +31,9 @@ REACH = 0.45
 MAX_PIVOTS = 100_000
 SCORES_PER_BLOCK = 2**21
 
+RESOLUTION = 1e-7
+"""Directions closer than this count as one. Cosines cannot part them, so they would crowd one cell."""
+
 
 def most_similar(
     frame: DataFrame, keys: Sequence[str], vector: Sequence[str], count: int, reach: float = REACH
@@ -44,7 +47,7 @@ def most_similar(
     points = (
         frame.withColumn("norm", length(vector))
         .selectExpr(f"struct({', '.join(keys)}) AS id", f"array({units}) AS unit", "norm IS NULL AS zero")
-        .selectExpr("*", "transform(unit, x -> bigint(rint(x * 1e12))) AS direction")
+        .selectExpr("*", f"transform(unit, x -> bigint(rint(x / {RESOLUTION}))) AS direction")
     )
     searched = materialize(top_within(points, ["direction"], ["id"], count + 1, "copy"))
     total, most_copies = searched.selectExpr("count(*)", "nvl(max(copy), 0)").first()

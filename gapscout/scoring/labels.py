@@ -13,8 +13,9 @@ from gapscout.operators.joins import lookup_join
 from gapscout.runtime import materialize
 from gapscout.schemas import AREA
 from gapscout.scoring.groups import in_passes
-from gapscout.scoring.market import build_market, fold_tallies, tally_supply
+from gapscout.scoring.market import build_market
 from gapscout.scoring.model import OpportunityModel
+from gapscout.scoring.tallies import fold_tallies, tally_supply
 
 LONG_LIST = 200
 SKETCH_BITS = 13

@@ -1,34 +1,31 @@
-"""The candidate areas with their profile and supply: the one table that scoring works on.
-
-Listings are tallied by area before they meet anything else, so a postal code with a third of
-all listings leaves each task as a few rows. From there on the work grows with areas only.
-"""
+"""The candidate areas with their profile and supply: the one table that scoring works on."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.cleaning.cities import city_map
 from gapscout.cleaning.listings import usable_listings
 from gapscout.cleaning.profiles import HAS_SHARES, profile_areas
-from gapscout.functions.measures import business_success, per_person
-from gapscout.functions.text import has_label
+from gapscout.functions.measures import per_person
 from gapscout.runtime import materialize
 from gapscout.schemas import AREA, RATIOS
-from gapscout.scoring.groups import has_few_labels, matching_groups
+from gapscout.scoring.tallies import (
+    MEAN_SUCCESS,
+    SUPPLY_MAP,
+    TALLY,
+    add_tallies,
+    fold_tallies,
+    pool_by_postal_code,
+    supply_by_area,
+)
 from gapscout.settings import Groups
 from gapscout.sources.inputs import Inputs
 
-TALLY = ("businesses", "rated", "success_sum")
-"""Figures that add up: listings with an id, listings with a success measure, and its sum."""
-
-SUPPLY_MAP = "map<string, struct<businesses: bigint, rated: bigint, success_sum: double>>"
-MEAN_SUCCESS = "IF(rated > 0, success_sum / rated, 0D)"
-
 
 @dataclass(frozen=True)
 class Market:
@@ -73,46 +70,6 @@ class Market:
         return Market(materialize(profiles.join(supply, list(city))), self.groups)
 
 
-def tally_supply(listings: DataFrame, memberships: Column) -> DataFrame:
-    """Tally clean listings by area and by each group in their array ``memberships``.
-
-    Listings in no group are tallied under a null group: they still make the area a candidate.
-    """
-    members = listings.select(
-        *AREA,
-        "business_id",
-        business_success().alias("success"),
-        F.explode_outer(memberships).alias("category_group"),
-    )
-    return members.groupBy(*AREA, "category_group").agg(*map(F.expr, _tally()))
-
-
-def add_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up tallies by ``keys`` and group."""
-    sums = (F.expr(f"sum({figure}) AS {figure}") for figure in TALLY)
-    return tallies.groupBy(*keys, "category_group").agg(*sums)
-
-
-def fold_tallies(tallies: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
-    """Fold the tallies of each key, at most one per group, into the map ``own_supply``."""
-    entry = f"struct(category_group, struct({', '.join(TALLY)}))"
-    entries = f"collect_list({entry}) FILTER (WHERE category_group IS NOT NULL)"
-    return tallies.groupBy(*keys).agg(F.expr(f"map_from_entries({entries}) AS own_supply"))
-
-
-def supply_by_area(listings: DataFrame, groups: Groups) -> DataFrame:
-    """The map ``own_supply`` of each area that has a clean listing.
-
-    A few groups are tallied side by side, which takes one shuffle less than a row for each.
-    """
-    if not has_few_labels(groups):
-        return fold_tallies(tally_supply(listings, matching_groups(groups)))
-    tests = {f"in_{number}": has_label("categories", labels) for number, labels in enumerate(groups.values())}
-    tallies = F.array(*(F.expr(f"struct({', '.join(_tally(test))})") for test in tests))
-    tested = listings.withColumns(tests | {"success": business_success()})
-    return tested.groupBy(*AREA).agg(F.map_from_arrays(F.lit(list(groups)), tallies).alias("own_supply"))
-
-
 def build_market(
     supply: DataFrame, profiles: DataFrame, groups: Collection[str], cities: DataFrame | None = None
 ) -> Market:
@@ -120,14 +77,14 @@ def build_market(
 
     With a city map as ``cities``, each area also gets its ``city``.
     """
-    areas = _pool_by_postal_code(supply.join(profiles, list(AREA))).where(HAS_SHARES)
+    areas = pool_by_postal_code(supply.join(profiles, list(AREA))).where(HAS_SHARES)
     return Market(materialize(areas if cities is None else with_city(areas, cities)), groups)
 
 
 def market_of_joined(joined: DataFrame, areas: DataFrame, groups: Groups) -> Market:
     """The market of given candidate ``areas``, supplied by listings already matched to profiles."""
     listings = joined.withColumn("categories", F.concat_ws(", ", "categories"))
-    supply = _pool_by_postal_code(supply_by_area(listings, groups))
+    supply = pool_by_postal_code(supply_by_area(listings, groups))
     return Market(materialize(areas.join(supply, list(AREA))), groups)
 
 
@@ -156,24 +113,6 @@ def with_city(areas: DataFrame, cities: DataFrame) -> DataFrame:
     return areas.join(cities.selectExpr("postal_code", "city_consensus AS city"), "postal_code", "left")
 
 
-def _tally(members: str = "true") -> list[str]:
-    """The aggregates of ``TALLY`` over the listings that meet a condition."""
-    return [
-        f"count(business_id) FILTER (WHERE {members}) AS businesses",
-        f"count(success) FILTER (WHERE {members}) AS rated",
-        f"nvl(sum(success) FILTER (WHERE {members}), 0D) AS success_sum",
-    ]
-
-
-def _pool_by_postal_code(areas: DataFrame) -> DataFrame:
-    """Add ``supply``: the sum of ``own_supply`` over a code's areas, at most one per state."""
-    added = ", ".join(f"nvl(a.{figure}, 0) + nvl(b.{figure}, 0) AS {figure}" for figure in TALLY)
-    add = f"(total, part) -> map_zip_with(total, part, (slug, a, b) -> struct({added}))"
-    gathered = areas.selectExpr("*", "collect_list(own_supply) OVER (PARTITION BY postal_code) AS parts")
-    first = f"CAST(parts[0] AS {SUPPLY_MAP})"
-    return gathered.selectExpr(*areas.columns, f"reduce(slice(parts, 2, size(parts)), {first}, {add}) AS supply")
-
-
 def _with_measures(rows: DataFrame) -> DataFrame:
     measured = rows.select("*", "tally.*").selectExpr(
         "*", "nvl(businesses, 0) AS current_supply", f"{MEAN_SUCCESS} AS avg_success"

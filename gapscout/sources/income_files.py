@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from gapscout.folders import Folder
 from gapscout.functions.evaluation import once
 from gapscout.functions.text import is_blank, normalize_header
-from gapscout.operators.joins import summary
+from gapscout.operators.joins import lookup_join
+from gapscout.runtime import materialize
 from gapscout.schemas import INCOME_FIELDS
 from gapscout.sources.raw_files import bad_lines, good_records, read_lines
 
+# One field: in double quotes, which are doubled inside it, or without any quote or comma.
 FIELD = r'"(?:[^"]+|"")*+"|[^",]*'
 
 # Plain decimals. A cast alone would also take exponents and NaN, but not 501.0 as a whole number.
@@ -32,7 +34,7 @@ def decode_income_lines(lines: DataFrame) -> DataFrame:
     needed column, ``refused``. The text is kept for headers and bad lines only.
     """
     typed = (
-        lines.join(summary(_layouts(lines)), "file_name")
+        lookup_join(lines, materialize(_layouts(lines)), ["file_name"])
         .withColumn("fields", once(_split_fields(F.col("line_text"))))
         .selectExpr("*", *(f"get(fields, at_{name} - 1) AS field_{name}" for name in INCOME_FIELDS))
         .selectExpr("*", *(f"{_unquoted(f'field_{name}')} AS given_{name}" for name in INCOME_FIELDS))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gapscout.functions.evaluation import once
 from gapscout.functions.text import is_blank
-from gapscout.operators.joins import summary
+from gapscout.operators.joins import lookup_join
 from gapscout.runtime import materialize
 from gapscout.schemas import LISTING_FIELDS
 from gapscout.sources.raw_files import good_records
@@ -71,9 +71,8 @@ def load_whole_files(lines: DataFrame, table: Table) -> DataFrame:
         *(F.expr(f"count_if(verdict = '{kind}') AS {kind}_lines") for kind in ("good", "bad", "blank"))
     )
     bad = decoded.where("verdict = 'bad'").groupBy("file_name")
-    first_bad = bad.agg(F.min_by("line_text", "position").alias("first_bad_line"))
-    refused = summary(first_bad.select("file_name"))
-    accepted = good_records(decoded).join(refused, "file_name", "left_anti")
+    first_bad = materialize(bad.agg(F.min_by("line_text", "position").alias("first_bad_line")))
+    accepted = lookup_join(good_records(decoded), first_bad.select("file_name"), ["file_name"], "left_anti")
     table.replace(accepted.select("file_name", *LISTING_FIELDS))
     loaded = table.read().groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
     return (

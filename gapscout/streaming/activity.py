@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gapscout.cleaning.listings import usable_listings
 from gapscout.folders import Folder
 from gapscout.functions.calendar import utc_week_start
-from gapscout.operators.joins import broadcast_if_small
+from gapscout.operators.joins import stream_lookup_join
 from gapscout.schemas import AREA
 from gapscout.scoring.groups import with_group
 from gapscout.settings import DEFAULT_GROUPS, Groups
@@ -75,7 +75,7 @@ class CompetitorAlerts(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         competitors = _competitors(stream.where("business_id IS NOT NULL"), self.groups)
         alerts = (
-            competitors.join(broadcast_if_small(self.watched.read()), ["category_group", *AREA])
+            stream_lookup_join(competitors, self.watched.read(), ["category_group", *AREA], spread_by="update_id")
             .select(*EVENT, *AREA, "business_id", "changed_at", "score_rank", "opportunity_score")
             .dropDuplicates(EVENT)
         )

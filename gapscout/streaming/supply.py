@@ -12,8 +12,9 @@ from gapscout.functions.measures import finite
 from gapscout.runtime import materialize
 from gapscout.schemas import AREA
 from gapscout.scoring.groups import matching_groups
-from gapscout.scoring.market import MEAN_SUCCESS, TALLY, add_tallies, build_market, fold_tallies, tally_supply
+from gapscout.scoring.market import build_market
 from gapscout.scoring.model import OpportunityModel
+from gapscout.scoring.tallies import MEAN_SUCCESS, TALLY, add_tallies, fold_tallies, tally_supply
 from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources.tables import SnapshotTable, Table
 from gapscout.streaming.job import StreamJob

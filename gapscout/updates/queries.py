@@ -8,8 +8,9 @@ from gapscout.cleaning.cities import city_map
 from gapscout.cleaning.listings import usable_listings
 from gapscout.cleaning.profiles import profile_areas
 from gapscout.runtime import concurrently, materialize, scratch_folder
-from gapscout.scoring.market import build_market, load_market, market_of_raw, supply_by_area
+from gapscout.scoring.market import build_market, load_market, market_of_raw
 from gapscout.scoring.model import OpportunityModel
+from gapscout.scoring.tallies import supply_by_area
 from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources.archive import deliveries_by_arrival
 from gapscout.sources.income_files import read_income_records

@@ -44,6 +44,8 @@ def test_results_stay_the_same_when_nothing_is_small_enough_to_broadcast(spark,
     joining = [
         "join_listings_to_areas",
         "read_income_files",
+        "strict_listing_load",
+        "stream_competitor_alerts",
         "repeated_business_ids",
         "group_catalog_check",
         "comparable_anchors",

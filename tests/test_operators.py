@@ -172,3 +172,11 @@ def test_full_reach_finds_the_true_neighbours_among_copies_and_zero_vectors(spar
     assert not found.duplicated(["n", "match_n"]).any()
     assert_allclose(found.similarity, cosines[found.n, found.match_n], atol=1e-12)
     assert_allclose(found.similarity, -np.sort(-cosines)[:, : min(5, len(vectors) - 1)].ravel(), atol=1e-12)
+
+
+def test_a_crowd_of_almost_equal_vectors_is_matched_like_copies(spark):
+    crowd = spark.range(3000).selectExpr("id", "1 + id * 1e-11 AS x", "2D AS y")
+    found = most_similar(crowd, ["id"], ["x", "y"], 5).toPandas()
+    assert len(found) == 3000 * 5 and (found.id != found.match_id).all()
+    assert_allclose(found.similarity, 1, rtol=1e-12)
+    assert found.match_id.nunique() < 20

@@ -9,10 +9,11 @@ from gapscout.cleaning.listings import usable_listings
 from gapscout.cleaning.profiles import profile_areas
 from gapscout.scoring.groups import FEW_LABELS, in_passes, matching_groups, with_group
 from gapscout.scoring.labels import count_label_pairs
-from gapscout.scoring.market import market_of_raw, supply_by_area, tally_supply
+from gapscout.scoring.market import market_of_raw
 from gapscout.scoring.model import OpportunityModel
 from gapscout.scoring.sensitivity import nearby_weights
 from gapscout.scoring.shortlists import closest_anchors
+from gapscout.scoring.tallies import supply_by_area, tally_supply
 from gapscout.settings import DEFAULT_GROUPS, Settings, Weights
 from gapscout.sources.inputs import Inputs
 from tests.support import frame, listings, physical_plan, rows_of

@@ -14,44 +14,68 @@ from gapscout.sources.inputs import Inputs
 
 
 def listing_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Account for every raw listing: where it is lost on the way to the marts, or that it counts."""
+    """Account for every raw listing: where it is lost on the way to the marts, or that it counts.
+
+    One row per fate, with its number and share of the listings.
+    """
     inputs = Inputs(spark, data_dir)
     return listings.count_fates(inputs.listings(), profile_areas(inputs.income_brackets()), settings.groups)
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the areas on either side of the listing-to-profile join and show which it drops."""
+    """List the areas on either side of the listing-to-profile join and show which it drops.
+
+    One row per area: matched, without listings, profiled only in another state, or not at all.
+    """
     inputs = Inputs(spark, data_dir)
     return listings.compare_join_sides(usable_listings(inputs.listings()), profile_areas(inputs.income_brackets()))
 
 
 def repeated_business_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find businesses listed more than once, since the marts count every listing as supply."""
+    """Find businesses listed more than once, since the marts count every listing as supply.
+
+    One row per repeated id. A ``version_count`` of 1 means that its listings are plain copies.
+    """
     return listings.find_repeated_businesses(usable_listings(Inputs(spark, data_dir).listings()))
 
 
 def city_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the city names that cleaning overwrites, and how far each is from its replacement."""
+    """Audit the city names that cleaning overwrites, and how far each is from its replacement.
+
+    One row per postal code and entered name. A large distance hints at another town, not a typo.
+    """
     raw = Inputs(spark, data_dir).listings()
     return listings.find_city_corrections(usable_listings(raw), materialize(city_map(raw)))
 
 
 def recoverable_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the competitors that each area's mart row misses over a mistyped postal code or state."""
+    """Count the competitors that each area's mart row misses over a mistyped postal code or state.
+
+    One row per group and area that would gain any, beside the listings it counts today.
+    """
     inputs = Inputs(spark, data_dir)
     return near_misses.count_recoverable(inputs.listings(), profile_areas(inputs.income_brackets()), settings.groups)
 
 
 def near_miss_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find the category spellings that keep listings out of a group they evidently belong to."""
+    """Find the category spellings that keep listings out of a group they evidently belong to.
+
+    One row per group and spelling, with the number of listings that it costs the group.
+    """
     return near_misses.find_near_miss_labels(usable_listings(Inputs(spark, data_dir).listings()), settings.groups)
 
 
 def income_area_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find areas whose income rows are incomplete, repeated or implausible."""
+    """Find areas whose income rows are incomplete, repeated or implausible.
+
+    One row per flawed area, with a count for each kind of flaw and whether it still has a profile.
+    """
     return income.find_flawed_areas(Inputs(spark, data_dir).income_brackets())
 
 
 def state_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that an income release is complete by comparing its rows with its state totals."""
+    """Check that an income release is complete by comparing its rows with its state totals.
+
+    One row per state and bracket. A ``coverage`` well below 1 means that areas are missing.
+    """
     return income.reconcile_state_totals(Inputs(spark, data_dir).income_brackets())

@@ -10,16 +10,25 @@ from gapscout.sources.inputs import Inputs
 
 
 def city_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tally the votes behind the city map, to show which postal codes are contested."""
+    """Tally the votes behind the city map, to show which postal codes are contested.
+
+    One row per postal code and cleaned spelling. Rank 1 is the city that the map holds.
+    """
     votes = rank_votes(count_votes(Inputs(spark, data_dir).listings()))
     return votes.withColumnRenamed("first_vote", "first_src_order")
 
 
 def city_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather the spellings of one city, across postal codes, under one canonical name."""
+    """Gather the spellings of one city, across postal codes, under one canonical name.
+
+    One row per cleaned spelling, with the most frequent name of its group and the group's size.
+    """
     return group_aliases(count_votes(Inputs(spark, data_dir).listings()))
 
 
 def bracket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size each area's market: its tax returns per income bracket, in one wide row."""
+    """Size each area's market: its tax returns per income bracket, in one wide row.
+
+    One row per area that has any count of returns, whether or not it also has a profile.
+    """
     return returns_by_bracket(Inputs(spark, data_dir).income_brackets())

@@ -18,40 +18,58 @@ from gapscout.sources.raw_files import check_source
 
 
 def city_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settle inconsistent city spellings by vote: one canonical city per postal code."""
+    """Settle inconsistent city spellings by vote: one canonical city per postal code.
+
+    Each listing votes for its cleaned city. A tie goes to the spelling that was delivered first.
+    """
     stages = _new_stages(spark)
     stages.build_city_map(Inputs(spark, data_dir).listings())
     return stages.city_map.read()
 
 
 def clean_listings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stage the listings with valid postal codes, consensus cities, tidy states and label lists."""
+    """Stage the listings with valid postal codes, consensus cities, tidy states and label lists.
+
+    One row per usable listing; repeats stay. Those that only lack a review count are set aside.
+    """
     stages = _new_stages(spark, settings)
     _stage_listings(stages, Inputs(spark, data_dir).listings())
     return stages.listings.read()
 
 
 def area_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stage one profile per area: income bracket shares, marriage rates and population."""
+    """Stage one profile per area: income bracket shares, marriage rates and population.
+
+    State totals and pooled small places are no areas. Rows of unknown brackets are set aside.
+    """
     stages = _new_stages(spark, settings)
     stages.build_profiles(Inputs(spark, data_dir).income_brackets())
     return stages.profiles.read()
 
 
 def join_listings_to_areas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stage each clean listing with the profile of its postal code and state."""
+    """Stage each clean listing with the profile of its postal code and state.
+
+    One row per listing whose area has a profile; ``join_coverage`` shows what is left out.
+    """
     return _joined_stages(spark, data_dir, settings).joined.read()
 
 
 def cluster_areas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Segment the areas that have businesses by income distribution and marriage rates."""
+    """Segment the areas that have businesses by income distribution and marriage rates.
+
+    One row per area, with its unscaled profile and its segment in the cheapest k-means start.
+    """
     stages = _joined_stages(spark, data_dir, settings)
     stages.build_clusters()
     return stages.clusters.read()
 
 
 def opportunity_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score every area for each category group and publish one ranked mart per group."""
+    """Score every area for each category group and publish one ranked mart per group.
+
+    One row per group and area. A group that has no business anywhere gets no mart.
+    """
     stages = _joined_stages(spark, data_dir, settings)
     stages.build_clusters()
     stages.build_marts()
@@ -59,7 +77,10 @@ def opportunity_marts(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def ingest_listing_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the listing branch from raw JSON Lines files to the staged city map and listings."""
+    """Run the listing branch from raw JSON Lines files to the staged city map and listings.
+
+    One row per usable listing. Tied city votes go by file name, then by place in the file.
+    """
     source = Inputs(spark, data_dir).listing_files()
     check_source("listings", source)
     stages = _new_stages(spark, settings)
@@ -68,7 +89,10 @@ def ingest_listing_files(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def ingest_income_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the income branch from raw CSV files to the staged area profiles."""
+    """Run the income branch from raw CSV files to the staged area profiles.
+
+    One row per area, whose records may lie in several files.
+    """
     source = Inputs(spark, data_dir).income_files()
     check_source("income", source)
     stages = _new_stages(spark, settings)
@@ -77,7 +101,10 @@ def ingest_income_files(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def files_to_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the whole flow from raw listing and income files to clustered, ranked marts."""
+    """Run the whole flow from raw listing and income files to clustered, ranked marts.
+
+    The rows are those of ``opportunity_marts``, made from the archived files instead of the tables.
+    """
     inputs = Inputs(spark, data_dir)
     stages = _new_stages(spark, settings)
     run_flow(*concurrently(spark, inputs.listing_files, inputs.income_files), stages)
@@ -85,7 +112,10 @@ def files_to_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def configured_group_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish marts for all of an analyst's own usable category groups in one run."""
+    """Publish marts for all of an analyst's own usable category groups in one run.
+
+    One unclustered row per group and area. Groups that fail ``group_catalog_check`` are set aside.
+    """
     inputs = Inputs(spark, data_dir)
     stages = _new_stages(spark, settings)
     concurrently(
@@ -100,7 +130,10 @@ def configured_group_marts(spark: SparkSession, data_dir: str, settings: Setting
 def republish_group_mart(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, group: str = "shopping", quantile: float = 0.90
 ) -> DataFrame:
-    """Publish all marts, then rerun one group with another quantile and replace only it."""
+    """Publish all marts, then rerun one group with another quantile and replace only it.
+
+    The result is all unclustered mart rows as they stand after the rerun.
+    """
     marts = _new_stages(spark).marts
     market = load_market(Inputs(spark, data_dir), settings.groups, with_cities=True)
     _, rerun = concurrently(

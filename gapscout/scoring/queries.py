@@ -19,134 +19,206 @@ SCORES = ("similarity_score", "opportunity_score")
 
 
 def group_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Assign the listings of profiled areas to the category groups, each with its success."""
+    """Assign the listings of profiled areas to the category groups, each with its success.
+
+    One row per listing and group; a listing may be in several groups or in none.
+    """
     members = _members(spark, data_dir, settings)
     return members.select("category_group", "src_order", "business_id", *AREA, "business_success")
 
 
 def group_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each configured group and check, before a run, that it is usable and matches listings."""
+    """Name each configured group and check, before a run, that it is usable and matches listings.
+
+    One row per group, with its slug, the labels that no listing has, and a status.
+    """
     inputs = Inputs(spark, data_dir)
     return check_catalog(inputs.category_groups(), usable_listings(inputs.listings())).drop("labels")
 
 
 def area_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Supply, mean success and supply per person for every group in every candidate area."""
+    """Supply, mean success and supply per person for every group in every candidate area.
+
+    Areas that share a postal code share its supply. An area without any has zeros.
+    """
     supply = _market(spark, data_dir, settings, with_cities=True).supply()
     return supply.select(*GROUP_AREA, "city", "total_individuals", "current_supply", "avg_success", "current_density")
 
 
 def supply_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Total supply, population and density per group by city, by state and overall."""
+    """Total supply, population and density per group by city, by state and overall.
+
+    One row per group and place. Supply is not pooled across states, so that the levels add up.
+    """
     return summaries.roll_up_supply(_market(spark, data_dir, settings, with_cities=True))
 
 
 def cross_state_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how much the marts overstate supply where a postal code spans several states."""
+    """Show how much the marts overstate supply where a postal code spans several states.
+
+    One row per group and area of such a code, with its pooled and its own supply.
+    """
     return summaries.compare_pooled_supply(_market(spark, data_dir, settings))
 
 
 def anchor_areas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each group's anchors: the supplied areas where its businesses do best."""
+    """Each group's anchors: the supplied areas where its businesses do best.
+
+    One row per group and anchor, with the threshold that it reaches. Ties all stay.
+    """
     anchors = _model(spark, data_dir, settings).anchors()
     return anchors.select(*GROUP_AREA, "current_supply", "avg_success", "success_threshold")
 
 
 def anchor_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ideal area for each group: the mean profile of its anchors, raw and standardized."""
+    """The ideal area for each group: the mean profile of its anchors, raw and standardized.
+
+    One row per group and feature, beside that feature's mean and deviation over all areas.
+    """
     return summaries.describe_ideals(_model(spark, data_dir, settings))
 
 
 def score_breakdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Explain each score by its three rescaled components, and rank the area in its group."""
+    """Explain each score by its three rescaled components, and rank the area in its group.
+
+    One row per group and area. Ranks have no gaps; postal code and state settle ties.
+    """
     ranked = _model(spark, data_dir, settings).ranked("similarity_norm", "density_norm", "population_norm")
     return ranked.drop("area_total")
 
 
 def similarity_factors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Name the features in which each area is most and least like a group's thriving areas."""
+    """Name the features in which each area is most and least like a group's thriving areas.
+
+    One row per group and area, with the part that each of the two adds to its similarity.
+    """
     return summaries.explain_similarity(_model(spark, data_dir, settings))
 
 
 def similarity_gap_ranking(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rank areas without weights: most like the group's anchors first, then least supplied."""
+    """Rank areas without weights: most like the group's anchors first, then least supplied.
+
+    One row per group and area. Population plays no part beyond being a feature of the profile.
+    """
     return shortlists.rank_by_similarity(_model(spark, data_dir, settings, with_cities=True))
 
 
 def state_level_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score areas against their own state's anchors, for a business that stays in one state."""
+    """Score areas against their own state's anchors, for a business that stays in one state.
+
+    One row per group and area. Scores are comparable within a state, but not between states.
+    """
     model = OpportunityModel.of(_market(spark, data_dir, settings), settings, within=["state"])
     return model.scores.select(*GROUP_AREA, "current_supply", "is_anchor", *SCORES)
 
 
 def city_level_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score whole cities instead of postal areas, pooling areas by their consensus city."""
+    """Score whole cities instead of postal areas, pooling areas by their consensus city.
+
+    One row per group, state and city. Areas without a city or without inhabitants are left out.
+    """
     cities = _market(spark, data_dir, settings, with_cities=True).by_city()
     figures = ("area_count", "total_individuals", "current_supply", "current_density")
     return OpportunityModel.of(cities, settings).scores.select("category_group", "state", "city", *figures, *SCORES)
 
 
 def unlisted_area_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score the areas without any listing, which the marts never see, on the marts' own scale."""
+    """Score the areas without any listing, which the marts never see, on the marts' own scale.
+
+    One row per group and such area. Nothing is fitted anew, so a score may lie outside 0 to 1.
+    """
     model = _model(spark, data_dir, settings)
     unlisted = model.market.unlisted(profile_areas(Inputs(spark, data_dir).income_brackets()))
     return model.score_others(unlisted).select(*GROUP_AREA, "total_individuals", *SCORES)
 
 
 def weight_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how far each area's rank moves when each weight is varied by up to 0.10."""
+    """Show how far each area's rank moves when each weight is varied by up to 0.10.
+
+    One row per group and area: its usual, best and worst rank, and how often it makes the top ten.
+    """
     model = _model(spark, data_dir, settings)
     return sensitivity.rank_under_weights(model, sensitivity.nearby_weights(model.weights))
 
 
 def anchor_quantile_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how anchors and the best areas change with the anchor quantile, to help choose it."""
+    """Show how anchors and the best areas change with the anchor quantile, to help choose it.
+
+    One row per group for each of the percentiles 80, 90, 95 and 99, and for that of the settings.
+    """
     return sensitivity.sweep_quantiles(_model(spark, data_dir, settings), (0.80, 0.90, 0.95, 0.99))
 
 
 def top_opportunities_by_state(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Shortlist the ten best areas in each state for each group."""
+    """Shortlist the ten best areas in each state for each group.
+
+    The scores are those of the marts. Each row has its rank in the state and across all states.
+    """
     return shortlists.best_in_each_state(_model(spark, data_dir, settings, with_cities=True))
 
 
 def best_group_per_area(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tell someone with premises in an area which kind of business has the best opening there."""
+    """Tell someone with premises in an area which kind of business has the best opening there.
+
+    One row per area, with its best group and the runner-up.
+    """
     return shortlists.best_groups(_model(spark, data_dir, settings, with_cities=True))
 
 
 def comparable_anchors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Back each of a group's hundred best prospects with the three anchors it most resembles."""
+    """Back each of a group's hundred best prospects with the three anchors it most resembles.
+
+    One row per group, prospect and match. Anchors are no prospects themselves.
+    """
     return shortlists.closest_anchors(_model(spark, data_dir, settings))
 
 
 def leading_competitors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The three most successful businesses that a newcomer would face, per group and postal code."""
+    """The three most successful businesses that a newcomer would face, per group and postal code.
+
+    A business that is listed several times competes once, with its best listing.
+    """
     return shortlists.strongest_competitors(_members(spark, data_dir, settings))
 
 
 def top_areas_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best areas for every widespread category label, not only for the default groups."""
+    """The ten best areas for every widespread category label, not only for the default groups.
+
+    A label is widespread if at least one area in twenty has a business with it.
+    """
     inputs = Inputs(spark, data_dir)
     return labels.best_areas_per_label(usable_listings(inputs.listings()), profile_areas(inputs.income_brackets()))
 
 
 def label_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure which category labels appear together on listings, to help define groups."""
+    """Measure which category labels appear together on listings, to help define groups.
+
+    One row per pair of labels that share a listing, with their Jaccard overlap.
+    """
     return labels.count_label_pairs(usable_listings(Inputs(spark, data_dir).listings()))
 
 
 def approx_label_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different businesses and postal codes each category label reaches."""
+    """Estimate how many different businesses and postal codes each category label reaches.
+
+    One row per label. Its listings are counted exactly; the estimates are typically off by 1%.
+    """
     return labels.estimate_label_reach(usable_listings(Inputs(spark, data_dir).listings()))
 
 
 def approx_anchor_thresholds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate each group's anchor threshold within a known rank error."""
+    """Estimate each group's anchor threshold within a known rank error.
+
+    One row per group, with the exact number of anchors that the estimate admits.
+    """
     return summaries.estimate_thresholds(_market(spark, data_dir, settings), settings.anchor_quantile)
 
 
 def approx_success_percentiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate what ordinary and outstanding business success is per group and state."""
+    """Estimate what ordinary and outstanding business success is per group and state.
+
+    One row per group, state and percentile: 25, 50, 75, 95 and 99.
+    """
     return summaries.estimate_success_percentiles(_members(spark, data_dir, settings))
 
 

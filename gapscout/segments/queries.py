@@ -20,7 +20,10 @@ from gapscout.sources.tables import Table
 
 
 def area_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One standardized feature row per candidate area: the input of clustering and similarity."""
+    """One standardized feature row per candidate area: the input of clustering and similarity.
+
+    A candidate has a listing and a profile with shares, and counts once however many listings it has.
+    """
     inputs = Inputs(spark, data_dir)
     areas = candidate_areas(inputs.listings(), profile_areas(inputs.income_brackets()))
     named = materialize(with_city(areas, city_map(inputs.listings())))
@@ -28,35 +31,53 @@ def area_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Describe the segments by size, typical income distribution and marriage rates."""
+    """Describe the segments by size, typical income distribution and marriage rates.
+
+    One row per segment, with the plain means of its areas' unscaled ratios.
+    """
     areas = _candidates(Inputs(spark, data_dir))
     return clustering.describe_segments(areas, SegmentModel.fit(areas, settings))
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Cluster the areas for every count from 2 to 8, to help choose the count."""
+    """Cluster the areas for every count from 2 to 8, to help choose the count.
+
+    One row per count and area. Look for the count after which ``total_cost`` stops falling fast.
+    """
     return clustering.sweep_segment_counts(_candidates(Inputs(spark, data_dir)), range(2, 9), settings)
 
 
 def cluster_stability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how firmly each area belongs to its segment across the clustering starts."""
+    """Show how firmly each area belongs to its segment across the clustering starts.
+
+    One row per area. A ``stability`` of 1 means that every start keeps it with its whole segment.
+    """
     areas = _candidates(Inputs(spark, data_dir))
     return clustering.segment_stability(areas, SegmentModel.fit(areas, settings))
 
 
 def reproducible_area_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Segment the areas without any randomness, so that every rerun gives the same labels."""
+    """Segment the areas without any randomness, so that every rerun gives the same labels.
+
+    One row per area, with its distance from the centre of its segment.
+    """
     return clustering.segment_from_fixed_start(_candidates(Inputs(spark, data_dir)), settings)
 
 
 def cluster_supply_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate how many businesses each area lacks compared with the others of its segment."""
+    """Estimate how many businesses each area lacks compared with the others of its segment.
+
+    One row per group and area. A positive ``supply_gap`` marks an under-served area.
+    """
     market = load_market(Inputs(spark, data_dir), settings.groups)
     return clustering.segment_supply_gaps(market, SegmentModel.fit(market.areas, settings))
 
 
 def assign_release_to_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Save the fitted segments and label the newer income release with them, without refitting."""
+    """Save the fitted segments and label the newer income release with them, without refitting.
+
+    One row per area of either release, with its old and its new segment where it has them.
+    """
     inputs = Inputs(spark, data_dir)
     saved = Table(scratch_folder(spark, "segments") / "model")
 
@@ -82,17 +103,26 @@ def assign_release_to_clusters(spark: SparkSession, data_dir: str, settings: Set
 
 
 def lookalike_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for every area, the ten areas with the most similar profile."""
+    """Find, for every area, the ten areas with the most similar profile.
+
+    Similarities are exact, but the search may miss a few of the very best matches.
+    """
     return likeness.find_lookalikes(_candidates(Inputs(spark, data_dir)))
 
 
 def area_success_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Predict each group's business success from an area's profile, also where it has no supply."""
+    """Predict each group's business success from an area's profile, also where it has no supply.
+
+    One row per group and area, with the observed success where there is any.
+    """
     return likeness.predict_success(load_market(Inputs(spark, data_dir), settings.groups))
 
 
 def success_model_validation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure on held-out areas whether a profile predicts each group's success at all."""
+    """Measure on held-out areas whether a profile predicts each group's success at all.
+
+    One row per group. A ``skill`` of 0 or less means that the group's mean predicts as well.
+    """
     return likeness.cross_validate_success(load_market(Inputs(spark, data_dir), settings.groups))
 
 

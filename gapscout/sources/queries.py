@@ -14,7 +14,10 @@ from gapscout.sources.tables import Table
 
 
 def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that both raw sources exist and are not empty, and report their files and bytes."""
+    """Check that both raw sources exist and are not empty, and report their files and bytes.
+
+    One row per source. A missing or empty one raises ``FileNotFoundError`` with its name.
+    """
     inputs = Inputs(spark, data_dir)
     listings, income = concurrently(
         spark,
@@ -25,24 +28,37 @@ def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the JSON Lines listing files into typed records, skipping undecodable lines."""
+    """Read the JSON Lines listing files into typed records, skipping undecodable lines.
+
+    One uncleaned row per good line, with the name of its file.
+    """
     lines = read_lines(Inputs(spark, data_dir).listing_files())
     return good_records(decode_listing_lines(lines)).drop("position")
 
 
 def strict_listing_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the listing files, refusing whole any with an undecodable line, and report on each."""
+    """Load the listing files, refusing whole any with an undecodable line, and report on each.
+
+    One row per file: its lines by kind, the records stored from it, and its first bad line.
+    """
     lines = read_lines(Inputs(spark, data_dir).listing_files())
     return load_whole_files(lines, Table(scratch_folder(spark, "strict-load") / "records"))
 
 
 def read_income_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Read the income CSV files into typed records, reporting bad lines and refused files."""
+    """Read the income CSV files into typed records, reporting bad lines and refused files.
+
+    One uncleaned row per readable data line, with the name of its file. With ``strict``, anything
+    unreadable fails the job.
+    """
     decoded = materialize(decode_income_lines(read_lines(Inputs(spark, data_dir).income_files())))
     Quarantine(scratch_folder(spark, "rejected"), strict).set_aside(**unreadable_input(decoded))
     return good_records(decoded)
 
 
 def listing_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields and value types the raw listing lines hold, to catch schema drift."""
+    """Show which fields and value types the raw listing lines hold, to catch schema drift.
+
+    One row per top-level field and JSON type, with the number of lines and files that have it.
+    """
     return field_census(Inputs(spark, data_dir).listing_lines())

@@ -25,7 +25,10 @@ from gapscout.streaming.supply import LiveShortlist, LiveSupply
 
 
 def stream_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean listing files as they land in a folder and stage each of them exactly once."""
+    """Clean listing files as they land in a folder and stage each of them exactly once.
+
+    One row per usable listing. Its city comes from the map of the ``listings`` table.
+    """
     inputs = Inputs(spark, data_dir)
     folder = scratch_folder(spark, "listing-intake")
     cities = Table(folder / "city_map")
@@ -37,7 +40,10 @@ def stream_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_city_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the city map current while listings stream in."""
+    """Keep the city map current while listings stream in.
+
+    One row per postal code: the city that the batch vote would elect, its votes and all votes.
+    """
     job = LiveCityMap(scratch_folder(spark, "live-city-map"))
     listings = Inputs(spark, data_dir).listings().select("src_order", "postal_code", "city")
     job.replay(archive.deliveries_in_order(listings, F.col("src_order")))
@@ -45,14 +51,20 @@ def stream_city_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weekly_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count listing activity per week, group and state, by the time each change happened."""
+    """Count listing activity per week, group and state, by the time each change happened.
+
+    An update counts once however often it is sent, and corrects its week however late it comes.
+    """
     job = WeeklyActivity(scratch_folder(spark, "weekly-activity"), settings.groups)
     job.replay(archive.deliveries_by_arrival(Inputs(spark, data_dir).listing_updates()))
     return job.read()
 
 
 def stream_competitor_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Raise an alert when the feed reports a competitor in the best tenth of a group's areas."""
+    """Raise an alert when the feed reports a competitor in the best tenth of a group's areas.
+
+    One row per update and group. The watched areas are fixed before the stream starts.
+    """
     inputs = Inputs(spark, data_dir)
     job = CompetitorAlerts(scratch_folder(spark, "competitor-alerts"), settings.groups)
     job.watch(OpportunityModel.of(load_market(inputs, settings.groups), settings).ranked())
@@ -61,7 +73,10 @@ def stream_competitor_alerts(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def stream_current_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep supply and mean success per group and postal code current while updates stream in."""
+    """Keep supply and mean success per group and postal code current while updates stream in.
+
+    One row per group and postal code that has a business now. No income profile is needed.
+    """
     inputs = Inputs(spark, data_dir)
     job = LiveSupply(scratch_folder(spark, "live-supply"), settings)
     job.start_from(inputs.listings())
@@ -70,7 +85,10 @@ def stream_current_supply(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def stream_live_shortlist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep each group's twenty best areas current while listing updates stream in."""
+    """Keep each group's twenty best areas current while listing updates stream in.
+
+    Anchors and scales are fitted anew after each batch, so the list equals that of a full rebuild.
+    """
     inputs = Inputs(spark, data_dir)
     folder = scratch_folder(spark, "live-shortlist")
     job = LiveShortlist(folder, Table(folder / "profiles"), settings)

@@ -22,7 +22,10 @@ from gapscout.updates.records import ListingStore, current_records, without_repe
 
 
 def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the stored listings batch by batch, keeping one current record each."""
+    """Merge the feed into the stored listings batch by batch, keeping one current record each.
+
+    One raw row per business that is present at the end. The latest change wins, whenever it arrives.
+    """
     inputs = Inputs(spark, data_dir)
     store = ListingStore(scratch_folder(spark, "listing-store"))
     store.start_from(inputs.listings())
@@ -32,7 +35,10 @@ def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_city_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored city map up to date with the feed, and show which postal codes changed."""
+    """Bring the stored city map up to date with the feed, and show which postal codes changed.
+
+    One row per postal code of either map: added, removed, changed or the same.
+    """
     inputs = Inputs(spark, data_dir)
     stored = SnapshotTable(scratch_folder(spark, "city-map"))
     stored.replace(city_map(inputs.listings()))
@@ -41,7 +47,10 @@ def refresh_city_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish marts, then refresh them from the feed, keeping previous scores beside the new."""
+    """Publish marts, then refresh them from the feed, keeping previous scores beside the new.
+
+    One row per group and area, as a full rebuild from the current records would give it.
+    """
     inputs = Inputs(spark, data_dir)
     marts = MartStore(scratch_folder(spark, "marts"))
 
@@ -61,13 +70,19 @@ def refresh_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def monthly_supply_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Trace each group's supply per state month by month, as businesses open, change and close."""
+    """Trace each group's supply per state month by month, as businesses open, change and close.
+
+    One row per UTC month, group and state with supply. A late update counts when it happened.
+    """
     inputs = Inputs(spark, data_dir)
     return history.supply_by_month(inputs.listings(), inputs.listing_updates(), settings.groups)
 
 
 def score_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Test the score against what happened next, by counting new businesses per score decile."""
+    """Test the score against what happened next, by counting new businesses per score decile.
+
+    One row per group and decile. The ranking knows nothing of the feed that supplies the openings.
+    """
     inputs = Inputs(spark, data_dir)
     ranked, openings = concurrently(
         spark,
@@ -78,7 +93,10 @@ def score_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def deduplicated_rank_shifts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show which areas rise or fall in each mart when a business that is listed twice counts once."""
+    """Show which areas rise or fall in each mart when a business that is listed twice counts once.
+
+    One row per group and area. The old rank counts every listing, the new only a business's last.
+    """
     inputs = Inputs(spark, data_dir)
     profiles = materialize(profile_areas(inputs.income_brackets()))
 
@@ -90,7 +108,10 @@ def deduplicated_rank_shifts(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def merge_income_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newer income release into the stored profiles and measure how far areas moved."""
+    """Merge the newer income release into the stored profiles and measure how far areas moved.
+
+    One row per area of either release: updated, inserted or carried over.
+    """
     inputs = Inputs(spark, data_dir)
     stored = SnapshotTable(scratch_folder(spark, "profiles"))
     _, newer = concurrently(
@@ -102,7 +123,10 @@ def merge_income_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_rank_shifts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show which areas rise or fall in each mart when the newer income release replaces the older."""
+    """Show which areas rise or fall in each mart when the newer income release replaces the older.
+
+    One row per group and area that either release scores, with the same listings in both.
+    """
     inputs = Inputs(spark, data_dir)
     supply, newer = concurrently(
         spark,

@@ -23,6 +23,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob such as ``*/_SUCCESS``, relative to this folder."""
         depth = pattern.count("/") + 1

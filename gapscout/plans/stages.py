@@ -99,7 +99,6 @@ class Stages:
 
     def build_clusters(self) -> None:
         """Stage each area of the joined table once, with its segment."""
-
         places = self.joined.read().select("city", "state", "postal_code").distinct()
         areas = materialize(places.join(self.profiles.read(), list(AREA)).select(*places.columns, *FEATURES))
         candidates = areas.where(HAS_SHARES)

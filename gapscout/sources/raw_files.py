@@ -10,6 +10,10 @@ from gapscout.folders import Folder
 # File metadata spells names as in a URI, where a plus sign stands for itself.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
+# Less text than the first is not worth a task. With the second for every core, Spark splits evenly.
+MIN_BYTES_PER_TASK = 2**20
+EVEN_BYTES_PER_CORE = 64 * 2**20
+
 
 def check_source(name: str, source: Folder) -> DataFrame:
     """Describe a source's data files in one row; fail if it is missing or holds no bytes.
@@ -35,13 +39,19 @@ def read_lines(source: Folder) -> DataFrame:
 
     Large files are read in parallel splits. ``position`` orders the lines of a file: it is the
     split's offset, then a number that rises within the split and may differ from scan to scan.
+
+    In a moderate source Spark may leave the largest file in one split, and all other cores idle
+    while it is decoded. The lines of such a source are dealt out evenly; a large one is not shuffled.
     """
-    return source.spark.read.text(source.path).selectExpr(
+    lines = source.spark.read.text(source.path).selectExpr(
         FILE_NAME,
         "named_struct('split', _metadata.file_block_start, 'line', monotonically_increasing_id())"
         " AS position",
         "value AS line_text",
     )
+    size, cores = source.size(), source.spark.sparkContext.defaultParallelism
+    tasks = min(size // MIN_BYTES_PER_TASK, cores)
+    return lines.repartition(tasks, "position") if tasks > 1 and size < cores * EVEN_BYTES_PER_CORE else lines
 
 
 def stream_lines(source: Folder, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:

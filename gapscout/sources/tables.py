@@ -20,7 +20,9 @@ class Table:
         return (self.folder / "_SUCCESS").exists()
 
     def replace(self, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.folder.path)
+        """Write the table anew, with a success marker even where the cluster turns those off."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self.folder.path, mode="overwrite")
         self._written_schema = rows.schema
 
     def read(self) -> DataFrame:

@@ -4,6 +4,7 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gapscout import schemas
 from gapscout.sources.archive import restore_files
@@ -49,6 +50,14 @@ def test_positions_order_the_lines_of_a_split_file(folder, many_partitions):
     assert [row.line_text for row in read.orderBy("position").collect()] == texts
 
 
+def test_one_large_file_among_many_is_decoded_by_several_tasks(folder):
+    files = {f"{number}.csv": [HEADER, "1,XC"] for number in range(20)}
+    files["large.csv"] = [f"note,{HEADER}", *(f"{'x' * 300},{code},QB" for code in range(10_000))]
+    large = read_income_records(write_files(folder, files)).where("state = 'QB'")
+    per_task = [task["count"] for task in large.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 10_000 and max(per_task) < 6_000
+
+
 def test_listing_values_are_decoded_unchanged(spark):
     first, second = decode(
         spark,

@@ -64,6 +64,12 @@ def test_a_batch_is_stored_once_and_only_read_when_complete(spark, folder):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_batches_count_where_the_cluster_turns_success_markers_off(spark, folder, configure):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    BatchTable(folder, "id bigint").append(spark.range(1), 0)
+    assert BatchTable(folder, "id bigint").batches() == [0]
+
+
 def test_a_mart_in_several_files_is_sorted_across_them(spark, folder, many_partitions):
     marts = MartStore(folder)
     marts.publish(mart_rows(spark, {"large": 400, "small": 3}), ["large", "small"])

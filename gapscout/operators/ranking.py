@@ -28,6 +28,7 @@ def rank_within(
             "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"
         )
     )
+    # These windows see one row per group and partition, never the rows themselves.
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     offsets = (
         ordered.groupBy(*by, "_range")

@@ -69,6 +69,8 @@ class Settings:
             raise ValueError("at least one category group is needed")
         if not 0 <= self.anchor_quantile <= 1:
             raise ValueError("anchor_quantile must lie between 0 and 1")
+        if min(self.weights) < 0:
+            raise ValueError("weights must not be negative")
         if min(self.cluster_count, self.cluster_starts) < 1:
             raise ValueError("cluster_count and cluster_starts must be positive")
         if not self.cluster_features or not set(self.cluster_features) <= set(FEATURES):

@@ -169,6 +169,7 @@ def test_the_example_configuration_shows_the_defaults():
         ({"groups": ["Shopping"]}, "list of labels"),
         ({"groups": []}, "at least one"),
         ({"anchor_quantile": 95}, "between 0 and 1"),
+        ({"weights": {"scarcity": -0.25}}, "negative"),
         ({"cluster_count": 0}, "positive"),
         ({"cluster_features": ["stars"]}, "cluster_features"),
         ({"quantile": 0.9}, "unknown settings: quantile"),

@@ -36,6 +36,9 @@ class ListingIntake(StreamJob):
         return self.listings.read()
 
     def _stage(self, lines: DataFrame, batch: int) -> None:
+        # In a batch of few splits, one large file would keep a single core busy and the rest idle.
+        if lines.rdd.getNumPartitions() < 2 * lines.sparkSession.sparkContext.defaultParallelism:
+            lines = lines.hint("rebalance")
         decoded = materialize(decode_listing_lines(lines))
         listings = clean(good_records(decoded), self.city_map.read())
         concurrently(

@@ -4,7 +4,7 @@ import pytest
 
 from gapscout import statements
 from gapscout.jobs import all_jobs
-from tests.support import assert_same_rows, expected, run_jobs
+from tests.support import assert_same_rows, expected, run_jobs, write_tables
 
 STATED = [name for name in all_jobs() if name in statements.available()]
 
@@ -55,3 +55,10 @@ def test_results_stay_the_same_when_nothing_is_small_enough_to_broadcast(spark,
     ]
     for name, result in run_jobs(spark, awkward_dir, joining).items():
         assert_same_rows(result.result(), expected(name, awkward_dir))
+
+
+def test_empty_tables_are_no_error(spark, tmp_path):
+    empty_dir = write_tables(tmp_path)
+    names = ["listing_funnel", "read_income_files", "score_breakdown", "configured_group_marts", "stream_listing_files"]
+    for name, result in run_jobs(spark, empty_dir, names).items():
+        assert_same_rows(result.result(), expected(name, empty_dir))

@@ -3,49 +3,89 @@
 from __future__ import annotations
 
 import itertools
+import sys
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscout.runtime import materialize, scratch_folder
-from gapscout.sources.tables import Table
+from gapscout.operators.joins import salted_join
+from gapscout.runtime import store
+
+# Executors get this module's functions with their tasks and need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LINKS_IN_MEMORY = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the ends ``a`` and ``b`` of the links, as rows of ``node`` and ``component``.
 
-    The label is one of the component's nodes. In each step every node merges into whichever of
-    itself and its neighbours has the lowest hash. That shrinks any graph by a constant factor
-    on average, so even a long chain takes a logarithmic number of steps, and no task ever holds
-    a whole component. Nodes that are only linked to themselves are left out.
+    The label is one of the component's nodes. In each step, tasks connect the links that they
+    hold, a bounded number at a time, and every node merges into the node with the lowest hash that
+    it met. That shrinks any graph by a constant factor on average, so even a long chain takes a
+    logarithmic number of steps. Nodes that are only linked to themselves are left out.
     """
-    folder = scratch_folder(links.sparkSession, "components")
     merges = []
     for step in itertools.count():
-        # Unlike a checkpoint, a written table resets the size estimates that each join multiplies.
-        remaining = Table(folder / f"links-{step}")
-        remaining.replace(
-            links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
-        links = remaining.read()
+        links = store(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "links")
         if links.isEmpty():
             break
-        merged = materialize(_lowest_neighbours(links, step))
+        merged = store(_lowest_met(links, step), "merges")
         merges.append(merged)
-        links = (
-            links.join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
-            .selectExpr("new_a AS a", "new_b AS b")
-        )
-    labels = merges.pop() if merges else links.toDF("node", "component")
+        for end in "ab":
+            targets = merged.toDF(end, "target", "count")
+            links = salted_join(links, targets.drop("count"), [end], counts=targets)
+            links = links.withColumn(end, F.col("target")).drop("target")
+    labels = merges.pop().drop("count") if merges else links.toDF("node", "component")
     for merged in reversed(merges):
-        labels = merged.join(labels.toDF("component", "final"), "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        sizes = merged.groupBy("component").count()
+        labels = salted_join(merged.drop("count"), labels.toDF("component", "final"), ["component"], "left", sizes)
+        labels = labels.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
-def _lowest_neighbours(links: DataFrame, step: int) -> DataFrame:
-    lower = f"IF(xxhash64({step}, a) <= xxhash64({step}, b), a, b) AS lower"
-    ends = links.selectExpr("explode(array(a, b)) AS node", lower)
-    return ends.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64({step}, lower)) AS component"))
+def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add links to ``roots``, which holds for each numbered node the lowest number that it can reach."""
+    roots = roots.copy()
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots, further := roots[roots]):
+            roots = further
+    return roots
+
+
+def _lowest_met(links: DataFrame, step: int) -> DataFrame:
+    """Each node with the ``component`` that it merges into and its ``count`` of links."""
+    kind = links.schema["a"].dataType.simpleString()
+    hashed = links.selectExpr("a", "b", f"xxhash64({step}, a) AS hash_a", f"xxhash64({step}, b) AS hash_b")
+    return (
+        hashed.mapInArrow(_connect, f"node {kind}, root {kind}, links bigint")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(root, xxhash64({step}, root)) AS component"), F.expr("sum(links) AS count"))
+    )
+
+
+def _connect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in _gathered(batches):
+        ends = pa.concat_arrays([links["a"], links["b"]])
+        nodes = ends.take(np.argsort(np.concatenate([links["hash_a"], links["hash_b"]]))).unique()
+        numbers = pc.index_in(ends, nodes).to_numpy()
+        roots = merge_roots(np.arange(len(nodes)), *np.split(numbers, 2))
+        yield pa.record_batch({"node": nodes, "root": nodes.take(roots), "links": np.bincount(numbers)})
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= LINKS_IN_MEMORY:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from gapscout.runtime import materialize
+from gapscout.runtime import materialize, shuffle_partitions
 
 # The session settings that bound a broadcast, with their defaults.
 LOOKUP_BYTES = ("spark.gapscout.broadcast.lookupBytes", 64 * 2**20)
 SUMMARY_ROWS = ("spark.gapscout.broadcast.summaryRows", 20_000)
 
-ROWS_PER_SALT = 200_000
+MIN_ROWS_PER_SALT = 100
 HOT_KEY_PROBE = 0.01
-MAX_HOT_KEYS = 10_000
 STREAM_PARTS = 16
 
 
@@ -35,15 +35,17 @@ def summary(statistics: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _is_small(stored) else stored
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """Join many skewed ``facts`` to a stored or materialized ``lookup`` with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The facts are not shuffled
-    at all while the lookup fits ``LOOKUP_BYTES``; beyond that their hot keys are salted.
+    at all while the lookup fits ``LOOKUP_BYTES``; beyond that this is a ``salted_join``.
     """
     if _is_small(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how, counts)
 
 
 def stream_lookup_join(stream: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
@@ -63,35 +65,40 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    counts: DataFrame | None = None,
+    rows_per_salt: int = MIN_ROWS_PER_SALT,
 ) -> DataFrame:
-    """A shuffle join in which each hot key is split into parts of about ``rows_per_salt`` facts.
+    """A shuffle join in which no key sends more than about half a task's share of facts to one task.
+
+    ``counts`` is a stored table of the keys and their number of facts, as ``count``. Without it
+    the facts are read once more to estimate those. A hot key is split into parts of at least
+    ``rows_per_salt`` facts. There cannot be more hot keys than twice the number of tasks.
 
-    The estimate of which keys are hot only steers where rows go, never which rows match. A
-    fact's part follows from its input partition, which separates exact copies, and its numbers.
-    It does not depend on the order of rows, so a task that is run again deals them out alike.
+    The counts only steer where rows go, never which rows match. A fact's part follows from its
+    input partition, which separates exact copies, and its numbers. It does not depend on the
+    order of rows, so a task that is run again deals them out alike.
     """
-    keys = list(keys)
-    hot = F.broadcast(
-        materialize(
-            facts.select(*keys)
-            .sample(HOT_KEY_PROBE, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("_key"))
-            .agg(F.ceil(F.count("*") / (HOT_KEY_PROBE * rows_per_salt)).alias("_parts"))
-            .where("_parts > 1")
-            .orderBy(F.desc("_parts"))
-            .limit(MAX_HOT_KEYS)
-        )
-    )
+    spark, keys = facts.sparkSession, list(keys)
+    if counts is None:
+        probe = facts.select(*keys).sample(HOT_KEY_PROBE, seed=0)
+        counts = materialize(probe.groupBy(*keys).agg((F.count("*") / HOT_KEY_PROBE).alias("count")))
+    [[total]] = counts.agg(F.sum("count")).collect()
+    share = max(rows_per_salt, (total or 0) / (2 * shuffle_partitions(spark)))
 
     # Equal keys only hash alike if they have the same type.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    types = facts.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys)).alias("_key")
+    hot = counts.select(key_hash, F.ceil(F.col("count") / share).alias("_parts")).where("_parts > 1")
+    parts_by_key = dict(hot.collect())
+    if not parts_by_key:
+        return facts.join(lookup, keys, how)
+    hot = F.broadcast(spark.createDataFrame(pa.table([list(parts_by_key), list(parts_by_key.values())], hot.columns)))
 
     def with_parts(frame: DataFrame) -> DataFrame:
         return frame.withColumn("_key", key_hash).join(hot, "_key", "left").drop("_key")
 
     parts = F.coalesce("_parts", F.lit(1))
-    numbers = (field.name for field in facts.schema if isinstance(field.dataType, NumericType))
+    numbers = (f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, NumericType))
     spread = with_parts(facts).withColumn("_parts", F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), parts))
     copies = with_parts(lookup).withColumn("_parts", F.explode(F.sequence(F.lit(0), parts - 1)))
     return spread.join(copies, [*keys, "_parts"], how).drop("_parts")

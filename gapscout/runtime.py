@@ -32,14 +32,15 @@ def session_builder(app_name: str = "gapscout") -> SparkSession.Builder:
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset, and then gets a temporary folder
+    that goes away with the application.
     """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="gapscout-")
+        path = Folder(spark, tempfile.gettempdir()).temporary_child(f"gapscout-{uuid.uuid4().hex}").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return Folder(spark, path)
@@ -57,6 +58,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in a scratch folder.
+
+    Unlike a checkpoint it is compressed, has a known size, and is read by column and filter.
+    """
+    path = (scratch_folder(frame.sparkSession, purpose) / "rows").path
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at the same time and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as pool:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -104,6 +108,44 @@ class BatchTable:
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
 
+class BucketedTable:
+    """A Parquet folder in sorted hash buckets of one column.
+
+    Tables with equally many buckets are joined and merged on that column without a shuffle, and
+    a filter on it reads only the buckets it names. The catalog knows the table only while it is
+    being written or opened, so no metastore is needed.
+    """
+
+    def __init__(self, folder: Folder, schema: str, key: str, buckets: int) -> None:
+        self.folder = folder
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write the table anew. It gets one file per bucket if each of ``rows``' partitions is a bucket."""
+        with self._catalog_name() as name:
+            writer = rows.write.bucketBy(self.buckets, self.key).sortBy(self.key)
+            writer.saveAsTable(name, "parquet", "overwrite", path=self.folder.path, compression="zstd")
+
+    def read(self) -> DataFrame:
+        with self._catalog_name() as name:
+            location = self.folder.path.replace("\\", "\\\\").replace("'", "\\'")
+            self.folder.spark.sql(
+                f"CREATE TABLE {name} ({self.schema}) USING parquet CLUSTERED BY ({self.key}) "
+                f"SORTED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+            )
+            return self.folder.spark.table(name)
+
+    @contextmanager
+    def _catalog_name(self) -> Iterator[str]:
+        name = f"gapscout_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.folder.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _read(folder: Folder, known_schema: StructType | None) -> DataFrame:
     """Read a Parquet folder, sparing the job that infers its schema if that is known."""
     reader = folder.spark.read

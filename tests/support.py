@@ -31,6 +31,7 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
     "array<double>": pa.list_(pa.float64()),
+    "array<int>": pa.list_(pa.int32()),
 }
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 

@@ -23,7 +23,7 @@ from gapscout.llm.texts import Characters, SpanHashes, blocks, blockwise, lists_
 from gapscout.runtime import store
 
 SENTENCE_ENDS = [*"\n.!?。！？"]
-STEM_LENGTHS = (3, 5, 7)
+STEM_LENGTHS = range(3, 8)
 
 # A cue occurs in this many toxic documents at least, and that much more often in toxic than in other ones.
 MIN_SUPPORT = 2
@@ -31,7 +31,7 @@ MIN_LIFT = 3.0
 
 STEPS = 600
 LEARNING_RATE = 0.3
-SPARSITY = 0.1
+PENALTY = 10.0
 INITIAL_BIAS = -5.0
 
 
@@ -59,7 +59,7 @@ class Sentences:
         hashes, owners = SpanHashes(characters.codes), np.repeat(np.arange(len(self.rows)), np.diff(bounds))
         found = [(owners, hashes.of(starts, stops))]
         for length in STEM_LENGTHS:
-            words = np.flatnonzero(stops - starts >= length)
+            words = np.flatnonzero(stops - starts > length)
             found.append((owners[words], ~hashes.of(starts[words], starts[words] + length)))
         self.owners, features = map(np.concatenate, zip(*found))
         self.features = features.view(np.int64)
@@ -90,9 +90,9 @@ def train_toxicity_model(
     examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = store(examples.groupBy("text").agg(F.max("toxic").alias("toxic")), "toxicity-examples")
 
-    cues = _telling_features(examples, max_cues)
+    cues, evidence = _telling_features(examples, max_cues)
     schema = "toxic boolean, sentences bigint, hits array<struct<sentence: bigint, cue: bigint>>"
-    weights, bias = _fit(examples.mapInArrow(partial(_bags, cues), schema).where("sentences > 0").toArrow(), len(cues))
+    weights, bias = _fit(examples.mapInArrow(partial(_bags, cues), schema).where("sentences > 0").toArrow(), evidence)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
@@ -125,8 +125,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     return documents.withColumn(work, judge(text_or_empty())).withColumns(added).drop(work)
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features that lean most towards toxic documents, by their term of the relative entropy."""
+def _telling_features(examples: DataFrame, limit: int) -> list[np.ndarray]:
+    """The features that lean most towards toxic documents, and the evidence: their term of the relative entropy."""
     totals = dict(examples.groupBy("toxic").count().collect())
     lift = (F.col("toxic") / (totals.get(True, 0) + 1)) / ((F.col("clean") + 0.5) / (totals.get(False, 0) + 1))
     telling = (
@@ -134,10 +134,11 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= MIN_SUPPORT) & (lift >= MIN_LIFT))
-        .orderBy(F.desc(F.col("toxic") * F.log(lift)), "feature")
+        .select("feature", (F.col("toxic") * F.log(lift)).alias("evidence"))
+        .orderBy(F.desc("evidence"), "feature")
         .limit(limit)
     )
-    return telling.toArrow()["feature"].to_numpy()
+    return [column.to_numpy() for column in telling.toArrow().columns]
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,9 +164,13 @@ def _bags(cues: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch(columns, ["toxic", "sentences", "hits"])
 
 
-def _fit(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
-    """Maximize the noisy-or likelihood less an L1 penalty, by Adam steps that keep weights at 0 or above."""
-    toxic, sizes = bags["toxic"].to_numpy(), bags["sentences"].to_numpy()
+def _fit(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float]:
+    """Maximize the penalized noisy-or likelihood, by Adam steps that keep weights at 0 or above.
+
+    The penalty is quadratic, so insults that usually come together each keep a weight, and it falls
+    with a cue's evidence, so the rare words of one toxic document do not take the blame.
+    """
+    toxic, sizes, cue_count = bags["toxic"].to_numpy(), bags["sentences"].to_numpy(), len(evidence)
     if not toxic.any():
         return np.zeros(cue_count), -np.inf
     hits = bags["hits"].combine_chunks()
@@ -184,7 +189,8 @@ def _fit(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
         hazards = np.logaddexp(0, logits)
         total = np.bincount(rows, copies * hazards).clip(1e-12, 50)
         slopes = np.where(toxic, 1 / np.expm1(total), -1)[rows] * copies * np.exp(logits - hazards)
-        gradient = np.append(np.bincount(cues, slopes[owners], cue_count) - SPARSITY, slopes.sum())
+        by_cue = np.bincount(cues, slopes[owners], cue_count) - PENALTY * weights / evidence**2
+        gradient = np.append(by_cue, slopes.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         parameters += LEARNING_RATE * (1 - step / STEPS) * mean / (np.sqrt(square) + 1e-3)

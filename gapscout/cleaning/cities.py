@@ -29,6 +29,21 @@ def count_votes(raw_listings: DataFrame, order: Column | str = "src_order") -> D
     return spellings.agg(F.expr("count(*) AS votes"), F.expr("min(cast_at) AS first_vote"))
 
 
+def count_votes_in_files(records: DataFrame) -> DataFrame:
+    """``count_votes`` in the order of ``file_name`` and ``position``.
+
+    The least of such a struct can only be found by sorting. Within one split of a file the order is
+    a plain number, so a hash aggregate first reduces each split to its spellings.
+    """
+    votes = ballots(records, F.struct("file_name", "position.split", "position.line"))
+    splits = votes.groupBy("postal_code", "city", "cast_at.file_name", "cast_at.split")
+    return (
+        splits.agg(F.expr("count(*) AS votes"), F.expr("min(cast_at.line) AS line"))
+        .groupBy("postal_code", "city")
+        .agg(F.expr("sum(votes) AS votes"), F.expr("min(struct(file_name, split, line)) AS first_vote"))
+    )
+
+
 def elect_cities(votes: DataFrame) -> DataFrame:
     """The city map: each code's most frequent spelling, or among equals the one seen first."""
     winner = F.expr("min_by(city, struct(-votes, first_vote)) AS city_consensus")
@@ -42,7 +57,7 @@ def city_map(raw_listings: DataFrame, order: Column | str = "src_order") -> Data
 
 def rank_votes(votes: DataFrame) -> DataFrame:
     """Add each spelling's ``vote_share`` and ``vote_rank`` within its postal code."""
-    ranked = rank_within(votes, ["postal_code"], [F.desc("votes"), "first_vote"], "vote_rank")
+    ranked = rank_within(votes, ["postal_code"], [F.desc("votes"), "first_vote"], "vote_rank", many_groups=True)
     totals = ranked.groupBy("postal_code").agg(F.sum("votes").alias("total_votes"))
     shares = lookup_join(ranked, materialize(totals), ["postal_code"])
     return shares.selectExpr(*votes.columns, "votes / total_votes AS vote_share", "vote_rank")

@@ -6,7 +6,7 @@ bracket. Each reshaping is one conditional aggregation, and so one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gapscout.functions.measures import finite, marriage_rate
@@ -42,13 +42,17 @@ def unknown_brackets(raw_income: DataFrame) -> DataFrame:
     return raw_income.where(f"NOT {KNOWN_BRACKET}")
 
 
-def profile_areas(raw_income: DataFrame) -> DataFrame:
+def profile_areas(raw_income: DataFrame, used: Observation | None = None) -> DataFrame:
     """Per area: each bracket's share of returns and marriage rate, and the population.
 
     Repeated rows of a bracket are averaged, but all add to the population. A missing bracket
-    counts as 0. An area without a marriage rate in any bracket gets no profile.
+    counts as 0. An area without a marriage rate in any bracket gets no profile. ``used`` gets
+    the number of ``records`` that went into the profiles.
     """
-    wide = usable_rows(raw_income).groupBy(*AREA).agg(
+    rows = usable_rows(raw_income)
+    if used:
+        rows = rows.observe(used, F.expr("count(*) AS records"))
+    wide = rows.groupBy(*AREA).agg(
         *_bracket_means("n1", RETURNS),
         *_bracket_means("marriage_rate", MARRIAGE_RATES),
         F.expr("sum(n2) AS total_individuals"),

@@ -104,4 +104,5 @@ def _session() -> SparkSession:
 
 
 def _stages(spark: SparkSession, config: Config) -> Stages:
-    return Stages(config.folder(spark, "staging"), config.folder(spark, "marts"), config.settings)
+    exports = config.folder(spark, "exports") if "exports" in config.folders else None
+    return Stages(config.folder(spark, "staging"), config.folder(spark, "marts"), config.settings, exports)

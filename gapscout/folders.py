@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+MOVES_AT_ONCE = 32
+
 
 class Folder:
     """A path, with the few file operations that the DataFrame reader and writer lack."""
@@ -33,6 +37,12 @@ class Folder:
         matches = self._files.globStatus((self / pattern)._location) or []
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
+    def file_names(self, pattern: str) -> list[str]:
+        """The names of the files in this folder that match a glob and are not empty."""
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._files.listStatus(self._location, matching)
+        return [entry.getPath().getName() for entry in entries if entry.isFile() and entry.getLen()]
+
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
@@ -45,6 +55,11 @@ class Folder:
         if target.exists() or not self._files.rename((self / name)._location, target._location):
             raise OSError(f"cannot move {self.path}/{name} to {target.path}")
 
+    def move_all(self, pattern: str, target_of: Callable[[str], Folder]) -> None:
+        """Move the files that match a glob, many at a time, since each move is a round trip to the store."""
+        with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+            list(pool.map(lambda name: self.move(name, target_of(name)), self.find(pattern)))
+
     def temporary_child(self, name: str) -> Folder:
         """Make a new subfolder that goes away with the application that made it."""
         child = self / name

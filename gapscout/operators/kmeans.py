@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
+from gapscout.runtime import materialize, store
+
 # Tasks get this module's helpers with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_PASSES = 300
-SETTLED_SHARE = 0.004
-SEED_POINTS = 1_500
-SEED_STEPS = 20
+CANDIDATES = 3
 
 
 @dataclass(frozen=True)
@@ -41,46 +41,26 @@ class Clustering:
 def random_starts(points: DataFrame, counts: Sequence[int], starts: int, seed: int) -> list[np.ndarray]:
     """First centres for ``starts`` runs of each cluster count that the distinct points allow.
 
-    They come from k-means++ on a weighted sample of fixed size that favours outlying points
-    (Bachem, Lucic and Krause, "Scalable k-means clustering via lightweight coresets", 2018).
-    The sample depends on the points and the seed, but not on how they are partitioned.
-    """
-    importance = "copies * (1 + reduce(point, 0D, (total, x) -> total + x * x) / size(point))"
-    uniform = f"(pmod(xxhash64({seed}, CAST(point AS array<float>)), {2**52}) + 1) / {2**52}"
-    drawn = (
-        points.groupBy("point")
-        .agg(F.count("*").alias("copies"))
-        .selectExpr("*", f"{importance} AS importance")
-        .selectExpr("*", f"importance / ({uniform}) AS priority")
-        .orderBy(F.desc("priority"))
-        .limit(SEED_POINTS)
-        .toArrow()
-    )
-    if not drawn.num_rows:
-        return []
-    sample = _coordinates(drawn["point"].combine_chunks())
-    cutoff = drawn["priority"].to_numpy().min() if drawn.num_rows == SEED_POINTS else 0.0
-    weights = drawn["copies"].to_numpy() * np.maximum(1, cutoff / drawn["importance"].to_numpy())
-    return [
-        _seed_centres(sample, weights, count, np.random.default_rng([seed, count, start]))
-        for count in counts
-        if count <= drawn.num_rows
-        for start in range(starts)
-    ]
-
-
-def refine(
-    points: DataFrame,
-    starts: Sequence[np.ndarray],
-    settled_share: float = SETTLED_SHARE,
-    max_passes: int = MAX_PASSES,
-) -> list[Clustering]:
-    """Run Lloyd's algorithm on all points from each start. A centre without points stays.
-
-    A run ends when at most ``settled_share`` of the points are nearer to another cluster's mean
-    than to their own; with 0 it ends when no label would change.
+    This is greedy k-means++ over all points, with one pass per centre: of a few candidates, drawn in
+    proportion to their squared distance from the centres so far, the cheapest is taken. A smaller count
+    uses the first centres of a larger one. The draws do not depend on how the points are partitioned.
     """
-    points = points.select("point").coalesce(points.sparkSession.sparkContext.defaultParallelism)
+    distinct = points.groupBy("point").agg(F.count("*").alias("copies"))
+    distinct = materialize(distinct.withColumn("lot", F.expr(f"xxhash64({seed}, CAST(point AS array<float>))")))
+    chosen: list[list[np.ndarray]] = [[] for _ in range(starts)]
+    trials = [(start, []) for start in range(starts)]
+    for step in range(max(counts) + 1):
+        outcomes = _try_centres(distinct, [centres for _, centres in trials], step) if trials else []
+        cheapest = {}
+        for (start, centres), (_, drawn) in sorted(zip(trials, outcomes), key=lambda trial: trial[1][0]):
+            chosen[start] = cheapest.setdefault(start, (centres, drawn))[0]
+        trials = [(start, [*chosen[start], point]) for start in sorted(cheapest) for point in cheapest[start][1]]
+    return [np.array(centres[:count]) for count in counts for centres in chosen if count <= len(centres)]
+
+
+def refine(points: DataFrame, starts: Sequence[np.ndarray], max_passes: int = MAX_PASSES) -> list[Clustering]:
+    """Run Lloyd's algorithm on all points from each start until no label changes. A centre without points stays."""
+    points = store(points.select("point"), "points")
     results: dict[int, Clustering] = {}
     moving = dict(enumerate(starts))
     for _ in range(max_passes):
@@ -90,7 +70,7 @@ def refine(
         totals = _pass(points, list(zip(moving.values(), earlier)))
         for (run, centres), total in zip(list(moving.items()), totals):
             sums, (sizes, costs, changed) = total[:, :-3], total[:, -3:].T
-            if run in results and changed.sum() <= settled_share * sizes.sum():
+            if run in results and not changed.any():
                 del moving[run]
                 continue
             means = _means(sums, sizes, centres)
@@ -151,21 +131,39 @@ def _cluster_totals(coordinates: np.ndarray, centres: np.ndarray, earlier: np.nd
     return _sums(labels, [*coordinates, ones, distances, changed], len(centres))
 
 
-def _seed_centres(sample: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++, followed by a few Lloyd steps that spare passes over the whole table."""
-    chosen = [random.choice(len(weights), p=weights / weights.sum())]
-    while len(chosen) < count:
-        gaps = _nearest(sample, sample.T[chosen])[1]
-        tried = random.choice(len(weights), size=3, p=weights * gaps / (weights @ gaps))
-        costs = np.minimum(gaps, _squared_distances(sample, sample.T[tried])) @ weights
-        chosen.append(tried[costs.argmin()])
-    centres = sample.T[chosen]
-    for _ in range(SEED_STEPS):
-        totals = _sums(_nearest(sample, centres)[0], [*(sample * weights), weights], count)
-        centres, earlier = _means(totals[:, :-1], totals[:, -1], centres), centres
-        if np.array_equal(centres, earlier):
-            break
-    return centres
+def _try_centres(distinct: DataFrame, trials: list[list[np.ndarray]], step: int) -> list[tuple[float, list]]:
+    """The cost of each list of centres, and candidates for its next centre.
+
+    Every point draws an exponential waiting time at the rate of its weight, and the first ones win.
+    """
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        costs, winners = np.zeros(len(trials)), [[] for _ in trials]
+        for batch in batches:
+            coordinates, copies, lots = _coordinates(batch["point"]), batch["copies"].to_numpy(), batch["lot"].to_numpy()
+            for trial, centres in enumerate(trials):
+                weights = copies * _nearest(coordinates, np.array(centres))[1] if centres else copies
+                rows = np.flatnonzero(weights)
+                times = -np.log(_uniform(lots[rows], [step, trial])) / weights[rows]
+                first = [(times[row], coordinates[:, rows[row]].tolist()) for row in np.argsort(times)[:CANDIDATES]]
+                costs[trial] += weights.sum()
+                winners[trial] = sorted(winners[trial] + first)[:CANDIDATES]
+        winner = pa.struct({"time": pa.float64(), "point": pa.list_(pa.float64())})
+        yield pa.record_batch({"trial": range(len(trials)), "cost": costs, "winners": pa.array(winners, pa.list_(winner))})
+
+    costs, winners = np.zeros(len(trials)), [[] for _ in trials]
+    schema = "trial bigint, cost double, winners array<struct<time: double, point: array<double>>>"
+    for trial, cost, first in distinct.mapInArrow(draw, schema).collect():
+        costs[trial] += cost
+        winners[trial] = sorted(winners[trial] + first)[:CANDIDATES]
+    return [(cost, [np.array(point) for _, point in first]) for cost, first in zip(costs, winners)]
+
+
+def _uniform(lots: np.ndarray, draw: Sequence[int]) -> np.ndarray:
+    """A number between 0 and 1 for each hash, which is new for each draw."""
+    shift, first, second = np.random.default_rng(draw).integers(2**64, size=3, dtype=np.uint64) | 1
+    mixed = (lots.view(np.uint64) + shift) * first
+    return (((mixed ^ mixed >> 32) * second >> 11) + 0.5) / 2**53
 
 
 def _coordinates(points: pa.ListArray) -> np.ndarray:

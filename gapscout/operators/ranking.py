@@ -14,14 +14,14 @@ Order = Sequence[Column | str]
 
 
 def rank_within(
-    frame: DataFrame, by: Sequence[str], order: Order, rank: str, size: str | None = None
+    frame: DataFrame, by: Sequence[str], order: Order, rank: str, size: str | None = None, many_groups: bool = False
 ) -> DataFrame:
     """Number each group's rows from 1 as ``rank``; ``size`` names a column for the group's size.
 
     A window would sort a whole group in one task. Here the table is range-partitioned on the
     full sort key instead, and a row's rank is its position in its partition plus the number of
     the group's rows in earlier partitions. ``by`` must not be null and ``order`` must leave no
-    ties within a group.
+    ties within a group. With ``many_groups`` those numbers are stored before they are measured.
     """
     ordered = materialize(
         frame.orderBy(*by, *order).selectExpr(
@@ -41,7 +41,8 @@ def rank_within(
         )
     )
     added = [f"_row + _offset AS {rank}", *([f"_size AS {size}"] if size else [])]
-    return ordered.join(summary(offsets), [*by, "_range"]).selectExpr(*frame.columns, *added)
+    offsets = summary(materialize(offsets) if many_groups else offsets)
+    return ordered.join(offsets, [*by, "_range"]).selectExpr(*frame.columns, *added)
 
 
 def top_within(frame: DataFrame, by: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:

@@ -39,6 +39,10 @@ class Scaling:
         [row] = _moments(frame, features).collect()
         return cls({f: (row[f"mean_{f}"] or 0.0, row[f"deviation_{f}"] or 0.0) for f in features})
 
+    def of(self, features: Sequence[str]) -> Scaling:
+        """The scaling of some of the features."""
+        return Scaling({feature: self.moments[feature] for feature in features})
+
     def with_zscores(self, frame: DataFrame) -> DataFrame:
         """Add each feature's ``mean_``, ``deviation_`` and ``z_``."""
         constants = (

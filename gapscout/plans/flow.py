@@ -19,7 +19,8 @@ from gapscout.folders import Folder
 from gapscout.plans.journal import RunJournal
 from gapscout.plans.stages import Stages
 from gapscout.runtime import concurrently
-from gapscout.sources.raw_files import check_source
+from gapscout.schemas import LISTING_FIELDS
+from gapscout.sources.raw_files import check_source, source_fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -39,16 +40,19 @@ def run_flow(listing_files: Folder, income_files: Folder, stages: Stages, resume
 
     With ``resume``, a stage that a stopped run finished is left untouched, unless its table is
     no longer complete or one that it reads has been rebuilt since. Nothing is kept if the settings
-    differ, or the place, number or size of the raw files.
+    differ, or the path, size or modification time of any raw file.
     """
     spark = stages.staging.spark
-    manifests = concurrently(
-        spark,
-        lambda: check_source("listings", listing_files).first(),
-        lambda: check_source("income", income_files).first(),
-    )
+    if needed := LISTING_FIELDS.keys() - stages.settings.kept_columns.keys() - {"name"}:
+        raise ValueError(f"the marts need these kept columns: {', '.join(sorted(needed))}")
+
+    def checked(name: str, source: Folder) -> int:
+        check_source(name, source, stages.settings.strict)
+        return source_fingerprint(source)
+
+    sources = concurrently(spark, lambda: checked("listings", listing_files), lambda: checked("income", income_files))
     journal = _journal(stages)
-    setup = repr((listing_files, income_files, manifests, stages.settings))
+    setup = repr((sources, stages.settings))
     run = journal.start(hashlib.sha256(setup.encode()).hexdigest()[:16], resume)
 
     def stage(name: str, build: Callable[[], None]) -> None:

@@ -5,8 +5,11 @@ Each stages what it needs in a new working folder and returns the table that it
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gapscout.folders import Folder
 from gapscout.plans.flow import run_flow
 from gapscout.plans.stages import Stages
 from gapscout.runtime import concurrently, scratch_folder
@@ -14,8 +17,26 @@ from gapscout.scoring.market import Market, load_market
 from gapscout.scoring.model import OpportunityModel
 from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources.inputs import Inputs
+from gapscout.sources.marts import read_exports
 from gapscout.sources.raw_files import check_source
 
+# The listing fields that a directory of businesses would show.
+DIRECTORY_COLUMNS = {
+    "business_id": "string",
+    "name": "string",
+    "address": "string",
+    "city": "string",
+    "state": "string",
+    "postal_code": "string",
+    "latitude": "double",
+    "longitude": "double",
+    "stars": "double",
+    "review_count": "bigint",
+    "is_open": "bigint",
+    "categories": "string",
+    "hours": {"weekdays": "string", "saturday": "string", "sunday": "string"},
+}
+
 
 def city_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle inconsistent city spellings by vote: one canonical city per postal code.
@@ -76,25 +97,56 @@ def opportunity_marts(spark: SparkSession, data_dir: str, settings: Settings = D
     return stages.marts.read()
 
 
+def export_marts(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    export_dir: str | None = None,
+    earlier_quantile: float = 0.90,
+) -> DataFrame:
+    """Export each mart to a fixed path in two runs, and show what a dashboard then reads there.
+
+    The first run uses ``earlier_quantile`` and the second the settings; both share their staged tables.
+    One row per group and area, with the name of its export and its position in it.
+    """
+    exports = Folder(spark, export_dir) if export_dir else scratch_folder(spark, "dashboard") / "exports"
+    stages = _joined_stages(spark, data_dir, settings, exports)
+    stages.build_clusters()
+    for quantile in (earlier_quantile, settings.anchor_quantile):
+        stages.settings = replace(settings, anchor_quantile=quantile)
+        stages.build_marts()
+    return read_exports(exports, settings.groups, stages.marts.read().drop("category_group").schema)
+
+
 def ingest_listing_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the listing branch from raw JSON Lines files to the staged city map and listings.
 
     One row per usable listing. Tied city votes go by file name, then by place in the file.
     """
     source = Inputs(spark, data_dir).listing_files()
-    check_source("listings", source)
+    check_source("listings", source, settings.strict)
     stages = _new_stages(spark, settings)
     _stage_listings(stages, stages.decode_listing_files(source))
     return stages.listings.read()
 
 
+def ingest_kept_columns(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(kept_columns=DIRECTORY_COLUMNS)
+) -> DataFrame:
+    """Run the listing branch so that address, position, status and hours reach the staged listings.
+
+    The rows are those of ``ingest_listing_files``. A further field that is absent or does not fit is null.
+    """
+    return ingest_listing_files(spark, data_dir, settings)
+
+
 def ingest_income_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the income branch from raw CSV files to the staged area profiles.
 
     One row per area, whose records may lie in several files.
     """
     source = Inputs(spark, data_dir).income_files()
-    check_source("income", source)
+    check_source("income", source, settings.strict)
     stages = _new_stages(spark, settings)
     stages.build_profiles(stages.decode_income_files(source))
     return stages.profiles.read()
@@ -145,9 +197,9 @@ def republish_group_mart(
     return marts.read()
 
 
-def _new_stages(spark: SparkSession, settings: Settings = DEFAULTS) -> Stages:
+def _new_stages(spark: SparkSession, settings: Settings = DEFAULTS, exports: Folder | None = None) -> Stages:
     folder = scratch_folder(spark, "flow")
-    return Stages(folder / "staging", folder / "marts", settings)
+    return Stages(folder / "staging", folder / "marts", settings, exports)
 
 
 def _stage_listings(stages: Stages, raw_listings: DataFrame) -> None:
@@ -155,9 +207,9 @@ def _stage_listings(stages: Stages, raw_listings: DataFrame) -> None:
     stages.build_listings(raw_listings)
 
 
-def _joined_stages(spark: SparkSession, data_dir: str, settings: Settings) -> Stages:
+def _joined_stages(spark: SparkSession, data_dir: str, settings: Settings, exports: Folder | None = None) -> Stages:
     inputs = Inputs(spark, data_dir)
-    stages = _new_stages(spark, settings)
+    stages = _new_stages(spark, settings, exports)
     concurrently(
         spark,
         lambda: _stage_listings(stages, inputs.listings()),

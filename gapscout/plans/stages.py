@@ -5,14 +5,15 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gapscout.cleaning.cities import city_map
+from gapscout.cleaning.cities import count_votes, count_votes_in_files, elect_cities
 from gapscout.cleaning.listings import clean, missing_review_counts, usable_listings, with_area_profile
-from gapscout.cleaning.profiles import HAS_SHARES, profile_areas, unknown_brackets, usable_rows
+from gapscout.cleaning.profiles import HAS_SHARES, profile_areas, unknown_brackets
 from gapscout.folders import Folder
-from gapscout.runtime import concurrently, materialize
+from gapscout.operators.scaling import Scaling
+from gapscout.runtime import materialize, store
 from gapscout.schemas import AREA, FEATURES
 from gapscout.scoring.groups import check_catalog, in_passes
 from gapscout.scoring.market import market_of_joined, market_of_raw
@@ -22,20 +23,21 @@ from gapscout.settings import DEFAULTS, Settings
 from gapscout.sources.income_files import decode_income_lines, unreadable_input
 from gapscout.sources.listing_files import decode_listing_lines
 from gapscout.sources.marts import MartStore
-from gapscout.sources.quarantine import Quarantine
+from gapscout.sources.quarantine import Quarantine, reject
 from gapscout.sources.raw_files import bad_lines, good_records, read_lines
 from gapscout.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-FILE_ORDER = ("file_name", "position")
-
 
 class Stages:
-    """The tables of one flow, and the steps that build them."""
+    """The tables of one flow, and the steps that build them. Marts are also copied to any ``exports`` folder."""
 
-    def __init__(self, staging: Folder, marts: Folder, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, staging: Folder, marts: Folder, settings: Settings = DEFAULTS, exports: Folder | None = None
+    ) -> None:
         self.staging = staging
+        self.exports = exports
         self.settings = settings
         self.quarantine = Quarantine(staging / "rejected", settings.strict)
         self.city_map = Table(staging / "city_map")
@@ -44,6 +46,7 @@ class Stages:
         self.joined = Table(staging / "joined")
         self.clusters = Table(staging / "clusters")
         self.marts = MartStore(marts)
+        self._scaling: Scaling | None = None
 
     def tables(self) -> dict[str, Table | MartStore]:
         """What each stage stores, by the stage's name."""
@@ -57,26 +60,36 @@ class Stages:
         }
 
     def decode_listing_files(self, source: Folder) -> DataFrame:
-        """The good records of JSON Lines files with their place in them, decoded once."""
-        decoded = materialize(decode_listing_lines(read_lines(source)))
+        """The good records of JSON Lines files with their place in them, decoded once.
+
+        A kept column for which no good line has a value is reported, since its name is likely mistyped.
+        """
+        held = Observation()
+        counts = (F.expr(f"count_if(verdict = 'good' AND {path} IS NOT NULL)").alias(name) for name, path in self._kept())
+        lines = decode_listing_lines(read_lines(source), self.settings.further_columns)
+        decoded = store(lines.observe(held, *counts), "decoded-listings")
         self.quarantine.set_aside(bad_listing_lines=bad_lines(decoded))
+        if absent := [name for name, count in held.get.items() if not count]:
+            reject(f"no good listing line has the kept columns {', '.join(absent)}", self.settings.strict)
         return good_records(decoded)
 
     def decode_income_files(self, source: Folder) -> DataFrame:
         """The good records of CSV files, decoded once."""
-        decoded = materialize(decode_income_lines(read_lines(source)))
+        decoded = store(decode_income_lines(source), "decoded-income")
         self.quarantine.set_aside(**unreadable_input(decoded))
         return good_records(decoded)
 
     def build_city_map(self, raw_listings: DataFrame) -> None:
         """Stage the city that each postal code's listings vote for."""
-        self.city_map.replace(city_map(raw_listings, _delivery_order(raw_listings)))
+        count = count_votes_in_files if _from_files(raw_listings) else count_votes
+        self.city_map.replace(elect_cities(count(raw_listings)))
 
     def build_listings(self, raw_listings: DataFrame) -> None:
-        """Stage the clean listings, with cities from the staged map."""
+        """Stage the clean listings, with cities from the staged map. Those from files get the kept columns."""
 
         def build() -> None:
-            self.listings.replace(clean(raw_listings, self.city_map.read()).drop(*FILE_ORDER))
+            listings = clean(raw_listings, self.city_map.read())
+            self.listings.replace(listings.select(*dict(self._kept()).values()) if _from_files(listings) else listings)
 
         self.quarantine.guard(build, null_review_counts=missing_review_counts(raw_listings))
 
@@ -84,12 +97,8 @@ class Stages:
         """Stage the area profiles, and report how many records went into them."""
 
         def build() -> None:
-            _, used = concurrently(
-                self.staging.spark,
-                lambda: self.profiles.replace(profile_areas(raw_income)),
-                usable_rows(raw_income).count,
-            )
-            log.info("area profiles were made of %d income records", used)
+            self.profiles.replace(profile_areas(raw_income, used := Observation()))
+            log.info("area profiles were made of %d income records", used.get.get("records", 0))
 
         self.quarantine.guard(build, unknown_brackets=unknown_brackets(raw_income))
 
@@ -104,7 +113,8 @@ class Stages:
         candidates = areas.where(HAS_SHARES)
 
         def build() -> None:
-            labelled = SegmentModel.fit(candidates, self.settings).label(candidates)
+            self._scaling = Scaling.fit(candidates, FEATURES)
+            labelled = SegmentModel.fit(candidates, self.settings, self._scaling).label(candidates)
             self.clusters.replace(labelled.drop("squared_distance"))
 
         self.quarantine.guard(build, areas_without_returns=areas.where(f"NOT ({HAS_SHARES})"))
@@ -113,7 +123,9 @@ class Stages:
         """Publish the marts of the groups in the settings, in place of all marts or only of theirs."""
         market = market_of_joined(self.joined.read(), self.clusters.read(), self.settings.groups)
         publish = self.marts.republish if keep_other_groups else self.marts.publish
-        publish(OpportunityModel.of(market, self.settings).mart(), market.groups)
+        publish(OpportunityModel.of(market, self.settings, scaling=self._scaling).mart(), market.groups)
+        if self.exports:
+            self.marts.export(self.exports, market.groups)
 
     def build_catalog_marts(self, catalog: DataFrame, raw_listings: DataFrame) -> None:
         """Publish unclustered marts for the usable groups of a catalog, and report the others.
@@ -132,7 +144,12 @@ class Stages:
 
         self.quarantine.guard(build, unusable_groups=checked.where("status != 'ok'"))
 
+    def _kept(self) -> list[tuple[str, str]]:
+        """Each kept column's name and its path in a decoded record."""
+        further = self.settings.further_columns
+        return [(name, f"further.`{name}`" if name in further else name) for name in self.settings.kept_columns]
+
 
-def _delivery_order(raw_listings: DataFrame) -> Column:
+def _from_files(listings: DataFrame) -> bool:
     """A table of listings numbers its rows; those from files are ordered by file and position."""
-    return F.col("src_order") if "src_order" in raw_listings.columns else F.struct(*FILE_ORDER)
+    return "src_order" not in listings.columns

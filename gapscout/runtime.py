@@ -21,7 +21,13 @@ SESSION_TUNING = {
     # With these two, generated code is compiled once and shared by later batches and restarted streams.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every update id, since no update is ever too late. This keeps them off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+JOBS_AT_ONCE = 16
 
 
 def session_builder(app_name: str = "gapscout") -> SparkSession.Builder:
@@ -75,6 +81,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -1,7 +1,14 @@
 """Column names and declared schemas that the jobs share."""
 
+from collections.abc import Mapping
+
 AREA = ("postal_code", "state")
 
+FieldType = str | Mapping[str, "FieldType"]
+"""The type of a JSON field: one of ``PLAIN_TYPES``, or the fields of an object."""
+
+PLAIN_TYPES = ("string", "double", "bigint")
+
 # Income bracket codes of the tax statistics, with the suffix that their columns carry.
 BRACKETS = {
     1: "under_25k",
@@ -50,4 +57,6 @@ LISTING_UPDATES = (
 )
 RAW_INCOME = _ddl(INCOME_FIELDS)
 ARCHIVED_LINES = "line_id bigint, file_name string, line_text string"
+POSITION = "latitude double, longitude double"
+AREA_CENTRES = f"centre_id bigint, postal_code string, state string, {POSITION}"
 GROUP_CATALOG = "group_id bigint, labels array<string>"

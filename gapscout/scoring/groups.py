@@ -30,8 +30,20 @@ def matching_groups(groups: Groups, categories: Column | str = "categories") ->
 
     Whole labels are compared exactly, so neither 'Fast Food' nor 'food' is 'Food'.
     """
-    match = _test_labels if has_few_labels(groups) else _look_up_labels
-    return match(groups, categories)
+    if not has_few_labels(groups):
+        return groups_of_labels(groups, split_categories(categories))
+    matches = (F.when(has_label(categories, groups[slug]), F.lit([slug])).otherwise(F.array()) for slug in groups)
+    return F.concat(*matches)
+
+
+def groups_of_labels(groups: Groups, held: Column) -> Column:
+    """The slugs of the groups that have one of the labels in an array."""
+    slugs_by_label: dict[str, list[str]] = {}
+    for slug, labels in groups.items():
+        for label in labels:
+            slugs_by_label.setdefault(label, []).append(slug)
+    lookup = F.from_json(F.lit(json.dumps(slugs_by_label)), "map<string, array<string>>")
+    return F.array_distinct(F.flatten(F.transform(held, lambda label: F.coalesce(lookup[label], F.array()))))
 
 
 def with_group(listings: DataFrame, groups: Groups) -> DataFrame:
@@ -99,18 +111,3 @@ def in_passes(groups: DataFrame, per_pass: int = GROUPS_PER_PASS) -> Iterator[Gr
     yield dict(itertools.islice(rows, per_pass))
     while batch := dict(itertools.islice(rows, per_pass)):
         yield batch
-
-
-def _test_labels(groups: Groups, categories: Column | str) -> Column:
-    matches = (F.when(has_label(categories, groups[slug]), F.lit([slug])).otherwise(F.array()) for slug in groups)
-    return F.concat(*matches)
-
-
-def _look_up_labels(groups: Groups, categories: Column | str) -> Column:
-    slugs_by_label: dict[str, list[str]] = {}
-    for slug, labels in groups.items():
-        for label in labels:
-            slugs_by_label.setdefault(label, []).append(slug)
-    lookup = F.from_json(F.lit(json.dumps(slugs_by_label)), "map<string, array<string>>")
-    slugs = F.transform(split_categories(categories), lambda label: F.coalesce(lookup[label], F.array()))
-    return F.array_distinct(F.flatten(slugs))

@@ -83,8 +83,7 @@ def build_market(
 
 def market_of_joined(joined: DataFrame, areas: DataFrame, groups: Groups) -> Market:
     """The market of given candidate ``areas``, supplied by listings already matched to profiles."""
-    listings = joined.withColumn("categories", F.concat_ws(", ", "categories"))
-    supply = pool_by_postal_code(supply_by_area(listings, groups))
+    supply = pool_by_postal_code(supply_by_area(joined, groups))
     return Market(materialize(areas.join(supply, list(AREA))), groups)
 
 

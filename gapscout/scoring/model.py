@@ -62,17 +62,21 @@ class OpportunityModel:
 
     Several ``quantiles`` give one set of rows each, told apart by the column ``quantile``. With
     columns as ``within``, such as the state, each of their values is fitted on its own areas.
+    A ``scaling`` that was already fitted to all of the market's areas spares a pass over them.
     """
 
     market: Market
     quantiles: Sequence[float] = (ANCHOR_QUANTILE,)
     weights: Weights = Weights()
     within: Sequence[str] = ()
+    scaling: Scaling | None = None
 
     @classmethod
-    def of(cls, market: Market, settings: Settings, within: Sequence[str] = ()) -> OpportunityModel:
+    def of(
+        cls, market: Market, settings: Settings, within: Sequence[str] = (), scaling: Scaling | None = None
+    ) -> OpportunityModel:
         """The model with the anchor quantile and the weights of ``settings``."""
-        return cls(market, [settings.anchor_quantile], settings.weights, within)
+        return cls(market, [settings.anchor_quantile], settings.weights, within, scaling)
 
     @cached_property
     def thresholds(self) -> DataFrame:
@@ -83,7 +87,8 @@ class OpportunityModel:
     @cached_property
     def standardized(self) -> Market:
         """The market with each area's z-scores and their length."""
-        areas = standardize(self.market.areas, FEATURES, self.within)
+        areas = self.market.areas
+        areas = standardize(areas, FEATURES, self.within) if self.within else self._scaling.with_zscores(areas)
         return Market(areas.withColumn("z_length", length(ZSCORES)), self.market.groups)
 
     def anchors(self) -> DataFrame:
@@ -113,7 +118,7 @@ class OpportunityModel:
         """Put further areas on the scale that was fitted to the whole market, without changing it."""
         if self.within:
             raise ValueError("only a model of the whole market can score further areas")
-        areas = Scaling.fit(self.market.areas, FEATURES).with_zscores(others.areas)
+        areas = self._scaling.with_zscores(others.areas)
         return self._weigh(self._compare(Market(areas.withColumn("z_length", length(ZSCORES)), others.groups)))
 
     def mart(self) -> DataFrame:
@@ -134,6 +139,10 @@ class OpportunityModel:
     def _scope(self) -> list[str]:
         return ["category_group", *self.within]
 
+    @cached_property
+    def _scaling(self) -> Scaling:
+        return self.scaling or Scaling.fit(self.market.areas, FEATURES)
+
     def _compare(self, standardized: Market) -> DataFrame:
         areas = standardized.areas.drop(*RATIOS, *prefixed("mean", FEATURES), *prefixed("deviation", FEATURES))
         rows = Market(areas, standardized.groups).supply().join(self.ideals, self._scope)

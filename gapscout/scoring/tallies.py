@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.measures import business_success
-from gapscout.functions.text import has_label
+from gapscout.functions.text import has_label, split_categories
 from gapscout.schemas import AREA
-from gapscout.scoring.groups import has_few_labels, matching_groups
+from gapscout.scoring.groups import groups_of_labels, has_few_labels
 from gapscout.settings import Groups
 
 TALLY = ("businesses", "rated", "success_sum")
@@ -54,11 +54,18 @@ def fold_tallies(tallies: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
 def supply_by_area(listings: DataFrame, groups: Groups) -> DataFrame:
     """The map ``own_supply`` of each area that has a clean listing.
 
-    A few groups are tallied side by side, which takes one shuffle less than a row for each.
+    ``categories`` is the staged list of labels or still their text. A few groups are tallied side by
+    side, which takes one shuffle less than a row for each.
     """
+    is_text = dict(listings.dtypes)["categories"] == "string"
     if not has_few_labels(groups):
-        return fold_tallies(tally_supply(listings, matching_groups(groups)))
-    tests = {f"in_{number}": has_label("categories", labels) for number, labels in enumerate(groups.values())}
+        labels = split_categories("categories") if is_text else F.col("categories")
+        return fold_tallies(tally_supply(listings, groups_of_labels(groups, labels)))
+
+    def has_any(labels: Sequence[str]) -> Column:
+        return has_label("categories", labels) if is_text else F.arrays_overlap("categories", F.lit(list(labels)))
+
+    tests = {f"in_{number}": has_any(labels) for number, labels in enumerate(groups.values())}
     tallies = F.array(*(F.expr(f"struct({', '.join(_tally(test))})") for test in tests))
     tested = listings.withColumns(tests | {"success": business_success()})
     return tested.groupBy(*AREA).agg(F.map_from_arrays(F.lit(list(groups)), tallies).alias("own_supply"))

@@ -30,13 +30,13 @@ class SegmentModel:
     runs: Sequence[Clustering]
 
     @classmethod
-    def fit(cls, areas: DataFrame, settings: Settings = DEFAULTS) -> SegmentModel:
-        """Cluster a materialized table of areas, which weigh equally.
+    def fit(cls, areas: DataFrame, settings: Settings = DEFAULTS, scaling: Scaling | None = None) -> SegmentModel:
+        """Cluster a materialized table of areas, which weigh equally, with their ``scaling`` if it is known.
 
         Areas with fewer different profiles than there should be clusters give fewer clusters.
         """
         count = settings.cluster_count
-        scaling = Scaling.fit(areas, settings.cluster_features)
+        scaling = (scaling or Scaling.fit(areas, settings.cluster_features)).of(settings.cluster_features)
         points = scaling.with_vector(areas, "point")
         starts = random_starts(points, [count], settings.cluster_starts, settings.seed)
         if not starts:
@@ -150,7 +150,7 @@ def segment_from_fixed_start(areas: DataFrame, settings: Settings = DEFAULTS) ->
         .select("centre", "point")
     )
     start = np.array([point for _, point in sorted(chosen.collect())])
-    runs = refine(points, [start] if len(start) else [], settled_share=0)
+    runs = refine(points, [start] if len(start) else [])
     labelled = SegmentModel(scaling, runs).label(areas)
     return labelled.selectExpr(*AREA, "cluster_id", "sqrt(squared_distance) AS distance")
 

@@ -1,4 +1,4 @@
-"""What an analyst can set: category groups, score weights, clustering and strictness."""
+"""What an analyst can set: category groups, score weights, clustering, kept columns and strictness."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from typing import Any, NamedTuple
 
-from gapscout.schemas import FEATURES, RATIOS
+from gapscout.schemas import FEATURES, LISTING_FIELDS, PLAIN_TYPES, RATIOS, FieldType
 
 Groups = Mapping[str, Sequence[str]]
 """The labels of each category group, by the group's slug."""
@@ -53,7 +53,10 @@ class Weights(NamedTuple):
 
 @dataclass(frozen=True)
 class Settings:
-    """The settings of one run. ``strict`` fails a job on input that is otherwise set aside."""
+    """The settings of one run. ``strict`` fails a job on input that is otherwise set aside.
+
+    ``kept_columns`` names the fields of the listing files that are staged, in order, with their types.
+    """
 
     groups: Groups = field(default_factory=DEFAULT_GROUPS.copy)
     anchor_quantile: float = ANCHOR_QUANTILE
@@ -63,6 +66,7 @@ class Settings:
     cluster_starts: int = 10
     seed: int = 42
     strict: bool = False
+    kept_columns: Mapping[str, FieldType] = field(default_factory=LISTING_FIELDS.copy)
 
     def __post_init__(self) -> None:
         if not self.groups:
@@ -75,6 +79,15 @@ class Settings:
             raise ValueError("cluster_count and cluster_starts must be positive")
         if not self.cluster_features or not set(self.cluster_features) <= set(FEATURES):
             raise ValueError(f"cluster_features must be some of {FEATURES}")
+        _check_fields(self.kept_columns)
+        _check_fields(LISTING_FIELDS | self.further_columns)
+        if any(self.kept_columns.get(name, kind) != kind for name, kind in LISTING_FIELDS.items()):
+            raise ValueError(f"kept_columns cannot change the types of {LISTING_FIELDS}")
+
+    @property
+    def further_columns(self) -> dict[str, FieldType]:
+        """The kept columns that no job needs, which are staged as they were delivered."""
+        return {name: kind for name, kind in self.kept_columns.items() if name not in LISTING_FIELDS}
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
@@ -89,4 +102,14 @@ class Settings:
         return cls(**values)
 
 
+def _check_fields(fields: Mapping[str, FieldType]) -> None:
+    if not fields or len({name.lower() for name in fields if name.isidentifier()}) < len(fields):
+        raise ValueError(f"kept_columns needs plain names that differ by more than their case: {list(fields)}")
+    for name, kind in fields.items():
+        if isinstance(kind, Mapping):
+            _check_fields(kind)
+        elif kind not in PLAIN_TYPES:
+            raise ValueError(f"kept_columns: {name} must be one of {PLAIN_TYPES} or a table of fields")
+
+
 DEFAULTS = Settings()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gapscout.folders import Folder
 from gapscout.runtime import scratch_folder
+from gapscout.sources.raw_files import readable_name
 
 DELIVERIES = 3
 
@@ -18,7 +19,8 @@ def restore_files(lines: DataFrame, target: Folder) -> Folder:
 
     A file can only have one writer, which streams it from a sort that spills; the files are
     written in parallel and readers split them again. Each is moved into place when complete, so
-    a stream may watch ``target``, which must be on the file system of the shared folder.
+    a stream may watch ``target``, which must be on the file system of the shared folder. A name
+    that Spark could not read is stored as its ``readable_name``.
     """
     written = scratch_folder(lines.sparkSession, "restoring") / "files"
     (
@@ -29,10 +31,12 @@ def restore_files(lines: DataFrame, target: Folder) -> Folder:
         .options(compression="none", maxRecordsPerFile=0)
         .text(written.path)
     )
+
+    def place_of(part: str) -> Folder:
+        return target / readable_name(unquote(part.split("/")[0].removeprefix("file_name=")))
+
     target.create()
-    for part in written.find("file_name=*/part-*"):
-        name = unquote(part.split("/")[0].removeprefix("file_name="))
-        written.move(part, target / name)
+    written.move_all("file_name=*/part-*", place_of)
     return target
 
 

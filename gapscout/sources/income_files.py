@@ -14,9 +14,8 @@ from gapscout.folders import Folder
 from gapscout.functions.evaluation import once
 from gapscout.functions.text import is_blank, normalize_header
 from gapscout.operators.joins import lookup_join
-from gapscout.runtime import materialize
 from gapscout.schemas import INCOME_FIELDS
-from gapscout.sources.raw_files import bad_lines, good_records, read_lines
+from gapscout.sources.raw_files import bad_lines, first_lines, good_records, read_lines
 
 # One field: in double quotes, which are doubled inside it, or without any quote or comma.
 FIELD = r'"(?:[^"]+|"")*+"|[^",]*'
@@ -26,15 +25,15 @@ WHOLE_NUMBER = r"\A *[-+]?[0-9]+(?:\.0*)? *\z"
 DECIMAL_NUMBER = r"\A *[-+.0-9]+ *\z"
 
 
-def decode_income_lines(lines: DataFrame) -> DataFrame:
-    """Give each line of ``read_lines`` the typed income fields and a ``verdict``.
+def decode_income_lines(source: Folder) -> DataFrame:
+    """Give each line of a file or folder the typed income fields and a ``verdict``.
 
     The verdict is ``good``, ``blank``, ``header`` (also where it is repeated), ``bad`` (broken
     quoting, too many fields or an unreadable number) or, for all lines of a file that lacks a
     needed column, ``refused``. The text is kept for headers and bad lines only.
     """
     typed = (
-        lookup_join(lines, materialize(_layouts(lines)), ["file_name"])
+        lookup_join(read_lines(source), _layouts(source), ["file_name"])
         .withColumn("fields", once(_split_fields(F.col("line_text"))))
         .selectExpr("*", *(f"get(fields, at_{name} - 1) AS field_{name}" for name in INCOME_FIELDS))
         .selectExpr("*", *(f"{_unquoted(f'field_{name}')} AS given_{name}" for name in INCOME_FIELDS))
@@ -56,7 +55,7 @@ def decode_income_lines(lines: DataFrame) -> DataFrame:
 
 def read_income_records(source: Folder) -> DataFrame:
     """The good records of a file or folder, for analyses that need no account of the rest."""
-    return good_records(decode_income_lines(read_lines(source)))
+    return good_records(decode_income_lines(source))
 
 
 def unreadable_input(decoded: DataFrame) -> dict[str, DataFrame]:
@@ -70,20 +69,9 @@ def unreadable_input(decoded: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file: its first line as ``header``, that line's width and each needed column's place or 0.
-
-    Only lines that name the first needed column can be a usable header. Blanking all others
-    lets a hash aggregate reduce each split to a handful of rows before the first is picked.
-    """
-    needed = next(iter(INCOME_FIELDS))
-    headers = (
-        lines.where("position.split = 0")
-        .groupBy("file_name", F.expr(f"IF(line_text ILIKE '%{needed}%', line_text, '') AS text"))
-        .agg(F.min("position.line").alias("line"))
-        .groupBy("file_name")
-        .agg(F.min_by("text", "line").alias("header"))
-    )
+def _layouts(source: Folder) -> DataFrame:
+    """Per file: its first line as ``header``, that line's width and each needed column's place or 0."""
+    headers = first_lines(source).withColumnRenamed("line_text", "header")
     names = F.transform(F.expr(f"transform(fields, field -> {_unquoted('field')})"), normalize_header)
     return headers.withColumn("fields", _split_fields(F.col("header"))).withColumn("names", names).selectExpr(
         "file_name",

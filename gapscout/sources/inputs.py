@@ -23,6 +23,14 @@ class Inputs:
         """One delivery of business records, in ``src_order``, decoded but not cleaned."""
         return self._read("listings", schemas.RAW_LISTINGS)
 
+    def located_listings(self) -> DataFrame:
+        """The ``listings`` with their ``latitude`` and ``longitude``."""
+        return self._read("listings", f"{schemas.RAW_LISTINGS}, {schemas.POSITION}")
+
+    def area_centres(self) -> DataFrame:
+        """A gazetteer of the positions of areas, in which a larger ``centre_id`` is more recent."""
+        return self._read("area_centres", schemas.AREA_CENTRES)
+
     def listing_updates(self) -> DataFrame:
         """The feed of new, changed and removed businesses that follows that delivery."""
         return self._read("listing_updates", schemas.LISTING_UPDATES)

@@ -12,14 +12,16 @@ rewrites of the line close both gaps:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.evaluation import once
 from gapscout.functions.text import is_blank
 from gapscout.operators.joins import lookup_join
-from gapscout.runtime import materialize
-from gapscout.schemas import LISTING_FIELDS
+from gapscout.runtime import materialize, store
+from gapscout.schemas import LISTING_FIELDS, FieldType
 from gapscout.sources.raw_files import good_records
 from gapscout.sources.tables import Table
 
@@ -40,17 +42,19 @@ FITTING_NUMBERS = {
 }
 
 
-def decode_listing_lines(lines: DataFrame) -> DataFrame:
+def decode_listing_lines(lines: DataFrame, further: Mapping[str, FieldType] | None = None) -> DataFrame:
     """Add the typed listing fields and a ``verdict`` of good, bad or blank to each ``line_text``.
 
     A line is good if it is exactly one JSON object whose listing fields fit their types. Text
     fields also take integers, and numbers may be quoted. The text is kept for bad lines only.
+    Any ``further`` fields come in a struct of that name; one that does not fit is null.
     """
-    declared = ", ".join(f"` {name}`: string" for name in LISTING_FIELDS)
     given = {name: f"record.` {name}`" for name in LISTING_FIELDS}
-    typed = _json_objects(lines, f"struct<{declared}, closing: string>").selectExpr(
-        "*", *(f"{_typed(given[name], kind)} AS {name}" for name, kind in LISTING_FIELDS.items())
+    typed = _json_objects(lines, f"struct<{_marked([*LISTING_FIELDS, *(further or ())])}, closing: string>").select(
+        "*", *(_typed(F.col(given[name]), kind).alias(name) for name, kind in LISTING_FIELDS.items())
     )
+    if further:
+        typed = typed.withColumn("further", _typed_fields(F.col("record"), further))
     fits = " AND ".join(f"({given[name]} IS NULL OR {name} IS NOT NULL)" for name in given)
     verdict = (
         F.when(F.expr(f"record IS NOT NULL AND {fits}"), "good")
@@ -66,7 +70,7 @@ def decode_listing_lines(lines: DataFrame) -> DataFrame:
 
 def load_whole_files(lines: DataFrame, table: Table) -> DataFrame:
     """Store the records of the files that have no bad line, and report on every file."""
-    decoded = materialize(decode_listing_lines(lines))
+    decoded = store(decode_listing_lines(lines), "decoded-listings")
     counts = decoded.groupBy("file_name").agg(
         *(F.expr(f"count_if(verdict = '{kind}') AS {kind}_lines") for kind in ("good", "bad", "blank"))
     )
@@ -136,7 +140,18 @@ def _json_objects(lines: DataFrame, record_type: str) -> DataFrame:
     )
 
 
-def _typed(value: str, kind: str) -> str:
-    """SQL for a marked value as ``kind``, or null if it does not fit."""
-    number = f"IF({value} RLIKE r'{FITTING_NUMBERS[kind]}', try_cast(ltrim({value}) AS {kind}), NULL)"
-    return f"IF(startswith({value}, ' '), substr({value}, 2), {number})" if kind == "string" else number
+def _marked(names: Iterable[str]) -> str:
+    """The declaration of fields whose names and values carry the mark."""
+    return ", ".join(f"` {name}`: string" for name in names)
+
+
+def _typed_fields(record: Column, fields: Mapping[str, FieldType]) -> Column:
+    return F.struct(*(_typed(record[f" {name}"], kind).alias(name) for name, kind in fields.items()))
+
+
+def _typed(value: Column, kind: FieldType) -> Column:
+    """A marked value as ``kind``, or null if it does not fit."""
+    if isinstance(kind, Mapping):
+        return F.when(value.startswith("{"), _typed_fields(F.from_json(value, f"struct<{_marked(kind)}>"), kind))
+    number = F.when(value.rlike(FITTING_NUMBERS[kind]), F.ltrim(value).try_cast(kind))
+    return F.when(value.startswith(" "), F.substr(value, F.lit(2))).otherwise(number) if kind == "string" else number

@@ -5,22 +5,28 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Collection
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gapscout.folders import Folder
+from gapscout.operators.ranking import rank_within
+from gapscout.runtime import concurrently, materialize
 from gapscout.schemas import AREA
 from gapscout.sources.tables import SnapshotTable, Table
 
 MAX_FOLDER_NAME = 100
+RERUNS = "_reruns"
 
 
 class MartStore:
     """Marts in subfolders ``mart=<slug>``, best areas first in the order of the file names.
 
     A large mart is sorted and written by many tasks. Every row also holds its exact slug as
-    ``category_group``, since not every slug can be the name of a folder.
+    ``category_group``, since not every slug can be the name of a folder. A mart that is published
+    again on its own gets a snapshot within the current publication, which then takes precedence.
     """
 
     def __init__(self, folder: Folder) -> None:
@@ -31,6 +37,8 @@ class MartStore:
 
     def mart_folder(self, slug: str) -> Folder:
         """Where one group's current mart lies."""
+        if (rerun := self._rerun(_folder_name(slug))).is_complete():
+            return rerun.current_folder()
         return self._snapshots.current_folder() / f"mart={_folder_name(slug)}"
 
     def publish(self, rows: DataFrame, slugs: Collection[str]) -> None:
@@ -38,16 +46,59 @@ class MartStore:
         self._snapshots.replace(_arranged(rows, slugs), partition_by="mart")
 
     def republish(self, rows: DataFrame, slugs: Collection[str]) -> None:
-        """Replace the marts of ``slugs`` and leave the files of all other groups as they are."""
-        writer = _arranged(rows, slugs).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._snapshots.current_folder().path, mode="overwrite", partitionBy="mart")
-        filled = rows.agg(F.collect_set("category_group")).first()[0]
-        for slug in set(slugs) - set(filled):
-            Table(self.mart_folder(slug)).replace(rows.limit(0))
+        """Replace the marts of ``slugs``, each at once, and leave the files of all other groups as they are."""
+        rows = materialize(rows) if len(slugs) > 1 else rows
+        for slug in slugs:
+            self._rerun(_folder_name(slug)).replace(_one_mart(rows, slug))
 
     def read(self) -> DataFrame:
         """The rows of all current marts. A filter on ``category_group`` skips the other groups' data."""
-        return self._snapshots.read().drop("mart")
+        started = (self._snapshots.current_folder() / RERUNS).find("*")
+        reruns = [name for name in started if self._rerun(name).is_complete()]
+        others = self._snapshots.read()
+        if reruns:
+            others = others.where(~F.regexp_extract("_metadata.file_path", "/mart=([^/]*)/[^/]*$", 1).isin(reruns))
+        return reduce(DataFrame.unionByName, (self._rerun(name).read() for name in reruns), others.drop("mart"))
+
+    def export(self, folder: Folder, slugs: Collection[str]) -> None:
+        """Copy marts to paths in ``folder`` that never change, replacing the earlier copies whole.
+
+        A group that has no mart gets no export, and one that it had is emptied.
+        """
+        rows, targets = self.read(), {slug: Table(folder / export_name(slug)) for slug in slugs}
+        due = [slug for slug, target in targets.items() if self.mart_folder(slug).exists() or target.folder.exists()]
+        folder.create()
+        copies = (partial(targets[slug].replace, _one_mart(rows, slug).drop("category_group")) for slug in due)
+        concurrently(folder.spark, *copies)
+
+    def _rerun(self, name: str) -> SnapshotTable:
+        return SnapshotTable(self._snapshots.current_folder() / RERUNS / name)
+
+
+def export_name(slug: str) -> str:
+    """The name of a mart's export."""
+    return f"opportunity_mart_{_folder_name(slug)}.parquet"
+
+
+def read_exports(folder: Folder, slugs: Collection[str], schema: StructType) -> DataFrame:
+    """The rows of the exported marts, each with its ``row_position`` in the order of the stored files."""
+
+    def exported(slug: str) -> DataFrame:
+        export = folder / export_name(slug)
+        paths = [export.path] if export.exists() else []
+        return folder.spark.read.schema(schema).parquet(*paths).select(
+            F.lit(slug).alias("category_group"),
+            F.lit(export_name(slug)).alias("export_name"),
+            F.struct("_metadata.file_name", "_metadata.row_index").alias("place"),
+            *schema.names,
+        )
+
+    rows = rank_within(reduce(DataFrame.union, map(exported, slugs)), ["category_group"], ["place"], "row_position")
+    return rows.select("category_group", "export_name", "row_position", *schema.names)
+
+
+def _one_mart(rows: DataFrame, slug: str) -> DataFrame:
+    return rows.where(F.col("category_group") == slug).orderBy(F.desc("opportunity_score"), *AREA)
 
 
 def _arranged(rows: DataFrame, slugs: Collection[str]) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from gapscout.folders import Folder
 from gapscout.runtime import concurrently
@@ -20,6 +21,13 @@ class RejectedInputError(ValueError):
     """A strict job met input that it would otherwise have set aside."""
 
 
+def reject(message: str, strict: bool) -> None:
+    """Report unusable input, or fail over it."""
+    if strict:
+        raise RejectedInputError(message)
+    log.warning(message)
+
+
 @dataclass(frozen=True)
 class Quarantine:
     """A folder with one table of rejected rows for each reason."""
@@ -44,10 +52,7 @@ class Quarantine:
             concurrently(self.folder.spark, job, partial(self.set_aside, **rejected))
 
     def _report(self, reason: str, rows: DataFrame) -> None:
-        table = Table(self.folder / reason)
-        table.replace(rows)
-        if count := table.read().count():
-            message = f"{reason}: {count} rows set aside in {table.folder.path}"
-            if self.strict:
-                raise RejectedInputError(message)
-            log.warning(message)
+        table, written = Table(self.folder / reason), Observation()
+        table.replace(rows.observe(written, F.count("*").alias("rows")))
+        if count := written.get.get("rows"):
+            reject(f"{reason}: {count} rows set aside in {table.folder.path}", self.strict)

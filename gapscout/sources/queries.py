@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapscout.runtime import concurrently, materialize, scratch_folder
+from gapscout.runtime import concurrently, scratch_folder, store
 from gapscout.sources.income_files import decode_income_lines, unreadable_input
 from gapscout.sources.inputs import Inputs
 from gapscout.sources.listing_files import decode_listing_lines, field_census, load_whole_files
@@ -51,7 +51,7 @@ def read_income_files(spark: SparkSession, data_dir: str, strict: bool = False)
     One uncleaned row per readable data line, with the name of its file. With ``strict``, anything
     unreadable fails the job.
     """
-    decoded = materialize(decode_income_lines(read_lines(Inputs(spark, data_dir).income_files())))
+    decoded = store(decode_income_lines(Inputs(spark, data_dir).income_files()), "decoded-income")
     Quarantine(scratch_folder(spark, "rejected"), strict).set_aside(**unreadable_input(decoded))
     return good_records(decoded)
 

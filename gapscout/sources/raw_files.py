@@ -2,27 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gapscout.folders import Folder
+from gapscout.runtime import scratch_folder
+from gapscout.sources.quarantine import reject
+from gapscout.sources.tables import Table
+
+# Spark skips files with these names or cannot open them. They are stored percent-encoded, after a prefix.
+UNREADABLE_NAME = re.compile(r"\A[_.]|:|\._COPYING_\Z")
+ESCAPED = "escaped~"
+
+# What writers and file systems leave beside data files.
+MARKER_NAME = re.compile(r"_SUCCESS|_(common_)?metadata|_(started|committed)_.*|\..*\.crc|\.DS_Store")
 
 # File metadata spells names as in a URI, where a plus sign stands for itself.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+STORED_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+UNESCAPED_NAME = f"try_url_decode(substr({STORED_NAME}, {len(ESCAPED) + 1}))"
+FILE_NAME = f"nvl(IF(startswith(_metadata.file_name, '{ESCAPED}'), {UNESCAPED_NAME}, NULL), {STORED_NAME}) AS file_name"
 
 # Less text than the first is not worth a task. With the second for every core, Spark splits evenly.
 MIN_BYTES_PER_TASK = 2**20
 EVEN_BYTES_PER_CORE = 64 * 2**20
+UNSPLIT_BYTES = 2**37
+
+
+def readable_name(name: str) -> str:
+    """The name under which a file must be stored for the readers here to report it as ``name``."""
+    if UNREADABLE_NAME.search(name) or name.startswith(ESCAPED):
+        return ESCAPED + quote(name, safe="").replace("_", "%5F")
+    return name
 
 
-def check_source(name: str, source: Folder) -> DataFrame:
+def check_source(name: str, source: Folder, strict: bool = False) -> DataFrame:
     """Describe a source's data files in one row; fail if it is missing or holds no bytes.
 
-    Only the file listing is read, never the content.
+    Only the file listing is read, never the content. Files that Spark would skip for their name are
+    reported, unless they are markers or checksums, and fail the job if it is ``strict``.
     """
     if not source.exists():
         raise FileNotFoundError(f"source {name!r} is missing: {source.path}")
-    files = source.spark.read.format("binaryFile").load(source.path)
+    if skipped := [file for file in source.file_names("{[_.]*,*._COPYING_}") if not MARKER_NAME.fullmatch(file)]:
+        reject(f"source {name!r} has {len(skipped)} files that are not read until renamed: {min(skipped)}", strict)
+    files = _listing(source)
     manifest = files.agg(
         F.lit(name).alias("source"),
         F.count("*").alias("file_count"),
@@ -34,6 +61,29 @@ def check_source(name: str, source: Folder) -> DataFrame:
     return manifest
 
 
+def source_fingerprint(source: Folder) -> int:
+    """A number that changes when a data file is added, removed, renamed or written again."""
+    return _listing(source).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def first_lines(source: Folder) -> DataFrame:
+    """The ``file_name`` and first ``line_text`` of each file, without reading the rest.
+
+    Each file gets a task of its own, which stops after one row. That is the half of ``limit`` that runs
+    per task, for which the DataFrame API has no name.
+    """
+    session = source.spark.newSession()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{setting}", UNSPLIT_BYTES)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = session.read.text(source.path).where("_metadata.file_block_start = 0").selectExpr(FILE_NAME, "value")
+    per_task = lines.limit(1)._jdf.queryExecution().analyzed().child()
+    firsts = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset").ofRows(session._jsparkSession, per_task)
+    table = Table(scratch_folder(source.spark, "first-lines") / "rows")
+    table.replace(DataFrame(firsts, session).toDF("file_name", "line_text").hint("rebalance"))
+    return table.read()
+
+
 def read_lines(source: Folder) -> DataFrame:
     """The ``file_name``, ``position`` and ``line_text`` of each line of a file or flat folder.
 
@@ -54,9 +104,17 @@ def read_lines(source: Folder) -> DataFrame:
     return lines.repartition(tasks, "position") if tasks > 1 and size < cores * EVEN_BYTES_PER_CORE else lines
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of landing files that takes them however old their timestamps are.
+
+    By default Spark ignores files a week older than the newest, and moving a file keeps its timestamp.
+    """
+    return spark.readStream.option("maxFileAge", "1000000d")
+
+
 def stream_lines(source: Folder, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
     """The ``file_name`` and ``line_text`` of each line of the files that land in a folder."""
-    reader = source.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
+    reader = file_stream(source.spark).option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.text(source.path).selectExpr(FILE_NAME, "value AS line_text")
 
 
@@ -68,3 +126,7 @@ def good_records(decoded: DataFrame) -> DataFrame:
 def bad_lines(decoded: DataFrame) -> DataFrame:
     """The lines that could not be decoded, as they were delivered."""
     return decoded.where("verdict = 'bad'").select("file_name", "line_text")
+
+
+def _listing(source: Folder) -> DataFrame:
+    return source.spark.read.format("binaryFile").load(source.path).drop("content")

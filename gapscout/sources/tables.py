@@ -5,11 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from gapscout.folders import Folder
+from gapscout.runtime import shuffle_partitions
 
 
 class Table:
@@ -67,17 +69,20 @@ class SnapshotTable:
         if version <= current:
             raise ValueError(f"{self.folder.path} is already at version {current}")
         spare = self.folder / ("green" if side == "blue" else "blue")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(spare.path, partitionBy=partition_by)
-        if partition_by and not spare.find(f"{partition_by}=*"):
-            # Without rows a partitioned write leaves no file that could tell readers the schema.
-            Table(spare).replace(rows.limit(0))
+        self._write(rows, spare, partition_by)
         spare.mark(f"_VERSION_{version}")
         self._written_schema = rows.schema
 
     def read(self) -> DataFrame:
         return _read(self.current_folder(), self._written_schema)
 
+    def _write(self, rows: DataFrame, side: Folder, partition_by: str | None) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(side.path, partitionBy=partition_by)
+        if partition_by and not side.find(f"{partition_by}=*"):
+            # Without rows a partitioned write leaves no file that could tell readers the schema.
+            Table(side).replace(rows.limit(0))
+
     def _latest(self) -> tuple[int, str]:
         markers = (path.split("/_VERSION_") for path in self.folder.find("*/_VERSION_*"))
         return max(((int(version), side) for side, version in markers), default=(-1, ""))
@@ -97,15 +102,16 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store a batch unless it is stored. A half-written one is written again."""
-        part = Table(self.folder / f"batch={batch}")
-        if not part.is_complete():
-            part.replace(rows)
+        if not self._part(batch).is_complete():
+            self._part(batch).replace(rows)
 
     def read(self, batches: range | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those in a range."""
-        wanted = [batch for batch in self.batches() if batches is None or batch in batches]
-        paths = [(self.folder / f"batch={batch}").path for batch in wanted]
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+        """The rows of all complete batches, or of those in a range, for which no others are listed."""
+        wanted = self.batches() if batches is None else [batch for batch in batches if self._part(batch).is_complete()]
+        return self.folder.spark.read.schema(self.schema).parquet(*(self._part(batch).folder.path for batch in wanted))
+
+    def _part(self, batch: int) -> Table:
+        return Table(self.folder / f"batch={batch}")
 
 
 class BucketedTable:
@@ -146,6 +152,35 @@ class BucketedTable:
             self.folder.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+class BucketedSnapshotTable(SnapshotTable):
+    """A ``SnapshotTable`` whose versions are bucketed alike, by default with a bucket per shuffle partition."""
+
+    def __init__(self, folder: Folder, schema: str, key: str, buckets: int | None = None) -> None:
+        super().__init__(folder)
+        self.schema = schema
+        self.key = key
+        self._wanted_buckets = buckets
+
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets, which the first use of the folder fixes."""
+        if not self.folder.find("_BUCKETS_*"):
+            self.folder.mark(f"_BUCKETS_{self._wanted_buckets or shuffle_partitions(self.folder.spark)}")
+        return int(self.folder.find("_BUCKETS_*")[0].rpartition("_")[2])
+
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """Partition rows so that each task writes a single file."""
+        return rows.repartition(self.buckets, self.key)
+
+    def read(self) -> DataFrame:
+        return BucketedTable(self.current_folder(), self.schema, self.key, self.buckets).read()
+
+    def _write(self, rows: DataFrame, side: Folder, partition_by: str | None) -> None:
+        if partition_by:
+            raise ValueError("a bucketed table is not partitioned")
+        BucketedTable(side, self.schema, self.key, self.buckets).replace(rows)
+
+
 def _read(folder: Folder, known_schema: StructType | None) -> DataFrame:
     """Read a Parquet folder, sparing the job that infers its schema if that is known."""
     reader = folder.spark.read

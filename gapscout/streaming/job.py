@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gapscout.folders import Folder
+from gapscout.sources.raw_files import file_stream
 
 
 class StreamJob(ABC):
@@ -44,4 +45,4 @@ class StreamJob(ABC):
         inbox = self.folder / "inbox"
         for delivery in deliveries:
             delivery.write.mode("append").parquet(inbox.path)
-            self.catch_up(inbox.spark.readStream.schema(delivery.schema).parquet(inbox.path))
+            self.catch_up(file_stream(inbox.spark).schema(delivery.schema).parquet(inbox.path))

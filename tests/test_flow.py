@@ -108,6 +108,27 @@ def test_a_run_on_other_files_replaces_everything_and_republishing_only_one_grou
     assert files_in(marts.mart_folder("wine_bars")) == other_files
 
 
+def test_an_edit_that_keeps_the_size_of_a_file_forces_a_rebuild(folder):
+    sources, stages = write_sources(folder), stages_in(folder, cluster_count=1, cluster_starts=1)
+    run_flow(*sources, stages)
+    file = Path(sources[0].path, "a.jsonl")
+    file.write_text(file.read_text().replace("Esk", "Ulm"))
+    run_flow(*sources, stages, resume=True)
+    assert set(rows_of(stages.marts.read(), "city")) == {("ULM",)}
+
+
+def test_the_flow_reports_its_income_records_and_mistyped_kept_columns(folder, caplog):
+    listing_files, income_files = write_sources(folder)
+    stages = stages_in(folder, strict=True, kept_columns={"business_id": "string", "adress": "string"})
+    with caplog.at_level("INFO", "gapscout"):
+        stages.build_profiles(stages.decode_income_files(income_files))
+    assert "made of 16 income records" in caplog.text
+    with pytest.raises(RejectedInputError, match="kept columns adress"):
+        stages.decode_listing_files(listing_files)
+    with pytest.raises(ValueError, match="the marts need these kept columns: categories"):
+        run_flow(listing_files, income_files, stages)
+
+
 # The faulty lines are made up for the test.
 @pytest.mark.parametrize(
     ("reason", "fault"),
@@ -172,6 +193,9 @@ def test_the_example_configuration_shows_the_defaults():
         ({"weights": {"scarcity": -0.25}}, "negative"),
         ({"cluster_count": 0}, "positive"),
         ({"cluster_features": ["stars"]}, "cluster_features"),
+        ({"kept_columns": {"stars": "string"}}, "cannot change the types"),
+        ({"kept_columns": {"Name": "string"}}, "more than their case"),
+        ({"kept_columns": {"hours": {"sunday": "date"}}}, "sunday must be one of"),
         ({"quantile": 0.9}, "unknown settings: quantile"),
     ],
 )

@@ -1,17 +1,21 @@
 """Checking and decoding raw files. The damaged lines are made up for the tests."""
 
 import gzip
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from gapscout import schemas
+from gapscout.cleaning.cities import count_votes_in_files
+from gapscout.plans.stages import Stages
 from gapscout.sources.archive import restore_files
 from gapscout.sources.income_files import decode_income_lines, read_income_records, unreadable_input
 from gapscout.sources.listing_files import decode_listing_lines, field_census
-from gapscout.sources.raw_files import check_source, good_records, read_lines
-from tests.support import frame, rows_of, write_files
+from gapscout.sources.quarantine import RejectedInputError
+from gapscout.sources.raw_files import check_source, first_lines, good_records, read_lines
+from tests.support import frame, physical_plan, rows_of, run_jobs, write_files, write_tables
 
 HEADER = "zipcode,state,agi_stub,n1,n2,mars2"
 
@@ -102,7 +106,7 @@ def test_each_income_file_is_read_by_its_own_header(folder):
 def test_unreadable_income_input_is_reported(folder):
     bad = [HEADER, "1,QB,1,**,1,1", "1,QB,1,1,1,1,", '1,"QB,1', "1.5,QB", "1,QB,3000000000", "1,QB,1,1e3", "1,QB,1,NaN"]
     files = {"a.csv": [HEADER, *bad], "short.csv": ["zipcode,state", "1,QB"], "late.csv": ["", HEADER, "1,QB"]}
-    decoded = decode_income_lines(read_lines(write_files(folder, files)))
+    decoded = decode_income_lines(write_files(folder, files))
     rejected = unreadable_input(decoded)
     assert good_records(decoded).isEmpty()
     assert sorted(row.line_text for row in rejected["bad_income_lines"].collect()) == sorted(bad)
@@ -111,7 +115,7 @@ def test_unreadable_income_input_is_reported(folder):
 
 def test_headers_are_recognized_when_the_cluster_changes_size_between_scans(folder, configure):
     files = {f"{number}.csv": [HEADER, "501,QB"] for number in range(4)}
-    decoded = decode_income_lines(read_lines(write_files(folder, files)))
+    decoded = decode_income_lines(write_files(folder, files))
     configure({"spark.sql.files.minPartitionNum": 1})
     assert rows_of(decoded.groupBy("verdict").count()) == [("good", 4), ("header", 4)]
 
@@ -119,3 +123,53 @@ def test_headers_are_recognized_when_the_cluster_changes_size_between_scans(fold
 def test_a_compressed_spreadsheet_export_is_read(folder):
     Path(folder.path, "a.csv.gz").write_bytes(gzip.compress(f"{HEADER}\r\n501,QB,1,2,3,4\r\n".encode("utf-8-sig")))
     assert rows_of(read_income_records(folder / "a.csv.gz")) == [("a.csv.gz", 501, "QB", 1, 2, 3, 4)]
+
+
+def test_files_keep_names_that_spark_would_skip_or_refuse(spark, tmp_path):
+    names = ["a.jsonl", "_b.jsonl", ".c.jsonl", "2024-01-01T10:00+01 %41.jsonl", "escaped~%41", "d._COPYING_", "_SUCCESS"]
+    data_dir = write_tables(
+        tmp_path,
+        listing_lines=[(number, name, "{}") for number, name in enumerate(names)],
+        income_lines=[(2 * n + at, name, line) for n, name in enumerate(names) for at, line in enumerate([HEADER, "1"])],
+    )
+    readers = ["read_listing_files", "read_income_files", "strict_listing_load"]
+    results = run_jobs(spark, data_dir, [*readers, "validate_sources"])
+    for reader in readers:
+        assert sorted(results[reader].result()["file_name"].to_pylist()) == sorted(names)
+    assert sorted(results["validate_sources"].result()["total_bytes"].to_pylist()) == [7 * 3, 7 * (len(HEADER) + 3)]
+
+
+def test_a_data_file_that_would_be_skipped_is_reported(folder, caplog):
+    write_files(folder, {"a": ["x"], "_SUCCESS": ["done"], ".b.crc": ["x"]})
+    check_source("listings", folder, strict=True)
+    check_source("listings", write_files(folder, {"_b.jsonl": ["{}"]}))
+    assert "1 files that are not read until renamed: _b.jsonl" in caplog.text
+    with pytest.raises(RejectedInputError, match="_b.jsonl"):
+        check_source("listings", folder, strict=True)
+
+
+def test_headers_are_found_without_reading_on(folder):
+    # The archive is cut off far behind its header, so reading it to the end would fail.
+    body = random.Random(0).randbytes(30_000_000).hex("\n", 20)
+    Path(folder.path, "a.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{body}".encode(), 0)[:-100])
+    assert rows_of(first_lines(write_files(folder, {"b.csv": ["b", "c"]}))) == [("a.csv.gz", HEADER), ("b.csv", "b")]
+
+
+def test_decoded_listings_are_read_by_column_and_tallied_without_a_sort(folder):
+    source = write_files(folder / "raw", {"a.jsonl": ['{"postal_code": "1", "city": "Esk"}']})
+    plan = physical_plan(count_votes_in_files(Stages(folder / "staging", folder / "marts").decode_listing_files(source)))
+    before_shuffle = plan.rpartition("Exchange")[2]
+    assert "HashAggregate" in before_shuffle and "Sort" not in before_shuffle
+    assert "FileScan parquet" in before_shuffle and "business_id" not in before_shuffle
+
+
+def test_further_fields_are_null_unless_they_fit(spark):
+    further = {"is_open": "bigint", "verdict": "string", "hours": {"sunday": "string"}}
+    cases = {
+        r'{"is_open": "1", "verdict": 7, "hours": {"sunday": "x", "sunday": "\"9\\", "a": 1}}': (1, "7", ('"9\\',)),
+        '{"is_open": 1.5, "verdict": [], "hours": {"sunday": true, "Sunday": "x"}}': (None, None, (None,)),
+        r'{"Is_open": 1, "hours": "{\"sunday\": \"x\"}"}': (None, None, None),
+        '{"hours": [{"sunday": "x"}]}': (None, None, None),
+    }
+    decoded = decode_listing_lines(lines(spark, *cases), further).orderBy("line_id").collect()
+    assert [(row.verdict, row.further) for row in decoded] == [("good", values) for values in cases.values()]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapscout.runtime import materialize, scratch_folder, shared_folder
-from gapscout.sources.marts import MartStore
+from gapscout.sources.marts import MartStore, export_name
 from gapscout.sources.quarantine import Quarantine, RejectedInputError
 from gapscout.sources.tables import BatchTable, SnapshotTable
 from tests.support import files_in, frame, rows_of
@@ -117,3 +117,26 @@ def test_rejected_rows_are_stored_and_reported(spark, folder, caplog):
 def test_a_strict_job_does_not_start_when_rows_are_rejected(spark, folder):
     with pytest.raises(RejectedInputError, match="odd_rows: 2 rows"):
         Quarantine(folder, strict=True).guard(lambda: pytest.fail("the job ran"), odd_rows=spark.range(2))
+
+
+def test_a_stopped_republication_leaves_the_earlier_mart_readable(spark, folder):
+    marts = MartStore(folder)
+    marts.publish(mart_rows(spark, {"a": 3, "007": 3}), ["a", "007"])
+    failing = mart_rows(spark, {"007": 9}).withColumn("state", F.expr("IF(postal_code < 8, state, raise_error('full'))"))
+    for size in (3, 2):
+        with pytest.raises(Exception, match="full"):
+            marts.republish(failing, ["007"])
+        assert mart_sizes(MartStore(folder)) == {"a": 3, "007": size}
+        marts.republish(mart_rows(spark, {"007": 2}), ["007"])
+    for _ in range(2):
+        marts.publish(mart_rows(spark, {"007": 5}), ["007"])
+        assert mart_sizes(MartStore(folder)) == {"007": 5}
+
+
+def test_an_export_keeps_its_path_and_is_current_after_every_run(spark, folder):
+    marts, exports = MartStore(folder / "marts"), folder / "new" / "exports"
+    for sizes in ({"a": 5, "b": 1}, {"a": 3, "b": 2}, {"a": 4}):
+        marts.publish(mart_rows(spark, sizes), "abc")
+        marts.export(exports, "abc")
+        stored = {path.name: pq.read_table(path).num_rows for path in Path(exports.path).iterdir()}
+        assert stored == {export_name(slug): sizes.get(slug, 0) for slug in "ab"}

@@ -2,6 +2,8 @@
 
 import json
 import math
+import os
+import time
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -108,3 +110,17 @@ def test_the_shortlist_is_complete_after_each_batch(spark, folder):
     job = LiveShortlist(folder, profiles, length=2)
     job.replay([updates(spark, update(2, day=2, business_id="new", postal_code="3", stars=5.0))])
     assert rows_of(job.read(), "score_rank", "postal_code", "current_supply") == [(1, "00003", 1), (2, "00001", 1)]
+
+
+def test_a_file_that_lands_with_an_old_timestamp_is_staged_once(spark, folder):
+    cities = Table(folder / "cities")
+    cities.replace(frame(spark, [], "postal_code string, city_consensus string"))
+    inbox = write_files(folder / "inbox", {"fresh": [json.dumps(LISTING)]})
+    job = ListingIntake(folder, cities)
+    job.catch_up(stream_lines(inbox))
+
+    write_files(inbox, {"old": [json.dumps(LISTING | {"business_id": "old"})]})
+    os.utime(Path(inbox.path, "old"), (time.time() - 365 * 86_400,) * 2)
+    for _ in range(2):
+        job.catch_up(stream_lines(inbox))
+    assert rows_of(job.read(), "business_id") == [("b",), ("old",)]

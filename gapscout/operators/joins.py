@@ -16,6 +16,7 @@ LOOKUP_BYTES = ("spark.gapscout.broadcast.lookupBytes", 64 * 2**20)
 SUMMARY_ROWS = ("spark.gapscout.broadcast.summaryRows", 20_000)
 
 MIN_ROWS_PER_SALT = 100
+SALTS_PER_TASK = 4
 HOT_KEY_PROBE = 0.01
 STREAM_PARTS = 16
 
@@ -68,11 +69,11 @@ def salted_join(
     counts: DataFrame | None = None,
     rows_per_salt: int = MIN_ROWS_PER_SALT,
 ) -> DataFrame:
-    """A shuffle join in which no key sends more than about half a task's share of facts to one task.
+    """A shuffle join in which no key sends more than a fraction of a task's share of facts to one task.
 
     ``counts`` is a stored table of the keys and their number of facts, as ``count``. Without it
     the facts are read once more to estimate those. A hot key is split into parts of at least
-    ``rows_per_salt`` facts. There cannot be more hot keys than twice the number of tasks.
+    ``rows_per_salt`` facts. There cannot be more hot keys than ``SALTS_PER_TASK`` for each task.
 
     The counts only steer where rows go, never which rows match. A fact's part follows from its
     input partition, which separates exact copies, and its numbers. It does not depend on the
@@ -83,7 +84,7 @@ def salted_join(
         probe = facts.select(*keys).sample(HOT_KEY_PROBE, seed=0)
         counts = materialize(probe.groupBy(*keys).agg((F.count("*") / HOT_KEY_PROBE).alias("count")))
     [[total]] = counts.agg(F.sum("count")).collect()
-    share = max(rows_per_salt, (total or 0) / (2 * shuffle_partitions(spark)))
+    share = max(rows_per_salt, (total or 0) / (SALTS_PER_TASK * shuffle_partitions(spark)))
 
     # Equal keys only hash alike if they have the same type.
     types = facts.schema.toNullable()

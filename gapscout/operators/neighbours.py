@@ -4,7 +4,8 @@ About the square root of the rows become pivots, and each row lives in the cell
 pivot, so crowded regions get more cells. A row first searches its own cell. The worst match it
 finds there sets a radius, and it then visits every other cell whose border lies within
 ``reach`` times that radius. A reach of 1 is exact; the default finds about 97% of the true
-matches for a small part of the work.
+matches for a small part of the work. A task meets a bounded number of a cell's residents and
+visitors, however crowded the cell is.
 """
 
 from __future__ import annotations
@@ -15,20 +16,21 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.measures import length
-from gapscout.operators.joins import lookup_join
+from gapscout.operators.joins import lookup_join, summary
 from gapscout.operators.ranking import top_within
-from gapscout.runtime import materialize
+from gapscout.runtime import materialize, shuffle_partitions, store
 
 # Tasks get this module's helpers with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REACH = 0.45
-MAX_PIVOTS = 100_000
+ROWS_PER_TASK = 20_000
 SCORES_PER_BLOCK = 2**21
 
 RESOLUTION = 1e-7
@@ -36,7 +38,12 @@ RESOLUTION = 1e-7
 
 
 def most_similar(
-    frame: DataFrame, keys: Sequence[str], vector: Sequence[str], count: int, reach: float = REACH
+    frame: DataFrame,
+    keys: Sequence[str],
+    vector: Sequence[str],
+    count: int,
+    reach: float = REACH,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Rows of ``keys``, ``match_rank``, ``match_<key>`` and the pair's true ``similarity``.
 
@@ -51,7 +58,7 @@ def most_similar(
     )
     searched = materialize(top_within(points, ["direction"], ["id"], count + 1, "copy"))
     total, most_copies = searched.selectExpr("count(*)", "nvl(max(copy), 0)").first()
-    candidates = _search(searched.select("id", "unit"), total, count, reach)
+    candidates = search_cells(searched.select("id", "unit"), total, count, reach, rows_per_task)
     if most_copies > count:
         further = points.join(searched, "id", "left_anti")
         firsts = searched.where(f"copy <= {count}").selectExpr("direction", "id AS match")
@@ -64,9 +71,9 @@ def most_similar(
     return best.selectExpr(*keys, "int(match_rank) AS match_rank", *match_keys, "similarity")
 
 
-def _search(points: DataFrame, total: int, count: int, reach: float) -> DataFrame:
-    """Candidate rows of ``id``, ``match`` and ``similarity``, at most ``count`` per visited cell."""
-    pivot_count = min(math.isqrt(total), total // (4 * count), MAX_PIVOTS) + 1
+def search_cells(points: DataFrame, total: int, count: int, reach: float, rows_per_task: int) -> DataFrame:
+    """Candidate rows of ``id``, ``match`` and ``similarity``, about ``count`` per part of a visited cell."""
+    pivot_count = min(math.isqrt(total), total // (4 * count)) + 1
     drawn = points.orderBy(F.xxhash64("id")).limit(pivot_count).collect()
     pivots = points.sparkSession.sparkContext.broadcast(np.unique([row.unit for row in drawn], axis=0))
 
@@ -78,22 +85,29 @@ def _search(points: DataFrame, total: int, count: int, reach: float) -> DataFram
     def plan_visits(cell: pa.Table) -> pa.Table:
         return _plan_visits(cell, pivots.value, count, reach)
 
-    def match(visits: pa.Table) -> pa.Table:
-        return _match(visits, count)
+    def match(meeting: pa.Table) -> pa.Table:
+        return _match(meeting, count)
 
     key = points.schema["id"].dataType.simpleString()
     placed = f"id {key}, unit array<double>, cell bigint"
-    return (
-        points.mapInArrow(settle, placed)
-        .groupBy("cell")
-        .applyInArrow(plan_visits, f"{placed}, at_home boolean, to_beat double")
-        .groupBy("cell")
-        .applyInArrow(match, f"id {key}, match {key}, similarity double")
-    )
+    settled = materialize(points.mapInArrow(settle, placed))
+    parts = summary(settled.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_task).alias("parts")))
+    homes = settled.join(parts, "cell").groupBy("cell", F.expr("pmod(hash(id), parts) AS part"))
+    visits = store(homes.applyInArrow(plan_visits, f"{placed}, to_beat double"), "visits")
+    shifts = summary(visits.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_task).alias("shifts")))
+
+    def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
+        dealt = f"pmod(hash(id), {own}s) AS {own}", f"explode(sequence(0, {every}s - 1)) AS {every}"
+        return rows.join(parts, "cell").join(shifts, "cell").selectExpr(*rows.columns, *dealt)
+
+    tile = ["cell", "part", "shift"]
+    meetings = tiled(visits, "shift", "part").unionByName(tiled(settled, "part", "shift"), allowMissingColumns=True)
+    meetings = meetings.repartition(shuffle_partitions(points.sparkSession), *tile).groupBy(*tile)
+    return meetings.applyInArrow(match, f"id {key}, match {key}, similarity double").where("id != match")
 
 
 def _plan_visits(cell: pa.Table, pivots: np.ndarray, count: int, reach: float) -> pa.Table:
-    """Repeat each row of a cell for every cell that it has to search, its own included."""
+    """Repeat each row of a part of a cell for every cell that it has to search, its own included."""
     units, home = _units(cell), cell["cell"][0].as_py()
     to_beat = np.full(len(units), -np.inf)
     if len(units) > count:
@@ -113,27 +127,27 @@ def _plan_visits(cell: pa.Table, pivots: np.ndarray, count: int, reach: float) -
             "id": cell["id"].take(rows),
             "unit": cell["unit"].take(rows),
             "cell": cells,
-            "at_home": cells == home,
             "to_beat": to_beat[rows] - 1e-12,
         }
     )
 
 
-def _match(visits: pa.Table, count: int) -> pa.Table:
-    """Each visitor's best matches among the rows at home in the cell, if good enough to matter."""
-    units, to_beat = _units(visits), visits["to_beat"].to_numpy()
-    residents = np.flatnonzero(visits["at_home"].to_numpy())
-    found = []
-    for block, scores in _scores(units, units[residents]):
-        row, column = np.nonzero(scores >= to_beat[block, None])
-        visitor, resident, similarity = row + block.start, residents[column], scores[row, column]
-        order = np.lexsort((-similarity, visitor))
-        order = order[visitor[order] != resident[order]]
-        place = np.arange(len(order)) - np.searchsorted(visitor[order], visitor[order])
-        best = order[place < count]
-        found.append((visitor[best], resident[best], similarity[best]))
+def _match(meeting: pa.Table, count: int) -> pa.Table:
+    """Each visitor's best matches among the residents, which have no ``to_beat``, if good enough to matter.
+
+    A visitor may meet itself, so it gets one match more than it needs.
+    """
+    visitors, residents = (meeting.filter(test(meeting["to_beat"])) for test in (pc.is_valid, pc.is_null))
+    to_beat = visitors["to_beat"].to_numpy()
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    for block, scores in _scores(_units(visitors), _units(residents)) if len(visitors) and len(residents) else ():
+        row, resident = np.nonzero(scores >= to_beat[block, None])
+        similarity = scores[row, resident]
+        order = np.lexsort((-similarity, row))
+        best = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) <= count]
+        found.append((row[best] + block.start, resident[best], similarity[best]))
     visitor, resident, similarity = map(np.concatenate, zip(*found))
-    return pa.table({"id": visits["id"].take(visitor), "match": visits["id"].take(resident), "similarity": similarity})
+    return pa.table({"id": visitors["id"].take(visitor), "match": residents["id"].take(resident), "similarity": similarity})
 
 
 def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.operators.joins import lookup_join
-from gapscout.runtime import materialize
+from gapscout.runtime import materialize, shuffle_partitions
 
 MAX_EDITS = 2
 CROWD = 100
+NAMES_PER_PART = 100
 
 # Where a third of a name can lie in another that is `extra` characters longer, as
 # (extra, third, shift): the first stays, the last moves by `extra`, the middle by at most one.
@@ -40,7 +41,11 @@ def link_similar_names(names: DataFrame, scope: str, name: str, crowd: int = CRO
         blocks.groupBy("block")
         .agg(F.expr("count(*) AS names"), F.expr("max(length(name)) AS longest"), F.expr("any(own) AS owned"))
         .where("names > 1 AND owned")
-        .selectExpr("block", f"names > greatest({crowd}, 2L * longest * longest) AS crowded")
+        .selectExpr(
+            "block",
+            f"names > greatest({crowd}, 2L * longest * longest) AS crowded",
+            f"ceil(names / {NAMES_PER_PART}) AS parts",
+        )
     )
     members = materialize(lookup_join(blocks, shared, ["block"]))
     compared = _compare(members.where("NOT crowded"))
@@ -66,9 +71,12 @@ def _blocks(names: DataFrame) -> DataFrame:
 
 
 def _compare(members: DataFrame) -> DataFrame:
-    owners = members.where("own").selectExpr("block", "scope", "name AS a")
-    visitors = members.selectExpr("block", "scope", "name AS b")
-    pairs = owners.join(visitors, ["block", "scope"])
+    """Compare the names of each block. Those of a large one are dealt into parts, and each two parts meet apart."""
+    own_part, each_part = "pmod(xxhash64(name), parts)", "explode(sequence(0, parts - 1))"
+    owners = members.where("own").selectExpr("block", "scope", f"{own_part} AS i", f"{each_part} AS j", "name AS a")
+    visitors = members.selectExpr("block", "scope", f"{each_part} AS i", f"{own_part} AS j", "name AS b")
+    tile, tasks = ["block", "scope", "i", "j"], shuffle_partitions(members.sparkSession)
+    pairs = owners.repartition(tasks, *tile).join(visitors.repartition(tasks, *tile), tile)
     return pairs.where(f"a != b AND levenshtein(a, b, {MAX_EDITS}) >= 0").select("a", "b")
 
 

@@ -14,12 +14,12 @@ from gapscout.operators import kmeans
 from gapscout.operators.components import connected_components
 from gapscout.operators.guards import require_not_null
 from gapscout.operators.joins import lookup_join, salted_join, summary
-from gapscout.operators.neighbours import most_similar
+from gapscout.operators.neighbours import most_similar, search_cells
 from gapscout.operators.quantiles import exact_quantiles
 from gapscout.operators.ranking import rank_within, top_within
 from gapscout.operators.scaling import standardize
 from gapscout.operators.spelling import link_similar_names
-from tests.support import assert_same_rows, frame, lloyd, physical_plan, rows_of
+from tests.support import assert_same_rows, frame, lloyd, physical_plan, rows_of, squared_distances
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -155,7 +155,7 @@ def test_kmeans_starts_do_not_depend_on_partitioning(spark):
 def test_kmeans_equals_the_textbook_and_leaves_an_empty_cluster_in_place(spark):
     coordinates = np.random.default_rng(0).normal(size=(60, 2))
     start = np.vstack([coordinates[:3], [50.0, 50.0]])
-    [run] = kmeans.refine(points_of(spark, coordinates), [start], settled_share=0)
+    [run] = kmeans.refine(points_of(spark, coordinates), [start])
     labels, centres = lloyd(coordinates, start)
     assert_allclose(run.means, centres)
     assert run.cost == pytest.approx(((coordinates - centres[labels]) ** 2).sum())
@@ -180,3 +180,43 @@ def test_a_crowd_of_almost_equal_vectors_is_matched_like_copies(spark):
     assert len(found) == 3000 * 5 and (found.id != found.match_id).all()
     assert_allclose(found.similarity, 1, rtol=1e-12)
     assert found.match_id.nunique() < 20
+
+
+def test_kmeans_on_many_points_ends_where_another_step_moves_nothing(spark, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+    coordinates = np.random.default_rng(0).normal(size=(6000, 2)) * [3, 1]
+    points = points_of(spark, coordinates).repartition(2)
+    starts = kmeans.random_starts(points, [3], 3, seed=42)
+    assert len({start.tobytes() for start in starts}) == 3
+    for run in kmeans.refine(points, starts):
+        labels = squared_distances(coordinates, run.centres).argmin(axis=1)
+        assert (labels == squared_distances(coordinates, run.means).argmin(axis=1)).all()
+        assert_allclose(run.means, [coordinates[labels == label].mean(axis=0) for label in range(3)])
+
+
+def largest_task_share(rows):
+    counts = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_a_crowded_cell_is_searched_exactly_by_several_tasks(spark):
+    points = spark.range(300).selectExpr("struct(id) AS id", "array(cos(id / 999), sin(id / 999)) AS unit")
+    found = search_cells(points, total=1, count=2, reach=1, rows_per_task=50)
+    assert largest_task_share(found) < 0.6
+    assert found.where("abs(id.id - match.id) = 1").count() == 2 * 299
+
+
+def test_a_crowded_block_of_names_is_compared_by_several_tasks(spark):
+    names = spark.range(800).selectExpr("0 AS scope", "concat(repeat('long name ', 6), lpad(string(id), 3, '0')) AS name")
+    assert largest_task_share(link_similar_names(names, "scope", "name")) < 0.45
+
+
+def test_known_counts_spread_any_number_of_hot_keys(spark, skewed):
+    counts = skewed.groupBy("key").count()
+    joined = salted_join(skewed, spark.range(50).toDF("key"), ["key"], counts=counts)
+    assert joined.count() == 20_000 and largest_task_share(joined) < 0.5
+
+
+def test_components_form_across_many_tasks(spark):
+    links = spark.range(3000).selectExpr("id AS a", "IF(id < 2000, id + 2, 2500) AS b").where("a NOT IN (1998, 1999)")
+    assert sorted(row["count"] for row in connected_components(links).groupBy("component").count().collect()) == [1000] * 3

@@ -6,36 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.cleaning.listings import usable_listings
+from gapscout.cleaning.profiles import HAS_SHARES
 from gapscout.functions.text import distinct_labels, pad_postal_code, strip
+from gapscout.runtime import materialize
 from gapscout.schemas import AREA
-from gapscout.scoring.groups import matching_groups, with_group
+from gapscout.scoring.groups import matching_groups
 from gapscout.settings import Groups
 
 
 def count_recoverable(raw_listings: DataFrame, profiles: DataFrame, groups: Groups) -> DataFrame:
-    """Per group and area that would gain supply: its ``counted`` listings, and those repairs would add.
+    """Per group and area whose mart row would gain supply: what it has ``counted``, and what repairs would add.
 
     ``code_repairs`` only need white space or a four-digit extension taken off their postal code.
-    ``state_repairs`` need their state replaced by the only one in which their code has a profile.
+    ``state_repairs`` name a state in which their code has no profile. All three are totals of the postal
+    code, as supply is in the marts, so it does not matter which of two states a listing meant.
+    ``new_candidate`` marks an area that has no mart row yet, and would get one through a repaired listing.
     """
     code = pad_postal_code(F.regexp_replace(strip("postal_code"), r"-[0-9]{4}\z", ""))
     repaired = raw_listings.withColumns({"postal_code": code, "recoded": code != pad_postal_code("postal_code")})
-    members = with_group(usable_listings(repaired.where("business_id IS NOT NULL")), groups)
-    sole_states = profiles.groupBy("postal_code").agg(F.expr("IF(count(*) = 1, min(state), NULL) AS sole_state"))
-    return (
-        members.groupBy("category_group", *AREA, "recoded")
-        .count()
-        .join(profiles.selectExpr(*AREA, "true AS known_area"), list(AREA), "left")
-        .join(sole_states, "postal_code")
-        .where("known_area OR sole_state IS NOT NULL")
-        .groupBy("category_group", "postal_code", F.expr("IF(known_area, state, sole_state) AS state"))
-        .agg(
-            F.expr("sum(IF(known_area AND NOT recoded, count, 0)) AS counted"),
-            F.expr("sum(IF(known_area AND recoded, count, 0)) AS code_repairs"),
-            F.expr("sum(IF(known_area, 0, count)) AS state_repairs"),
-        )
-        .where("code_repairs + state_repairs > 0")
+    profiles = materialize(profiles.selectExpr(*AREA, f"{HAS_SHARES} AS has_shares"))
+    states = profiles.groupBy("postal_code").agg(F.collect_set("state").alias("states"))
+    tallies = materialize(
+        usable_listings(repaired)
+        .withColumn("category_group", F.explode_outer(matching_groups(groups)))
+        .groupBy("category_group", *AREA, "recoded")
+        .agg(F.count("business_id").alias("count"))
+        .join(states, "postal_code")
+        .selectExpr("*", "array_contains(states, state) IS TRUE AS known_area")
+    )
+    totals = tallies.groupBy("category_group", "postal_code").agg(
+        F.expr("sum(IF(known_area AND NOT recoded, count, 0)) AS counted"),
+        F.expr("sum(IF(known_area AND recoded, count, 0)) AS code_repairs"),
+        F.expr("sum(IF(known_area, 0, count)) AS state_repairs"),
+    )
+    meant_state = F.expr("CASE WHEN known_area THEN state WHEN size(states) = 1 THEN states[0] END AS state")
+    candidates = (
+        tallies.groupBy("postal_code", meant_state)
+        .agg(F.expr("every(recoded OR NOT known_area) AS new_candidate"))
+        .join(profiles.where("has_shares"), list(AREA), "left_semi")
     )
+    gains = totals.where("category_group IS NOT NULL AND code_repairs + state_repairs > 0").join(candidates, "postal_code")
+    return gains.select("category_group", *AREA, "counted", "code_repairs", "state_repairs", "new_candidate")
 
 
 def find_near_miss_labels(listings: DataFrame, groups: Groups) -> DataFrame:

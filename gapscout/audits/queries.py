@@ -51,7 +51,7 @@ def city_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def recoverable_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the competitors that each area's mart row misses over a mistyped postal code or state.
 
-    One row per group and area that would gain any, beside the listings it counts today.
+    One row per group and area that would gain any, beside the supply that its mart row shows today.
     """
     inputs = Inputs(spark, data_dir)
     return near_misses.count_recoverable(inputs.listings(), profile_areas(inputs.income_brackets()), settings.groups)

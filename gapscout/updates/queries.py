@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapscout.cleaning.cities import city_map
 from gapscout.cleaning.listings import usable_listings
 from gapscout.cleaning.profiles import profile_areas
-from gapscout.runtime import concurrently, materialize, scratch_folder
+from gapscout.runtime import concurrently, materialize, scratch_folder, store
 from gapscout.scoring.market import build_market, load_market, market_of_raw
 from gapscout.scoring.model import OpportunityModel
 from gapscout.scoring.tallies import supply_by_area
@@ -27,11 +27,11 @@ def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     One raw row per business that is present at the end. The latest change wins, whenever it arrives.
     """
     inputs = Inputs(spark, data_dir)
-    store = ListingStore(scratch_folder(spark, "listing-store"))
-    store.start_from(inputs.listings())
+    listings = ListingStore(scratch_folder(spark, "listing-store"))
+    listings.start_from(inputs.listings())
     for batch, updates in enumerate(deliveries_by_arrival(inputs.listing_updates())):
-        store.merge(updates, batch)
-    return store.records()
+        listings.merge(updates, batch)
+    return listings.records()
 
 
 def refresh_city_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def refresh_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
         marts.publish(OpportunityModel.of(market, settings).mart(), settings.groups)
 
     def score_current() -> DataFrame:
-        records = materialize(current_records(inputs.listings(), inputs.listing_updates()).drop("name"))
+        records = store(current_records(inputs.listings(), inputs.listing_updates()).drop("name"), "records")
         profiles = profile_areas(inputs.income_brackets())
         market = market_of_raw(records, profiles, settings.groups, refresh.current_city_map(records))
         return OpportunityModel.of(market, settings).mart()
@@ -95,7 +95,8 @@ def score_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def deduplicated_rank_shifts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which areas rise or fall in each mart when a business that is listed twice counts once.
 
-    One row per group and area. The old rank counts every listing, the new only a business's last.
+    One row per group and area. The old rank counts every listing, the new only the last of a
+    business's listings that are clean and lie in a profiled area, so that no business is lost.
     """
     inputs = Inputs(spark, data_dir)
     profiles = materialize(profile_areas(inputs.income_brackets()))
@@ -103,7 +104,8 @@ def deduplicated_rank_shifts(spark: SparkSession, data_dir: str, settings: Setti
     def rank(listings: DataFrame) -> DataFrame:
         return OpportunityModel.of(market_of_raw(listings, profiles, settings.groups), settings).ranked()
 
-    old, new = concurrently(spark, lambda: rank(inputs.listings()), lambda: rank(without_repeats(inputs.listings())))
+    listings = inputs.listings()
+    old, new = concurrently(spark, lambda: rank(listings), lambda: rank(without_repeats(listings, profiles)))
     return releases.compare_rankings(old, new)
 
 

@@ -9,16 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapscout.cleaning.listings import usable_listings
 from gapscout.folders import Folder
 from gapscout.operators.joins import lookup_join
 from gapscout.operators.ranking import first_within
-from gapscout.runtime import concurrently
-from gapscout.schemas import LISTING_FIELDS, LISTING_UPDATES, RAW_LISTINGS
-from gapscout.sources.tables import BatchTable, SnapshotTable
+from gapscout.runtime import concurrently, materialize
+from gapscout.schemas import AREA, LISTING_FIELDS, LISTING_UPDATES, RAW_LISTINGS
+from gapscout.sources.tables import BatchTable, BucketedSnapshotTable
 
 IS_USABLE = "business_id IS NOT NULL AND changed_at IS NOT NULL"
 VERSIONS = f"{RAW_LISTINGS}, update_id bigint, changed_at timestamp, removed boolean"
 
+# Up to this many ids are pushed into the scan of the base table as a filter.
+IDS_IN_A_FILTER = 1000
+
 
 def delivered_versions(raw_listings: DataFrame) -> DataFrame:
     """The delivered listings that have an id, as versions of their business."""
@@ -50,10 +54,11 @@ def current_records(raw_listings: DataFrame, updates: DataFrame) -> DataFrame:
     return present(latest(delivered_versions(raw_listings).union(updated_versions(updates))))
 
 
-def without_repeats(raw_listings: DataFrame) -> DataFrame:
-    """Each business's last delivered listing. Those without an id cannot be told apart and all stay."""
-    last = latest(delivered_versions(raw_listings)).select(*raw_listings.columns)
-    return last.union(raw_listings.where("business_id IS NULL"))
+def without_repeats(raw_listings: DataFrame, stored_profiles: DataFrame) -> DataFrame:
+    """Of the clean listings in profiled areas, each business's last. Those without an id all stay."""
+    counting = lookup_join(usable_listings(raw_listings), stored_profiles.select(*AREA), AREA, "left_semi")
+    last = latest(delivered_versions(counting)).select(*raw_listings.columns)
+    return last.unionByName(counting.where("business_id IS NULL"))
 
 
 class ListingStore:
@@ -62,22 +67,25 @@ class ListingStore:
     A merge appends only the versions that win to a change log, and never rewrites the large
     base table. Removals stay as versions, so that a late older update cannot revive a business.
     The base table's version is the number of the first batch that it does not contain.
+
+    The base lies in sorted buckets by id. It is never shuffled to meet a batch, and a small batch
+    reads only the buckets and row groups that can hold its businesses.
     """
 
-    def __init__(self, folder: Folder) -> None:
-        self.base = SnapshotTable(folder / "base")
+    def __init__(self, folder: Folder, buckets: int | None = None) -> None:
+        self.base = BucketedSnapshotTable(folder / "base", VERSIONS, "business_id", buckets)
         self.changes = BatchTable(folder / "changes", VERSIONS)
         self.unusable = BatchTable(folder / "unusable", LISTING_UPDATES)
 
     def start_from(self, raw_listings: DataFrame) -> None:
         """Store each business's last delivered listing, unless the store has been started."""
         if not self.base.is_complete():
-            self.base.replace(latest(delivered_versions(raw_listings)))
+            self.base.replace(self.base.in_buckets(latest(delivered_versions(raw_listings))))
 
     def merge(self, updates: DataFrame, batch: int) -> None:
         """Merge a batch. Merging its updates again, under any number, changes nothing."""
-        incoming = latest(updated_versions(updates))
-        earlier = self._versions(batch).where("update_id IS NOT NULL")
+        incoming = materialize(latest(updated_versions(updates)))
+        earlier = self._versions_of(incoming, batch).where("update_id IS NOT NULL")
         known = earlier.selectExpr("business_id AS known_id", "struct(changed_at, update_id) AS known_version")
         is_stale = F.expr("business_id = known_id AND struct(changed_at, update_id) <= known_version")
         concurrently(
@@ -88,8 +96,7 @@ class ListingStore:
 
     def superseded_by(self, batch: int) -> DataFrame:
         """The versions that were current until a merged batch replaced them."""
-        changed = self.changes.read(range(batch, batch + 1)).select("business_id")
-        return latest(lookup_join(self._versions(batch), changed, ["business_id"], "left_semi"))
+        return latest(self._versions_of(self.changes.read(range(batch, batch + 1)), batch))
 
     def records(self) -> DataFrame:
         """The record of every business that is present now."""
@@ -107,10 +114,14 @@ class ListingStore:
     def _log(self, before: int) -> DataFrame:
         return self.changes.read(range(self.base.version(), before))
 
-    def _versions(self, before: int) -> DataFrame:
-        return self.base.read().unionByName(self._log(before))
+    def _versions_of(self, stored_businesses: DataFrame, before: int) -> DataFrame:
+        """The versions of some businesses in the base and in the batches before a given one."""
+        ids, base, log = stored_businesses.select("business_id"), self.base.read(), self._log(before)
+        if len(few := ids.take(IDS_IN_A_FILTER + 1)) <= IDS_IN_A_FILTER:
+            return base.unionByName(log).where(F.col("business_id").isin([row.business_id for row in few]))
+        return base.join(ids, "business_id", "left_semi").unionByName(log.join(ids, "business_id", "left_semi"))
 
     def _current(self) -> DataFrame:
         log = self._log(self.next_batch())
-        untouched = lookup_join(self.base.read(), log.select("business_id"), ["business_id"], "left_anti")
-        return untouched.unionByName(latest(log))
+        untouched = self.base.read().join(log.select("business_id"), "business_id", "left_anti")
+        return untouched.unionByName(self.base.in_buckets(latest(log)))

@@ -1,14 +1,17 @@
 """Merging updates and newer releases: late, repeated and reordered input changes nothing."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gapscout import schemas
 from gapscout.cleaning.profiles import profile_areas
+from gapscout.runtime import materialize
+from gapscout.sources.inputs import Inputs
 from gapscout.sources.tables import SnapshotTable
-from gapscout.updates.records import ListingStore, current_records
+from gapscout.updates.records import IDS_IN_A_FILTER, ListingStore, current_records, without_repeats
 from gapscout.updates.refresh import current_city_map
 from gapscout.updates.releases import merge_profiles
-from tests.support import files_in, frame, listings, rows_of, update, updates
+from tests.support import expected, files_in, frame, listings, physical_plan, rows_of, update, updates
 
 
 @pytest.fixture
@@ -72,3 +75,25 @@ def test_a_release_replaces_profiles_whole_and_can_be_merged_again(spark, folder
     merged_once = rows_of(stored.read())
     merge_profiles(stored, newer)
     assert rows_of(stored.read()) == merged_once
+
+
+def test_a_small_batch_reads_one_bucket_and_a_large_one_shuffles_no_base(spark, folder, many_partitions):
+    count = IDS_IN_A_FILTER + 1
+    store = ListingStore(folder, buckets=8)
+    store.start_from(listings(spark, *({"business_id": f"b{number}"} for number in range(2 * count))))
+    store.merge(updates(spark, update(0, day=1, business_id="b7")), 0)
+    assert rows_of(store.superseded_by(0), "src_order") == [(7,)]
+    plan = physical_plan(store.superseded_by(0))
+    assert "SelectedBucketsCount: 1 out of 8" in plan and "EqualTo(business_id,b7)" in plan
+
+    store.merge(updates(spark, *(update(n + 1, day=2, business_id=f"b{n}") for n in range(count))), 1)
+    assert rows_of(store.superseded_by(1).agg(F.count("src_order"), F.count("update_id"))) == [(count - 1, 1)]
+    to_base = physical_plan(store.superseded_by(1)).partition("SortMergeJoin")[2].partition("Bucketed: true")
+    assert to_base[1] and "Exchange" not in to_base[0]
+
+
+def test_deduplication_loses_no_business_that_reaches_the_marts(spark, awkward_dir):
+    inputs = Inputs(spark, awkward_dir)
+    kept = without_repeats(inputs.listings(), materialize(profile_areas(inputs.income_brackets())))
+    ids = kept.where("business_id IS NOT NULL").toArrow()["business_id"].to_pylist()
+    assert sorted(ids) == sorted(set(expected("join_listings_to_areas", awkward_dir)["business_id"].drop_null().to_pylist()))

@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("sources", "cleaning", "plans", "audits", "scoring", "segments", "updates", "streaming")
+PACKAGES = ("sources", "cleaning", "plans", "audits", "scoring", "segments", "geography", "updates", "streaming")
 
 
 def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -33,14 +33,16 @@ GROUPS = [
 
 
 def write_awkward_tables(path):
-    rng = random.Random(7)
+    rng, atlas = random.Random(7), random.Random(8)
+    places = [*AREAS * 2, (None, "QB"), (CODES[0], None), *((f"5{code:04d}", "QB") for code in range(60))]
     return write_tables(
         path,
-        listings=[_listing(rng) | {"src_order": order} for order in rng.sample(range(-500, 5000), 900)],
+        listings=[_listing(rng) | _position(atlas) | {"src_order": n} for n in rng.sample(range(-500, 5000), 900)],
         listing_updates=_updates(rng),
         income_brackets=_income(rng),
         listing_lines=_archive(_listing_files(rng)),
         income_lines=_archive(_income_files(rng)),
+        area_centres=[(number, *area, *_position(atlas).values()) for number, area in enumerate(places)],
         category_groups=list(enumerate(GROUPS)),
     )
 
@@ -63,6 +65,15 @@ def _listing(rng):
     }
 
 
+def _position(rng):
+    """Near a town, the date line or a pole, some at the very same spot, or far away or invalid."""
+    north, east = rng.choice([(40, -100), (40, -100), (40.1, -100.2), (-17, 180), (89.95, 0)])
+    spread = rng.choice([0, 1e-4, 0.05, 0.05, 0.2])
+    usual = min(north + rng.gauss(0, spread), 90), (east + rng.gauss(0, spread) + 180) % 360 - 180
+    odd = [(None, 0), (0, math.nan), (91, 0), (0, -181), (-90, 180), (rng.uniform(-60, 0), rng.uniform(0, 90))]
+    return dict(zip(("latitude", "longitude"), _mostly(rng, usual, odd)))
+
+
 def _updates(rng):
     rows = []
     for update_id in rng.sample(range(-100, 5000), 400):

@@ -15,7 +15,8 @@ from gapscout import schemas, statements
 from gapscout.jobs import all_jobs
 
 TABLES = {
-    "listings": schemas.RAW_LISTINGS,
+    "listings": f"{schemas.RAW_LISTINGS}, {schemas.POSITION}",
+    "area_centres": schemas.AREA_CENTRES,
     "listing_updates": schemas.LISTING_UPDATES,
     "income_brackets": schemas.RAW_INCOME,
     "listing_lines": schemas.ARCHIVED_LINES,

@@ -1,15 +1,19 @@
 """The jobs that cluster, learn or estimate, checked against brute force on one machine."""
 
+import json
 import math
 import zlib
+from contextlib import suppress
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
 from gapscout import statements
 from gapscout.jobs import all_jobs
+from gapscout.plans.queries import DIRECTORY_COLUMNS
 from gapscout.schemas import AREA, FEATURES, RATIOS
 from gapscout.scoring.model import ZSCORES
 from tests.support import assert_same_rows, by_area, expected, lloyd, run_jobs, squared_distances
@@ -246,3 +250,43 @@ def test_approx_label_reach(result, data_dir):
     )
     assert estimated.listing_count.equals(exact.listing_count)
     assert ((estimated - exact).abs() <= np.maximum(0.05 * exact, 2)).all(axis=None)
+
+
+def test_sites_are_those_of_going_down_each_ranking(result, data_dir):
+    pairs = expected("centre_distances", data_dir).to_pandas().query("distance_km <= 10")
+    close = {((code, state), (other_code, other_state)): km for code, state, other_code, other_state, km in pairs.values}
+    sites, wanted = {}, []
+    for row in expected("score_breakdown", data_dir).sort_by("score_rank").to_pylist():
+        area, chosen = (row["postal_code"], row["state"]), sites.setdefault(row["category_group"], [])
+        if (area, area) in close:
+            if not any((area, site) in close for site in chosen):
+                chosen.append(area)
+            site = next(site for site in chosen if (area, site) in close)
+            ranking = row["category_group"], *area, row["score_rank"], row["opportunity_score"]
+            wanted.append((*ranking, site == area, chosen.index(site) + 1, *site, close[area, site]))
+    plan = result("expansion_site_plan")
+    assert not all(plan["is_site"].to_pylist())
+    assert_same_rows(plan, type(plan).from_pylist([dict(zip(plan.column_names, row)) for row in wanted]))
+
+
+def test_exports_hold_the_last_run_best_first(result, data_dir):
+    exports = result("export_marts")
+    marts = exports.drop_columns(["export_name", "row_position", "cluster_id"])
+    assert_same_rows(marts, expected("unclustered_marts", data_dir))
+    for (slug, name), rows in exports.to_pandas().groupby(["category_group", "export_name"]):
+        ordered = rows.sort_values(["opportunity_score", *AREA], ascending=[False, True, True])
+        assert name == f"opportunity_mart_{slug}.parquet"
+        assert ordered.row_position.tolist() == list(range(1, len(rows) + 1))
+
+
+def test_kept_columns_come_from_the_same_line_and_change_no_record(result, data_dir):
+    staged, usual = result("ingest_kept_columns"), expected("ingest_listing_files", data_dir)
+    assert staged.column_names == list(DIRECTORY_COLUMNS)
+    assert_same_rows(staged.select(usual.column_names), usual)
+    delivered = set()
+    for line in pq.read_table(f"{data_dir}/listing_lines.parquet")["line_text"].to_pylist():
+        with suppress(ValueError, AttributeError, TypeError):
+            record = json.loads(line)
+            delivered.add((record.get("business_id"), record.get("address"), (record.get("hours") or {}).get("sunday")))
+    rows = staged.to_pylist()
+    assert {(row["business_id"], row["address"], (row["hours"] or {}).get("sunday")) for row in rows} <= delivered

@@ -74,7 +74,8 @@ def fit_chain(features: np.ndarray, tags: np.ndarray, feature_count: int) -> Cha
             errors = observed - model.marginals(model.emissions(numbers))
             by_token = np.tile(errors.sum(axis=2).reshape(-1, TAGS).T, len(numbers))
             by_feature = np.column_stack([np.bincount(numbers.ravel(), error, len(seen)) for error in by_token])
-            gradient = np.vstack([by_feature, errors.sum(axis=(0, 1))]) - L2_PENALTY * len(rows) / len(tags) * parameters
+            penalty = L2_PENALTY * len(rows) / len(tags) * parameters
+            gradient = np.vstack([by_feature, errors.sum(axis=(0, 1))]) - penalty
             squares += gradient**2
             parameters += LEARNING_RATE * gradient / (np.sqrt(squares) + 1)
     weights = np.zeros((feature_count, TAGS), np.float32)

@@ -134,7 +134,7 @@ class SuffixIndex:
             suffixes = self._leaders(merged, "new")
 
     def _array(self, batches: range) -> BucketedTable:
-        return BucketedTable(self.folder / f"batches-{batches.start}-{batches.stop - 1}", SUFFIXES, "head", self.buckets)
+        return BucketedTable(self.folder / f"batches-{batches[0]}-{batches[-1]}", SUFFIXES, "head", self.buckets)
 
     def _leaders(self, batches: range, place: str) -> DataFrame:
         """Each head of an array once. Its other suffixes are known to be tied already."""

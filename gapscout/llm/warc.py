@@ -12,7 +12,6 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -28,7 +27,6 @@ from gapscout.runtime import store
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GZIP_MAGIC = b"\x1f\x8b"
 BATCH_BYTES = 2**21
-RENAMES_AT_ONCE = 16
 
 RECORDS = pa.schema(
     {
@@ -77,8 +75,7 @@ def write_archives(
     # Spark's text writer copies bytes as they are. The separator is the zero that ``_compress`` leaves off.
     rows = lookup_join(captures, repeated, ["digest"], "left", repeated).select(members)
     rows.write.option("maxRecordsPerFile", captures_per_file).text(folder.path, compression="none", lineSep="\0")
-    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
-        list(pool.map(lambda name: folder.move(name, folder / f"{name[:-4]}.warc.gz"), folder.find("part-*.txt")))
+    folder.move_all("part-*.txt", lambda name: folder / f"{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_records(folder: Folder) -> DataFrame:
@@ -120,7 +117,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     requests = companions(members, "request")
     metadata = companions(members.union(requests.select(*members.columns)), "metadata")
     captures = store(
-        responses.selectExpr("capture_id", "record AS response", "IF(record_type = 'revisit', refers_to, NULL) AS target")
+        responses.withColumn("target", F.expr("IF(record_type = 'revisit', refers_to, NULL)"))
+        .selectExpr("capture_id", "record AS response", "target")
         .join(nested(requests, "requests"), "capture_id", "left")
         .join(nested(metadata, "metadata"), "capture_id", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")}),
@@ -152,7 +150,8 @@ def _transaction(date: str) -> list[Column]:
         return F.concat(head, block, F.lit(b"\r\n\r\n"))
 
     revisit = F.col("original") != F.col("capture")
-    reply = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")})
+    content = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    reply = _head("HTTP/1.1 200 OK", content)
     response = record(
         "response",
         F.when(revisit, "revisit").otherwise("response"),

@@ -54,7 +54,7 @@ def test_odd_rows_and_an_empty_table(spark):
         (14, [0.0, 1e-300], 3, 13),
         (None, [-0.0, 2.0], 3, 13),
     ]
-    source = frame(spark, [case[:2] for case in cases], VECTORS).selectExpr("*", "1 AS node", "2 AS digest", "3 AS count")
+    source = frame(spark, [case[:2] for case in cases], VECTORS).selectExpr("*", "1 AS node", "2 AS digest")
     expected = [(vec_id, links, group, vec_id == group) for vec_id, _, links, group in cases]
     assert rows_of(near_duplicate_vectors(source)) == sorted(expected, key=repr)
     assert near_duplicate_vectors(frame(spark, [], VECTORS)).count() == 0

@@ -29,7 +29,8 @@ def brute_force(rows, length):
 
 
 def found(result):
-    return sorted(((row.doc_id, row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in result.collect()), key=repr)
+    rows = ((row.doc_id, row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in result.collect())
+    return sorted(rows, key=repr)
 
 
 def patchwork(seed, count):

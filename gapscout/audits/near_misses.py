@@ -45,8 +45,10 @@ def count_recoverable(raw_listings: DataFrame, profiles: DataFrame, groups: Grou
         .agg(F.expr("every(recoded OR NOT known_area) AS new_candidate"))
         .join(profiles.where("has_shares"), list(AREA), "left_semi")
     )
-    gains = totals.where("category_group IS NOT NULL AND code_repairs + state_repairs > 0").join(candidates, "postal_code")
-    return gains.select("category_group", *AREA, "counted", "code_repairs", "state_repairs", "new_candidate")
+    gains = totals.where("category_group IS NOT NULL AND code_repairs + state_repairs > 0")
+    return gains.join(candidates, "postal_code").select(
+        "category_group", *AREA, "counted", "code_repairs", "state_repairs", "new_candidate"
+    )
 
 
 def find_near_miss_labels(listings: DataFrame, groups: Groups) -> DataFrame:

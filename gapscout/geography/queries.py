@@ -31,7 +31,9 @@ def nearest_competitor(spark: SparkSession, data_dir: str, settings: Settings =
     return catchments.nearest_competitors(*_geography(spark, data_dir, settings), settings.groups)
 
 
-def expansion_site_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, km: float = 10.0) -> DataFrame:
+def expansion_site_plan(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, km: float = 10.0
+) -> DataFrame:
     """Turn each mart into an expansion plan: best areas first, and no two sites within 10 km.
 
     One row per group and scored area with a centre, with the site that serves it.

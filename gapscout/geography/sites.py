@@ -43,7 +43,8 @@ def _choose_sites(undecided: DataFrame, km: float) -> DataFrame:
         contenders = first_within(with_patch(undecided, km), ["layer", "patch"], ["score_rank"])
         contenders = store(contenders.drop("patch"), "contenders")
         beaten = pairs_within(undecided, contenders, km).where("score_rank < other.score_rank")
-        chosen = store(contenders.join(beaten.select("layer", "other.score_rank").distinct(), RANK, "left_anti"), "sites")
+        beaten = beaten.select("layer", "other.score_rank").distinct()
+        chosen = store(contenders.join(beaten, RANK, "left_anti"), "sites")
         settled = pairs_within(undecided, chosen, km).select(*RANK)
         undecided = store(undecided.join(settled, RANK, "left_anti"), "undecided")
         sites = sites.unionByName(chosen)

@@ -140,7 +140,8 @@ def _try_centres(distinct: DataFrame, trials: list[list[np.ndarray]], step: int)
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         costs, winners = np.zeros(len(trials)), [[] for _ in trials]
         for batch in batches:
-            coordinates, copies, lots = _coordinates(batch["point"]), batch["copies"].to_numpy(), batch["lot"].to_numpy()
+            coordinates = _coordinates(batch["point"])
+            copies, lots = batch["copies"].to_numpy(), batch["lot"].to_numpy()
             for trial, centres in enumerate(trials):
                 weights = copies * _nearest(coordinates, np.array(centres))[1] if centres else copies
                 rows = np.flatnonzero(weights)
@@ -148,8 +149,8 @@ def _try_centres(distinct: DataFrame, trials: list[list[np.ndarray]], step: int)
                 first = [(times[row], coordinates[:, rows[row]].tolist()) for row in np.argsort(times)[:CANDIDATES]]
                 costs[trial] += weights.sum()
                 winners[trial] = sorted(winners[trial] + first)[:CANDIDATES]
-        winner = pa.struct({"time": pa.float64(), "point": pa.list_(pa.float64())})
-        yield pa.record_batch({"trial": range(len(trials)), "cost": costs, "winners": pa.array(winners, pa.list_(winner))})
+        winners = pa.array(winners, pa.list_(pa.struct({"time": pa.float64(), "point": pa.list_(pa.float64())})))
+        yield pa.record_batch({"trial": range(len(trials)), "cost": costs, "winners": winners})
 
     costs, winners = np.zeros(len(trials)), [[] for _ in trials]
     schema = "trial bigint, cost double, winners array<struct<time: double, point: array<double>>>"

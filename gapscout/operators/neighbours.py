@@ -147,7 +147,8 @@ def _match(meeting: pa.Table, count: int) -> pa.Table:
         best = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) <= count]
         found.append((row[best] + block.start, resident[best], similarity[best]))
     visitor, resident, similarity = map(np.concatenate, zip(*found))
-    return pa.table({"id": visitors["id"].take(visitor), "match": residents["id"].take(resident), "similarity": similarity})
+    columns = [visitors["id"].take(visitor), residents["id"].take(resident), similarity]
+    return pa.table(columns, ["id", "match", "similarity"])
 
 
 def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,8 +94,8 @@ def nearest_points(places: DataFrame, points: DataFrame, tie_break: str) -> Data
 def _summed_cubes(points: DataFrame, sides: Sequence[float], sums: Sequence[Column]) -> DataFrame:
     """Each occupied ``cube`` of each ``level`` but the first, with its ``parent``, its box and its sums."""
     levels = (
-        F.struct(F.lit(level).alias("level"), _cube(sides[level - 1]).alias("parent"), _cube(sides[level]).alias("cube"))
-        for level in range(1, len(sides))
+        F.struct(F.lit(level).alias("level"), _cube(larger).alias("parent"), _cube(side).alias("cube"))
+        for level, (larger, side) in enumerate(pairwise(sides), 1)
     )
     box = (F.expr(f"{edge}({axis}) AS {edge}_{axis}") for axis in AXES for edge in ("min", "max"))
     rows = _located(points).select("*", F.inline(F.array(*levels)))

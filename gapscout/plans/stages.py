@@ -64,8 +64,8 @@ class Stages:
 
         A kept column for which no good line has a value is reported, since its name is likely mistyped.
         """
-        held = Observation()
-        counts = (F.expr(f"count_if(verdict = 'good' AND {path} IS NOT NULL)").alias(name) for name, path in self._kept())
+        held, is_good = Observation(), F.col("verdict") == "good"
+        counts = (F.count_if(is_good & F.isnotnull(path)).alias(name) for name, path in self._kept())
         lines = decode_listing_lines(read_lines(source), self.settings.further_columns)
         decoded = store(lines.observe(held, *counts), "decoded-listings")
         self.quarantine.set_aside(bad_listing_lines=bad_lines(decoded))

@@ -254,7 +254,7 @@ def test_approx_label_reach(result, data_dir):
 
 def test_sites_are_those_of_going_down_each_ranking(result, data_dir):
     pairs = expected("centre_distances", data_dir).to_pandas().query("distance_km <= 10")
-    close = {((code, state), (other_code, other_state)): km for code, state, other_code, other_state, km in pairs.values}
+    close = {(tuple(pair[:2]), tuple(pair[2:4])): pair[4] for pair in pairs.values}
     sites, wanted = {}, []
     for row in expected("score_breakdown", data_dir).sort_by("score_rank").to_pylist():
         area, chosen = (row["postal_code"], row["state"]), sites.setdefault(row["category_group"], [])

@@ -207,7 +207,7 @@ def test_a_crowded_cell_is_searched_exactly_by_several_tasks(spark):
 
 
 def test_a_crowded_block_of_names_is_compared_by_several_tasks(spark):
-    names = spark.range(800).selectExpr("0 AS scope", "concat(repeat('long name ', 6), lpad(string(id), 3, '0')) AS name")
+    names = spark.range(800).selectExpr("0 AS scope", "repeat('long name ', 6) || string(id + 100) AS name")
     assert largest_task_share(link_similar_names(names, "scope", "name")) < 0.45
 
 
@@ -219,4 +219,4 @@ def test_known_counts_spread_any_number_of_hot_keys(spark, skewed):
 
 def test_components_form_across_many_tasks(spark):
     links = spark.range(3000).selectExpr("id AS a", "IF(id < 2000, id + 2, 2500) AS b").where("a NOT IN (1998, 1999)")
-    assert sorted(row["count"] for row in connected_components(links).groupBy("component").count().collect()) == [1000] * 3
+    assert rows_of(connected_components(links).groupBy("component").count(), "count") == [(1000,)] * 3

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -126,11 +127,11 @@ def test_a_compressed_spreadsheet_export_is_read(folder):
 
 
 def test_files_keep_names_that_spark_would_skip_or_refuse(spark, tmp_path):
-    names = ["a.jsonl", "_b.jsonl", ".c.jsonl", "2024-01-01T10:00+01 %41.jsonl", "escaped~%41", "d._COPYING_", "_SUCCESS"]
+    names = ["a.jsonl", "_b.jsonl", ".c.jsonl", "T10:00+01 %41.jsonl", "escaped~%41", "d._COPYING_", "_SUCCESS"]
     data_dir = write_tables(
         tmp_path,
         listing_lines=[(number, name, "{}") for number, name in enumerate(names)],
-        income_lines=[(2 * n + at, name, line) for n, name in enumerate(names) for at, line in enumerate([HEADER, "1"])],
+        income_lines=[(number, *line) for number, line in enumerate(product(names, [HEADER, "1"]))],
     )
     readers = ["read_listing_files", "read_income_files", "strict_listing_load"]
     results = run_jobs(spark, data_dir, [*readers, "validate_sources"])
@@ -157,8 +158,8 @@ def test_headers_are_found_without_reading_on(folder):
 
 def test_decoded_listings_are_read_by_column_and_tallied_without_a_sort(folder):
     source = write_files(folder / "raw", {"a.jsonl": ['{"postal_code": "1", "city": "Esk"}']})
-    plan = physical_plan(count_votes_in_files(Stages(folder / "staging", folder / "marts").decode_listing_files(source)))
-    before_shuffle = plan.rpartition("Exchange")[2]
+    records = Stages(folder / "staging", folder / "marts").decode_listing_files(source)
+    before_shuffle = physical_plan(count_votes_in_files(records)).rpartition("Exchange")[2]
     assert "HashAggregate" in before_shuffle and "Sort" not in before_shuffle
     assert "FileScan parquet" in before_shuffle and "business_id" not in before_shuffle
 

@@ -122,7 +122,8 @@ def test_a_strict_job_does_not_start_when_rows_are_rejected(spark, folder):
 def test_a_stopped_republication_leaves_the_earlier_mart_readable(spark, folder):
     marts = MartStore(folder)
     marts.publish(mart_rows(spark, {"a": 3, "007": 3}), ["a", "007"])
-    failing = mart_rows(spark, {"007": 9}).withColumn("state", F.expr("IF(postal_code < 8, state, raise_error('full'))"))
+    state = F.expr("IF(postal_code < 8, state, raise_error('disk full'))")
+    failing = mart_rows(spark, {"007": 9}).withColumn("state", state)
     for size in (3, 2):
         with pytest.raises(Exception, match="full"):
             marts.republish(failing, ["007"])

@@ -96,4 +96,5 @@ def test_deduplication_loses_no_business_that_reaches_the_marts(spark, awkward_d
     inputs = Inputs(spark, awkward_dir)
     kept = without_repeats(inputs.listings(), materialize(profile_areas(inputs.income_brackets())))
     ids = kept.where("business_id IS NOT NULL").toArrow()["business_id"].to_pylist()
-    assert sorted(ids) == sorted(set(expected("join_listings_to_areas", awkward_dir)["business_id"].drop_null().to_pylist()))
+    joined = expected("join_listings_to_areas", awkward_dir)["business_id"]
+    assert sorted(ids) == sorted(joined.drop_null().unique().to_pylist())

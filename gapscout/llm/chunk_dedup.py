@@ -75,6 +75,7 @@ def remove_repeated_chunks(documents: DataFrame, chunker: Chunker = Chunker(), m
 
     Null and empty texts stay as they are and have no chunks. Rows that share an id take nothing
     from each other, and a row without an id loses only what it repeats itself.
+    Long texts are taken whole, an empty table stays empty, and other columns stay unless they are added anew.
     """
 
     def list_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,6 +43,7 @@ def benchmark_matches(
     The benchmark is broadcast in blocks of about ``block_characters``, and the documents are read
     once per block without a shuffle. Texts and items that are null or have no letter or digit match
     nothing. Every other item counts, however short. Repeated rows give repeated matches.
+    Long texts are taken whole, an empty table gives no rows, and other columns are ignored.
     """
     return _matches(documents, benchmark, error_rate, block_characters).select("row.doc_id", "item_id", "distance")
 
@@ -53,6 +54,8 @@ def flag_contaminated(
     """Add ``contaminated``, ``n_items`` and ``min_distance`` (null if clean) from the ``benchmark_matches``.
 
     Each row is judged by its own text, also where its id is null or repeated.
+    Null and empty texts are clean, as are all if the benchmark is empty.
+    Long texts are taken whole, an empty table stays empty, and other columns stay unless they are added anew.
     """
     key, work = unused_name(documents, "row"), unused_name(documents, "matches")
     closest = _matches(documents, benchmark, error_rate, block_characters).groupBy("row", "item_id").min("distance")

@@ -45,6 +45,7 @@ def near_duplicate_vectors(
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and
     neither do vectors of different lengths. Rows with a null or repeated id are vectors of their own.
+    An empty table gives no rows, and other columns are ignored.
     """
     usable = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     digest = "named_struct('high', xxhash64(embedding), 'low', xxhash64(1, embedding)) AS digest"

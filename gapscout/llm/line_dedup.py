@@ -18,6 +18,7 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
     Null and empty texts stay as they are and have no lines, and a text shorter than the window
     keeps all of its lines. Rows that share an id take nothing from each other, and a row without an
     id loses only what it repeats itself.
+    Long texts are taken whole, an empty table stays empty, and other columns stay unless they are added anew.
     """
     lines, work = unused_name(documents, "lines"), unused_name(documents, "windows")
     split = F.when(F.length("text") > 0, F.split("text", "\n")).otherwise(F.array())

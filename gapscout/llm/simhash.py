@@ -49,6 +49,7 @@ def near_duplicate_groups(
     Documents link if their fingerprints differ in at most ``max_distance`` bits. Null and empty
     texts link like any other. Rows with a null or repeated id are documents of their own; a group
     without any id has a null ``component_id``. ``block_size`` only divides the work.
+    Long texts are taken whole, an empty table gives no rows, and other columns are ignored.
     """
     groups = _groups(documents, shingle_words, max_distance, block_size)
     return groups.select("row.doc_id", F.col("node").alias("fingerprint"), "component_id")
@@ -60,6 +61,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the ``near_duplicate_groups``: the one with the smallest id.
 
     A null id comes last, and the hash of the text decides between equal ids.
+    All columns stay as they are, and an empty table stays empty.
     """
     groups = _groups(documents, shingle_words, max_distance, block_size)
     key = unused_name(documents, "row")

@@ -43,6 +43,7 @@ def cut_repeats(documents: DataFrame, index: SuffixIndex) -> DataFrame:
 
     A null text is empty. Rows with a null or repeated id are documents of their own, so a repeated row
     that is long enough loses everything.
+    Long texts are taken whole, an empty table gives no rows, and other columns are ignored.
     """
     sampler, tasks = index.sampler, shuffle_partitions(documents.sparkSession)
 

@@ -102,6 +102,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     Those are the sentences whose own score reaches the threshold, or the worst one where only their
     sum does, as ``start`` and ``end`` (code points, end exclusive) and ``score``. Every row is scored
     by its whole text alone. A text that is null or has no words scores 0.
+    Long texts are taken whole, an empty table stays empty, and other columns stay unless they are added anew.
     """
 
     def toxicity(texts: pa.Array) -> pa.Array:

@@ -57,6 +57,7 @@ def write_archives(
 
     Null html is an empty payload, a missing url is ``about:blank``, and a null id comes last. Record ids
     follow from the page, so rows that are equal in all three columns are read back as one capture.
+    Long pages are written whole, an empty table gives archives without records, and other columns are ignored.
     """
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))
     for character in "\t\n\r ":

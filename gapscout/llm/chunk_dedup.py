@@ -41,10 +41,11 @@ class Chunker:
         """The chunks of a text, which add up to it."""
         data = np.frombuffer(text, np.uint8)
         hashes = gear_hashes(data)
-        lowest, radius = sliding_minimum(hashes, self.radius), self.radius
-        middle = hashes[radius:-radius]
-        cuts = np.flatnonzero((middle < lowest[: -radius - 1]) & (middle <= lowest[radius + 1 :])) + radius
-        starts = np.concatenate([[0], cuts])
+        lowest = hashes[self.radius : -self.radius] == sliding_minimum(hashes, 2 * self.radius + 1)
+        cuts = np.flatnonzero(lowest) + self.radius
+
+        # Ties cut a periodic text once per period, but a run of one byte is only cut by size.
+        starts = np.concatenate([[0], cuts[hashes[cuts] != hashes[cuts - 1]]])
 
         # A cut moves back by up to three bytes, to the start of its character.
         step = self.max_bytes - 3

@@ -65,3 +65,8 @@ def test_odd_rows_and_an_empty_table(spark):
     assert rows_of(result.where("NOT doc_id <=> 7"), *source.columns) == rows_of(source.where("NOT doc_id <=> 7"))
     assert len(result.where("doc_id = 7").first().text) < 1000
     assert remove_repeated_chunks(documents(spark, [])).count() == 0
+
+
+def test_a_periodic_text_is_cut_once_per_period():
+    assert set(Chunker().chunks(b"again " * 60)[1:-1]) <= {(b"again " * 2)[shift : shift + 6] for shift in range(6)}
+    assert len(Chunker().chunks(b"again " * 60)) > 50 > len(Chunker().chunks(b"a" * 360))

@@ -25,13 +25,12 @@ from pyspark.sql import functions as F
 from gapscout.llm.duplicates import unused_name
 from gapscout.llm.piece_model import PieceModel
 from gapscout.llm.texts import blocks, blockwise, sizes_of, text_or_empty
-from gapscout.runtime import store
+from gapscout.runtime import shuffle_partitions, store
 
 # A lattice is one row and its fold takes quadratic time, so longer words are merged directly instead.
 LATTICE_CHARACTERS = 128
-LATTICE_CHARACTERS_PER_TASK = 100_000
 WORDS_IN_MEMORY = 500_000
-TEXT_BLOCK_BYTES = 2**20
+TEXT_BLOCK_BYTES = 2**21
 
 
 def encode(documents: DataFrame, model: PieceModel, broadcast_characters: int = 2_000_000) -> DataFrame:
@@ -39,28 +38,29 @@ def encode(documents: DataFrame, model: PieceModel, broadcast_characters: int =
 
     The ids of the most frequent words, up to ``broadcast_characters`` in all, are broadcast, so no hot
     word is ever a join key. Each document gets the ids of its other words by a join, and its text
-    travels there compressed. The ids are the same for any such limit.
+    travels there compressed. Which words count as frequent changes no id.
 
     A null or empty text has no tokens. Each row is encoded from its own text, whatever its id.
+    Long texts are taken whole, an empty table stays empty, and other columns stay unless they are added anew.
     """
-    context = documents.sparkSession.sparkContext
+    spark, tasks = documents.sparkSession, shuffle_partitions(documents.sparkSession)
     key, rare, size = (unused_name(documents, name) for name in ("key", "rare", "size"))
-    keyed = documents.withColumns({key: F.xxhash64("doc_id", "text"), "text": text_or_empty()})
+    keyed = documents.withColumns({key: F.coalesce("doc_id", F.xxhash64("text")), "text": text_or_empty()})
 
-    counts = keyed.select("text").mapInArrow(partial(_count_words, model), "word string, count bigint")
-    words = store(counts.groupBy("word").agg(F.sum("count").alias("count")), "words")
-    characters, frequent_from = _profile(words, broadcast_characters)
-    tasks = max(context.defaultParallelism, characters // LATTICE_CHARACTERS_PER_TASK)
-    lexicon = store(encode_words(words.repartition(tasks, "word"), model), "lexicon")
-    frequent = context.broadcast(lexicon.where(F.col("count") >= frequent_from).drop("count").toArrow().combine_chunks())
+    counts = keyed.select("text").mapInArrow(partial(_recurring_words, model), "word string, count bigint")
+    counts = store(counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    common = _most_frequent(counts, broadcast_characters).repartition(tasks, "word")
+    frequent = spark.sparkContext.broadcast(encode_words(common, model).toArrow().combine_chunks())
 
-    rare_words = (
+    uses = (
         keyed.select(F.col(key).alias("key"), "text")
-        .mapInArrow(partial(_rare_words, model, frequent), f"{key} bigint, word string")
-        .join(lexicon.where(F.col("count") < frequent_from), "word")
-        .groupBy(key)
-        .agg(F.collect_set(F.struct("word", "ids")).alias(rare))
+        .mapInArrow(partial(_rare_words, model, frequent), "key bigint not null, word string not null")
+        .repartition(tasks, "word")
     )
+    # As long as both sides of the join need both columns, they share one shuffle and one pass over the texts.
+    words = uses.groupBy("word").agg(F.min("key").alias("key")).where("key IS NOT NULL").drop("key")
+    encoded = uses.join(encode_words(words, model).hint("merge"), "word").select(F.col("key").alias(key), "ids")
+    rare_words = encoded.repartition(tasks, key).groupBy(key).agg(F.collect_set("ids").alias(rare))
 
     def assemble(_sizes: pa.Array, packed: pa.Array, own_words: pa.Array) -> pa.Array:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -85,15 +85,22 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     surfaces, unknown_id = model.surfaces, model.unknown_id
 
     def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown_id).to_numpy()
-        pieces = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id))
-        offsets = lists.offsets.to_numpy()
-        texts = pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], pieces), b"")
-        return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in texts.to_pylist()])
+        texts = _spelled(surfaces, lists, unknown_id).to_pylist()
+        return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in texts])
 
     return blockwise(spell, "string")(F.coalesce(token_ids, F.array()))
 
 
+def encode_and_verify(documents: DataFrame, model: PieceModel) -> DataFrame:
+    """``encode`` the documents, and add ``n_tokens`` and whether decoding gives the text back, as ``round_trip``."""
+    original = unused_name(documents, "text_hash")
+    added = {
+        "n_tokens": F.size("token_ids").cast("bigint"),
+        "round_trip": F.xxhash64(decode("token_ids", model)) == F.col(original),
+    }
+    return encode(documents.withColumn(original, F.xxhash64(text_or_empty())), model).withColumns(added).drop(original)
+
+
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of each distinct ``word``. Words that are partitioned by it are not shuffled."""
     stops = f"explode(sequence(start + 1, least(length(word), start + {model.longest}))) AS stop"
@@ -124,7 +131,7 @@ def _viterbi(edges: Column) -> Column:
         score = F.coalesce(left.score, F.lit(0.0)) + edge.score
 
         def comes_first(merge: Column) -> Column:
-            across = (merge.start >= left.start) & (merge.start < edge.start) & (merge.stop > edge.start)
+            across = (merge.start < edge.start) & (merge.stop > edge.start) & (merge.start >= left.start)
             left_open = merge.formed < F.get(left.closes, merge.start - left.start)
             return across & left_open & (merge.formed <= F.get(edge.closes, merge.stop - edge.start))
 
@@ -144,52 +151,66 @@ def _viterbi(edges: Column) -> Column:
     return F.aggregate(F.reverse(F.aggregate(numbered(edges), no_edges, relax)), no_edges, step_back)["id"]
 
 
-def _profile(words: DataFrame, broadcast_characters: int) -> tuple[int, int]:
-    """The characters of all words, and a count from which on words fit the broadcast limit together."""
+def _most_frequent(words: DataFrame, max_characters: int) -> DataFrame:
+    """The words from a count on that is high enough for their characters to stay within a limit."""
     bands = words.groupBy(F.floor(16 * F.log2("count"))).agg(F.max("count"), F.sum(F.length("word"))).collect()
-    characters, frequent_from = 0, 0
+    characters, too_rare = 0, 0
     for _, count, size in sorted(bands, reverse=True):
         characters += size
-        if characters > broadcast_characters:
-            frequent_from = max(frequent_from, count + 1)
-    return characters, frequent_from
+        if characters > max_characters:
+            too_rare = max(too_rare, count)
+    return words.where(F.col("count") > too_rare).select("word")
 
 
-def _count_words(model: PieceModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def added_up(parts: list[pa.Table]) -> pa.Table:
+def _recurring_words(model: PieceModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of the words that a task meets repeatedly. No other is worth broadcasting."""
+
+    def added_up(parts: list[pa.Table]) -> list[pa.RecordBatch]:
         totals = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        return totals.rename_columns(["word", "count"])
+        return totals.rename_columns(["word", "count"]).filter(pc.greater(totals["count_sum"], 1)).to_batches()
 
     held = []
     for block in blocks(batches, TEXT_BLOCK_BYTES):
         words, counts = model.words(block["text"].to_pylist()).flatten().value_counts().flatten()
-        fitting = pc.less_equal(pc.utf8_length(words), LATTICE_CHARACTERS)
-        held.append(pa.table({"word": words, "count": counts}).filter(fitting))
+        held.append(pa.table({"word": words, "count": counts}).filter(_fits_lattice(words)))
         if sum(map(len, held)) > WORDS_IN_MEMORY:
-            yield from added_up(held).to_batches()
+            yield from added_up(held)
             held = []
     if held:
-        yield from added_up(held).to_batches()
+        yield from added_up(held)
 
 
 def _rare_words(model: PieceModel, frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's distinct words that are not broadcast."""
     for block in blocks(batches, TEXT_BLOCK_BYTES):
         words = model.words(block["text"].to_pylist())
-        uses = pa.record_batch({"key": block["key"].take(words.value_parent_indices()), "word": words.flatten()})
+        uses = pa.table({"key": block["key"].take(words.value_parent_indices()), "word": words.flatten()})
         uses = uses.filter(pc.invert(pc.is_in(uses["word"], frequent.value["word"])))
-        yield uses.filter(pc.less_equal(pc.utf8_length(uses["word"]), LATTICE_CHARACTERS))
+        distinct = uses.filter(_fits_lattice(uses["word"])).group_by(["key", "word"], use_threads=False).aggregate([])
+        yield from distinct.to_batches()
+
+
+def _fits_lattice(words: pa.Array) -> pa.Array:
+    return pc.less_equal(pc.utf8_length(words), LATTICE_CHARACTERS)
 
 
 def _pack(texts: pa.Array) -> pa.Array:
     return pa.array(map(zstandard.ZstdCompressor().compress, texts.cast(pa.binary()).to_pylist()))
 
 
-def _assemble(model: PieceModel, texts: list[str], frequent: pa.Table, rare: pa.StructArray) -> pa.ListArray:
-    """String together the ids of each text's words."""
+def _assemble(model: PieceModel, texts: list[str], frequent: pa.Table, rare: pa.ListArray) -> pa.ListArray:
+    """String together the ids of each text's words. The ``rare`` ones come as their ids, which spell them."""
     words = model.words(texts)
-    suspects = words.values.filter(sizes_of(words.values) > LATTICE_CHARACTERS).unique().to_pylist()
-    overlong = [word for word in suspects if len(word) > LATTICE_CHARACTERS]
-    merged = pa.table([overlong, list(map(model.merge_directly, overlong))], schema=frequent.schema)
-    lexicon = pa.concat_tables([frequent, pa.table(rare.flatten(), schema=frequent.schema), merged])
+    suspects = words.values.filter(sizes_of(words.values) > LATTICE_CHARACTERS).unique()
+    overlong = suspects.filter(pc.invert(_fits_lattice(suspects))).to_pylist()
+    further = [[_spelled(model.surfaces, rare), rare], [overlong, list(map(model.merge_directly, overlong))]]
+    lexicon = pa.concat_tables([frequent, *(pa.table(columns, schema=frequent.schema) for columns in further)])
     ids = lexicon["ids"].combine_chunks().take(pc.index_in(words.values, lexicon["word"]))
     return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+
+def _spelled(surfaces: pa.Array, lists: pa.ListArray, unknown_id: int = 0) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    ids = lists.flatten().fill_null(unknown_id).to_numpy()
+    pieces = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id))
+    return pc.binary_join(pa.ListArray.from_arrays(np.cumsum(np.append(0, sizes_of(lists))), pieces), b"")

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapscout.llm import piece_lattice, warc
+from gapscout.llm import warc
 from gapscout.llm.chunk_dedup import remove_repeated_chunks
 from gapscout.llm.corpus import Corpus, held_out
 from gapscout.llm.decontamination import flag_contaminated
 from gapscout.llm.embedding_dedup import near_duplicate_vectors
 from gapscout.llm.line_dedup import remove_repeated_lines
+from gapscout.llm.piece_lattice import encode_and_verify
 from gapscout.llm.piece_model import load_piece_model
 from gapscout.llm.secret_scan import RULES, find_secrets, train_secret_tagger
 from gapscout.llm.simhash import near_duplicate_groups
 from gapscout.llm.suffix_dedup import remove_repeated_strings
-from gapscout.llm.texts import text_or_empty
 from gapscout.llm.toxicity import score_toxicity, train_toxicity_model
 from gapscout.runtime import scratch_folder
 
@@ -50,14 +50,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether decoding them gives back the text."""
-    model = load_piece_model()
-    texts = Corpus(spark, data_dir).documents().select("doc_id", "text", F.xxhash64(text_or_empty()).alias("text_hash"))
-    return piece_lattice.encode(texts, model).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.xxhash64(piece_lattice.decode("token_ids", model)) == F.col("text_hash")).alias("round_trip"),
-    )
+    return encode_and_verify(Corpus(spark, data_dir).documents().select("doc_id", "text"), load_piece_model())
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

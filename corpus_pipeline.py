@@ -3,6 +3,9 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder with the
 labels and the benchmark. Its result is written as Parquet to the shared folder and read from there
 by the next, so a lost executor costs a few tasks and never a stage.
+
+Every stage takes texts whole, leaves an empty table empty and hands on further columns unchanged, whatever
+their names. Rows with a null or repeated id are judged by their own text; only one of equal rows passes SimHash.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from gapscout.llm.corpus import Corpus
 from gapscout.llm.decontamination import flag_contaminated
 from gapscout.llm.line_dedup import remove_repeated_lines
-from gapscout.llm.piece_lattice import encode
+from gapscout.llm.piece_lattice import encode_and_verify
 from gapscout.llm.piece_model import load_piece_model
 from gapscout.llm.simhash import drop_near_duplicates
 from gapscout.llm.toxicity import score_toxicity, train_toxicity_model
@@ -51,8 +54,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number. Null and empty texts have none."""
-    return encode(docs, load_piece_model()).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Replace each text by its ``token_ids`` and check that they decode to it. Null and empty texts have none."""
+    return encode_and_verify(docs, load_piece_model())
 
 
 STAGES = [

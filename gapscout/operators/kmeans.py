@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from gapscout.runtime import materialize, store
+from gapscout.runtime import materialize
 
 # Tasks get this module's helpers with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,7 +60,7 @@ def random_starts(points: DataFrame, counts: Sequence[int], starts: int, seed: i
 
 def refine(points: DataFrame, starts: Sequence[np.ndarray], max_passes: int = MAX_PASSES) -> list[Clustering]:
     """Run Lloyd's algorithm on all points from each start until no label changes. A centre without points stays."""
-    points = store(points.select("point"), "points")
+    points = materialize(points.select("point"))
     results: dict[int, Clustering] = {}
     moving = dict(enumerate(starts))
     for _ in range(max_passes):

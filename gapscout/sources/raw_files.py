@@ -72,7 +72,7 @@ def first_lines(source: Folder) -> DataFrame:
     Each file gets a task of its own, which stops after one row. That is the half of ``limit`` that runs
     per task, for which the DataFrame API has no name.
     """
-    session = source.spark.newSession()
+    session = SparkSession(source.spark.sparkContext, source.spark._jsparkSession.cloneSession())
     for setting in ("maxPartitionBytes", "openCostInBytes"):
         session.conf.set(f"spark.sql.files.{setting}", UNSPLIT_BYTES)
     session.conf.unset("spark.sql.files.maxPartitionNum")

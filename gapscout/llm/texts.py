@@ -70,10 +70,14 @@ class Characters:
         self.text = "\n".join([*texts, ""])
         self.codes = np.frombuffer(self.text.encode("utf-32-le"), np.uint32)
         self.starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        self._alphabet = np.flatnonzero(np.bincount(self.codes)).astype(np.uint32)
 
     def mapped(self, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The value of a NumPy string function for each character."""
-        return function(np.arange(self.codes.max() + 1, dtype=np.uint32).view("U1")).take(self.codes)
+        values = function(self._alphabet.view("U1"))
+        table = np.zeros(self._alphabet[-1] + 1, values.dtype)
+        table[self._alphabet] = values
+        return table.take(self.codes)
 
     def rows(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text in which each of the ascending positions lies."""

@@ -13,7 +13,7 @@ from gapscout.cleaning.listings import clean, missing_review_counts, usable_list
 from gapscout.cleaning.profiles import HAS_SHARES, profile_areas, unknown_brackets
 from gapscout.folders import Folder
 from gapscout.operators.scaling import Scaling
-from gapscout.runtime import materialize, store
+from gapscout.runtime import materialize, observed_counts, store
 from gapscout.schemas import AREA, FEATURES
 from gapscout.scoring.groups import check_catalog, in_passes
 from gapscout.scoring.market import market_of_joined, market_of_raw
@@ -69,7 +69,8 @@ class Stages:
         lines = decode_listing_lines(read_lines(source), self.settings.further_columns)
         decoded = store(lines.observe(held, *counts), "decoded-listings")
         self.quarantine.set_aside(bad_listing_lines=bad_lines(decoded))
-        if absent := [name for name, count in held.get.items() if not count]:
+        values = observed_counts(held)
+        if absent := [name for name in self.settings.kept_columns if not values[name]]:
             reject(f"no good listing line has the kept columns {', '.join(absent)}", self.settings.strict)
         return good_records(decoded)
 
@@ -98,7 +99,7 @@ class Stages:
 
         def build() -> None:
             self.profiles.replace(profile_areas(raw_income, used := Observation()))
-            log.info("area profiles were made of %d income records", used.get.get("records", 0))
+            log.info("area profiles were made of %d income records", observed_counts(used)["records"])
 
         self.quarantine.guard(build, unknown_brackets=unknown_brackets(raw_income))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gapscout.folders import Folder
-from gapscout.runtime import concurrently
+from gapscout.runtime import concurrently, observed_counts
 from gapscout.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -54,5 +54,5 @@ class Quarantine:
     def _report(self, reason: str, rows: DataFrame) -> None:
         table, written = Table(self.folder / reason), Observation()
         table.replace(rows.observe(written, F.count("*").alias("rows")))
-        if count := written.get.get("rows"):
+        if count := observed_counts(written)["rows"]:
             reject(f"{reason}: {count} rows set aside in {table.folder.path}", self.strict)

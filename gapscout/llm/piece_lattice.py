@@ -11,6 +11,8 @@ those of the SentencePiece library.
 
 from __future__ import annotations
 
+import base64
+import json
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -30,7 +32,10 @@ from gapscout.runtime import shuffle_partitions, store
 # A lattice is one row and its fold takes quadratic time, so longer words are merged directly instead.
 LATTICE_CHARACTERS = 128
 WORDS_IN_MEMORY = 500_000
-TEXT_BLOCK_BYTES = 2**21
+TEXT_BLOCK_BYTES = 2**20
+
+# The edges of a word take a hundred times its space, so lattices get more tasks than other shuffles.
+LATTICE_TASKS_PER_PARTITION = 4
 
 
 def encode(documents: DataFrame, model: PieceModel, broadcast_characters: int = 2_000_000) -> DataFrame:
@@ -55,7 +60,7 @@ def encode(documents: DataFrame, model: PieceModel, broadcast_characters: int =
     uses = (
         keyed.select(F.col(key).alias("key"), "text")
         .mapInArrow(partial(_rare_words, model, frequent), "key bigint not null, word string not null")
-        .repartition(tasks, "word")
+        .repartition(LATTICE_TASKS_PER_PARTITION * tasks, "word")
     )
     # As long as both sides of the join need both columns, they share one shuffle and one pass over the texts.
     words = uses.groupBy("word").agg(F.min("key").alias("key")).where("key IS NOT NULL").drop("key")
@@ -82,13 +87,11 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     list gives the empty text, control ids give nothing, ids that are null or out of range count as
     unknown, and bytes that are no UTF-8 become U+FFFD.
     """
-    surfaces, unknown_id = model.surfaces, model.unknown_id
-
-    def spell(lists: pa.Array) -> pa.Array:
-        texts = _spelled(surfaces, lists, unknown_id).to_pylist()
-        return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in texts])
-
-    return blockwise(spell, "string")(F.coalesce(token_ids, F.array()))
+    table = json.dumps([base64.b64encode(surface).decode() for surface in model.surfaces.to_pylist()])
+    surfaces = F.from_json(F.lit(table), "array<binary>").cast("array<string>")
+    pieces = F.transform(F.coalesce(token_ids, F.array()), lambda token_id: F.get(surfaces, token_id))
+    text = F.make_valid_utf8(F.array_join(pieces, "", model.surfaces[model.unknown_id].as_py().decode()))
+    return F.transform(F.array(text), lambda spaced: F.substr(spaced, 1 + spaced.startswith(" ").cast("int")))[0]
 
 
 def encode_and_verify(documents: DataFrame, model: PieceModel) -> DataFrame:
@@ -203,14 +206,8 @@ def _assemble(model: PieceModel, texts: list[str], frequent: pa.Table, rare: pa.
     words = model.words(texts)
     suspects = words.values.filter(sizes_of(words.values) > LATTICE_CHARACTERS).unique()
     overlong = suspects.filter(pc.invert(_fits_lattice(suspects))).to_pylist()
-    further = [[_spelled(model.surfaces, rare), rare], [overlong, list(map(model.merge_directly, overlong))]]
+    pieces = pa.ListArray.from_arrays(np.cumsum(np.append(0, sizes_of(rare))), model.surfaces.take(rare.flatten()))
+    further = [[pc.binary_join(pieces, b""), rare], [overlong, list(map(model.merge_directly, overlong))]]
     lexicon = pa.concat_tables([frequent, *(pa.table(columns, schema=frequent.schema) for columns in further)])
     ids = lexicon["ids"].combine_chunks().take(pc.index_in(words.values, lexicon["word"]))
     return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
-
-
-def _spelled(surfaces: pa.Array, lists: pa.ListArray, unknown_id: int = 0) -> pa.Array:
-    """The bytes that each list of ids stands for."""
-    ids = lists.flatten().fill_null(unknown_id).to_numpy()
-    pieces = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id))
-    return pc.binary_join(pa.ListArray.from_arrays(np.cumsum(np.append(0, sizes_of(lists))), pieces), b"")

@@ -42,7 +42,8 @@ def test_the_lattice_is_built_and_folded_in_spark(spark, model):
 
 
 def test_the_query_equals_the_library_and_round_trips(spark, sample_dir, library):
-    result = by_id(piece_tokens(spark, sample_dir))
+    result = by_id(query := piece_tokens(spark, sample_dir))
+    assert "ReusedExchange" in physical_plan(query)
     for row in sample_table(sample_dir, "documents"):
         ids = library.encode(row["text"])
         assert tuple(result[row["doc_id"]]) == (row["doc_id"], ids, len(ids), True)

@@ -16,7 +16,7 @@ LOOKUP_BYTES = ("spark.gapscout.broadcast.lookupBytes", 64 * 2**20)
 SUMMARY_ROWS = ("spark.gapscout.broadcast.summaryRows", 20_000)
 
 MIN_ROWS_PER_SALT = 100
-SALTS_PER_TASK = 4
+SALTS_PER_TASK = 16
 HOT_KEY_PROBE = 0.01
 STREAM_PARTS = 16
 

@@ -78,7 +78,7 @@ def train_toxicity_model(
 
     At most ``max_documents`` labelled documents, chosen by a hash of their id, are used. Spark
     counts their features and picks the ``max_cues`` that are most telling; only the places of those
-    reach the driver, which fits the weights.
+    are collected to fit the weights.
 
     Null ids and labels are ignored. Copies of a text count once, and as toxic if any label says so.
     Without toxic examples the model finds nothing toxic.

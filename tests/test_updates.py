@@ -98,3 +98,10 @@ def test_deduplication_loses_no_business_that_reaches_the_marts(spark, awkward_d
     ids = kept.where("business_id IS NOT NULL").toArrow()["business_id"].to_pylist()
     joined = expected("join_listings_to_areas", awkward_dir)["business_id"]
     assert sorted(ids) == sorted(joined.drop_null().unique().to_pylist())
+
+
+def test_repeated_compaction_leaves_one_record_per_business(spark, store):
+    for batch in range(3):
+        store.merge(updates(spark, update(batch, day=batch), update(batch + 10, day=0, business_id=f"{batch}")), batch)
+        store.compact()
+    assert rows_of(store.base.read(), "business_id", "update_id") == [("0", 10), ("1", 11), ("2", 12), ("b", 2)]

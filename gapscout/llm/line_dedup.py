@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapscout.functions.evaluation import once
 from gapscout.llm.duplicates import unused_name, with_borrowed
 
 
@@ -31,9 +32,9 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
     kept_text = F.array_join(F.transform(work, lambda line: F.element_at(lines, line)), "\n")
     return (
         with_borrowed(documents, holdings, work)
-        .withColumn(lines, split)
-        .withColumn(work, F.sort_array(F.concat(earlier, _windows(F.col(lines), window))))
-        .withColumn(work, F.array_except(_numbers(F.size(lines)), _covered(F.col(work), window)))
+        .withColumn(lines, once(split))
+        .withColumn(work, once(F.sort_array(F.concat(earlier, _windows(F.col(lines), window)))))
+        .withColumn(work, once(F.array_except(_numbers(F.size(lines)), _covered(F.col(work), window))))
         .withColumns(
             {
                 "text": F.when(F.size(work) < F.size(lines), kept_text).otherwise(F.col("text")),

@@ -50,3 +50,8 @@ def test_odd_rows_and_an_empty_table(spark):
     assert rows_of(remove_repeated_lines(source), *source.columns) == rows_of(source)
     assert rows_of(remove_repeated_lines(documents(spark, ["x\n" * 100_000])), "text") == [("x\n",)]
     assert remove_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_a_filter_on_the_result_does_not_repeat_the_work_for_every_line(spark):
+    result = remove_repeated_lines(documents(spark, ["a\nb\nc"])).where("n_removed_lines < n_lines")
+    assert physical_plan(result).count("sort_array") == 1

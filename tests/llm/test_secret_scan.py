@@ -19,7 +19,7 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 
 
 def rule_spans(text):
-    spans = [(*m.span(2), 0) for m in re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 6]
+    spans = [(*m.span(), 0) for m in re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 6]
     spans += [(*m.span(), 1) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [(*m.span(), 2) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     spans.sort(key=lambda span: (span[0], span[2]))
@@ -87,6 +87,14 @@ def test_the_query_reports_every_rule_match(spark, sample_dir, tmp_path):
     assert added <= len(texts) / 100
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tagger):
+    # These credentials are made up for the test.
+    texts = ["𝔞 Token = 'abcdef'", f"secret={'a' * 24}", "password=abcde"]
+    rows = find_secrets(documents(spark, texts), tagger).orderBy("doc_id").collect()
+    spans = [[tuple(span) for span in row.secrets if span.kind != "crf"] for row in rows]
+    assert spans == [[("assign", 2, 17)], [("assign", 0, 31), ("hex", 7, 31)], []]
+
+
 def test_odd_rows_and_an_empty_table(spark, tagger):
     source = documents(spark, odd_rows())
     result = find_secrets(source, train_secret_tagger(source, examples=500))

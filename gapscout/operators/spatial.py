@@ -11,20 +11,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapscout.operators.joins import lookup_join
+from gapscout.operators.joins import lookup_join, salted_join, summary
 from gapscout.operators.ranking import first_within
 from gapscout.runtime import store
 
 EARTH_RADIUS_KM = 6371.0
 HAS_POSITION = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 
+POSITION = ("latitude", "longitude")
 AXES = "xyz"
 SIDE_RATIO = 8
+CROWD_POINTS = 512
 NEAREST_SIDES_KM = [4096 / SIDE_RATIO**level for level in range(6)]
 
 # Boxes settle only what is clear by this margin. Rounding can never decide anything.
@@ -33,7 +36,7 @@ SLACK_KM = 1e-4
 
 def distance_km(other: str) -> Column:
     """The great-circle distance from a row's position to that in the struct ``other``."""
-    north, east = (f"pow(sin(radians({other}.{name} - {name}) / 2), 2)" for name in ("latitude", "longitude"))
+    north, east = (f"pow(sin(radians({other}.{name} - {name}) / 2), 2)" for name in POSITION)
     haversine = f"{north} + cos(radians(latitude)) * cos(radians({other}.latitude)) * {east}"
     return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin(sqrt(least({haversine}, 1D)))")
 
@@ -54,24 +57,36 @@ def with_patch(places: DataFrame, km: float) -> DataFrame:
     return _located(places).select(*places.columns, _cube(_chord(km) / 1.75).alias("patch"))
 
 
-def sum_within(places: DataFrame, points: DataFrame, weights: Sequence[str], km: float) -> DataFrame:
-    """Each of the distinct places that has any points within ``km``, with the sums of their ``weights``."""
-    sides = [_search_side(km) / SIDE_RATIO**level for level in range(3)]
-    sums = [F.sum(weight).alias(weight) for weight in weights]
-    points = store(points.groupBy("layer", "latitude", "longitude").agg(*sums), "points")
-    cubes, radius = _summed_cubes(points, sides, sums), _chord(km)
+def sum_within(
+    places: DataFrame, points: DataFrame, weights: Sequence[str], km: float, crowd: int = CROWD_POINTS
+) -> DataFrame:
+    """Each of the distinct places that has any points within ``km``, with the sums of their ``weights``.
 
-    searching, found = _located(places).withColumn("parent", _cubes_near(km)), []
-    for level in range(1, len(sides)):
-        reached = _descend(searching, cubes, level).where(F.col("nearest") <= radius + SLACK_KM)
-        inside = F.col("farthest") < radius - SLACK_KM
+    A search descends only into cubes of more than ``crowd`` points, and meets the points of the others
+    in a shuffle join whose pairs are summed as they arise. Only the keys of crowded cubes are broadcast.
+    """
+    sides = [_search_side(km) / SIDE_RATIO**level for level in range(4)]
+    sums, radius = [F.sum(weight).alias(weight) for weight in weights], _chord(km)
+    points = _located(store(points.groupBy("layer", *POSITION).agg(*sums), "points"))
+    crowded = _crowded_cubes(points, sides, crowd)
+
+    searching = _located(places).withColumn("cube", _cubes_near(km)).withColumn("cube", _key(sides[0], F.col("cube")))
+    searches, found = [searching], []
+    for (side, smaller), cubes in zip(pairwise(sides), crowded):
+        parts = _points_in(points, side, cubes).groupBy("cube", "layer", _key(smaller).alias("part"))
+        parts = store(parts.agg(*_box(), *sums), "cubes")
+        reached = searching.join(cubes, "cube", "left_semi").join(parts.hint("merge"), ["cube", "layer"])
+        reached = reached.where(_to_box("greatest(min_{0} - {0}, {0} - max_{0}, 0D)") <= radius + SLACK_KM)
+        inside = _to_box("greatest(max_{0} - {0}, {0} - min_{0})") < radius - SLACK_KM
         found.append(reached.where(inside).select(*places.columns, *weights))
-        searching = reached.where(~inside).select(*places.columns, *AXES, F.col("cube").alias("parent"))
-    rim = _meet_points(searching, points, sides[-1]).where(F.col("distance_km") <= km)
-    totals = rim.select(*places.columns, *(f"other.{weight}" for weight in weights))
-    for part in found:
-        totals = totals.union(part)
-    return totals.groupBy(*places.columns).agg(*sums)
+        searching = reached.where(~inside).select(*places.columns, *AXES, F.col("part").alias("cube"))
+        searches.append(searching)
+
+    others = _in_leaves(points, sides, crowded).select("cube", "layer", F.struct(*POSITION).alias("other"), *weights)
+    pairs = salted_join(reduce(DataFrame.union, searches).drop(*AXES), others.hint("merge"), ["cube", "layer"])
+    in_band = F.abs(F.col("other.latitude") - F.col("latitude")) <= math.degrees((km + SLACK_KM) / EARTH_RADIUS_KM)
+    found.append(pairs.where(in_band & (distance_km("other") <= km)).select(*places.columns, *weights))
+    return reduce(DataFrame.union, found).groupBy(*places.columns).agg(*sums)
 
 
 def nearest_points(places: DataFrame, points: DataFrame, tie_break: str) -> DataFrame:
@@ -115,6 +130,43 @@ def _meet_points(searching: DataFrame, points: DataFrame, side: float) -> DataFr
     return lookup_join(searching, others, ["layer", "parent"]).withColumn("distance_km", distance_km("other"))
 
 
+def _crowded_cubes(points: DataFrame, sides: Sequence[float], crowd: int) -> list[DataFrame]:
+    """For each side but the last, and as long as there are any, each ``cube`` of more than ``crowd`` points."""
+    crowded, remaining = [], points
+    for side in sides[:-1]:
+        counts = remaining.groupBy(_key(side).alias("cube")).count()
+        cubes = summary(counts.where(F.col("count") > crowd).select("cube"))
+        if cubes.isEmpty():
+            break
+        crowded.append(cubes)
+        remaining = _points_in(points, side, cubes)
+    return crowded
+
+
+def _points_in(points: DataFrame, side: float, cubes: DataFrame) -> DataFrame:
+    return points.withColumn("cube", _key(side)).join(cubes, "cube", "left_semi")
+
+
+def _in_leaves(points: DataFrame, sides: Sequence[float], crowded: Sequence[DataFrame]) -> DataFrame:
+    """Add the largest ``cube`` around each point that is not ``crowded``, and its ``side``."""
+    points = points.withColumns({"cube": _key(sides[0]), "side": F.lit(sides[0])})
+    for smaller, cubes in zip(sides[1:], crowded):
+        points = points.join(cubes.withColumn("smaller", F.lit(smaller)), "cube", "left")
+        cube = F.when(F.isnull("smaller"), F.col("cube")).otherwise(_key(smaller))
+        points = points.withColumns({"cube": cube, "side": F.coalesce("smaller", "side")}).drop("smaller")
+    return points
+
+
+def _box() -> list[Column]:
+    """The aggregates that bound a group of points."""
+    return [F.expr(f"{edge}({axis}) AS {edge}_{axis}") for edge in ("min", "max") for axis in AXES]
+
+
+def _to_box(offset: str) -> Column:
+    """The straight distance to a part of a row's box, from a template of the offset along one axis."""
+    return F.expr(f"sqrt({' + '.join(f'pow({offset.format(axis)}, 2)' for axis in AXES)})")
+
+
 def _located(places: DataFrame) -> DataFrame:
     """Add coordinates in kilometres, from a corner of the cube around the globe."""
     north, east = "radians(latitude)", "radians(longitude)"
@@ -136,6 +188,11 @@ def _cube(side: float, shifts: Sequence[float] = (0, 0, 0)) -> Column:
     return F.expr(f"struct({', '.join(places)})")
 
 
+def _key(side: float, cube: Column | None = None) -> Column:
+    """One number for a cube of a row's layer, by default for the cube around the row."""
+    return F.xxhash64("layer", F.lit(side), _cube(side) if cube is None else cube)
+
+
 def _cubes_near(km: float) -> Column:
     """A row for each of the eight cubes that together hold everything within a distance."""
     corners = product((-0.5, 0.5), repeat=3)

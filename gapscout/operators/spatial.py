@@ -1,7 +1,7 @@
 """Exact searches by great-circle distance, on a grid of cubes around the globe.
 
-Cubes know no poles and no date line. Points are summed up in cubes of several sizes, and a search
-descends from large cubes to small ones, into only those that it cannot settle by their bounding box.
+Cubes know no poles and no date line. Crowded cubes are split into smaller ones, and a search
+visits only those that it cannot settle by their bounding box.
 A crowded town thus costs a search the points along one rim, and not all that it holds.
 
 Both sides need a valid ``latitude`` and ``longitude``, and meet only where their ``layer`` is equal.
@@ -10,13 +10,18 @@ Both sides need a valid ``latitude`` and ``longitude``, and meet only where thei
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, reduce
 from itertools import pairwise, product
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from gapscout.operators.boxes import SLACK_KM, BoxTree
 from gapscout.operators.joins import lookup_join, salted_join, summary
 from gapscout.operators.ranking import first_within
 from gapscout.runtime import store
@@ -28,10 +33,8 @@ POSITION = ("latitude", "longitude")
 AXES = "xyz"
 SIDE_RATIO = 8
 CROWD_POINTS = 512
-NEAREST_SIDES_KM = [4096 / SIDE_RATIO**level for level in range(6)]
-
-# Boxes settle only what is clear by this margin. Rounding can never decide anything.
-SLACK_KM = 1e-4
+OUTLINE_CUTS = 4
+NEAREST_SIDES_KM = [16384 / 4**level for level in range(12)]
 
 
 def distance_km(other: str) -> Column:
@@ -89,45 +92,74 @@ def sum_within(
     return reduce(DataFrame.union, found).groupBy(*places.columns).agg(*sums)
 
 
-def nearest_points(places: DataFrame, points: DataFrame, tie_break: str) -> DataFrame:
+def nearest_points(places: DataFrame, points: DataFrame, tie_break: str, crowd: int | None = None) -> DataFrame:
     """Each of the distinct places with the nearest point of its layer, as ``other``, and their ``distance_km``.
 
     Distances are compared to the millimetre, and then the smallest ``tie_break`` wins.
+
+    Cubes are split until they hold at most ``crowd`` points. Their outlines are broadcast and send each
+    place to the few cubes that may hold its nearest point, where about ``crowd`` places are searched at
+    a time. By default both a cube and the outlines grow with the square root of the number of points.
     """
-    sides = [NEAREST_SIDES_KM[0] * SIDE_RATIO, *NEAREST_SIDES_KM]
-    points = store(first_within(points, ["layer", "latitude", "longitude"], [tie_break]), "points")
-    cubes = _summed_cubes(points, sides, [])
-    searching = _located(places).withColumn("parent", _cube(sides[0]))
-    for level in range(1, len(sides)):
-        enough = F.min("farthest").over(Window.partitionBy(*places.columns))
-        reached = _descend(searching, cubes, level).withColumn("enough", enough + SLACK_KM).where("nearest <= enough")
-        searching = reached.select(*places.columns, *AXES, F.col("cube").alias("parent"))
-    pairs = _meet_points(searching, points, sides[-1]).select(*places.columns, "other", "distance_km")
+    stored = store(first_within(points, ["layer", *POSITION], [tie_break]), "points")
+    crowd, located = crowd or max(8 * CROWD_POINTS, 8 * math.isqrt(stored.count())), _located(stored)
+    leaves = _in_leaves(located, NEAREST_SIDES_KM, _crowded_cubes(located, NEAREST_SIDES_KM, crowd))
+    visits = store(_visits(places, leaves), "visits")
+
+    shares = summary(visits.groupBy("cube").agg(F.ceil(F.count("*") / crowd).alias("shares")))
+    visitors = visits.join(shares, "cube").withColumn("share", F.pmod(F.xxhash64(*places.columns), "shares"))
+    visitors = visitors.select("cube", "share", *places.columns)
+    residents = leaves.join(shares, "cube").withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
+    residents = residents.select("cube", "share", F.struct(*stored.columns).alias("other"))
+
+    schema = StructType([*visits.drop("cube").schema, residents.schema["other"]])
+    meetings = visitors.groupBy("cube", "share").cogroup(residents.groupBy("cube", "share"))
+    pairs = meetings.applyInArrow(_closest_residents, schema).withColumn("distance_km", distance_km("other"))
     return first_within(pairs, places.columns, [F.round("distance_km", 6), f"other.{tie_break}"])
 
 
-def _summed_cubes(points: DataFrame, sides: Sequence[float], sums: Sequence[Column]) -> DataFrame:
-    """Each occupied ``cube`` of each ``level`` but the first, with its ``parent``, its box and its sums."""
-    levels = (
-        F.struct(F.lit(level).alias("level"), _cube(larger).alias("parent"), _cube(side).alias("cube"))
-        for level, (larger, side) in enumerate(pairwise(sides), 1)
-    )
-    box = (F.expr(f"{edge}({axis}) AS {edge}_{axis}") for axis in AXES for edge in ("min", "max"))
-    rows = _located(points).select("*", F.inline(F.array(*levels)))
-    return store(rows.groupBy("level", "layer", "parent", "cube").agg(*box, *sums), "cubes")
-
+def _visits(places: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Each place with each ``cube`` of the ``leaves`` that may hold its nearest point.
 
-def _descend(searching: DataFrame, cubes: DataFrame, level: int) -> DataFrame:
-    """Each search with the cubes in its ``parent``, and how far their ``nearest`` and ``farthest`` corners are."""
-    nearest = " + ".join(f"pow(greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D), 2)" for axis in AXES)
-    farthest = " + ".join(f"pow(greatest(max_{axis} - {axis}, {axis} - min_{axis}), 2)" for axis in AXES)
-    reached = lookup_join(searching, cubes.where(f"level = {level}"), ["layer", "parent"])
-    return reached.selectExpr("*", f"sqrt({nearest}) AS nearest", f"sqrt({farthest}) AS farthest")
-
-
-def _meet_points(searching: DataFrame, points: DataFrame, side: float) -> DataFrame:
-    others = _located(points).select("layer", _cube(side).alias("parent"), F.struct(*points.columns).alias("other"))
-    return lookup_join(searching, others, ["layer", "parent"]).withColumn("distance_km", distance_km("other"))
+    A cube's outline has, for each of its occupied parts, a box and one of the points.
+    """
+    parts = (F.floor(F.col(axis) / F.col("side") * OUTLINE_CUTS) for axis in AXES)
+    any_point = F.min(F.struct(F.xxhash64(*AXES), *AXES)).alias("point")
+    boxes = leaves.groupBy("cube", "layer", *parts).agg(*_box(), any_point)
+    edges = (f"{edge}{axis}" for edge in ("min_", "max_", "point.") for axis in AXES)
+    outlines = places.sparkSession.sparkContext.broadcast(boxes.select("cube", "layer", *edges).toArrow())
+
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @cache
+        def outline_of(layer: pa.Scalar) -> tuple[np.ndarray, BoxTree | None]:
+            own = outlines.value.filter(pc.equal(outlines.value["layer"], layer))
+            corners = (np.array([own[edge + axis].to_numpy() for axis in AXES]) for edge in ("", "min_", "max_"))
+            return own["cube"].to_numpy(), BoxTree(*corners) if len(own) else None
+
+        for batch in batches:
+            for layer in batch["layer"].unique():
+                cubes, tree = outline_of(layer)
+                own = batch.filter(pc.equal(batch["layer"], layer))
+                for rows, reached in tree.candidates(_coordinates(own)) if tree else ():
+                    visits = pa.table({"row": rows, "cube": cubes[reached]})
+                    for part in visits.group_by(["row", "cube"], use_threads=False).aggregate([]).to_batches():
+                        yield own.take(part["row"]).append_column("cube", part["cube"])
+
+    return places.mapInArrow(route, StructType([*places.schema, StructField("cube", LongType())]))
+
+
+def _closest_residents(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    """Each visitor of a cube with its nearest resident, and with any other that is almost as near."""
+    others = residents["other"].combine_chunks()
+    points = _coordinates(pa.RecordBatch.from_struct_array(others))
+    rows, closest = map(np.concatenate, zip(*BoxTree(points, points, points).candidates(_coordinates(visitors))))
+    return visitors.drop_columns(["cube", "share"]).take(rows).append_column("other", others.take(closest))
+
+
+def _coordinates(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The coordinates that ``_located`` adds, one row per axis."""
+    north, east = (np.radians(np.asarray(rows[name], float)) for name in POSITION)
+    return EARTH_RADIUS_KM * (1 + np.array([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]))
 
 
 def _crowded_cubes(points: DataFrame, sides: Sequence[float], crowd: int) -> list[DataFrame]:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from gapscout.operators import spatial
+from gapscout.runtime import store
 from tests.support import frame, physical_plan, rows_of
 
 ROWS = "id bigint, layer string, latitude double, longitude double"
@@ -41,3 +42,30 @@ def test_sums_broadcast_neither_points_nor_sparse_cubes(spark, many_partitions):
     plan = physical_plan(spatial.sum_within(rows, rows.withColumnRenamed("id", "n"), ["n"], 5))
     joins = [line for line in plan.splitlines() if "Join" in line and "layer" in line]
     assert joins and not any("Broadcast" in join for join in joins)
+
+
+@pytest.mark.parametrize("crowd", [None, 20])
+def test_the_nearest_point_is_exact_at_any_distance(spark, crowd):
+    places, points = scattered(4, 100, ["a", "b", "lone", "ring", "empty"]), scattered(5, 400, ["a", "b"])
+    places += [(-1, "ring", 90.0, 0.0), (-2, "lone", 37.0, -96.0)]
+    points += [(-1, "lone", -37.0, 84.0), *((-2 - east, "ring", 80.0, float(east)) for east in range(180))]
+    result = spatial.nearest_points(frame(spark, places, ROWS), frame(spark, points, ROWS), "id", crowd)
+    found, wanted = {row.id: (row.other.id, row.distance_km) for row in result.collect()}, {}
+    for place in (place for place in places if place[1] != "empty"):
+        ids, away = distances(place, points)
+        best = np.lexsort((ids, away.round(6)))[0]
+        wanted[place[0]] = (ids[best], pytest.approx(away[best]))
+    assert found == wanted
+
+
+def test_the_nearest_search_stores_little_more_than_the_points(spark, monkeypatch):
+    stored = []
+
+    def noting_store(rows, purpose):
+        stored.append(store(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(spatial, "store", noting_store)
+    rows = spark.range(5000).selectExpr("id", "'a' AS layer", "9 * rand(1) AS latitude", "9 * rand(99) AS longitude")
+    assert spatial.nearest_points(rows.where("id < 50"), rows, "id").where("other.id = id").count() == 50
+    assert sum(table.count() for table in stored) < 5500

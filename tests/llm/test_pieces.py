@@ -5,9 +5,10 @@ import random
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
-from gapscout.llm.piece_lattice import decode, encode, encode_words
-from gapscout.llm.piece_model import DEFAULT_MODEL, load_piece_model
+from gapscout.llm.piece_lattice import _merges_by_joint, decode, encode, encode_words
+from gapscout.llm.piece_model import DEFAULT_MODEL, PieceModel, load_piece_model
 from gapscout.llm.queries import piece_tokens
 from tests.llm.support import by_id, documents, odd_rows, sample_table
 from tests.support import frame, physical_plan, rows_of
@@ -41,6 +42,16 @@ def test_the_lattice_is_built_and_folded_in_spark(spark, model):
     assert "BroadcastHashJoin" in plan and "Python" not in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_a_transition_is_tested_only_against_the_merges_that_join_at_its_place(spark):
+    pieces = {piece: (number, -float(number)) for number, piece in enumerate(["bc", "ab", "abc", "a", "b", "c"])}
+    joints = {row["piece"]: row["joint"] for row in PieceModel(pieces, [], [], 0).table().to_pylist()}
+    assert joints == {"bc": 1, "ab": 1, "abc": 1, "a": 0, "b": 0, "c": 0}
+    edges = [(piece, start := "abc".index(piece), start + joints[piece]) for piece in "a ab b abc bc c".split()]
+    lattice = spark.createDataFrame([(edges,)], "edges array<struct<piece: string, start: int, joint: int>>")
+    [merges_at] = lattice.select(_merges_by_joint(F.col("edges"))).first()
+    assert [[merge.piece for merge in merges] for merges in merges_at] == [[], ["ab", "abc"], ["bc"]]
+
+
 def test_the_query_equals_the_library_and_round_trips(spark, sample_dir, library):
     result = by_id(query := piece_tokens(spark, sample_dir))
     assert "ReusedExchange" in physical_plan(query)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from gapscout.cleaning.listings import usable_listings
 from gapscout.folders import Folder
 from gapscout.functions.measures import finite
-from gapscout.runtime import materialize
 from gapscout.schemas import AREA
 from gapscout.scoring.groups import matching_groups
 from gapscout.scoring.market import build_market
@@ -23,13 +22,15 @@ from gapscout.updates.records import ListingStore, present
 LARGEST_RETRACTABLE_RATING = 1e4
 """A sum that held a rating beyond this has lost digits of the ordinary ones, and is made anew."""
 
+TALLIED_FIELDS = (*AREA, "categories", "stars", "review_count")
+
 
 class LiveSupply(StreamJob):
     """Keep the supply tallies current as businesses open, change, move and close.
 
-    A batch takes the records that it supersedes out of the tallies and puts its own in, so the
-    other businesses are neither shuffled nor counted again. The tallies' version is the number
-    of batches in them, which keeps a repeated batch from counting twice.
+    The first batch tallies all records. A later one takes the records that it supersedes out of the
+    tallies and puts its own in, so the other businesses are neither shuffled nor counted again. The
+    tallies' version is the number of batches in them, which keeps a repeated batch from counting twice.
     """
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS, compact_every: int = 100) -> None:
@@ -42,8 +43,6 @@ class LiveSupply(StreamJob):
     def start_from(self, raw_listings: DataFrame) -> None:
         """Store the delivery that the updates follow, unless the job has been started before."""
         self.store.start_from(raw_listings)
-        if not self.tallies.is_complete():
-            self.tallies.replace(self._tally(present(self.store.base.read())))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.apply)
@@ -52,13 +51,10 @@ class LiveSupply(StreamJob):
         """Merge a batch into the records and the tallies, unless they already contain it."""
         if self.tallies.version() > batch:
             return
-        self.store.merge(updates, batch)
-        gone = materialize(present(self.store.superseded_by(batch)).drop("name"))
-        if gone.where(F.abs(finite("stars")) > LARGEST_RETRACTABLE_RATING).isEmpty():
-            come = present(self.store.changes.read(range(batch, batch + 1)))
-            retracted = self._tally(gone).withColumns({name: -F.col(name) for name in TALLY})
-            tallies = add_tallies(self.tallies.read().union(retracted).union(self._tally(come)), AREA)
+        if self.tallies.is_complete():
+            tallies = self._adjusted(self.store.merge(updates, batch, recall=TALLIED_FIELDS), batch)
         else:
+            self.store.merge(updates, batch)
             tallies = self._tally(self.store.records())
         self.tallies.replace(tallies.where("businesses > 0"), version=batch + 1)
         if batch + 1 - self.store.base.version() >= self.compact_every:
@@ -66,11 +62,21 @@ class LiveSupply(StreamJob):
 
     def read(self) -> DataFrame:
         """Supply and mean success per group and postal code."""
-        pooled = add_tallies(self.tallies.read().where("category_group IS NOT NULL"), ["postal_code"])
+        tallies = self.tallies.read() if self.tallies.is_complete() else self._tally(present(self.store.base.read()))
+        pooled = add_tallies(tallies.where("category_group IS NOT NULL"), ["postal_code"])
         return pooled.selectExpr(
             "category_group", "postal_code", "businesses AS current_supply", f"{MEAN_SUCCESS} AS avg_success"
         )
 
+    def _adjusted(self, merged: DataFrame, batch: int) -> DataFrame:
+        """The stored tallies after the changes of a merged batch."""
+        gone = present(self.store.superseded_by(batch, merged))
+        if not gone.where(F.abs(finite("stars")) > LARGEST_RETRACTABLE_RATING).isEmpty():
+            return self._tally(self.store.records())
+        come = present(merged.where("is_new"))
+        retracted = self._tally(gone).withColumns({name: -F.col(name) for name in TALLY})
+        return add_tallies(self.tallies.read().union(retracted).union(self._tally(come)), AREA)
+
     def _tally(self, records: DataFrame) -> DataFrame:
         return tally_supply(usable_listings(records), matching_groups(self.settings.groups))
 

@@ -6,7 +6,9 @@ whenever it arrives, and any update beats the delivered record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapscout.cleaning.listings import usable_listings
@@ -19,6 +21,7 @@ from gapscout.sources.tables import BatchTable, BucketedSnapshotTable
 
 IS_USABLE = "business_id IS NOT NULL AND changed_at IS NOT NULL"
 VERSIONS = f"{RAW_LISTINGS}, update_id bigint, changed_at timestamp, removed boolean"
+RECENCY = ("changed_at", "update_id", "src_order")
 
 # Up to this many ids are pushed into the scan of the base table as a filter.
 IDS_IN_A_FILTER = 1000
@@ -40,8 +43,7 @@ def updated_versions(updates: DataFrame) -> DataFrame:
 
 def latest(versions: DataFrame, *periods: str) -> DataFrame:
     """Each business's latest version, or its latest in each period. It may be a removal."""
-    newest_first = [F.desc("changed_at"), F.desc("update_id"), F.desc("src_order")]
-    return first_within(versions, ["business_id", *periods], newest_first)
+    return first_within(versions, ["business_id", *periods], _newest_first())
 
 
 def present(versions: DataFrame) -> DataFrame:
@@ -82,20 +84,33 @@ class ListingStore:
         if not self.base.is_complete():
             self.base.replace(self.base.in_buckets(latest(delivered_versions(raw_listings))))
 
-    def merge(self, updates: DataFrame, batch: int) -> None:
-        """Merge a batch. Merging its updates again, under any number, changes nothing."""
+    def merge(self, updates: DataFrame, batch: int, recall: Sequence[str] = ()) -> DataFrame | None:
+        """Merge a batch. Merging its updates again, under any number, changes nothing.
+
+        With fields to ``recall`` it returns what changed: the versions that win, marked ``is_new``,
+        and those that they supersede, whose other listing fields are null.
+        """
         incoming = materialize(latest(updated_versions(updates)))
-        earlier = self._versions_of(incoming, batch).where("update_id IS NOT NULL")
-        known = earlier.selectExpr("business_id AS known_id", "struct(changed_at, update_id) AS known_version")
-        is_stale = F.expr("business_id = known_id AND struct(changed_at, update_id) <= known_version")
+        earlier = self._versions_of(incoming, batch).select("business_id", "removed", *RECENCY, *recall)
+        if recall:
+            merged = materialize(_replacements(incoming, earlier))
+        else:
+            # A delivered record never beats an update, so the scan of the base may skip them all.
+            merged = _replacements(incoming, earlier.where("update_id IS NOT NULL"))
         concurrently(
             updates.sparkSession,
-            lambda: self.changes.append(incoming.join(known, is_stale, "left_anti"), batch),
+            lambda: self.changes.append(merged.where("is_new").drop("is_new"), batch),
             lambda: self.unusable.append(updates.where(f"NOT ({IS_USABLE})"), batch),
         )
+        return merged if recall else None
+
+    def superseded_by(self, batch: int, merged: DataFrame | None = None) -> DataFrame:
+        """The versions that were current until a merged batch replaced them.
 
-    def superseded_by(self, batch: int) -> DataFrame:
-        """The versions that were current until a merged batch replaced them."""
+        What the batch's ``merge`` returned, given as ``merged``, spares a second search of the store.
+        """
+        if merged is not None:
+            return merged.where("NOT is_new").drop("is_new")
         return latest(self._versions_of(self.changes.read(range(batch, batch + 1)), batch))
 
     def records(self) -> DataFrame:
@@ -125,3 +140,20 @@ class ListingStore:
         log = self._log(self.next_batch())
         untouched = self.base.read().join(log.select("business_id"), "business_id", "left_anti")
         return untouched.unionByName(self.base.in_buckets(latest(log)))
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc(name) for name in RECENCY]
+
+
+def _replacements(incoming: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each business's one incoming version and its latest earlier one, unless that is as recent.
+
+    The window sees at most one version of a business from each batch, however often it was updated.
+    """
+    versions = incoming.withColumn("is_new", F.lit(True)).unionByName(
+        earlier.withColumn("is_new", F.lit(False)), allowMissingColumns=True
+    )
+    history = Window.partitionBy("business_id").orderBy(*_newest_first(), "is_new")
+    placed = versions.withColumns({"place": F.row_number().over(history), "wins": F.first("is_new").over(history)})
+    return placed.where("wins AND place <= 2").drop("place", "wins")

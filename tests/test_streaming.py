@@ -6,6 +6,7 @@ import os
 import time
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -97,6 +98,49 @@ def test_an_absurd_rating_leaves_no_trace_once_it_is_corrected(spark, folder):
     assert rows_of(job.read(), "current_supply", "avg_success") == [(2, pytest.approx(3 * math.log(10)))]
 
 
+def test_an_absurd_rating_that_was_tallied_leaves_no_trace_either(spark, folder):
+    job = LiveSupply(folder)
+    job.start_from(listings(spark, {"business_id": "usual"}))
+    job.apply(updates(spark, update(1, day=1, stars=1e300)), 0)
+    job.apply(updates(spark, update(2, day=2, stars=2.0)), 1)
+    assert rows_of(job.read(), "current_supply", "avg_success") == [(2, pytest.approx(3 * math.log(10)))]
+
+
+def test_starting_scans_no_stored_record_and_a_later_batch_searches_the_store_once(spark, folder):
+    job = LiveSupply(folder)
+    base = job.store.base.read = Mock(wraps=job.store.base.read)
+    job.start_from(listings(spark, {}))
+    assert base.call_count == 0
+    assert rows_of(job.read(), "postal_code", "current_supply") == [("10001", 1)]
+
+    job.apply(updates(spark, update(1, day=1, postal_code="2")), 0)
+    base.reset_mock()
+    log = job.store.changes.read = Mock(wraps=job.store.changes.read)
+    job.apply(updates(spark, update(2, day=2, postal_code="3")), 1)
+    assert (base.call_count, log.call_count) == (1, 1)
+    assert rows_of(job.read(), "postal_code", "current_supply") == [("00003", 1)]
+
+
+def test_late_repeated_null_and_empty_updates_count_once_after_a_stop_before_the_tallies(spark, folder):
+    LiveSupply(folder).start_from(listings(spark, {}, {}, {"business_id": None}, {"business_id": "blank"}))
+    moved = update(1, day=5, postal_code="2")
+    unusable = [update(2, day=6, business_id=None), update(3, day=6, changed_at=None)]
+    feed = [
+        ([moved, moved, *unusable], [("00002", 1), ("10001", 1)]),
+        ([moved, update(4, day=1, business_id="blank", categories=None)], [("00002", 1)]),
+        ([update(5, day=4), update(6, day=2, business_id="blank", state=None)], [("00002", 1), ("10001", 1)]),
+        ([], [("00002", 1), ("10001", 1)]),
+    ]
+    for batch, (rows, supply) in enumerate(feed):
+        stopped, job = LiveSupply(folder), LiveSupply(folder)
+        stopped.tallies.replace = Mock(side_effect=InterruptedError)
+        with pytest.raises(InterruptedError):
+            stopped.apply(updates(spark, *rows), batch)
+        job.apply(updates(spark, *rows), batch)
+        assert rows_of(job.read(), "postal_code", "current_supply") == supply
+    assert rows_of(job.store.changes.read(), "update_id", "name") == [(n, LISTING["name"]) for n in (1, 4, 6)]
+
+
 def test_the_shortlist_is_complete_after_each_batch(spark, folder):
     profiles = Table(folder / "profiles")
     income = [(code, "QB", 1, 10, 10**code, 0) for code in (1, 2, 3)]

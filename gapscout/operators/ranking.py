top_areas_per_label: sort only the areas that can make a list

Symptom: On 1 million listings one task held 218 MB, and that grows with its areas times the labels until it spills.
Evidence: The sort in front of the top-ten limit took a row for every area and label, yet passed on only 19,800 rows.
Fix: A small aggregation first finds a score that at least ten areas of a label reach, and rows below it are dropped before the sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1112 -> 887 s, shuffle 1.49 -> 1.49 GB, spill 2.37 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 839 -> 319 MB; at 6 GB of input CPU 4898 -> 3624 s, shuffle 14.55 -> 14.55 GB, spill 11.37 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 88 -> 21 s, peak JVM execution memory of a task 1409 -> 407 MB; with hot keys, at 1 GB of input CPU 947 -> 785 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 805 -> 285 MB.

@@ -56,6 +56,24 @@ def top_within(frame: DataFrame, by: Sequence[str], order: Order, count: int, ra
     return top.withColumn(rank, F.expr(f"CAST({rank} AS BIGINT)"))
 
 
+def cutoffs_within(frame: DataFrame, by: Sequence[str], key: Column, ids: Sequence[str], count: int) -> DataFrame:
+    """Per group, a ``cutoff`` that none of its first ``count`` rows by rising ``key`` exceeds.
+
+    ``top_within`` sorts all of a task's rows before it limits them, which spills where a task
+    multiplies its rows. This needs no sort. A hash of ``ids`` deals each group into ``count`` lots,
+    and a row behind the best of every lot has ``count`` rows ahead of it. However large the group,
+    about ``count * (1 + ln(count))`` rows and their ties are left. With an empty lot the cutoff is null.
+    """
+    lot = F.pmod(F.hash(*ids), F.lit(max(count, 1)))
+    leaders = frame.groupBy(*by, lot).agg(F.min(key).alias("_best"))
+    return leaders.groupBy(*by).agg(F.expr(f"IF(count(_best) >= {count}, max(_best), NULL) AS cutoff"))
+
+
+def up_to_cutoff(frame: DataFrame, key: Column) -> DataFrame:
+    """The rows whose ``key`` does not exceed their ``cutoff``, also where either is null."""
+    return frame.where(F.coalesce(key <= F.col("cutoff"), F.lit(True))).drop("cutoff")
+
+
 def first_within(frame: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Each group's first row."""
     return top_within(frame, by, order, 1, "_position").drop("_position")

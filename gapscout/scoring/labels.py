@@ -71,7 +71,7 @@ def best_areas_per_label(listings: DataFrame, profiles: DataFrame, count: int =
     def best_areas(labels: list[str]) -> DataFrame:
         label = F.col("category_group")
         chosen = tallies.withColumn("category_group", F.when(label.isin(labels), label))
-        return OpportunityModel(build_market(fold_tallies(chosen), profiles, labels)).best(count)
+        return OpportunityModel(build_market(fold_tallies(chosen), profiles, labels)).best(count, many_groups=True)
 
     passes = in_passes(widespread.withColumn("labels", F.array("category_group")))
     best = reduce(DataFrame.union, (best_areas(list(groups)) for groups in passes))

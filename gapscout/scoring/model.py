@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gapscout.functions.measures import cosine, falling, length, rescale
 from gapscout.operators.joins import summary
 from gapscout.operators.quantiles import exact_quantiles
-from gapscout.operators.ranking import rank_within, top_within
+from gapscout.operators.ranking import cutoffs_within, rank_within, top_within, up_to_cutoff
 from gapscout.operators.scaling import Scaling, prefixed, standardize
 from gapscout.runtime import concurrently
 from gapscout.schemas import AREA, FEATURES, RATIOS
@@ -131,9 +131,14 @@ class OpportunityModel:
         scores = self.scores.select("category_group", *AREA, *columns, "opportunity_score")
         return rank_within(scores, self._scope, best_first(), "score_rank", "area_total")
 
-    def best(self, count: int) -> DataFrame:
-        """The ``count`` best areas of each group with their ``score_rank``, without a full sort."""
-        return top_within(self.scores, [*self._scope, "quantile"], best_first(), count, "score_rank")
+    def best(self, count: int, many_groups: bool = False) -> DataFrame:
+        """The ``count`` best areas of each group with their ``score_rank``, without a full sort.
+
+        A task sorts a row for each of its areas and each group. With ``many_groups``, one more
+        pass over the scores first leaves it only the rows that can make the list.
+        """
+        scores = self._contenders(count) if many_groups else self.scores
+        return top_within(scores, [*self._scope, "quantile"], best_first(), count, "score_rank")
 
     @property
     def _scope(self) -> list[str]:
@@ -149,9 +154,16 @@ class OpportunityModel:
         similarity = cosine(ZSCORES, IDEAL, ("z_length", "ideal_length"))
         return rows.withColumns({"is_anchor": F.expr(IS_ANCHOR), "similarity_score": similarity})
 
-    def _weigh(self, similarities: DataFrame) -> DataFrame:
+    def _contenders(self, count: int) -> DataFrame:
+        """The ``scores`` from the top of each group down to at least its ``count`` best."""
+        trial, key = [*self._scope, "quantile"], best_first()[0]
+        cutoffs = cutoffs_within(self.scores, trial, key, AREA, count)
+        return up_to_cutoff(self._weigh(self.similarities, summary(cutoffs.join(self._ranges, trial))), key)
+
+    def _weigh(self, similarities: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+        ranges = self._ranges if ranges is None else ranges
         norms = {f"{name}_norm": rescale(value, f"min_{name}", f"max_{name}") for name, value in COMPONENTS.items()}
-        rescaled = similarities.join(self._ranges, [*self._scope, "quantile"]).withColumns(norms)
+        rescaled = similarities.join(ranges, [*self._scope, "quantile"]).withColumns(norms)
         return rescaled.withColumn("opportunity_score", weighted_score(self.weights))
 
     @cached_property

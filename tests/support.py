@@ -133,6 +133,27 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_sorted(result):
+    """Run a DataFrame and count the rows that went into the largest sort of its plan."""
+
+    def inputs(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return [node.executedPlan()]
+        if node.nodeName().endswith("QueryStage"):
+            return [node.plan()]
+        return [node.children().apply(place) for place in range(node.children().size())]
+
+    def rows(node):
+        counter = node.metrics().get("numOutputRows")
+        return counter.get().value() if counter.isDefined() else sum(map(rows, inputs(node)))
+
+    def largest(node):
+        return max([rows(node) if node.nodeName() == "Sort" else 0, *map(largest, inputs(node))])
+
+    result.collect()
+    return largest(result._jdf.queryExecution().executedPlan())
+
+
 def rows_of(result, *columns):
     """The rows of a DataFrame as sorted tuples."""
     return sorted(map(tuple, (result.select(*columns) if columns else result).collect()), key=repr)

@@ -16,7 +16,7 @@ from gapscout.operators.guards import require_not_null
 from gapscout.operators.joins import lookup_join, salted_join, summary
 from gapscout.operators.neighbours import most_similar, search_cells
 from gapscout.operators.quantiles import exact_quantiles
-from gapscout.operators.ranking import rank_within, top_within
+from gapscout.operators.ranking import cutoffs_within, rank_within, top_within, up_to_cutoff
 from gapscout.operators.scaling import standardize
 from gapscout.operators.spelling import link_similar_names
 from tests.support import assert_same_rows, frame, lloyd, physical_plan, rows_of, squared_distances
@@ -85,6 +85,19 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in physical_plan(top).partition("Exchange")[2]
 
 
+@pytest.mark.parametrize(
+    "value",
+    ["value", "round(value, -3)", "IF(key = 3 OR id < 6, NULL, IF(key = 5 OR id < 99, double('NaN'), value))"],
+    ids=["distinct", "tied", "undefined"],
+)
+def test_cutoffs_keep_the_top_rows_also_of_small_and_repeated_groups(skewed, value):
+    rows = skewed.selectExpr("IF(id > 19996, -1, key) AS key", f"{value} AS value", "id")
+    rows, order = rows.union(rows.where("key IN (-1, 7)")), ["value", "id"]
+    kept = up_to_cutoff(rows.join(cutoffs_within(rows, ["key"], F.col("value"), ["id"], 10), "key"), F.col("value"))
+    assert_same_rows(top_within(kept, ["key"], order, 10, "rank"), top_within(rows, ["key"], order, 10, "rank"))
+    assert cutoffs_within(rows.limit(0), ["key"], F.col("value"), ["id"], 10).isEmpty()
+
+
 @pytest.mark.parametrize("value", ["value", "round(value, -3)"], ids=["distinct", "tied"])
 def test_quantiles_are_exact_even_from_a_coarse_sketch(skewed, value):
     rows = skewed.selectExpr("IF(id = 1, -1, key) AS key", f"IF(id = 2, NULL, {value}) AS value")

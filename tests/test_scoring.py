@@ -8,7 +8,7 @@ from gapscout import schemas
 from gapscout.cleaning.listings import usable_listings
 from gapscout.cleaning.profiles import profile_areas
 from gapscout.scoring.groups import FEW_LABELS, in_passes, matching_groups, with_group
-from gapscout.scoring.labels import count_label_pairs
+from gapscout.scoring.labels import best_areas_per_label, count_label_pairs
 from gapscout.scoring.market import market_of_raw
 from gapscout.scoring.model import OpportunityModel
 from gapscout.scoring.sensitivity import nearby_weights
@@ -16,7 +16,7 @@ from gapscout.scoring.shortlists import closest_anchors
 from gapscout.scoring.tallies import supply_by_area, tally_supply
 from gapscout.settings import DEFAULT_GROUPS, Settings, Weights
 from gapscout.sources.inputs import Inputs
-from tests.support import frame, listings, physical_plan, rows_of
+from tests.support import frame, listings, physical_plan, rows_of, rows_sorted
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +37,16 @@ def model(market):
     return OpportunityModel(market)
 
 
+@pytest.fixture(scope="module")
+def many_areas(spark):
+    """The raw listings and profiles of 2,000 areas, with some repeated listings and some null fields."""
+    codes = range(1, 2001)
+    income = [(code, "QB", stub, 1 + code * stub % 89, 100 + code, code % 37) for code in codes for stub in (1, 2)]
+    usual = [{"postal_code": str(code), "review_count": code * 7 % 499, "categories": "Bars, Food"} for code in codes]
+    odd = [usual[0] | {field: None} for field in ("business_id", "postal_code", "state", "stars", "categories")]
+    return listings(spark, *usual, *usual[:50], *odd), profile_areas(frame(spark, income, schemas.RAW_INCOME))
+
+
 def test_worked_example(model):
     small, middle, large = model.scores.orderBy("postal_code").collect()
     assert large.success_threshold == pytest.approx((2 + 0.95 * 3) * math.log(10))
@@ -109,6 +119,15 @@ def test_a_fitted_model_scores_without_shuffles_or_python(model):
     assert not any(step in plan for step in (" Exchange", "Window", "Python", "NestedLoop", "Cartesian"))
 
 
+def test_only_areas_near_the_top_of_a_label_are_sorted(many_areas):
+    raw, profiles = many_areas
+    best = best_areas_per_label(usable_listings(raw), profiles)
+    ranked = OpportunityModel(market_of_raw(raw, profiles, {"Bars": ["Bars"], "Food": ["Food"]})).ranked()
+    wanted = rows_of(ranked.where("score_rank <= 10"), "category_group", "score_rank", "postal_code")
+    assert rows_of(best, "label", "score_rank", "postal_code") == wanted
+    assert 20 <= rows_sorted(best) < 400
+
+
 def test_pairing_prospects_with_anchors_stays_cheap_to_plan(model):
     closest = closest_anchors(model)
     assert closest._jdf.queryExecution().analyzed().child().constraints().size() < 200

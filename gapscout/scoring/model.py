comparable_anchors: sort only the leading areas and closest pairs

Symptom: Ten times the input took twelve times the shuffle, 1.8 and 21.7 MB.
Evidence: Every area of every group was shuffled and sorted to pick 100 prospects, and every pair of prospect and anchor was sorted to pick three, in the stage with the largest tasks.
Fix: Both sorts get only the rows that reach a cutoff found by aggregation; ranks are still those among all areas.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 367 -> 381 s, shuffle 0.21 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 141 MB; at 6 GB of input CPU 970 -> 757 s, shuffle 1.26 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 434 -> 388 s, shuffle 0.19 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 151 -> 141 MB.

@@ -23,7 +23,7 @@ from gapscout.operators.joins import summary
 from gapscout.operators.quantiles import exact_quantiles
 from gapscout.operators.ranking import cutoffs_within, rank_within, top_within, up_to_cutoff
 from gapscout.operators.scaling import Scaling, prefixed, standardize
-from gapscout.runtime import concurrently
+from gapscout.runtime import concurrently, materialize
 from gapscout.schemas import AREA, FEATURES, RATIOS
 from gapscout.scoring.market import Market
 from gapscout.settings import ANCHOR_QUANTILE, Settings, Weights
@@ -126,10 +126,17 @@ class OpportunityModel:
         present = set(self.scores.columns)
         return self.scores.select(*(name for name in MART_COLUMNS if name in present))
 
-    def ranked(self, *columns: str) -> DataFrame:
-        """Each group's areas with their score, ``score_rank``, ``area_total`` and ``columns``."""
-        scores = self.scores.select("category_group", *AREA, *columns, "opportunity_score")
-        return rank_within(scores, self._scope, best_first(), "score_rank", "area_total")
+    def ranked(self, *columns: str, top: int | None = None, among: str = "true") -> DataFrame:
+        """Each group's areas with their score, ``score_rank``, ``area_total`` and ``columns``.
+
+        With ``top`` there is no total, and a group's ranking ends soon after its ``top`` best areas
+        that meet the condition ``among``. The ranks are still those among all areas.
+        """
+        kept = ["category_group", *AREA, *columns, "opportunity_score"]
+        if top is None:
+            return rank_within(self.scores.select(*kept), self._scope, best_first(), "score_rank", "area_total")
+        leading = materialize(self._contenders(top, among).select(*kept))
+        return rank_within(leading, self._scope, best_first(), "score_rank")
 
     def best(self, count: int, many_groups: bool = False) -> DataFrame:
         """The ``count`` best areas of each group with their ``score_rank``, without a full sort.
@@ -154,10 +161,10 @@ class OpportunityModel:
         similarity = cosine(ZSCORES, IDEAL, ("z_length", "ideal_length"))
         return rows.withColumns({"is_anchor": F.expr(IS_ANCHOR), "similarity_score": similarity})
 
-    def _contenders(self, count: int) -> DataFrame:
-        """The ``scores`` from the top of each group down to at least its ``count`` best."""
+    def _contenders(self, count: int, among: str = "true") -> DataFrame:
+        """The ``scores`` from the top of each group down to at least its ``count`` best that meet ``among``."""
         trial, key = [*self._scope, "quantile"], best_first()[0]
-        cutoffs = cutoffs_within(self.scores, trial, key, AREA, count)
+        cutoffs = cutoffs_within(self.scores, trial, F.when(F.expr(among), key), AREA, count)
         return up_to_cutoff(self._weigh(self.similarities, summary(cutoffs.join(self._ranges, trial))), key)
 
     def _weigh(self, similarities: DataFrame, ranges: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gapscout.functions.measures import cosine, falling
 from gapscout.operators.joins import summary
-from gapscout.operators.ranking import first_within, rank_within, top_within
+from gapscout.operators.ranking import cutoffs_within, first_within, rank_within, top_within, up_to_cutoff
 from gapscout.operators.scaling import prefixed
 from gapscout.runtime import materialize
 from gapscout.schemas import AREA
@@ -46,23 +46,27 @@ def closest_anchors(model: OpportunityModel, prospects: int = 100, matches: int
     """For each group's best areas that are not anchors, the anchors that they most resemble.
 
     The fixed number of prospects travels to the anchors, so the work is linear in the anchors.
+    Only the areas and the pairs that reach a cutoff are sorted.
     """
     keys = ["category_group", *AREA]
     anchor = prefixed("anchor", AREA)
     # One struct, because the optimizer's work doubles with each z-score column that is renamed.
     profile = F.struct(*ZSCORES, "z_length")
-    areas = model.similarities
-    others = model.ranked("is_anchor").where("NOT is_anchor").select(*keys, "score_rank")
-    best = summary(top_within(others, ["category_group"], ["score_rank"], prospects, "place"))
-    chosen = summary(areas.select(*keys, profile.alias("prospect")).join(best, keys))
-    anchors = areas.where("is_anchor").select(*keys, "avg_success", profile)
+    leading = model.ranked("is_anchor", *ZSCORES, "z_length", top=prospects, among="NOT is_anchor")
+    others = leading.where("NOT is_anchor").select(*keys, "score_rank", profile.alias("prospect"))
+    chosen = summary(top_within(others, ["category_group"], ["score_rank"], prospects, "place"))
+    anchors = model.similarities.where("is_anchor").select(*keys, "avg_success", profile)
     sides = ([f"{side}.{z}" for z in ZSCORES] for side in ("prospect", "anchor"))
-    pairs = (
-        anchors.toDF("category_group", *anchor, "anchor_success", "anchor")
-        .join(chosen, "category_group")
-        .withColumn("similarity", cosine(*sides, ("prospect.z_length", "anchor.z_length")))
-    )
-    closest = top_within(pairs, [*AREA, "category_group"], [falling("similarity"), *anchor], matches, "match_rank")
+    similarity, unlikeness = cosine(*sides, ("prospect.z_length", "anchor.z_length")), falling("similarity")
+
+    def paired(areas: DataFrame) -> DataFrame:
+        named = anchors.toDF("category_group", *anchor, "anchor_success", "anchor")
+        return named.join(areas, "category_group").withColumn("similarity", similarity)
+
+    prospect = ["category_group", "score_rank"]
+    cutoffs = cutoffs_within(paired(chosen), prospect, unlikeness, anchor, matches)
+    pairs = up_to_cutoff(paired(summary(cutoffs.join(chosen, prospect))), unlikeness)
+    closest = top_within(pairs, [*AREA, "category_group"], [unlikeness, *anchor], matches, "match_rank")
     return closest.select(*keys, "match_rank", "score_rank", *anchor, "similarity", "anchor_success")
 
 

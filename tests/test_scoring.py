@@ -11,12 +11,13 @@ from gapscout.scoring.groups import FEW_LABELS, in_passes, matching_groups, with
 from gapscout.scoring.labels import best_areas_per_label, count_label_pairs
 from gapscout.scoring.market import market_of_raw
 from gapscout.scoring.model import OpportunityModel
+from gapscout.scoring.queries import comparable_anchors
 from gapscout.scoring.sensitivity import nearby_weights
 from gapscout.scoring.shortlists import closest_anchors
 from gapscout.scoring.tallies import supply_by_area, tally_supply
 from gapscout.settings import DEFAULT_GROUPS, Settings, Weights
 from gapscout.sources.inputs import Inputs
-from tests.support import frame, listings, physical_plan, rows_of, rows_sorted
+from tests.support import assert_same_rows, expected, frame, listings, physical_plan, rows_of, rows_sorted, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +133,20 @@ def test_pairing_prospects_with_anchors_stays_cheap_to_plan(model):
     closest = closest_anchors(model)
     assert closest._jdf.queryExecution().analyzed().child().constraints().size() < 200
     assert rows_of(closest, "postal_code", "anchor_postal_code") == [("00001", "00003"), ("00002", "00003")]
+
+
+def test_a_ranking_that_ends_early_is_the_start_of_the_whole_one(many_areas):
+    model = OpportunityModel(market_of_raw(*many_areas, {"bars": ["Bars"]}), quantiles=[0.5])
+    columns = ("score_rank", "is_anchor", "postal_code")
+    start = sorted(rows_of(model.ranked("is_anchor", top=10, among="NOT is_anchor"), *columns))
+    assert start == sorted(rows_of(model.ranked("is_anchor"), *columns))[: len(start)]
+    assert 10 <= sum(not is_anchor for _, is_anchor, _ in start) < len(start) < 400
+
+
+def test_only_the_closest_pairs_of_prospect_and_anchor_are_sorted(spark, many_areas, tmp_path):
+    income = [(code, "QB", 1, 10, 100 + code % 701, code % 701 % 37) for code in range(1, 2001)]
+    data_dir = write_tables(tmp_path, listings=many_areas[0].toArrow().to_pylist(), income_brackets=income)
+    closest = comparable_anchors(spark, data_dir)
+    wanted = expected("comparable_anchors", data_dir)
+    assert_same_rows(closest, wanted)
+    assert 0 < wanted.num_rows <= rows_sorted(closest) < 5 * wanted.num_rows
